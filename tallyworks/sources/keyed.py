@@ -1,0 +1,76 @@
+"""A Parquet table with one current row per key, changed by numbered batches."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyworks.functions.expressions import derive, named
+from tallyworks.sources.folders import complete_subfolders, mark_complete
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Upserts on plain Parquet, for one writer at a time.
+
+    Each batch writes only its changed rows, to a folder of its own, and counts once that folder is marked complete.
+    The data and the record of the batch thus appear together: a stopped batch is not seen and a repeated one is
+    skipped. Every `rewrite_every` batches the whole table is written instead, after which older folders are no longer
+    read. Null is a key like any other.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    rewrite_every: int = 16
+
+    def applied_batches(self) -> list[int]:
+        """The batches that the table holds, in the order they were applied."""
+        return [int(name.rpartition("_")[2]) for name in complete_subfolders(self.spark, self.path)]
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        live = self._live_folders()
+        stored = self._versions(live)
+        return self._newest(stored) if len(live) > 1 else stored.drop("_version")
+
+    def upsert(self, rows: DataFrame, batch: int) -> bool:
+        """Replace or insert `rows`, one per key. Returns false, changing nothing, for a batch applied before."""
+        applied = self.applied_batches()
+        if batch in applied:
+            return False
+        version, live = len(applied), self._live_folders()
+        changes = derive(rows.to(self.schema), _version=f"{version}L")
+        rewrite = len(live) >= self.rewrite_every
+        if rewrite:
+            changes = derive(self._newest(self._versions(live).unionByName(changes)), _version=f"{version}L")
+        folder = f"{self.path}/{version:010d}_{'full' if rewrite or not live else 'changes'}_batch_{batch}"
+        changes.write.mode("overwrite").parquet(folder)
+        mark_complete(self.spark, folder)
+        return True
+
+    def accumulate(self, increments: DataFrame, batch: int, combine: Mapping[str, str]) -> bool:
+        """Fold `increments` into the stored rows of their keys, using the aggregate function named for each column."""
+        live = self._live_folders()
+        if live:
+            key = f"struct({', '.join(self.keys)})"
+            touched = increments.select(*named(_key=key))
+            stored = derive(self._versions(live), _key=key).join(touched, "_key", "left_semi").drop("_key")
+            totals = named(**{name: f"{function}({name})" for name, function in combine.items()})
+            increments = self._newest(stored).unionByName(increments).groupBy(*self.keys).agg(*totals)
+        return self.upsert(increments, batch)
+
+    def _live_folders(self) -> list[str]:
+        names = complete_subfolders(self.spark, self.path)
+        last_full = max((place for place, name in enumerate(names) if "_full_" in name), default=0)
+        return [f"{self.path}/{name}" for name in names[last_full:]]
+
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", "long")
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+        return derive(versions, _age=age).where("_age = 1").drop("_age", "_version")
