@@ -35,11 +35,11 @@ class Bands:
 
     def _choose(self, value: str, results: Sequence[Constant], missing: Constant) -> str:
         below = "<=" if self.upper_included else "<"
-        cases = [(f"{value} IS NULL OR isnan({value})", missing)]
-        if self.floor > -inf:
-            cases.append((f"{value} < {self.floor}", None))
+        cases = [(f"{value} < {self.floor}", None)] if self.floor > -inf else []
         for edge, result in zip(self.upper_edges.values(), results):
-            cases.append((f"{value} {below} {edge}" if edge < inf else "true", result))
+            cases.append((f"{value} {below} {edge}" if edge < inf else f"{value} <= {literal(inf)}", result))
+        if missing is not None:
+            cases.append((f"{value} IS NULL OR isnan({value})", missing))
         return "CASE " + " ".join(f"WHEN {test} THEN {literal(result)}" for test, result in cases) + " END"
 
 

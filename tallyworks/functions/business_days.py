@@ -2,15 +2,17 @@
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import accumulate
 
 from tallyworks.functions.dates import SETTLEMENT_LAG
-from tallyworks.functions.expressions import array_of
+from tallyworks.functions.expressions import array_of, literal
 from tallyworks.functions.numbers import ratio
 
 MINUTES_PER_DAY = 1440
 DAYS_PER_MONTH = 30.436875
 
 _A_MONDAY = "DATE '1900-01-01'"
+_BLOCK_DAYS = 62
 
 
 def days_into_week(day: str) -> str:
@@ -32,9 +34,19 @@ def business_days_between(start: str, end: str, holidays: Iterable[date]) -> str
 
 def _business_days_before(day: str, closed: list[date]) -> str:
     weekdays = f"5 * ((datediff({day}, {_A_MONDAY}) - weekday({day})) div 7) + least(weekday({day}), 5)"
-    # Sorted in among the holidays, the day has the earlier ones in front of it.
-    place = f"array_position(sort_array(array_append(CAST({array_of(closed)} AS ARRAY<DATE>), {day})), {day})"
-    return f"({weekdays} - ({place} - 1))"
+    return f"({weekdays} - {_holidays_before(day, closed) if closed else 0})"
+
+
+def _holidays_before(day: str, closed: list[date]) -> str:
+    """Two array lookups, however long the list: the holidays before the day's block, and a bit for each one in it."""
+    offsets = [(holiday - closed[0]).days for holiday in closed]
+    blocks = [0] * ((offsets[-1] + 1) // _BLOCK_DAYS + 1)
+    for offset in offsets:
+        blocks[offset // _BLOCK_DAYS] |= 1 << offset % _BLOCK_DAYS
+    earlier = accumulate((block.bit_count() for block in blocks), initial=0)
+    place = f"least(greatest(datediff({day}, {literal(closed[0])}), 0), {offsets[-1] + 1})"
+    block, days_before = f"int({place} div {_BLOCK_DAYS})", f"shiftleft(1L, {place} % {_BLOCK_DAYS}) - 1"
+    return f"({array_of(earlier)}[{block}] + bit_count({array_of(blocks)}[{block}] & ({days_before})))"
 
 
 def weekly_dates_between(start: str, end: str) -> str:
@@ -47,6 +59,11 @@ def mean_months_between(start: str, end: str) -> str:
     return f"(datediff({end}, {start}) / {DAYS_PER_MONTH}D)"
 
 
+def calendar_months_between(start: str, end: str) -> str:
+    """How many months the month of `end` lies after that of `start`."""
+    return f"(12 * (year({end}) - year({start})) + month({end}) - month({start}))"
+
+
 def days_spanned(weekday_minutes: str, end: str) -> str:
     """Length in days of the shortest span that ends as `end` begins and holds that many Monday-to-Friday minutes."""
     day, week = MINUTES_PER_DAY, 5 * MINUTES_PER_DAY

@@ -11,7 +11,9 @@ from tallyworks.functions.numbers import root
 
 def level_summaries(rows: DataFrame, by: Sequence[str], level: str, value: str) -> DataFrame:
     """Per group and level: `n`, `mean` and the sum of `squares` about it, leaving out rows that lack either."""
-    summary = named(n=f"count({value})", mean=f"avg(double({value}))", squares=f"var_pop({value}) * count({value})")
+    # Summing a constant such as 0.1 does not give it back exactly, which would pass for a difference between levels.
+    mean = f"IF(var_pop({value}) = 0, min(double({value})), avg(double({value})))"
+    summary = named(n=f"count({value})", mean=mean, squares=f"var_pop({value}) * count({value})")
     return rows.where(f"{level} IS NOT NULL").groupBy(*by, level).agg(*summary).where("n > 0")
 
 

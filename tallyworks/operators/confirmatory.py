@@ -8,18 +8,22 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.distributions import chi_square_tail, noncentrality, normal_two_sided
-from tallyworks.functions.expressions import derive
+from tallyworks.functions.distributions import chi_square_tail, normal_two_sided
+from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import root
 from tallyworks.operators.fitting import Evaluation, fisher_scoring, fit_each, log_determinant, warn_about
 from tallyworks.operators.moments import as_matrices, matrix_of
+from tallyworks.operators.rmsea import RMSEA_COLUMNS, rmsea, with_rmsea
 from tallyworks.sources.folders import checkpointed
 
 _STARTS = 4
 
+# Steiger's (1998) correction of the RMSEA for several groups.
+_ROWS_PER_GROUP = "n / groups"
+
 _FIT = """
-    discrepancy double, log_det double, baseline_discrepancy double, srmr double, ncp_low double, ncp_high double,
-    q int, df int, parameters array<struct<
+    discrepancy double, log_det double, baseline_discrepancy double, srmr double, q int, df int,
+    parameters array<struct<
         kind string, lhs string, rhs string, estimate double, std_error double, lhs_variance double, rhs_variance double
     >>
 """
@@ -59,7 +63,19 @@ def fit_confirmatory(pairs: DataFrame, by: Sequence[str], model_for: Callable[[d
     fits = fit_each(derive(matrices, p="size(items)"), [*by, "n", "p"], partial(_fit_group, model_for=model_for), _FIT)
     fits = checkpointed(fits)
     warn_about(fits, "discrepancy IS NULL", [*by, "n"], "confirmatory factor analysis did not converge")
-    return derive(fits, chi_square="n * discrepancy")
+    return derive(fits, chi_square="n * discrepancy", groups="1")
+
+
+def pool_fits(fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Several groups' fits of the same items as one fit, in which no parameter is shared between the groups."""
+    means = ("discrepancy", "log_det", "baseline_discrepancy", "srmr")
+    totals = {
+        **{name: f"IF(count({name}) = count(*), sum(n * {name}) / sum(n), NULL)" for name in means},
+        **{name: f"int(sum({name}))" for name in ("q", "df", "groups")},
+        "n": "sum(n)",
+        "p": "max(p)",
+    }
+    return derive(fits.groupBy(*by).agg(*named(**totals)), chi_square="n * discrepancy")
 
 
 def estimate_table(fits: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -76,9 +92,10 @@ def estimate_table(fits: DataFrame, by: Sequence[str]) -> DataFrame:
     ).drop("lhs_variance", "rhs_variance")
 
 
-def rmsea(excess: str = "IF(chi_square < df, 0, chi_square - df)", groups: str = "1") -> str:
-    """The root mean square error of approximation for a noncentrality, with Steiger's correction for several groups."""
-    return root(f"try_divide({groups} * {excess}, df * n)")
+def chi_square_tests(fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per fit: just its chi-square test and RMSEA."""
+    tested = derive(fits, p_value=chi_square_tail("chi_square", "df"), rmsea=rmsea(_ROWS_PER_GROUP))
+    return tested.selectExpr(*by, "n", "chi_square", "df", "p_value", "rmsea")
 
 
 def confirmatory_fit_indices(fits: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -91,12 +108,10 @@ def confirmatory_fit_indices(fits: DataFrame, by: Sequence[str]) -> DataFrame:
         "cfi": "IF(chi_square <= df, 1, 1 - (chi_square - df) / greatest(chi_square - df, baseline - baseline_df))",
         "tli": "try_divide(baseline - baseline_df * try_divide(chi_square, df), baseline - baseline_df)",
         "srmr": "srmr",
-        "rmsea": rmsea(),
-        "rmsea_low": rmsea("ncp_low"),
-        "rmsea_high": rmsea("ncp_high"),
     }
-    with_baseline = derive(fits, baseline="n * baseline_discrepancy", baseline_df="p * (p - 1) / 2")
-    return derive(with_baseline, **indices).selectExpr(*by, "n", "chi_square", "df", *indices)
+    with_baseline = derive(fits, baseline="n * baseline_discrepancy", baseline_df="groups * p * (p - 1) / 2")
+    measured = derive(with_rmsea(with_baseline, _ROWS_PER_GROUP), **indices)
+    return measured.selectExpr(*by, "n", "chi_square", "df", *indices, *RMSEA_COLUMNS)
 
 
 class _Structure:
@@ -188,13 +203,10 @@ def _fit_group(group: dict, model_for: Callable[[dict], FactorModel]) -> dict:
     deviations = np.sqrt(observed.diagonal())
     residuals = (observed - covariances[:size, :size]) / np.outer(deviations, deviations)
     log_det = log_determinant(observed)
-    discrepancy = max(best.deviance - log_det - size, 0.0)
     return counts | {
         "parameters": [(*names, *values) for names, values in zip(model.parameters, figures)],
-        "discrepancy": discrepancy,
+        "discrepancy": max(best.deviance - log_det - size, 0.0),
         "log_det": log_det,
         "baseline_discrepancy": 2 * np.log(deviations).sum() - log_det,
         "srmr": np.sqrt(np.mean(residuals[np.tril_indices(size)] ** 2)),
-        "ncp_low": noncentrality(n * discrepancy, counts["df"], 0.95),
-        "ncp_high": noncentrality(n * discrepancy, counts["df"], 0.05),
     }

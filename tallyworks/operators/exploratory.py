@@ -8,19 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.distributions import noncentrality
 from tallyworks.functions.expressions import derive, named
-from tallyworks.functions.numbers import root
 from tallyworks.operators.factoring import FULL_COMMUNALITY, minimum_residual, off_diagonal_residuals, varimax
 from tallyworks.operators.fitting import fit_each, log_determinant, warn_about
 from tallyworks.operators.moments import as_matrices, matrix_of
+from tallyworks.operators.rmsea import RMSEA_COLUMNS, with_rmsea
 from tallyworks.sources.folders import checkpointed
 
 SALIENT_LOADING = 0.3
 
 _FIT = """
     converged boolean, full_items array<string>, loadings array<array<double>>, weights array<array<double>>,
-    variance_share double, rmsr double, discrepancy double, log_det double, ncp_low double, ncp_high double
+    variance_share double, rmsr double, discrepancy double, log_det double
 """
 
 
@@ -101,14 +100,11 @@ def salient_loadings(loadings: DataFrame, by: Sequence[str], cutoff: float = SAL
 def exploratory_fit_indices(fits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per fit: Bartlett's corrected chi-square, BIC, the Tucker-Lewis index and RMSEA with its 90% interval."""
     null_misfit = "(-log_det / (p * (p - 1) / 2))"
-    noncentralities = {"rmsea": "IF(chi_square < df, 0, chi_square - df)", "rmsea_low": "ncp_low", "rmsea_high": "ncp_high"}
     return derive(
-        fits,
-        chi_square="effective_n * discrepancy",
+        with_rmsea(derive(fits, chi_square="effective_n * discrepancy"), "n - 1"),
         bic="chi_square - df * ln(n)",
         tli=f"try_divide({null_misfit} - try_divide(discrepancy, df), {null_misfit} - try_divide(1, effective_n))",
-        **{name: root(f"try_divide({excess}, df * (n - 1))") for name, excess in noncentralities.items()},
-    ).selectExpr(*by, "n", "k", "variance_share", "rmsr", "chi_square", "df", "bic", "tli", *noncentralities)
+    ).selectExpr(*by, "n", "k", "variance_share", "rmsr", "chi_square", "df", "bic", "tli", *RMSEA_COLUMNS)
 
 
 def factor_scores(rows: DataFrame, fits: DataFrame, group: str, keep: Sequence[str], factors: int) -> DataFrame:
@@ -157,15 +153,14 @@ def _fit_factors(group: dict) -> dict:
     except np.linalg.LinAlgError:
         return fit
     discrepancy = np.trace(np.linalg.solve(fitted, correlations)) - log_det + fitted_log_det - size
-    low, high = (noncentrality(group["effective_n"] * discrepancy, group["df"], level) for level in (0.95, 0.05))
-    return fit | {"discrepancy": discrepancy, "log_det": log_det, "ncp_low": low, "ncp_high": high}
+    return fit | {"discrepancy": discrepancy, "log_det": log_det}
 
 
 def _reduced_spectrum(draw: dict, seed: int) -> dict:
     """Eigenvalues, largest first, with one-factor communalities on the diagonal. Replicate 0 is the observed matrix."""
     size = len(draw["items"])
     if draw["replicate"] and draw["n"] > 1:
-        correlations = _random_correlations(draw["n"], size, np.random.default_rng([seed, draw["replicate"], draw["n"]]))
+        correlations = random_correlations(draw["n"], size, np.random.default_rng([seed, draw["replicate"], draw["n"]]))
     elif not draw["replicate"] and draw["matrix"]:
         correlations = matrix_of(draw)
     else:
@@ -174,7 +169,7 @@ def _reduced_spectrum(draw: dict, seed: int) -> dict:
     return {"spectrum": np.linalg.eigvalsh(correlations)[::-1].tolist()}
 
 
-def _random_correlations(n: int, size: int, random: np.random.Generator) -> np.ndarray:
+def random_correlations(n: int, size: int, random: np.random.Generator) -> np.ndarray:
     """Bartlett's decomposition: the triangular factor of n centred rows of independent standard normal values."""
     rank = min(n - 1, size)
     factor = np.triu(random.normal(size=(rank, size)), 1)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 _MAX_STEPS = 400
-_MAX_HALVINGS = 25
+_MAX_HALVINGS = 10
 _SETTLED, _NEARLY_SETTLED = 1e-10, 1e-6
 _WARNINGS_SHOWN = 100
 

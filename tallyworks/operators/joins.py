@@ -1,14 +1,26 @@
 """Joins that stay balanced when one key, or the missing key, holds a large share of the rows.
 
-None of them forces a broadcast: Spark picks one when it has measured a side to be small.
+A side is broadcast only once it has been measured to be small, by Spark or by `broadcast_if_small`.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks.functions.expressions import derive, named
 
+# About 50 MB as a hash table of ids.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Count a checkpointed or persisted list of keys, and mark it for broadcast if it is short.
+
+    Spark would find that out too, but only after it has begun to shuffle the other side of the join.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to `table` on `key`, with the result of a plain join. Select the needed columns of `rows` first.
@@ -17,8 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     The salt also gives both sides a shuffle that serves this join alone. Adaptive execution needs that to split a
     hot key's partition; it leaves a join skewed that shares its partitioning with an aggregate or another join.
     """
-    salted = derive(rows, _salt=f"IF({key} IS NULL, hash({', '.join(rows.columns)}), 0)")
-    return salted.join(derive(table, _salt=f"int({key} IS NULL)"), [key, "_salt"], how).drop("_salt")
+    salted = derive(rows, _salt=f"IF({key} IS NULL, hash({', '.join(rows.columns)}), hash({key}))")
+    return salted.join(derive(table, _salt=f"hash({key})"), [key, "_salt"], how).drop("_salt")
 
 
 def fan_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:

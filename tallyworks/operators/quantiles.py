@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, named
-from tallyworks.operators.running import with_running
+from tallyworks.operators.running import group_sum, sum_before, with_running
 
 # Positions among a group's n ascending values, counted from 1. A fraction interpolates between two neighbours.
 QUARTILES = {
@@ -32,9 +32,10 @@ def order_statistics(tallies: DataFrame, by: Sequence[str], value: str, position
 
     Laid end to end, the copies of a value cover a stretch of the line from 0 to n. The value at position p is the
     mean over the stretch from p - 1 to p, which makes it an ordinary weighted sum, exact for integers and decimals.
+    The tally is read more than once, so checkpoint it if it comes from a large table.
     """
     counted = derive(tallies, _present=f"IF({value} IS NULL, 0, copies)")
-    ranked = with_running(counted, by, [value], sum_before={"below": "_present"}, group_sum={"n": "_present"})
+    ranked = with_running(counted, by, [value], below=sum_before("_present"), n=group_sum("_present"))
 
     def value_at(position: str) -> str:
         overlap = f"least({position}, below + _present) - greatest({position} - 1, below)"

@@ -42,8 +42,8 @@ class LinearModel:
 
 
 def observations(rows: DataFrame, model: LinearModel, by: Sequence[str] = ()) -> DataFrame:
-    """A `tally` of the rows that have all of the model's columns. Scores repeat, so it is far smaller than they."""
-    return tally(rows.dropna(subset=model.columns), *by, *model.columns)
+    """A checkpointed `tally` of the rows that have all of the model's columns: the only pass over the table."""
+    return checkpointed(tally(rows.dropna(subset=model.columns), *by, *model.columns))
 
 
 def fit_linear(observed: DataFrame, model: LinearModel, by: Sequence[str] = ()) -> DataFrame:

@@ -1,75 +1,101 @@
 """Running figures within groups of any size."""
 
 from collections.abc import Mapping, Sequence
-from types import MappingProxyType
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.expressions import derive, named
 from tallyworks.sources.folders import checkpointed
 
-_NONE: Mapping[str, str] = MappingProxyType({})
+# The most rows of one group that a single task is left to order.
+MAX_GROUP_ROWS = 50_000
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def with_running(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str | Column],
-    *,
-    sum_before: Mapping[str, str] = _NONE,
-    first_before: Mapping[str, str] = _NONE,
-    last_before: Mapping[str, str] = _NONE,
-    group_sum: Mapping[str, str] = _NONE,
-) -> DataFrame:
-    """Add window figures per group without ever giving a whole group to one task.
+@dataclass(frozen=True)
+class Running:
+    """A window aggregate of an expression, and how to put it together from slices of its group.
 
-    Each mapping names new columns and the expression they are taken over:
+    In the templates, `{0}` is the column that holds the expression and `{1}` is what other slices contribute.
+    """
+
+    expression: str
+    aggregate: str
+    slice_total: str
+    combined: str
+    earlier_rows_only: bool = True
+
+
+def sum_before(expression: str) -> Running:
+    """The sum over the group's earlier rows; 0 if there are none."""
+    return Running(expression, "sum({0})", "sum({0})", "coalesce({1}, 0) + coalesce({0}, 0)")
+
+
+def first_before(expression: str) -> Running:
+    """The earliest non-null value among the group's earlier rows."""
+    return Running(expression, "first({0}, true)", "min_by({0}, _place) FILTER (WHERE {0} IS NOT NULL)", "nvl({1}, {0})")
 
-    * `sum_before`: its sum over the group's earlier rows, 0 if there are none;
-    * `first_before`, `last_before`: its earliest or latest non-null value among the group's earlier rows;
-    * `group_sum`: its sum over the whole group.
 
-    The table is sorted into slices of even size, so a large group spans many. Windows run inside a slice. Only a
-    group that opens a slice can have rows in another, so what is carried between slices is at most two rows per
-    slice, and is broadcast. Slice boundaries come from a sample; a checkpoint fixes them for both uses.
+def last_before(expression: str) -> Running:
+    """The latest non-null value among the group's earlier rows."""
+    return Running(expression, "last({0}, true)", "max_by({0}, _place) FILTER (WHERE {0} IS NOT NULL)", "nvl({0}, {1})")
+
+
+def group_sum(expression: str) -> Running:
+    """The sum over the whole group."""
+    return Running(expression, "sum({0})", "sum({0})", "nvl({1}, {0})", earlier_rows_only=False)
+
+
+def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **figures: Running) -> DataFrame:
+    """Add window figures per group, without ever giving a large group to one task.
+
+    Groups are counted first. If all are small, this is an ordinary window; otherwise the table is worked in slices.
+    """
+    values = derive(rows, **{name: figure.expression for name, figure in figures.items()})
+    if rows.groupBy(*by).agg(*named(_rows="count(*)")).where(f"_rows > {MAX_GROUP_ROWS}").isEmpty():
+        windowed = _windowed(values, by, order, figures)
+        return derive(windowed, **{name: figure.combined.format(name, "NULL") for name, figure in figures.items()})
+    return _in_slices(values, by, order, figures).selectExpr(*values.columns)
+
+
+def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence, figures: Mapping[str, Running]) -> DataFrame:
+    whole = Window.partitionBy(*by)
+    earlier = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: F.expr(figure.aggregate.format(name)).over(earlier if figure.earlier_rows_only else whole)
+            for name, figure in figures.items()
+        }
+    )
+
+
+def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence, figures: Mapping[str, Running]) -> DataFrame:
+    """Sort the table into slices of even size, so that a large group spans many, and run the windows inside each.
+
+    Only a group that opens a slice can have rows in another, so what is carried between slices is at most two rows
+    per slice, and is broadcast. Slice boundaries come from a sample; the checkpoint fixes them for every use.
     """
-    sums, picks = {**sum_before, **group_sum}, {**first_before, **last_before}
     sliced = checkpointed(
-        derive(rows, **sums, **picks, _group=f"struct({', '.join(by) or 0})")
-        .repartitionByRange(*by, *order)
+        rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
     )
-
-    def windows(partition: str, sequence: str) -> dict[str, str]:
-        earlier = f"PARTITION BY {partition} ORDER BY {sequence} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return {
-            **{name: f"sum({name}) OVER ({earlier})" for name in sum_before},
-            **{name: f"first({name}, true) OVER ({earlier})" for name in first_before},
-            **{name: f"last({name}, true) OVER ({earlier})" for name in last_before},
-            **{name: f"sum({name}) OVER (PARTITION BY {partition})" for name in group_sum},
-        }
-
+    sliced = derive(sliced, _group=f"struct({', '.join(by) or '_slice >= 0'})")
     opening_groups = sliced.where(f"_place = shiftleft(bigint(_slice), {_PLACE_BITS})").select("_group")
-    carried = (
+    totals = (
         sliced.join(F.broadcast(opening_groups), "_group", "left_semi")
         .groupBy("_group", "_slice")
-        .agg(
-            *named(**{name: f"sum({name})" for name in sums}),
-            *named(**{name: f"min_by({name}, IF({name} IS NULL, NULL, _place))" for name in first_before}),
-            *named(**{name: f"max_by({name}, IF({name} IS NULL, NULL, _place))" for name in last_before}),
-        )
-        .select("_group", "_slice", *named(**{f"_{name}": sql for name, sql in windows("_group", "_slice").items()}))
+        .agg(*named(**{name: figure.slice_total.format(name) for name, figure in figures.items()}))
+    )
+    carried = _windowed(totals, ["_group"], ["_slice"], figures).selectExpr(
+        "_group", "_slice", f"struct({', '.join(figures)}) AS _carried"
     )
-    within = derive(sliced, **windows("_group, _slice", "_place"))
-    combined = derive(
+    within = _windowed(sliced, ["_group", "_slice"], ["_place"], figures)
+    return derive(
         within.join(F.broadcast(carried), ["_group", "_slice"], "left"),
-        **{name: f"coalesce(_{name}, 0) + coalesce({name}, 0)" for name in sum_before},
-        **{name: f"coalesce(_{name}, {name})" for name in (*first_before, *group_sum)},
-        **{name: f"coalesce({name}, _{name})" for name in last_before},
+        **{name: figure.combined.format(name, f"_carried.{name}") for name, figure in figures.items()},
     )
-    return combined.selectExpr(*rows.columns, *sums, *picks)

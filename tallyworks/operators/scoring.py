@@ -5,8 +5,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +100,9 @@ def fit_scorecard(train: DataFrame, features: Features) -> Scorecard:
         return Scorecard({_INTERCEPT: math.log((positives + 0.001) / (count - positives + 0.001))})
     terms = [term for measure in features.measures for term in measure.terms] + _level_terms(train, features.categories)
     vectors = train.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
-    penalty = 1 / (PRIOR_DEVIATION**2 * count)
-    model = LogisticRegression(family="binomial", regParam=penalty, standardization=False).fit(vectors)
+    # Reweighted least squares needs only a few passes. It scales the penalty by the summed variance of the labels.
+    penalty = 1 / (PRIOR_DEVIATION**2 * positives * (1 - positives / count))
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=10.0**-WEIGHT_DIGITS).fit(vectors)
     weights = zip([_INTERCEPT, *terms], [model.intercept, *model.coefficients.toArray()])
     return Scorecard({term: round(float(weight), WEIGHT_DIGITS) for term, weight in weights})
 

@@ -27,10 +27,14 @@ def with_arrears(active: DataFrame, policy: Policy, latest_as_of: date) -> DataF
         loan_term=nan_to_null("loan_term"),
         years_in_business=nan_to_null("years_in_business"),
     )
-    measures = (_periods(policy, latest_as_of), _expected(policy), _shortfall(policy), _days_behind(), _term_left())
-    for columns in measures:
-        cleaned = derive(cleaned, **columns)
-    return cleaned
+    started = derive(cleaned, start_date="coalesce(first_bank_date, first_transaction)")
+    behind = derive(with_expected_amount(started, policy, latest_as_of), **_shortfall(policy))
+    return derive(behind, **_days_behind(), **_term_left())
+
+
+def with_expected_amount(loans: DataFrame, policy: Policy, latest_as_of: date) -> DataFrame:
+    """Add the periods passed and the amount due by each row's `as_of`. The schedule must be in lower case."""
+    return derive(derive(loans, **_periods(policy, latest_as_of)), **_expected(policy))
 
 
 def with_quick_days(arrears: DataFrame) -> DataFrame:
@@ -51,7 +55,6 @@ def _periods(policy: Policy, latest_as_of: date) -> dict[str, str]:
     days = business_days.business_days_between("first_bank_date", "as_of", holidays)
     weeks = business_days.weekly_dates_between("first_bank_date", "as_of")
     return {
-        "start_date": "coalesce(first_bank_date, first_transaction)",
         "days_passed": f"IF({paying}, IF({_WEEKLY}, NULL, {days}), 0)",
         "weeks_passed": f"IF({paying}, IF({_WEEKLY}, {weeks}, NULL), 0)",
         "expected_payments": "coalesce(days_passed, weeks_passed)",

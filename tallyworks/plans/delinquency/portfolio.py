@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyworks.functions.business_days import calendar_months_between
 from tallyworks.functions.expressions import derive, literal, named
 from tallyworks.functions.numbers import ratio
-from tallyworks.operators.anova import anova_table, level_summaries
+from tallyworks.operators.anova import anova_table, level_summaries, treatment_contrasts
 from tallyworks.operators.reshape import by_each, stack
 from tallyworks.sources.tables import constant_table
 
@@ -43,10 +44,15 @@ def aging(snapshot: DataFrame) -> DataFrame:
 
 def lateness_by_segment(snapshot: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
     """For each value of each dimension, the loans and balance in all and `LATE_DAYS` or more behind."""
-    loans = derive(snapshot, late=f"calendar_days >= {LATE_DAYS}")
-    segments = by_each(loans, dimensions, ["loan_balance", "late"]).groupBy("dimension", "segment")
-    totals = segments.agg(*named(**_EXPOSURE, late_loans="count_if(late)", late_balance="sum(IF(late, loan_balance, 0))"))
-    return derive(totals, late_share=ratio("late_balance", "loan_balance"))
+    return _lateness(by_each(snapshot, dimensions, ["loan_balance", "calendar_days"]), "dimension", "segment")
+
+
+def lateness_by_vintage(month_end_arrears: DataFrame) -> DataFrame:
+    """The same figures by month of origination and months on book, which compares loans at the same age."""
+    aged = derive(
+        month_end_arrears, vintage="trunc(loan_date, 'month')", age_months=calendar_months_between("loan_date", "as_of")
+    )
+    return _lateness(aged, "vintage", "age_months")
 
 
 def industry_exposure(snapshot: DataFrame) -> DataFrame:
@@ -73,7 +79,20 @@ def roll_rates(month_ends: DataFrame, last_close: date) -> DataFrame:
 
 def days_behind_anova(snapshot: DataFrame, dimensions: Sequence[str] = BORROWER_TRAITS) -> DataFrame:
     """One analysis of variance of days behind per borrower trait, all from one pass over the snapshot."""
-    loans = by_each(snapshot, dimensions, ["calendar_days"])
-    summaries = level_summaries(loans, ["dimension"], "segment", "calendar_days")
     every_dimension = constant_table(snapshot.sparkSession, zip(dimensions), "dimension string")
-    return anova_table(stack([summaries, every_dimension]), ["dimension"])
+    return anova_table(stack([_days_behind_by_segment(snapshot, dimensions), every_dimension]), ["dimension"])
+
+
+def days_behind_contrasts(snapshot: DataFrame, dimensions: Sequence[str] = BORROWER_TRAITS) -> DataFrame:
+    """Each segment's mean days behind, tested against the first segment of its borrower trait."""
+    return treatment_contrasts(_days_behind_by_segment(snapshot, dimensions), ["dimension"], "segment")
+
+
+def _lateness(loans: DataFrame, *by: str) -> DataFrame:
+    late = f"calendar_days >= {LATE_DAYS}"
+    totals = named(**_EXPOSURE, late_loans=f"count_if({late})", late_balance=f"sum(IF({late}, loan_balance, 0))")
+    return derive(loans.groupBy(*by).agg(*totals), late_share=ratio("late_balance", "loan_balance"))
+
+
+def _days_behind_by_segment(snapshot: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    return level_summaries(by_each(snapshot, dimensions, ["calendar_days"]), ["dimension"], "segment", "calendar_days")

@@ -59,28 +59,23 @@ def active_positions(book: LoanBook, as_of: date) -> DataFrame:
 def month_end_positions(book: LoanBook, closes: Sequence[date]) -> DataFrame:
     """What `active_positions` gives for each of several month ends, from a single pass over the ledgers.
 
-    The ledgers are summed per loan and month, and each loan is joined once to its short list of monthly sums. Only
-    then, with no shuffle left to do, is it repeated for each month end.
+    A position changes only in a month in which something happens to the loan, which for most loans is none of them.
+    It is worked out once per such month, and only if it is active is it repeated for the month ends that it lasts.
     """
     loans = serviced(book.loans, book.policy)
-    repeated = (
-        loans.join(_spells_as_newest(loans, closes), "loan_id", "left")
-        .join(_monthly_ledger(book, closes), "loan_id", "left")
-        .selectExpr("*", f"explode({array_of(closes)}) AS as_of")
-        .where("loan_date <= as_of")
+    so_far = "OVER (PARTITION BY loan_id ORDER BY month)"
+    spells = _monthly_changes(book, loans, closes).selectExpr(
+        "loan_id",
+        "month AS as_of",
+        f"lead(month, 1, {literal(date.max)}) {so_far} AS next_change",
+        f"sum(becomes_newest) {so_far} = 1 AS is_newest",
+        f"min(first_bank_date) {so_far} AS first_bank_date",
+        *(f"sum({net}) {so_far} AS {net}" for net in _NETS),
+        "bool_or(converted) OVER (PARTITION BY loan_id) AS converted",
     )
-
-    def through_as_of(net: str) -> str:
-        add = f"IF(step.month <= as_of AND step.{net} IS NOT NULL, coalesce(total, 0) + step.{net}, total)"
-        return f"aggregate(steps, {ledger_money('NULL')}, (total, step) -> {add})"
-
-    dated = derive(
-        repeated,
-        is_newest="as_of >= newest_from AND coalesce(as_of < newest_until, true)",
-        first_bank_date="IF(first_bank_date <= as_of, first_bank_date, NULL)",
-        **{net: through_as_of(net) for net in _NETS},
-    )
-    return _active(_with_balance(dated.drop("steps", "newest_from", "newest_until")), book.policy)
+    active = _active(_with_balance(loans.join(spells.where("as_of < next_change"), "loan_id")), book.policy)
+    lasting = f"filter({array_of(closes)}, close -> close >= as_of AND close < next_change)"
+    return derive(active, as_of=f"explode({lasting})").drop("next_change")
 
 
 def exclusions(book: LoanBook, as_of: date) -> DataFrame:
@@ -121,27 +116,23 @@ def _active(loans: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _spells_as_newest(loans: DataFrame, closes: Sequence[date]) -> DataFrame:
-    """From and until which month end a loan is its business's newest. The window sees one row per month."""
-    by_month = newest_loans(derive(loans, month=closing_month("loan_date", min(closes))), max(closes), "month")
-    return by_month.selectExpr(
-        "loan_id", "month AS newest_from", "lead(month) OVER (PARTITION BY business_id ORDER BY month) AS newest_until"
-    )
-
+def _monthly_changes(book: LoanBook, loans: DataFrame, closes: Sequence[date]) -> DataFrame:
+    """Per loan and month: that it starts, its ledger sums, and that it becomes or stops being its business's newest.
 
-def _monthly_ledger(book: LoanBook, closes: Sequence[date]) -> DataFrame:
-    """One row per loan, whose `steps` hold at most one sum per ledger and month of the range."""
-    month, last = closing_month("trans_date", min(closes)), max(closes)
-    monthly = stack(
+    Everything before the range falls in its first month, so no loan or business has more than a few rows per month.
+    """
+    first, last = min(closes), max(closes)
+    started = derive(loans, month=closing_month("loan_date", first))
+    newest = derive(
+        newest_loans(started, last, "month"), successor="lead(month) OVER (PARTITION BY business_id ORDER BY month)"
+    )
+    month = f"IF(trans_date > {literal(last)}, NULL, {closing_month('trans_date', first)})"
+    handovers = newest.selectExpr("loan_id", "stack(2, month, 1, successor, -1) AS (month, becomes_newest)")
+    return stack(
         [
+            started.select("loan_id", "month"),
+            handovers.where("month IS NOT NULL"),
             bank_totals(derive(book.bank, month=month), last, "month"),
             adjustment_totals(derive(book.adjustments, month=month), last, book.policy, "month"),
         ]
     )
-    return monthly.groupBy("loan_id").agg(
-        *named(
-            steps=f"collect_list(struct(month, {', '.join(_NETS)})) FILTER (WHERE month <= {literal(last)})",
-            first_bank_date="min(first_bank_date)",
-            converted="bool_or(converted)",
-        )
-    )

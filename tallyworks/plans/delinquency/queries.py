@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.dates import month_ends
 from tallyworks.plans.delinquency import jobs, portfolio
 from tallyworks.plans.delinquency.arrears import with_quick_days
+from tallyworks.plans.delinquency.forecast import weekly_receipts
 from tallyworks.plans.delinquency.missed_payments import missed_streaks
 from tallyworks.plans.delinquency.positions import LoanBook, active_positions, exclusions
-from tallyworks.plans.delinquency.snapshot import arrears, balances, month_end_snapshots, snapshot
+from tallyworks.plans.delinquency.snapshot import arrears, balances, month_end_arrears, month_end_snapshots, snapshot
 from tallyworks.plans.policy import AS_OF, EXTRACT_DAY, FIRST_MONTH, LAST_MONTH
 from tallyworks.sources.database import Database, embedded_database
 from tallyworks.sources.folders import checkpointed, output_folder
@@ -160,6 +161,24 @@ def arrears_anova_by_segment(spark: SparkSession, folder: str, as_of: date = AS_
     return portfolio.days_behind_anova(snapshot(LoanBook.read(spark, folder), as_of))
 
 
+def arrears_segment_contrasts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Which segments of each borrower trait are further behind than its first, and by how many days."""
+    return portfolio.days_behind_contrasts(snapshot(LoanBook.read(spark, folder), as_of))
+
+
+def collections_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF, weeks: int = 13) -> DataFrame:
+    """The receipts that fall due in each coming week, by how far behind the paying loans are now."""
+    return weekly_receipts(LoanBook.read(spark, folder), as_of, weeks)
+
+
+def delinquency_vintages(
+    spark: SparkSession, folder: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
+) -> DataFrame:
+    """The share of the balance 30 or more days behind, by month of origination and months on book."""
+    closes = month_ends(first_month, last_month)
+    return portfolio.lateness_by_vintage(month_end_arrears(LoanBook.read(spark, folder), closes))
+
+
 def delinquency_roll_rates(
     spark: SparkSession, folder: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
 ) -> DataFrame:

@@ -81,7 +81,11 @@ def snapshot(book: LoanBook, as_of: date, stamp: date | None = None) -> DataFram
     return derive(arrears(book, as_of), date=literal(stamp or as_of), **RISK_BANDS).selectExpr(*SNAPSHOT_COLUMNS)
 
 
+def month_end_arrears(book: LoanBook, closes: Sequence[date]) -> DataFrame:
+    """`arrears` as of each of several month ends."""
+    return with_arrears(month_end_positions(book, closes), book.policy, max(closes))
+
+
 def month_end_snapshots(book: LoanBook, closes: Sequence[date]) -> DataFrame:
     """The snapshot's balance and arrears for each of several month ends."""
-    measured = with_arrears(month_end_positions(book, closes), book.policy, max(closes))
-    return measured.withColumnRenamed("as_of", "date").selectExpr(*MONTH_END_SCHEMA.names)
+    return month_end_arrears(book, closes).withColumnRenamed("as_of", "date").selectExpr(*MONTH_END_SCHEMA.names)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.expressions import derive, flag, is_in, named
+from tallyworks.functions.expressions import derive, is_in, named
 from tallyworks.operators.reshape import stack
 from tallyworks.plans.instrument.design import (
     HIGHEST_ANSWER,
@@ -43,11 +43,12 @@ def import_cohorts(
         for number, path in exports.items()
     ).to(schema_of(respondent_id=ID, cohort=INTEGER, status_group=INTEGER, **dict.fromkeys(items, INTEGER)))
     screening = named(
-        answered=" + ".join(flag(f"{item} IS NOT NULL") for item in items),
-        out_of_range=" + ".join(flag(f"{item} < {LOWEST_ANSWER} OR {item} > {HIGHEST_ANSWER}") for item in items),
-        answer_sum=" + ".join(f"coalesce({item}, 0L)" for item in items),
+        answered="size(answers)",
+        out_of_range=f"size(filter(answers, answer -> answer < {LOWEST_ANSWER} OR answer > {HIGHEST_ANSWER}))",
+        answer_sum="aggregate(answers, 0L, (total, answer) -> total + answer)",
         complete=f"answered = {by_cohort({number: str(len(c.items)) for number, c in instrument.items()})}",
         grouped=f"{is_in('status_group', STATUS_GROUPS)} IS TRUE",
     )
     stored = store_tables({_STACKED_TABLE: stacked}, output)[_STACKED_TABLE]
-    return stored.select("respondent_id", "cohort", "status_group", *screening)
+    given = derive(stored, answers=f"array_compact(array({', '.join(items)}))")
+    return given.select("respondent_id", "cohort", "status_group", *screening)

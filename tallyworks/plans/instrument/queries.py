@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators import confirmatory, exploratory, reliability
+from tallyworks.operators import anova, confirmatory, exploratory, reliability
 from tallyworks.plans.instrument import respondents, structure
 from tallyworks.plans.instrument.answers import answer_sums, cohort_pairs, scale_pairs
 from tallyworks.plans.instrument.design import INSTRUMENT, TREATED, Instrument
@@ -38,6 +38,12 @@ def composite_anova(spark: SparkSession, folder: str) -> DataFrame:
     return respondents.treatment_differences(composite_scores(spark, folder), INSTRUMENT)
 
 
+def composite_group_contrasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same comparison as regression coefficients: the untreated mean and the effect of treatment, with t tests."""
+    summaries = respondents.group_summaries(composite_scores(spark, folder), INSTRUMENT)
+    return anova.treatment_contrasts(summaries, ["cohort", "composite"], "status_group")
+
+
 def survey_item_covariance(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort's covariance and correlation matrices, every pair over all who answered both of its items."""
     return cohort_pairs(_sums(spark, folder), INSTRUMENT).selectExpr(
@@ -112,6 +118,18 @@ def cfa_multigroup_fit(spark: SparkSession, folder: str, output: str | None = No
     return structure.multigroup_fit(fits)
 
 
+def cfa_multigroup_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """The full fit indices of each cohort's two-group model, with the confidence interval of its RMSEA."""
+    pooled = confirmatory.pool_fits(structure.confirm_per_group(_sums(spark, folder), INSTRUMENT), ["cohort"])
+    return confirmatory.confirmatory_fit_indices(pooled, ["cohort"])
+
+
+def cfa_multigroup_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status group's own estimates for the exploratory structure, to show where the groups differ."""
+    fits = structure.confirm_per_group(_sums(spark, folder), INSTRUMENT)
+    return confirmatory.estimate_table(fits, ["cohort", "status_group"])
+
+
 def cfa_bounded_estimates(spark: SparkSession, folder: str, cohort: int = 2, status_group: int = TREATED) -> DataFrame:
     """How one group's estimates move when a residual variance is kept from going negative."""
     members = _responses(spark, folder).where(f"cohort = {cohort} AND status_group = {status_group}")

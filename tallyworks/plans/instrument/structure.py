@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyworks.functions.distributions import chi_square_tail, reported
 from tallyworks.functions.expressions import derive, is_in, named
-from tallyworks.operators.confirmatory import FactorModel, estimate_table, fit_confirmatory, rmsea
+from tallyworks.operators.confirmatory import FactorModel, chi_square_tests, estimate_table, fit_confirmatory, pool_fits
 from tallyworks.operators.exploratory import fit_exploratory
 from tallyworks.plans.instrument.answers import cohort_pairs, model_pairs
 from tallyworks.plans.instrument.design import Instrument, by_cohort
@@ -51,17 +51,8 @@ def compare_models(indices: DataFrame, instrument: Instrument) -> DataFrame:
 
 def multigroup_fit(group_fits: DataFrame) -> DataFrame:
     """The chi-square test and RMSEA of each status group's fit and, as scope 'total', of both together."""
-    scopes = derive(group_fits, scope="explode(array(string(status_group), 'total'))").groupBy("cohort", "scope")
-    totals = scopes.agg(
-        *named(
-            n="sum(n)",
-            chi_square="IF(count(chi_square) = count(*), sum(chi_square), NULL)",
-            df="int(sum(df))",
-            group_count="count(*)",
-        )
-    )
-    tested = derive(totals, p_value=chi_square_tail("chi_square", "df"), rmsea=rmsea(groups="group_count"))
-    return tested.drop("group_count")
+    scopes = derive(group_fits, scope="explode(array(string(status_group), 'total'))")
+    return chi_square_tests(pool_fits(scopes, ["cohort", "scope"]), ["cohort", "scope"])
 
 
 def effect_of_bounds(sums: DataFrame, instrument: Instrument, cohort: int, status_group: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.expressions import array_of, derive, named
 from tallyworks.functions.numbers import ledger_money
 from tallyworks.operators.joins import with_group_figures
-from tallyworks.operators.running import with_running
+from tallyworks.operators.running import sum_before, with_running
 from tallyworks.plans.ledger.totals import closing_month
 
 
@@ -61,5 +61,5 @@ def with_loan_recency(adjustments: DataFrame) -> DataFrame:
     """Add `loan_rank`, which numbers the loan ids of each business from the highest, a missing id last."""
     pair = ["business_id", "loan_id"]
     loans = adjustments.select(*pair).distinct()
-    ranks = with_running(loans, ["business_id"], [F.desc_nulls_last("loan_id")], sum_before={"higher_ids": "1"})
+    ranks = with_running(loans, ["business_id"], [F.desc_nulls_last("loan_id")], higher_ids=sum_before("1"))
     return with_group_figures(adjustments, ranks.selectExpr(*pair, "int(higher_ids + 1) AS loan_rank"), pair)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import named
 from tallyworks.functions.numbers import money
-from tallyworks.operators.running import with_running
+from tallyworks.operators.running import first_before, last_before, sum_before, with_running
 
 _OLDEST_FIRST = ("loan_date", "loan_id")
 _CARRIES_BALANCE = "coalesce(carried_in_balance > 0, false)"
@@ -24,11 +24,9 @@ def trace_chains(loans: DataFrame) -> DataFrame:
         dated,
         ["business_id"],
         _OLDEST_FIRST,
-        first_before={"first_loan_id": "loan_id"},
-        last_before={
-            "previous": "struct(loan_id, forwarded_balance)",
-            "fresh_loan_id": f"IF({_CARRIES_BALANCE}, NULL, loan_id)",
-        },
+        previous=last_before("struct(loan_id, forwarded_balance)"),
+        first_loan_id=first_before("loan_id"),
+        fresh_loan_id=last_before(f"IF({_CARRIES_BALANCE}, NULL, loan_id)"),
     )
     linked = ordered.select(
         "loan_id",
@@ -41,7 +39,7 @@ def trace_chains(loans: DataFrame) -> DataFrame:
             balance_gap=money(f"IF({_CARRIES_BALANCE}, carried_in_balance - previous.forwarded_balance, NULL)"),
         ),
     )
-    chained = with_running(linked, ["root_loan_id"], _OLDEST_FIRST, sum_before={"depth": "1", "lent_before": "lent"})
+    chained = with_running(linked, ["root_loan_id"], _OLDEST_FIRST, depth=sum_before("1"), lent_before=sum_before("lent"))
     return chained.selectExpr(
         "loan_id",
         "business_id",

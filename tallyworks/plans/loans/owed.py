@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.expressions import derive, flag, literal, named, not_in
 from tallyworks.functions.numbers import money
-from tallyworks.operators.running import with_running
+from tallyworks.operators.running import sum_before, with_running
 from tallyworks.plans.policy import Policy
 
 OWED_PARTS = ("amt_owed", "refinance_fee", "carried_in_balance", "refinance_interest", "forwarded_balance")
@@ -42,5 +42,5 @@ def with_loan_rank(loans: DataFrame, as_of: date) -> DataFrame:
     """Add `loan_rank`: 1 for a business's newest loan up to `as_of`, null for later and undated loans."""
     started = f"loan_date <= {literal(as_of)}"
     newest_first = [F.desc("loan_date"), F.desc("loan_id")]
-    ranked = with_running(loans, ["business_id"], newest_first, sum_before={"newer_loans": flag(started)})
+    ranked = with_running(loans, ["business_id"], newest_first, newer_loans=sum_before(flag(started)))
     return derive(ranked, loan_rank=f"IF({started}, int(newer_loans + 1), NULL)").drop("newer_loans")

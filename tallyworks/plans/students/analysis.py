@@ -8,6 +8,7 @@ from tallyworks.functions.expressions import derive
 from tallyworks.operators import regression
 from tallyworks.operators.quantiles import box_plot, describe, tally
 from tallyworks.operators.reshape import melt, stack
+from tallyworks.sources.folders import checkpointed
 from tallyworks.sources.tables import constant_table
 
 MOOD_MODEL = regression.LinearModel("phq9_sum", ("credits", "pi_sum", "credits:pi_sum"))
@@ -30,13 +31,13 @@ def descriptives(scores: DataFrame) -> DataFrame:
     """Count, missing count, mean, range and exact quartiles of each variable."""
     counts = tally(melt(scores, [], VARIABLES, "variable", "value", "INT"), "variable", "value")
     every_variable = constant_table(scores.sparkSession, [(name, 0) for name in VARIABLES], "variable string, copies long")
-    return describe(stack([counts, every_variable]), ["variable"], "value")
+    return describe(checkpointed(stack([counts, every_variable])), ["variable"], "value")
 
 
 def outliers(scores: DataFrame) -> DataFrame:
     """Each response once for every screened variable on which it lies beyond the box-plot fences."""
     values = melt(scores, ["response_id"], SCREENED_VARIABLES, "variable", "value", "INT")
-    fences = box_plot(tally(values, "variable", "value"), ["variable"], "value").selectExpr(
+    fences = box_plot(checkpointed(tally(values, "variable", "value")), ["variable"], "value").selectExpr(
         "variable", "double(lower_fence) AS lower_fence", "double(upper_fence) AS upper_fence"
     )
     # There is one row of fences per variable.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyworks.functions.business_days import calendar_months_between
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import money, ratio
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
@@ -29,7 +30,7 @@ def vintage_curves(loans: DataFrame, adjustments: DataFrame, policy: Policy = ST
     )
     aged = derive(
         monthly.join(loans.groupBy("business_id").agg(*named(vintage=f"max({vintage})")), "business_id"),
-        age_months="12 * (year(month) - year(vintage)) + month(month) - month(vintage)",
+        age_months=calendar_months_between("vintage", "month"),
     )
     losses = aged.groupBy("vintage", "age_months").agg(*named(write_off_amt=money("sum(amount)")))
     lent = derive(loans, vintage=vintage).groupBy("vintage").agg(*named(lent=money("coalesce(sum(loan_amt), 0)")))

@@ -1,6 +1,5 @@
 """The Spark settings that the jobs are tuned for."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -8,6 +7,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per month in memory instead of sorting the ledger once a task has seen 128 months.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The JVM does not compile a longer method, and the snapshot's formulas would fill one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Per-loan and per-application stream state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,9 +22,5 @@ RECOMMENDED_SETTINGS = {
 
 
 def session_builder(name: str = "tallyworks") -> SparkSession.Builder:
-    """A session builder with the recommended settings; whatever `spark-submit` was given takes precedence."""
-    submitted = SparkConf()
-    builder = SparkSession.builder.appName(name)
-    for key, value in RECOMMENDED_SETTINGS.items():
-        builder = builder.config(key, submitted.get(key, value))
-    return builder
+    """A session builder with the recommended settings, which later calls of `config` override."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)

@@ -8,7 +8,7 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from tallyworks.functions.expressions import derive, literal
 from tallyworks.sources.folders import runs_in_one_process
@@ -21,8 +21,8 @@ class Database:
     """A JDBC connection and the limits of the database behind it.
 
     `properties` holds connection settings such as the user and password. At most `connections` tasks talk to the
-    database at a time. Tables created here get decimals of at most `decimal_digits` digits, with their scale
-    unchanged, and text of at most `text_length` characters; a longer value fails the load.
+    database at a time. Tables created here get decimals of at most `decimal_digits` digits; a larger value
+    fails the load.
     """
 
     spark: SparkSession
@@ -30,7 +30,6 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     decimal_digits: int = 38
-    text_length: int = 1000
 
     def read(self, table: str, schema: StructType, split_by: str) -> DataFrame:
         """Read a table in parallel ranges of the number or date column `split_by`.
@@ -83,14 +82,12 @@ class Database:
         return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}
 
     def _column_types(self, schema: StructType) -> str:
-        types = []
-        for column in schema:
-            if isinstance(column.dataType, DecimalType):
-                digits = min(column.dataType.precision, self.decimal_digits)
-                types.append(f"`{column.name}` DECIMAL({digits}, {column.dataType.scale})")
-            elif isinstance(column.dataType, StringType):
-                types.append(f"`{column.name}` VARCHAR({self.text_length})")
-        return ", ".join(types)
+        """Left to itself, Spark fits a decimal into fewer digits by giving up its fraction."""
+        return ", ".join(
+            f"`{column.name}` DECIMAL({self.decimal_digits}, {column.dataType.scale})"
+            for column in schema
+            if isinstance(column.dataType, DecimalType) and column.dataType.precision > self.decimal_digits
+        )
 
     @contextmanager
     def _connection(self) -> Iterator:

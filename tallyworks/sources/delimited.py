@@ -25,7 +25,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, separator
     """
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
     reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=bool(texts))
-    rows = reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+    # With column pruning, only the header names of the columns that a query uses would be checked.
+    rows = reader.options(enforceSchema=False, columnPruning=False, mode="FAILFAST").csv(path)
     return rows.replace("", None, texts) if texts else rows
 
 

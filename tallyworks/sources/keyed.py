@@ -54,13 +54,17 @@ class KeyedTable:
     def accumulate(self, increments: DataFrame, batch: int, combine: Mapping[str, str]) -> bool:
         """Fold `increments` into the stored rows of their keys, using the aggregate function named for each column."""
         live = self._live_folders()
-        if live:
-            key = f"struct({', '.join(self.keys)})"
-            touched = increments.select(*named(_key=key))
-            stored = derive(self._versions(live), _key=key).join(touched, "_key", "left_semi").drop("_key")
-            totals = named(**{name: f"{function}({name})" for name, function in combine.items()})
-            increments = self._newest(stored).unionByName(increments).groupBy(*self.keys).agg(*totals)
-        return self.upsert(increments, batch)
+        if not live:
+            return self.upsert(increments, batch)
+        key = f"struct({', '.join(self.keys)})"
+        totals = named(**{name: f"{function}({name})" for name, function in combine.items()})
+        increments.persist()
+        try:
+            touched = derive(self._versions(live), _key=key).join(derive(increments, _key=key), "_key", "left_semi")
+            both = self._newest(touched.drop("_key")).unionByName(increments)
+            return self.upsert(both.groupBy(*self.keys).agg(*totals), batch)
+        finally:
+            increments.unpersist()
 
     def _live_folders(self) -> list[str]:
         names = complete_subfolders(self.spark, self.path)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import ledger_money
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.plans.ledger.totals import NET, counted_entries
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
 from tallyworks.sources.schemas import BANK_TRANSACTIONS
@@ -30,17 +30,20 @@ class Landing:
     def land(self, arrived: DataFrame, loans: DataFrame, batch: int) -> None:
         """Store the rows that a loan can count in the ledger, and the others in quarantine with their outcome.
 
-        The batch's unknown loan ids are found first, from its distinct ids. There are normally few, so Spark, having
-        measured them, broadcasts them and the rows are written without a shuffle.
+        The batch's unknown loan ids are found first, from its distinct ids. There are normally few enough to
+        broadcast, and the rows are then written without a shuffle.
         """
         ids = arrived.select("loan_id").distinct()
         unknown = ids.join(loans, "loan_id", "left_anti").selectExpr("loan_id", "true AS is_unknown").persist()
         try:
-            unknown.count()
-            judged = derive(lookup(arrived, unknown, "loan_id"), outcome=_OUTCOME).drop("is_unknown")
-            accepted = judged.where("outcome = 'accepted'").drop("outcome")
-            accepted.write.mode("overwrite").parquet(f"{self.path}/ledger/batch={batch}")
-            judged.where("outcome <> 'accepted'").write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch}")
+            marked = lookup(arrived, broadcast_if_small(unknown), "loan_id")
+            judged = derive(marked, outcome=_OUTCOME).drop("is_unknown")
+            parts = {
+                "ledger": judged.where("outcome = 'accepted'").drop("outcome"),
+                "quarantine": judged.where("outcome <> 'accepted'"),
+            }
+            for name, rows in parts.items():
+                rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch}")
         finally:
             unknown.unpersist()
 

@@ -1,0 +1,4 @@
+import os
+
+# The matrices in these tests are small; NumPy's own threads would only compete with Spark's for the cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
