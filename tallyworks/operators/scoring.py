@@ -66,10 +66,12 @@ class Scorecard:
         return derive(rows, probability=f"1 / (1 + exp(-({log_odds})))")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        constant_table(spark, self.weights.items(), _WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        """Write the weights to a new folder."""
+        constant_table(spark, self.weights.items(), _WEIGHTS_SCHEMA).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
+        """Read what `save` wrote, to score later rows without training again."""
         return cls(dict(spark.read.schema(_WEIGHTS_SCHEMA).parquet(path).collect()))
 
 

@@ -9,47 +9,47 @@ from tallyworks.functions.expressions import derive, literal
 from tallyworks.plans.delinquency.arrears import with_arrears
 from tallyworks.plans.delinquency.positions import LoanBook, active_positions, month_end_positions
 from tallyworks.plans.loans.profile import RISK_BANDS
-from tallyworks.sources.schemas import DATE, ID, LEDGER_TOTAL, MONEY_TOTAL, REAL, TEXT, schema_of
+from tallyworks.sources.schemas import DATE, ID, INTEGER, LEDGER_TOTAL, MONEY, MONEY_TOTAL, REAL, TEXT, schema_of
 
-SNAPSHOT_COLUMNS = (
-    "loan_id",
-    "business_id",
-    "loan_date",
-    "first_transaction",
-    "first_bank_date",
-    "loan_amt",
-    "loan_term",
-    "amt_owed",
-    "carried_in_balance",
-    "refinance_fee",
-    "forwarded_balance",
-    "adjusted_owed",
-    "paid_to_date",
-    "loan_balance",
-    "daily_payment",
-    "days_passed",
-    "weeks_passed",
-    "expected_amount",
-    "delinquent_amount",
-    "calendar_days",
-    "delinquent_payments",
-    "payment_schedule",
-    "delinquency_band",
-    *RISK_BANDS,
-    "credit_score",
-    "credit_score2",
-    "years_in_business",
-    "annual_revenue",
-    "app_type",
-    "industry1",
-    "industry2",
-    "industry3",
-    "industry4",
-    "rep_type",
-    "date",
-    "remaining_term",
-    "expected_payments",
-    "paid_payments",
+SNAPSHOT_SCHEMA = schema_of(
+    loan_id=ID,
+    business_id=ID,
+    loan_date=DATE,
+    first_transaction=DATE,
+    first_bank_date=DATE,
+    loan_amt=MONEY,
+    loan_term=REAL,
+    amt_owed=MONEY,
+    carried_in_balance=MONEY,
+    refinance_fee=MONEY,
+    forwarded_balance=MONEY,
+    adjusted_owed=MONEY_TOTAL,
+    paid_to_date=LEDGER_TOTAL,
+    loan_balance=LEDGER_TOTAL,
+    daily_payment=MONEY,
+    days_passed=INTEGER,
+    weeks_passed=INTEGER,
+    expected_amount=MONEY_TOTAL,
+    delinquent_amount=LEDGER_TOTAL,
+    calendar_days=REAL,
+    delinquent_payments=REAL,
+    payment_schedule=TEXT,
+    delinquency_band=TEXT,
+    **dict.fromkeys(RISK_BANDS, TEXT),
+    credit_score=INTEGER,
+    credit_score2=INTEGER,
+    years_in_business=REAL,
+    annual_revenue=MONEY,
+    app_type=TEXT,
+    industry1=TEXT,
+    industry2=TEXT,
+    industry3=TEXT,
+    industry4=TEXT,
+    rep_type=TEXT,
+    date=DATE,
+    remaining_term=REAL,
+    expected_payments=INTEGER,
+    paid_payments=REAL,
 )
 
 MONTH_END_SCHEMA = schema_of(
@@ -78,7 +78,7 @@ def arrears(book: LoanBook, as_of: date) -> DataFrame:
 
 def snapshot(book: LoanBook, as_of: date, stamp: date | None = None) -> DataFrame:
     """The full snapshot: balance, arrears and risk bands per active loan, with `stamp` or else `as_of` as its date."""
-    return derive(arrears(book, as_of), date=literal(stamp or as_of), **RISK_BANDS).selectExpr(*SNAPSHOT_COLUMNS)
+    return derive(arrears(book, as_of), date=literal(stamp or as_of), **RISK_BANDS).selectExpr(*SNAPSHOT_SCHEMA.names)
 
 
 def month_end_arrears(book: LoanBook, closes: Sequence[date]) -> DataFrame:

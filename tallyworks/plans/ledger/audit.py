@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import literal, named
-from tallyworks.operators.joins import lookup
 from tallyworks.operators.quantiles import tally
 from tallyworks.operators.reshape import melt, stack
 
 ROW_CHECKS = {
+    "all": "true",
     "null_loan": "loan_id IS NULL",
     "null_date": "trans_date IS NULL",
     "no_amount": "amt_paid IS NULL AND amt_charged IS NULL",
@@ -18,28 +18,34 @@ ROW_CHECKS = {
     "posted_late": "date(posted_at) > trans_date",
 }
 
-LOAN_CHECKS = {
-    "unknown_loan": "loan_id IS NOT NULL AND known IS NULL",
-    "before_loan": "trans_date < loan_date",
-}
-
 
 def audit_ledgers(ledgers: Mapping[str, DataFrame], loans: DataFrame) -> DataFrame:
-    """For each named ledger and check, the number of rows that meet the check.
+    """For each named ledger and check, the number of rows that meet the check."""
+    return stack(
+        melt(counts.fillna(0), [f"{literal(name)} AS ledger"], counts.columns, "check_name", "row_count", "BIGINT")
+        for name, ledger in ledgers.items()
+        for counts in (_check_rows(ledger), _check_against_loans(ledger, loans))
+    )
+
+
+def _check_rows(ledger: DataFrame) -> DataFrame:
+    """The `ROW_CHECKS`, and the copies beyond the first of rows that are equal in every column."""
+    counts = {name: f"sum(copies) FILTER (WHERE {test})" for name, test in ROW_CHECKS.items()}
+    return tally(ledger, *ledger.columns).agg(*named(**counts, repeated="sum(copies - 1)"))
+
+
+def _check_against_loans(ledger: DataFrame, loans: DataFrame) -> DataFrame:
+    """The rows of unknown loans, and those dated before their loan.
 
-    'all' counts every row and 'repeated' the copies beyond the first of rows that are equal in every column.
+    The ledger is first reduced to one row per loan and month, which counts the rows before each day of that month.
     """
-    known = loans.selectExpr("loan_id", "loan_date", "true AS known")
-    counts = {
-        "all": "sum(copies)",
-        "repeated": "sum(copies - 1)",
-        **{name: f"sum(copies) FILTER (WHERE {name})" for name in ROW_CHECKS},
-        **{name: f"sum(copies) FILTER (WHERE {test})" for name, test in LOAN_CHECKS.items()},
-    }
-
-    def audit(name: str, ledger: DataFrame) -> DataFrame:
-        checked = tally(ledger, *ledger.columns).select("loan_id", "trans_date", "copies", *named(**ROW_CHECKS))
-        totals = lookup(checked, known, "loan_id").agg(*named(**counts)).fillna(0)
-        return melt(totals, [f"{literal(name)} AS ledger"], counts, "check_name", "row_count", "BIGINT")
-
-    return stack(audit(name, ledger) for name, ledger in ledgers.items())
+    before_each_day = ", ".join(f"count_if(day < {day})" for day in range(1, 32))
+    months = (
+        ledger.where("loan_id IS NOT NULL")
+        .selectExpr("loan_id", "trunc(trans_date, 'month') AS month", "day(trans_date) AS day")
+        .groupBy("loan_id", "month")
+        .agg(*named(row_count="count(*)", rows_before=f"array({before_each_day})"))
+    )
+    early = "IF(last_day(month) < loan_date, row_count, get(rows_before, datediff(loan_date, month)))"
+    joined = months.join(loans.selectExpr("loan_id", "loan_date", "true AS known"), "loan_id", "left")
+    return joined.agg(*named(unknown_loan="sum(row_count) FILTER (WHERE known IS NULL)", before_loan=f"sum({early})"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.expressions import named
 from tallyworks.plans.ledger.totals import counted_entries
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
-from tallyworks.sources.keyed import KeyedTable
+from tallyworks.sources.batches import KeyedTable
 from tallyworks.sources.schemas import COUNT, DATE, ID, INTEGER, LEDGER_TOTAL, schema_of
 
 PAID_SCHEMA = schema_of(

@@ -1,4 +1,4 @@
-"""Shared working space, and markers that tell a finished write from a stopped one."""
+"""Working space that all executors share."""
 
 import tempfile
 import uuid
@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_MARKER = "_COMPLETE"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -39,20 +38,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Record that everything in `folder` is written. Creating one empty file is atomic on object stores too."""
-    files, marker = _locate(spark, f"{folder}/{_MARKER}")
-    files.create(marker, True).close()
-
-
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the subfolders that are marked complete; none if the folder does not exist."""
-    files, pattern = _locate(spark, f"{folder}/*/{_MARKER}")
-    return sorted(status.getPath().getParent().getName() for status in files.globStatus(pattern) or ())
-
-
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

@@ -1,5 +1,6 @@
 """A Parquet table that holds one snapshot per date."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -7,13 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.expressions import is_in, literal, named
-from tallyworks.sources.folders import complete_subfolders, mark_complete
+from tallyworks.functions.expressions import derive, is_in, literal, named
+from tallyworks.sources import versions
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table partitioned by its column `date`. Rows are matched to `schema` by column name."""
+    """A table partitioned by its column `date`, for one writer at a time. Rows are matched to `schema` by name.
+
+    Each date is a series of `versions`, so it changes from one whole snapshot to the next in a single step. A write
+    that stops keeps the earlier snapshot and can simply be repeated. Read the table through `read`, which passes
+    over replaced and unfinished versions.
+    """
 
     spark: SparkSession
     path: str
@@ -21,41 +27,44 @@ class SnapshotTable:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of the given dates, or of all."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
-        return rows if days is None else rows.where(is_in("date", days))
-
-    def complete_dates(self) -> list[date]:
-        """The dates that a `replace` has finished, empty ones included."""
-        return [date.fromisoformat(name.removeprefix("date=")) for name in complete_subfolders(self.spark, self.path)]
+        stored = self._versions_by_date()
+        wanted = stored.keys() if days is None else stored.keys() & days
+        current = [version for day in sorted(wanted) for version in versions.current_versions(stored[day])]
+        return versions.read_versions(self.spark, self.path, current, self.schema).drop("version")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to whatever their dates already hold."""
-        rows.to(self.schema).write.mode("append").partitionBy("date").parquet(self.path)
+    def dates(self) -> list[date]:
+        """The dates that have been written, empty snapshots included."""
+        return sorted(self._versions_by_date())
 
     def replace(self, days: Sequence[date], rows: DataFrame) -> int:
-        """Make `rows` the whole content of the given dates, leave other dates alone, and return the rows written.
-
-        Spark stages the new files and swaps them in when all tasks have succeeded, so a write that fails keeps the
-        earlier snapshot and can simply be repeated.
-        """
-        if not days:
-            return 0
-        stray = "raise_error('a snapshot row is dated ' || coalesce(string(date), 'null') || ', which is not replaced')"
-        counts = Observation()
-        (
-            rows.to(self.schema)
-            .where(f"IF({is_in('date', days)}, true, {stray})")
-            .observe(counts, *named(**{str(day): f"count_if(date = {literal(day)})" for day in days}))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.path)
-        )
-        written = counts.get
-        for day in days:
-            partition = f"{self.path}/date={day}"
-            if not written[str(day)]:
-                # Spark only swaps partitions that received rows, so an empty snapshot has to be written out.
-                rows.to(self.schema).drop("date").limit(0).write.mode("overwrite").parquet(partition)
-            mark_complete(self.spark, partition)
-        return sum(written.values())
+        """Make `rows` the whole content of the given dates, leave other dates alone, and return the rows written."""
+        return self._write(days, rows, replaces=True)
+
+    def append(self, days: Sequence[date], rows: DataFrame) -> int:
+        """Add `rows` to what the given dates already hold, and return the rows written."""
+        return self._write(days, rows, replaces=False)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced snapshots, which a retention job may remove."""
+        series = self._versions_by_date().values()
+        return [old.folder for writes in series for old in writes if old not in versions.current_versions(writes)]
+
+    def _write(self, days: Sequence[date], rows: DataFrame, replaces: bool) -> int:
+        version = versions.next_version(self._completed(), replaces)
+        stray = "raise_error('a row is dated ' || coalesce(string(date), 'null') || ', which is not being written')"
+        checked = rows.to(self.schema).where(f"IF({is_in('date', days)}, true, {stray})")
+        written = Observation()
+        counted = derive(checked, version=literal(version)).observe(written, *named(row_count="count(*)"))
+        counted.write.mode("append").partitionBy("date", "version").parquet(self.path)
+        for day in sorted(set(days)):
+            versions.mark_complete(self.spark, f"{self.path}/date={day}/version={version}")
+        return written.get["row_count"]
+
+    def _completed(self) -> list[versions.Version]:
+        return versions.completed_versions(self.spark, f"{self.path}/date=*")
+
+    def _versions_by_date(self) -> dict[date, list[versions.Version]]:
+        by_date = defaultdict(list)
+        for version in self._completed():
+            by_date[date.fromisoformat(version.folder.split("/")[-2].removeprefix("date="))].append(version)
+        return by_date

@@ -42,14 +42,14 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 
 
 def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each result to `<folder>/<name>` in place of an earlier one, and return the stored copies.
+    """Write each result to `<folder>/<name>`, which must be new, and return the stored copies.
 
     A study has many small results, so several are written at a time.
     """
 
     def store(name: str) -> DataFrame:
         rows, path = tables[name], f"{folder}/{name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:

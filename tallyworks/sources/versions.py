@@ -1,0 +1,66 @@
+"""Write-once folders, from which the stored tables are made.
+
+Every write goes to a new folder `version=...` and counts only once that folder holds a marker. Creating one empty file
+is atomic on object stores too, so readers never see a stopped write, and nothing has to be deleted or renamed.
+"""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_MARKER = "_COMPLETE"
+
+
+class Version(NamedTuple):
+    """A completed write. One that `replaces` makes the earlier ones beside it obsolete; others add to them."""
+
+    number: int
+    replaces: bool
+    batch: int | None
+    folder: str
+
+
+def completed_versions(spark: SparkSession, parent: str) -> list[Version]:
+    """The completed writes in the folders that match the pattern `parent`, oldest first."""
+    files, pattern = _locate(spark, f"{parent}/version=*/{_MARKER}")
+    versions = []
+    for marker in files.globStatus(pattern) or ():
+        folder = marker.getPath().getParent().toString()
+        number, kind, batch, _ = folder.rpartition("version=")[2].split("_")
+        versions.append(Version(int(number), kind == "replace", int(batch) if batch else None, folder))
+    return sorted(versions)
+
+
+def next_version(completed: Sequence[Version], replaces: bool = False, batch: int | None = None) -> str:
+    """A name for the write after the `completed` ones. Its random end sets it apart from any stopped attempt."""
+    number = completed[-1].number + 1 if completed else 0
+    return f"{number:010d}_{'replace' if replaces else 'add'}_{'' if batch is None else batch}_{uuid.uuid4().hex[:12]}"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a version's folder count, creating it if the write had no rows for it."""
+    files, marker = _locate(spark, f"{folder}/{_MARKER}")
+    files.create(marker, False).close()
+
+
+def current_versions(completed: Sequence[Version]) -> list[Version]:
+    """The latest replacing write of one parent folder, and those added since."""
+    latest = max((place for place, version in enumerate(completed) if version.replaces), default=0)
+    return list(completed[latest:])
+
+
+def read_versions(spark: SparkSession, root: str, versions: Sequence[Version], schema: StructType) -> DataFrame:
+    """The rows of some versions of the table at `root`, each with the name of its `version`; later names sort higher."""
+    versioned = StructType(list(schema)).add("version", "string")
+    if not versions:
+        return spark.createDataFrame([], versioned)
+    reader = spark.read.schema(versioned).option("basePath", root)
+    return reader.parquet(*(version.folder for version in versions)).to(versioned)
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

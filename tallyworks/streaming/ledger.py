@@ -10,6 +10,7 @@ from tallyworks.functions.numbers import ledger_money
 from tallyworks.operators.joins import broadcast_if_small, lookup
 from tallyworks.plans.ledger.totals import NET, counted_entries
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
+from tallyworks.sources.batches import AppendTable
 from tallyworks.sources.schemas import BANK_TRANSACTIONS
 
 _OUTCOME = """CASE
@@ -22,13 +23,24 @@ END"""
 
 @dataclass(frozen=True)
 class Landing:
-    """The tables `<path>/ledger` and `<path>/quarantine`, with one partition for each batch of bank rows."""
+    """The two tables under `path` that arriving bank rows go to."""
 
     spark: SparkSession
     path: str
 
+    @property
+    def ledger(self) -> AppendTable:
+        """The rows that a loan can count, unchanged."""
+        return AppendTable(self.spark, f"{self.path}/ledger", BANK_TRANSACTIONS)
+
+    @property
+    def quarantine(self) -> AppendTable:
+        """The rows that were set aside, each with its `outcome`."""
+        schema = StructType(list(BANK_TRANSACTIONS)).add("outcome", "string")
+        return AppendTable(self.spark, f"{self.path}/quarantine", schema)
+
     def land(self, arrived: DataFrame, loans: DataFrame, batch: int) -> None:
-        """Store the rows that a loan can count in the ledger, and the others in quarantine with their outcome.
+        """Store each row of a batch in one of the two tables.
 
         The batch's unknown loan ids are found first, from its distinct ids. There are normally few enough to
         broadcast, and the rows are then written without a shuffle.
@@ -36,29 +48,15 @@ class Landing:
         ids = arrived.select("loan_id").distinct()
         unknown = ids.join(loans, "loan_id", "left_anti").selectExpr("loan_id", "true AS is_unknown").persist()
         try:
-            marked = lookup(arrived, broadcast_if_small(unknown), "loan_id")
-            judged = derive(marked, outcome=_OUTCOME).drop("is_unknown")
-            parts = {
-                "ledger": judged.where("outcome = 'accepted'").drop("outcome"),
-                "quarantine": judged.where("outcome <> 'accepted'"),
-            }
-            for name, rows in parts.items():
-                rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch}")
+            judged = derive(lookup(arrived, broadcast_if_small(unknown), "loan_id"), outcome=_OUTCOME)
+            self.ledger.append(judged.where("outcome = 'accepted'"), batch)
+            self.quarantine.append(judged.where("outcome <> 'accepted'"), batch)
         finally:
             unknown.unpersist()
 
-    def ledger(self) -> DataFrame:
-        """The accepted rows."""
-        return self.spark.read.schema(BANK_TRANSACTIONS).parquet(f"{self.path}/ledger").drop("batch")
-
-    def quarantine(self) -> DataFrame:
-        """The rows that were set aside, each with its `outcome`."""
-        schema = StructType(list(BANK_TRANSACTIONS)).add("outcome", "string")
-        return self.spark.read.schema(schema).parquet(f"{self.path}/quarantine").drop("batch")
-
     def summary(self) -> DataFrame:
         """The rows and net amount of both tables per outcome and month of posting."""
-        landed = derive(self.ledger(), outcome="'accepted'").unionByName(self.quarantine())
+        landed = derive(self.ledger.read(), outcome="'accepted'").unionByName(self.quarantine.read())
         months = landed.groupBy("outcome", *named(posted_month="trunc(date(posted_at), 'month')"))
         return months.agg(*named(row_count="count(*)", net_amount=ledger_money(f"sum({NET})")))
 

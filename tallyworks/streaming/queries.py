@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.applications.industries import daily_counts
 from tallyworks.plans.instrument.design import INSTRUMENT
 from tallyworks.plans.sales.offers import summarize_offers
+from tallyworks.sources.batches import KeyedTable
 from tallyworks.sources.folders import output_folder
-from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.schemas import COUNT, DATE, TEXT, schema_of
 from tallyworks.sources.tables import read_table, read_tables, stream_table
 from tallyworks.streaming.ledger import Landing, running_totals

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyworks.sources.keyed import KeyedTable
+from tallyworks.sources.batches import KeyedTable
 
 
 def run_stream(

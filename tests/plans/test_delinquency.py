@@ -13,6 +13,7 @@ from tallyworks.plans.delinquency import jobs, queries
 from tallyworks.plans.delinquency.positions import LoanBook, exclusions
 from tallyworks.plans.delinquency.snapshot import MONTH_END_SCHEMA, arrears, month_end_snapshots, snapshot
 from tallyworks.plans.policy import Policy, Renegotiation
+from tallyworks.sources import versions
 from tests.support import assert_same_rows, keyed, run_sql, table
 
 FRIDAY = date(2020, 8, 14)
@@ -148,11 +149,12 @@ def test_a_rerun_stores_one_copy_and_keeps_other_dates(book, loans, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["delinquency_daily"]
 
 
-def test_a_backfill_keeps_finished_dates_and_redoes_a_stopped_one(book, tmp_path):
+def test_a_backfill_keeps_finished_dates_and_redoes_a_stopped_one(book, tmp_path, monkeypatch):
     closes = month_ends(date(2019, 12, 1), date(2020, 3, 1))
     finished = jobs.backfill_month_ends(book, str(tmp_path), closes[0], closes[1]).inputFiles()
-    partial = month_end_snapshots(book, closes[2:3]).limit(1).drop("date")
-    partial.write.parquet(str(tmp_path / "delinquency_month_end" / f"date={closes[2]}"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "mark_complete", lambda *_: None)
+        jobs.backfill_month_ends(book, str(tmp_path), closes[0], closes[2])
     completed = jobs.backfill_month_ends(book, str(tmp_path), closes[0], closes[-1], months_per_pass=1)
     assert set(finished) < set(completed.inputFiles())
     assert_same_rows(completed, month_end_snapshots(book, closes))

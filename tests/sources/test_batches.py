@@ -1,6 +1,7 @@
 import pytest
 
-from tallyworks.sources import keyed
+from tallyworks.sources import versions
+from tallyworks.sources.batches import KeyedTable
 from tallyworks.sources.schemas import COUNT, TEXT, schema_of
 
 SCHEMA = schema_of(name=TEXT, total=COUNT)
@@ -8,10 +9,10 @@ SCHEMA = schema_of(name=TEXT, total=COUNT)
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return keyed.KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"], rewrite_every=2)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"], rewrite_every=2)
 
 
-def add(table: keyed.KeyedTable, batch: int, increments: dict) -> bool:
+def add(table: KeyedTable, batch: int, increments: dict) -> bool:
     return table.accumulate(table.spark.createDataFrame(list(increments.items()), SCHEMA), batch, {"total": "sum"})
 
 
@@ -21,13 +22,14 @@ def test_batches_apply_once_across_a_rewrite(totals):
     assert [add(totals, *delivery) for delivery in deliveries] == [True, True, False, True, True, False]
     assert dict(totals.read().collect()) == {"a": 3, "b": 10, None: 5}
     assert totals.applied_batches() == [5, 3, 9, 10]
-    assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) == 2
+    still_read = {path.rpartition("/")[0] for path in totals.read().inputFiles()}
+    assert len(still_read) == len(totals.obsolete_folders()) == 2
 
 
 def test_a_batch_stopped_before_its_marker_is_not_seen(totals, monkeypatch):
     add(totals, 1, {"a": 1})
     with monkeypatch.context() as stopped:
-        stopped.setattr(keyed, "mark_complete", lambda *_: None)
+        stopped.setattr(versions, "mark_complete", lambda *_: None)
         add(totals, 2, {"a": 2})
     assert dict(totals.read().collect()) == {"a": 1}
     assert add(totals, 2, {"a": 2})

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tallyworks.sources import versions
 from tallyworks.sources.schemas import DATE, ID, TEXT, schema_of
 from tallyworks.sources.snapshots import SnapshotTable
 
@@ -15,7 +16,7 @@ FIRST_ROWS = [(1, MONDAY, "first"), (2, TUESDAY, "first")]
 @pytest.fixture
 def snapshots(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"), SCHEMA)
-    assert table.complete_dates() == []
+    assert table.dates() == []
     assert table.replace([MONDAY, TUESDAY], spark.createDataFrame(FIRST_ROWS, SCHEMA)) == 2
     return table
 
@@ -24,14 +25,21 @@ def test_a_date_is_replaced_by_column_name(spark, snapshots):
     corrected = spark.createDataFrame([("second", TUESDAY, 3)], "note string, date date, id long")
     assert [snapshots.replace([TUESDAY], corrected) for _ in range(2)] == [1, 1]
     assert sorted(snapshots.read().collect()) == [FIRST_ROWS[0], (3, TUESDAY, "second")]
-    snapshots.append(corrected)
-    assert snapshots.read([TUESDAY]).count() == 2
+    assert snapshots.append([TUESDAY], corrected) == 1
+    assert snapshots.read([TUESDAY]).count() == len(snapshots.obsolete_folders()) == 2
 
 
 def test_an_empty_snapshot_clears_its_date(spark, snapshots):
     assert snapshots.replace([MONDAY], spark.createDataFrame([], SCHEMA)) == 0
     assert snapshots.read().collect() == FIRST_ROWS[1:]
-    assert snapshots.complete_dates() == [MONDAY, TUESDAY]
+    assert snapshots.read([MONDAY]).collect() == []
+    assert snapshots.dates() == [MONDAY, TUESDAY]
+
+
+def test_a_write_stopped_before_its_marker_is_not_seen(spark, snapshots, monkeypatch):
+    monkeypatch.setattr(versions, "mark_complete", lambda *_: None)
+    snapshots.replace([TUESDAY], spark.createDataFrame([(3, TUESDAY, "second")], SCHEMA))
+    assert sorted(snapshots.read().collect()) == FIRST_ROWS
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.definitions import definition
-from tallyworks.sources.keyed import KeyedTable
+from tallyworks.sources.batches import KeyedTable
 from tallyworks.streaming import queries
 from tallyworks.streaming.ledger import Landing
 from tests.support import assert_same_rows, deliver, run_sql
