@@ -99,7 +99,7 @@ def chi_square_tests(fits: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confirmatory_fit_indices(fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per fit: its chi-square test, likelihood criteria, gain over uncorrelated items, SRMR and RMSEA (90% interval)."""
+    """Per fit: its chi-square test, likelihood criteria, gain over uncorrelated items, SRMR and RMSEA."""
     indices = {
         "p_value": chi_square_tail("chi_square", "df"),
         "log_lik": "-n / 2 * (p * ln(2 * pi()) + p + log_det + discrepancy)",

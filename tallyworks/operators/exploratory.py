@@ -75,10 +75,10 @@ def loading_table(fits: DataFrame, by: Sequence[str]) -> DataFrame:
         *named(
             factor="place + 1",
             loading="loading",
-            communality="aggregate(item_loadings, 0D, (total, each) -> total + pow(each, 2))",
+            communality=_sum_of("pow(each, 2)", "item_loadings"),
             uniqueness="1 - communality",
-            complexity="try_divide(pow(communality, 2), aggregate(item_loadings, 0D, (total, each) -> total + pow(each, 4)))",
-            factor_ss="aggregate(loadings, 0D, (total, each) -> total + pow(each[place], 2))",
+            complexity=f"try_divide(pow(communality, 2), {_sum_of('pow(each, 4)', 'item_loadings')})",
+            factor_ss=_sum_of("pow(each[place], 2)", "loadings"),
             variance_share="factor_ss / p",
         ),
     )
@@ -114,7 +114,7 @@ def factor_scores(rows: DataFrame, fits: DataFrame, group: str, keep: Sequence[s
     read, without a shuffle. Scores beyond a group's own factors are null.
     """
     models = fits.where("weights IS NOT NULL").select(group, "items", "means", "sds", "weights").collect()
-    scorers = [(key, items, np.array(means), np.array(weights) / np.c_[sds]) for key, items, means, sds, weights in models]
+    scorers = [(key, items, np.array(means), weights / np.c_[sds]) for key, items, means, sds, weights in models]
     selected = rows.selectExpr(*keep, group, *sorted({item for model in models for item in model["items"]}))
     names = [*keep, group, *(f"score_{number + 1}" for number in range(factors))]
     scores = StructType.fromDDL(", ".join(f"{name} double" for name in names[-factors:]))
@@ -132,6 +132,11 @@ def factor_scores(rows: DataFrame, fits: DataFrame, group: str, keep: Sequence[s
     return selected.mapInArrow(score, StructType([*selected.schema[: len(keep) + 1], *scores]).toNullable())
 
 
+def _sum_of(term: str, array: str) -> str:
+    """The sum of a term in `each` over the elements of an array."""
+    return f"aggregate({array}, 0D, (total, each) -> total + {term})"
+
+
 def _fit_factors(group: dict) -> dict:
     correlations = matrix_of(group)
     extraction = minimum_residual(correlations, group["k"])
@@ -165,7 +170,7 @@ def _reduced_spectrum(draw: dict, seed: int) -> dict:
         correlations = matrix_of(draw)
     else:
         return {"spectrum": [None] * size}
-    np.fill_diagonal(correlations, minimum_residual(correlations, 1, starts=1).loadings ** 2)
+    np.fill_diagonal(correlations, minimum_residual(correlations, 1, starts=3).loadings ** 2)
     return {"spectrum": np.linalg.eigvalsh(correlations)[::-1].tolist()}
 
 

@@ -29,7 +29,7 @@ def off_diagonal_residuals(correlations: np.ndarray, loadings: np.ndarray) -> np
 
 
 def minimum_residual(correlations: np.ndarray, factors: int, starts: int = 6) -> Extraction:
-    """The loadings with the least squared off-diagonal residuals and no communality above 1 (Harman and Fukuda 1966)."""
+    """The loadings with least squared off-diagonal residuals and no communality above 1 (Harman and Fukuda 1966)."""
     size = len(correlations)
     random = np.random.default_rng(0)
     trials = []

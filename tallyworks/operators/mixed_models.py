@@ -90,13 +90,14 @@ def contrast_tests(fits: DataFrame, design: RepeatedDesign) -> DataFrame:
     A term's degrees of freedom are those of the level at which it varies (Pinheiro and Bates 2000, section 2.4.2).
     """
     outer, inner = len(design.outer.levels), len(design.inner.levels)
+    df_per_subject = f"IF({is_in('term', design.outer.contrasts)}, {outer - 1}, {outer * (inner - 1)})"
     full = fits.where("model = 'interaction'").drop("df")
     return full.selectExpr("*", f"posexplode({array_of(design.terms)}) AS (place, term)").select(
         "term",
         *named(
             estimate="estimates[place]",
             std_error="sqrt(estimate_variances[place] * try_divide(n, n - terms))",
-            df=f"(nullif(subjects, 0) - 1) * IF({is_in('term', design.outer.contrasts)}, {outer - 1}, {outer * (inner - 1)})",
+            df=f"(nullif(subjects, 0) - 1) * {df_per_subject}",
             t_value="try_divide(estimate, std_error)",
             p_value=reported(t_two_sided("t_value", "df")),
         ),

@@ -76,7 +76,7 @@ def total_pair_sums(sums: DataFrame, by: Sequence[str], **extra: str) -> DataFra
 def pair_statistics(totals: DataFrame) -> DataFrame:
     """Add means, sample covariance and correlation to `total_pair_sums`; null where they are undefined."""
     spreads = "(squares_a - sum_a * mean_a) * (squares_b - sum_b * mean_b)"
-    # Taken from the same item whichever way round the pair is, so that the matrix is exactly symmetric.
+    # Taken from the same item in either order of the pair, so that the matrix is exactly symmetric.
     comoment = "(products - IF(item_a < item_b, sum_a * mean_b, sum_b * mean_a))"
     return derive(
         totals,

@@ -13,30 +13,31 @@ from tallyworks.functions.numbers import root
 from tallyworks.operators.fitting import fit_each
 from tallyworks.operators.moments import as_matrices, matrix_of
 
-_DIAGONAL = "FILTER (WHERE item_a = item_b)"
-_ITEMS = f"count(*) {_DIAGONAL}"
 
+def _item_count(among: str) -> str:
+    return f"count_if({among} AND item_a = item_b)"
 
-def _alpha(items: str, trace: str, total: str) -> str:
-    return f"try_divide({items}, {items} - 1) * (1 - try_divide({trace}, {total}))"
 
+def _total(entry: str, among: str) -> str:
+    return f"IF(count_if({among} AND {entry} IS NULL) = 0, sum({entry}) FILTER (WHERE {among}), NULL)"
 
-def _matrix_sum(entry: str) -> str:
-    return f"IF(count({entry}) = count(*), sum({entry}), NULL)"
 
+def _alpha(entry: str, among: str) -> str:
+    """Cronbach's alpha, as an aggregate over the pairs that meet the condition `among`."""
+    items, trace = _item_count(among), _total(entry, f"{among} AND item_a = item_b")
+    return f"try_divide({items}, {items} - 1) * (1 - try_divide({trace}, {_total(entry, among)}))"
 
-# Aggregates over one scale's pairs: Cronbach's alpha of the answers as given, and of the standardized answers.
-ALPHAS = {
-    "raw_alpha": _alpha(_ITEMS, f"sum(covariance) {_DIAGONAL}", _matrix_sum("covariance")),
-    "std_alpha": _alpha(_ITEMS, _ITEMS, _matrix_sum("correlation")),
-}
+
+# Aggregates over one scale's pairs: alpha of the answers as given, and of the standardized answers.
+ALPHAS = {"raw_alpha": _alpha("covariance", "true"), "std_alpha": _alpha("correlation", "true")}
 
 
 def scale_figures(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per scale: its `k` items, both alphas, the mean correlation, the signal-to-noise ratio and Guttman's lambda 6."""
-    scales = as_matrices(pairs, by, "correlation", k=f"int({_ITEMS})", **ALPHAS, total_r=_matrix_sum("correlation"))
+    sums = {"k": f"int({_item_count('true')})", **ALPHAS, "total_r": _total("correlation", "true")}
+    scales = as_matrices(pairs, by, "correlation", **sums)
     return derive(
-        fit_each(scales, [*by, "k", *ALPHAS, "total_r"], _unexplained_variance, "unexplained double"),
+        fit_each(scales, [*by, *sums], _unexplained_variance, "unexplained double"),
         mean_r="try_divide(total_r - k, k * (k - 1))",
         signal_noise="try_divide(k * mean_r, 1 - mean_r)",
         g6="1 - try_divide(unexplained, total_r)",
@@ -45,37 +46,25 @@ def scale_figures(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def item_figures(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per item: its count, mean and spread, how it correlates with its scale, and the scale's alphas without it."""
-    scale = f"OVER (PARTITION BY {', '.join(by)})"
-    own_row, other_items = {}, {}
-    for entry in ("covariance", "correlation"):
-        # An item takes its row and its column out of the matrix, and they cross on the diagonal.
-        share = "IF(item_a = item_b, 1, 2)"
-        own_row[f"own_{entry}"] = f"coalesce(sum({share} * {entry}), 0)"
-        own_row[f"own_{entry}_gaps"] = f"sum(IF({entry} IS NULL, {share}, 0))"
-        own_row[f"row_{entry}"] = f"sum({entry})"
-        own_row[f"row_{entry}_gaps"] = f"count_if({entry} IS NULL)"
-        rest, rest_is_whole = f"sum(row_{entry}) {scale} - own_{entry}", f"sum(row_{entry}_gaps) {scale} = own_{entry}_gaps"
-        other_items[f"rest_{entry}"] = f"IF({rest_is_whole}, {rest}, NULL)"
-
-    answers = {"n": "n", "mean": "mean_a", "variance": "covariance"}
-    items = pairs.groupBy(*by, *named(item="item_a")).agg(
-        *named(**{name: f"max({column}) {_DIAGONAL}" for name, column in answers.items()}, **own_row)
-    )
-    in_scale = derive(
-        items,
-        **other_items,
-        others=f"count(*) {scale} - 1",
-        rest_trace=f"sum(variance) {scale} - coalesce(variance, 0)",
-        total=f"IF(sum(row_covariance_gaps) {scale} = 0, sum(row_covariance) {scale}, NULL)",
+    members = derive(pairs, members=f"collect_set(item_a) OVER (PARTITION BY {', '.join(by)})")
+    own_entry, others = "item_a = item AND item_b = item", "item NOT IN (item_a, item_b)"
+    sums = named(
+        n=f"max(n) FILTER (WHERE {own_entry})",
+        mean=f"max(mean_a) FILTER (WHERE {own_entry})",
+        variance=_total("covariance", own_entry),
+        with_scale=_total("covariance", "item_a = item"),
+        scale_variance=_total("covariance", "true"),
+        rest_variance=_total("covariance", others),
+        alpha_if_dropped=_alpha("covariance", others),
+        std_alpha_if_dropped=_alpha("correlation", others),
     )
-    figures = named(
+    spread = named(
         sd=root("variance"),
-        item_total_r=f"try_divide(row_covariance, {root('variance * total')})",
-        item_rest_r=f"try_divide(row_covariance - variance, {root('variance * (total - own_covariance)')})",
-        alpha_if_dropped=_alpha("others", "rest_trace", "rest_covariance"),
-        std_alpha_if_dropped=_alpha("others", "others", "rest_correlation"),
+        item_total_r=f"try_divide(with_scale, {root('variance * scale_variance')})",
+        item_rest_r=f"try_divide(with_scale - variance, {root('variance * rest_variance')})",
     )
-    return in_scale.select(*by, "item", "n", "mean", *figures)
+    items = derive(members, item="explode(members)").groupBy(*by, "item").agg(*sums)
+    return items.select(*by, "item", "n", "mean", *spread, "alpha_if_dropped", "std_alpha_if_dropped")
 
 
 def _unexplained_variance(scale: dict) -> dict:

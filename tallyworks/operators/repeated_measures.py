@@ -43,7 +43,7 @@ class RepeatedDesign:
 
     @property
     def terms(self) -> dict[str, list[int]]:
-        """Each column's code on the intercept, the outer contrasts, the inner ones and their products, in that order."""
+        """Each column's code on the intercept, the outer contrasts, the inner ones and their products, in order."""
         outer, inner = self.outer.contrasts, self.inner.contrasts
         every_outer, every_inner = [1] * len(self.outer.levels), [1] * len(self.inner.levels)
         pairs = {

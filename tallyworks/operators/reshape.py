@@ -1,10 +1,9 @@
 """Turning columns into rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
 
 from tallyworks.functions.expressions import literal
 
@@ -23,19 +22,3 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Iterable[str], name: str
 def by_each(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Repeat each row once per `dimension` with its `segment` as text, so one aggregate serves every breakdown."""
     return melt(rows, keep, dimensions, "dimension", "segment", "STRING")
-
-
-def gather_results(results: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The numbers of the result tables named in `keys` as one long table: section, subject, statistic and value.
-
-    The section is the table's name and the subject is a row's key values joined by '/'.
-    """
-
-    def numbers(section: str) -> DataFrame:
-        table, key = results[section], keys[section]
-        statistics = [c.name for c in table.schema if isinstance(c.dataType, NumericType) and c.name not in key]
-        subject = ", ".join(["'/'", *(f"string({column})" for column in key)])
-        labels = [f"{literal(section)} AS section", f"concat_ws({subject}) AS subject"]
-        return melt(table, labels, statistics, "statistic", "value", "DOUBLE")
-
-    return stack(map(numbers, keys))

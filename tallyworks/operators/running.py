@@ -15,6 +15,8 @@ MAX_GROUP_ROWS = 50_000
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
+_PLACE_IF_PRESENT = "IF({0} IS NULL, NULL, _place)"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -37,17 +39,17 @@ def sum_before(expression: str) -> Running:
 
 def first_before(expression: str) -> Running:
     """The earliest non-null value among the group's earlier rows."""
-    return Running(expression, "first({0}, true)", "min_by({0}, _place) FILTER (WHERE {0} IS NOT NULL)", "nvl({1}, {0})")
+    return Running(expression, "first({0}, true)", f"min_by({{0}}, {_PLACE_IF_PRESENT})", "coalesce({1}, {0})")
 
 
 def last_before(expression: str) -> Running:
     """The latest non-null value among the group's earlier rows."""
-    return Running(expression, "last({0}, true)", "max_by({0}, _place) FILTER (WHERE {0} IS NOT NULL)", "nvl({0}, {1})")
+    return Running(expression, "last({0}, true)", f"max_by({{0}}, {_PLACE_IF_PRESENT})", "coalesce({0}, {1})")
 
 
 def group_sum(expression: str) -> Running:
     """The sum over the whole group."""
-    return Running(expression, "sum({0})", "sum({0})", "nvl({1}, {0})", earlier_rows_only=False)
+    return Running(expression, "sum({0})", "sum({0})", "coalesce({1}, {0})", earlier_rows_only=False)
 
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **figures: Running) -> DataFrame:

@@ -13,7 +13,8 @@ WITH cells AS (
 ), lookups (source, target, target_column) AS (
     VALUES ('applications.account_id', 'accounts', 'account_id'), ('loans.account_id', 'accounts', 'account_id'),
         ('applications.rep_id', 'representatives', 'rep_id'), ('accounts.rep_id', 'representatives', 'rep_id'),
-        ('accounts.industry_id', 'industries', 'industry4'), ('accounts.prospect_industry_id', 'industries', 'industry4'),
+        ('accounts.industry_id', 'industries', 'industry4'),
+        ('accounts.prospect_industry_id', 'industries', 'industry4'),
         ('applications.app_id', 'loans', 'app_id'), ('offers.app_id', 'applications', 'app_id'),
         ('applications.account_id', 'credit_reports', 'account_id'), ('loans.loan_id', 'credit_reports', 'loan_id')
 ), partners AS (

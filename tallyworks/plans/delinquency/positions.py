@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.functions.expressions import array_of, derive, is_in, literal, named
+from tallyworks.functions.expressions import array_of, derive, is_in, literal
 from tallyworks.functions.numbers import ledger_money
 from tallyworks.operators.reshape import stack
 from tallyworks.plans.ledger.totals import adjustment_totals, bank_totals, closing_month

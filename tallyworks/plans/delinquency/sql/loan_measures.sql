@@ -1,7 +1,8 @@
 -- Every delinquency measure of every active loan on every report date. Exact quotients use whole ten-thousandths.
 WITH counted AS (
     SELECT *,
-        (SELECT count(*) FROM calendar_days WHERE is_business_day AND day BETWEEN first_bank_date AND as_of) AS open_days
+        (SELECT count(*) FROM calendar_days WHERE is_business_day AND day BETWEEN first_bank_date AND as_of)
+            AS open_days
     FROM active_positions
 ), periods AS (
     SELECT * REPLACE (lower(payment_schedule) AS payment_schedule),

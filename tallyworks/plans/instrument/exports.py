@@ -19,9 +19,7 @@ from tallyworks.plans.instrument.design import (
 )
 from tallyworks.sources.delimited import read_delimited
 from tallyworks.sources.schemas import ID, INTEGER, schema_of
-from tallyworks.sources.tables import store_tables
-
-_STACKED_TABLE = "survey_responses.parquet"
+from tallyworks.sources.tables import store
 
 
 def export_schema(cohort: Cohort) -> StructType:
@@ -49,6 +47,6 @@ def import_cohorts(
         complete=f"answered = {by_cohort({number: str(len(c.items)) for number, c in instrument.items()})}",
         grouped=f"{is_in('status_group', STATUS_GROUPS)} IS TRUE",
     )
-    stored = store_tables({_STACKED_TABLE: stacked}, output)[_STACKED_TABLE]
+    stored = store(stacked, f"{output}/survey_responses.parquet")
     given = derive(stored, answers=f"array_compact(array({', '.join(items)}))")
     return given.select("respondent_id", "cohort", "status_group", *screening)

@@ -8,7 +8,7 @@ from tallyworks.plans.instrument.answers import answer_sums, cohort_pairs, scale
 from tallyworks.plans.instrument.design import INSTRUMENT, TREATED, Instrument
 from tallyworks.plans.instrument.study import run_discovery_study, run_validation_study
 from tallyworks.sources.folders import output_folder
-from tallyworks.sources.tables import read_table, store_tables
+from tallyworks.sources.tables import read_table, store
 
 
 def scale_validation_study(
@@ -114,7 +114,7 @@ def cfa_multigroup_fit(spark: SparkSession, folder: str, output: str | None = No
     """Whether the exploratory structure holds in both status groups. Their estimates are written under `output`."""
     fits = structure.confirm_per_group(_sums(spark, folder), INSTRUMENT)
     estimates = confirmatory.estimate_table(fits, ["cohort", "status_group"])
-    store_tables({"cfa_multigroup_estimates": estimates}, output_folder(spark, output))
+    store(estimates, f"{output_folder(spark, output)}/cfa_multigroup_estimates")
     return structure.multigroup_fit(fits)
 
 

@@ -40,7 +40,8 @@ def score_composites(responses: DataFrame, instrument: Instrument) -> DataFrame:
         name: by_cohort({number: _mean(c.composites[name]) for number, c in instrument.items() if name in c.composites})
         for name in composite_names(instrument)
     }
-    return responses.where(is_in("cohort", instrument)).select("respondent_id", "cohort", "status_group", *named(**means))
+    members = responses.where(is_in("cohort", instrument))
+    return members.select("respondent_id", "cohort", "status_group", *named(**means))
 
 
 def group_summaries(scores: DataFrame, instrument: Instrument) -> DataFrame:
@@ -58,7 +59,8 @@ def treatment_differences(scores: DataFrame, instrument: Instrument) -> DataFram
         **{f"n_{group}": f"coalesce(max(n) FILTER (WHERE status_group = {group}), 0)" for group in STATUS_GROUPS},
         **{f"mean_{group}": f"max(mean) FILTER (WHERE status_group = {group})" for group in STATUS_GROUPS},
     }
-    table = anova_table(stack([group_summaries(scores, instrument), every_composite]), ["cohort", "composite"], **groups)
+    summaries = stack([group_summaries(scores, instrument), every_composite])
+    table = anova_table(summaries, ["cohort", "composite"], **groups)
     return table.selectExpr(
         "cohort",
         "composite",

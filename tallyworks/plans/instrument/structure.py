@@ -24,7 +24,7 @@ def explore(sums: DataFrame, instrument: Instrument) -> DataFrame:
 def confirm(sums: DataFrame, instrument: Instrument, models: Sequence[str] = MODELS) -> DataFrame:
     """The confirmatory fit of each cohort and named model, from `answer_sums`."""
     pairs = model_pairs(sums, instrument).where(is_in("model", models))
-    return fit_confirmatory(pairs, ["cohort", "model"], lambda group: instrument[group["cohort"]].models[group["model"]])
+    return fit_confirmatory(pairs, ["cohort", "model"], lambda key: instrument[key["cohort"]].models[key["model"]])
 
 
 def confirm_per_group(sums: DataFrame, instrument: Instrument) -> DataFrame:

@@ -6,17 +6,18 @@ score the composites.
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from tallyworks.operators import confirmatory, exploratory, reliability
+from tallyworks.operators.concurrency import side_by_side
 from tallyworks.operators.moments import total_pair_sums
-from tallyworks.operators.reshape import gather_results
 from tallyworks.plans.instrument import respondents, structure
 from tallyworks.plans.instrument.answers import STRATA, answer_sums, cohort_pairs, scale_pairs
 from tallyworks.plans.instrument.design import Cohort, Instrument
+from tallyworks.plans.results import gather_results, store_results
 from tallyworks.sources.folders import checkpointed
-from tallyworks.sources.tables import store_tables
 
 log = logging.getLogger(__name__)
 
@@ -89,10 +90,9 @@ def _summed(responses: DataFrame, instrument: Instrument) -> DataFrame:
 def _store_results(
     responses: DataFrame, sums: DataFrame, instrument: Instrument, output: str, seed: int
 ) -> dict[str, DataFrame]:
-    scales = scale_pairs(sums, instrument)
-    explored = structure.explore(sums, instrument)
-    confirmed = structure.confirm(sums, instrument)
-    per_group = structure.confirm_per_group(sums, instrument)
+    spark, scales = responses.sparkSession, scale_pairs(sums, instrument)
+    fitters = (structure.explore, structure.confirm, structure.confirm_per_group)
+    explored, confirmed, per_group = side_by_side(spark, *(partial(fit, sums, instrument) for fit in fitters))
     loadings = exploratory.loading_table(explored, ["cohort"])
     indices = confirmatory.confirmatory_fit_indices(confirmed, ["cohort", "model"])
     tables = {
@@ -109,8 +109,8 @@ def _store_results(
         "cfa_multigroup_estimates": confirmatory.estimate_table(per_group, ["cohort", "status_group"]),
         "cfa_multigroup_fit": structure.multigroup_fit(per_group),
     }
-    stored = store_tables(tables, output)
+    stored = store_results(spark, tables, output)
     if respondents.composite_names(instrument):
         differences = respondents.treatment_differences(stored["composite_scores"], instrument)
-        stored |= store_tables({"composite_anova": differences}, output)
+        stored |= store_results(spark, {"composite_anova": differences}, output)
     return stored

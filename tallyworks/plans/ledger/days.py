@@ -10,7 +10,7 @@ from tallyworks.functions.expressions import derive, is_in, literal
 
 
 def calendar_table(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One row per day: whether banks are open, how many such days there have been, and the dates a job run on it uses."""
+    """One row per day: whether banks are open, the count of such days so far, and the dates a job run on it uses."""
     holidays = federal_holidays(first, last)
     days = spark.range((last - first).days + 1, numPartitions=1)
     return derive(

@@ -31,6 +31,8 @@ def merge_ledger_batch(
     policy: Policy = STANDARD_POLICY,
 ) -> bool:
     """Add one delivery of ledger rows to the table. Returns false, changing nothing, if it was merged before."""
-    totals = named(paid_to_date="sum(net)", first_bank_date="min(bank_date)", row_count="count(*)", last_batch=f"{batch}")
+    totals = named(
+        paid_to_date="sum(net)", first_bank_date="min(bank_date)", row_count="count(*)", last_batch=str(batch)
+    )
     increments = counted_entries(bank, adjustments, as_of, policy).groupBy("loan_id").agg(*totals)
     return table.accumulate(increments, batch, _COMBINE)

@@ -7,12 +7,14 @@ from tallyworks.operators.joins import lookup
 from tallyworks.operators.quantiles import HINGES, box_plot, tally
 from tallyworks.sources.folders import checkpointed
 
-# A KLL sketch of this size misplaces a quantile by under 0.02% of the rows, with 99% confidence.
-QUANTILE_SKETCH_SIZE = 16_000
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the rows, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8_000
 
 # A theta sketch of 2^14 hashes has a relative standard error of 0.8%, and is exact below that many loans.
 DISTINCT_SKETCH_BITS = 14
 
+SKETCHES_PER_MERGE = 500
+
 
 def outliers_by_loan(bank: DataFrame) -> DataFrame:
     """Exact box-plot figures of each loan's payments, and how many lie beyond either fence.
@@ -33,20 +35,19 @@ def outliers_by_loan(bank: DataFrame) -> DataFrame:
 
 def monthly_quartiles(bank: DataFrame) -> DataFrame:
     """Per month: the exact count and range of the payments, and their quartiles from a mergeable sketch."""
-    months = _monthly_payments(bank).groupBy("month")
-    sketches = months.agg(
-        *named(
-            n="count(*)",
-            minimum="min(amt_paid)",
-            maximum="max(amt_paid)",
-            sketch=f"kll_sketch_agg_double(double(amt_paid), {QUANTILE_SKETCH_SIZE})",
-        )
+    parts = _by_month_and_part(
+        bank,
+        n="count(*)",
+        minimum="min(amt_paid)",
+        maximum="max(amt_paid)",
+        sketch=f"kll_sketch_agg_double(double(amt_paid), {QUANTILE_SKETCH_SIZE})",
     )
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
     quartiles = {
-        name: f"CAST(kll_sketch_get_quantile_double(sketch, {share}D) AS DECIMAL(19, 4))"
+        name: f"CAST(kll_sketch_get_quantile_double({merged}, {share}D) AS DECIMAL(19, 4))"
         for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
     }
-    return sketches.select("month", "n", "minimum", *named(**quartiles), "maximum")
+    return parts.groupBy("month").agg(*named(n="sum(n)", minimum="min(minimum)", **quartiles, maximum="max(maximum)"))
 
 
 def paying_loans(bank: DataFrame) -> DataFrame:
@@ -54,12 +55,23 @@ def paying_loans(bank: DataFrame) -> DataFrame:
 
     The ledger is sketched once, by month; years and the total are unions of those sketches.
     """
-    months = _monthly_payments(bank).where("loan_id IS NOT NULL").groupBy("month")
-    sketches = months.agg(*named(payments="count(*)", sketch=f"theta_sketch_agg(loan_id, {DISTINCT_SKETCH_BITS})"))
-    periods = derive(sketches, period="explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))")
-    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {DISTINCT_SKETCH_BITS}))"
-    return periods.groupBy("period").agg(*named(payments="sum(payments)", paying_loans=estimate))
+    parts = _by_month_and_part(
+        bank.where("loan_id IS NOT NULL"),
+        payments="count(*)",
+        sketch=f"theta_sketch_agg(loan_id, {DISTINCT_SKETCH_BITS})",
+    )
+    merged = named(payments="sum(payments)", sketch=f"theta_union_agg(sketch, {DISTINCT_SKETCH_BITS})")
+    labels = "date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'"
+    months = derive(parts.groupBy("month").agg(*merged), period=f"explode(array({labels}))")
+    periods = months.groupBy("period").agg(*merged)
+    return periods.selectExpr("period", "payments", "theta_sketch_estimate(sketch) AS paying_loans")
 
 
-def _monthly_payments(bank: DataFrame) -> DataFrame:
-    return derive(bank.where("trans_date IS NOT NULL AND amt_paid > 0"), month="trunc(trans_date, 'month')")
+def _by_month_and_part(bank: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregates of the payments per month and run of tasks, so that no task merges all of a busy month's sketches."""
+    payments = derive(
+        bank.where("trans_date IS NOT NULL AND amt_paid > 0").select("loan_id", "trans_date", "amt_paid"),
+        month="trunc(trans_date, 'month')",
+        part=f"spark_partition_id() div {SKETCHES_PER_MERGE}",
+    )
+    return payments.groupBy("month", "part").agg(*named(**aggregates))

@@ -39,7 +39,8 @@ def trace_chains(loans: DataFrame) -> DataFrame:
             balance_gap=money(f"IF({_CARRIES_BALANCE}, carried_in_balance - previous.forwarded_balance, NULL)"),
         ),
     )
-    chained = with_running(linked, ["root_loan_id"], _OLDEST_FIRST, depth=sum_before("1"), lent_before=sum_before("lent"))
+    so_far = {"depth": sum_before("1"), "lent_before": sum_before("lent")}
+    chained = with_running(linked, ["business_id", "root_loan_id"], _OLDEST_FIRST, **so_far)
     return chained.selectExpr(
         "loan_id",
         "business_id",

@@ -7,7 +7,8 @@ WITH complete AS (
         avg(score) OVER (PARTITION BY lights) AS by_lights, avg(score) OVER (PARTITION BY groups) AS by_cell
     FROM complete
 ), residuals AS (
-    SELECT participant, drink, unnest(['mean', 'drink', 'additive', 'interaction']) AS model, unnest([5, 8, 9, 12]) AS df,
+    SELECT participant, drink,
+        unnest(['mean', 'drink', 'additive', 'interaction']) AS model, unnest([5, 8, 9, 12]) AS df,
         score - unnest([overall, by_drink, by_drink + by_lights - overall, by_cell]) AS residual
     FROM fitted
 ), nested AS (

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.mixed_models import contrast_tests, likelihood_ratio_tests
 from tallyworks.operators.repeated_measures import to_long
-from tallyworks.operators.reshape import gather_results
 from tallyworks.plans.ratings.analysis import DESIGN, MODEL_FIGURES, fit_complete_participants, mean_ratings
+from tallyworks.plans.results import gather_results, store_results
 from tallyworks.sources.delimited import read_delimited
 from tallyworks.sources.schemas import RATING_TRIALS
-from tallyworks.sources.tables import store_tables
+from tallyworks.sources.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def run_repeated_measures_study(spark: SparkSession, export: str, output: str) -
     The tab-separated export is parsed once, into the table `trials`. Summaries use every rating. The models leave out
     participants who lack one, whose number is logged and stored in `participants`.
     """
-    trials = store_tables({"trials": read_delimited(spark, export, RATING_TRIALS, separator="\t")}, output)["trials"]
+    trials = store(read_delimited(spark, export, RATING_TRIALS, separator="\t"), f"{output}/trials")
     fits = fit_complete_participants(trials)
     incomplete = " OR ".join(f"{column} IS NULL" for column in DESIGN.columns)
     sections = {
@@ -39,7 +39,7 @@ def run_repeated_measures_study(spark: SparkSession, export: str, output: str) -
         "mixed_model_effects": contrast_tests(fits, DESIGN),
         "participants": trials.selectExpr("count(*) AS enrolled", f"count_if({incomplete}) AS left_out"),
     }
-    stored = store_tables(sections, output)
+    stored = store_results(spark, sections, output)
     participants = stored["participants"].first()
     log.info("the models leave out %d of %d participants", participants.left_out, participants.enrolled)
     return gather_results(stored, SECTION_KEYS)

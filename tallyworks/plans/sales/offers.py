@@ -12,7 +12,9 @@ def summarize_offers(offers: DataFrame) -> DataFrame:
     Where several offers claim to be the latest, the greatest text wins, so the result does not depend on row order.
     """
     summary = named(
-        offer_count="count(*)", offer_amt="max(offer_amt)", product_tier="max(IF(rnk_lastoffer = 1, product_tier, NULL))"
+        offer_count="count(*)",
+        offer_amt="max(offer_amt)",
+        product_tier="max(IF(rnk_lastoffer = 1, product_tier, NULL))",
     )
     per_application = offers.where("app_id IS NOT NULL").groupBy("app_id").agg(*summary)
     return derive(per_application, standardized_product_tier=product_name("product_tier"))

@@ -1,6 +1,7 @@
 -- The scorecard of the extract day, which has no upper bound, and that of each month start before it.
 WITH windows AS (
-    SELECT unnest(generate_series(DATE '2018-01-01', DATE '2020-08-01', INTERVAL 1 MONTH))::DATE AS date, false AS current
+    SELECT unnest(generate_series(DATE '2018-01-01', DATE '2020-08-01', INTERVAL 1 MONTH))::DATE AS date,
+        false AS current
     UNION ALL SELECT DATE '2020-08-18', true
 )
 SELECT date, current, rep_name, count(*) AS app_count, sum(approval_count)::BIGINT AS approvals,

@@ -30,7 +30,7 @@ TERM_TESTS = ("estimate", "std_error", "t_value", "p_value")
 def descriptives(scores: DataFrame) -> DataFrame:
     """Count, missing count, mean, range and exact quartiles of each variable."""
     counts = tally(melt(scores, [], VARIABLES, "variable", "value", "INT"), "variable", "value")
-    every_variable = constant_table(scores.sparkSession, [(name, 0) for name in VARIABLES], "variable string, copies long")
+    every_variable = derive(constant_table(scores.sparkSession, zip(VARIABLES), "variable string"), copies="0")
     return describe(checkpointed(stack([counts, every_variable])), ["variable"], "value")
 
 

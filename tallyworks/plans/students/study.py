@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.expressions import literal, named
 from tallyworks.operators import regression
-from tallyworks.operators.reshape import gather_results, melt
+from tallyworks.operators.concurrency import side_by_side
+from tallyworks.operators.reshape import melt
+from tallyworks.plans.results import gather_results, store_results
 from tallyworks.plans.students import analysis
 from tallyworks.plans.students.analysis import MOOD_MODEL, SCREENED_VARIABLES, TERM_TESTS
 from tallyworks.plans.students.export import read_export
-from tallyworks.sources.tables import store_tables
+from tallyworks.sources.tables import store
 
 SECTION_KEYS = {
     "student_descriptives": ["variable"],
@@ -25,17 +27,26 @@ def run_regression_study(spark: SparkSession, export: str, output: str) -> DataF
     The wide text export is parsed once, into the narrow table `scores` that the sections read. The stored
     `student_outliers` lists the flagged responses; the returned table only counts them.
     """
-    scores = store_tables({"scores": read_export(spark, export).drop("remarks")}, output)["scores"]
-    observed = regression.observations(scores, MOOD_MODEL)
-    fits = regression.fit_linear(observed, MOOD_MODEL)
+    scores = store(read_export(spark, export).drop("remarks"), f"{output}/scores")
+    descriptives, outliers, (coefficients, fit) = side_by_side(
+        spark, lambda: analysis.descriptives(scores), lambda: analysis.outliers(scores), lambda: _regress_mood(scores)
+    )
     sections = {
-        "student_descriptives": analysis.descriptives(scores),
-        "student_outliers": analysis.outliers(scores),
-        "regression_coefficients": regression.coefficients(fits, MOOD_MODEL).selectExpr("term", *TERM_TESTS),
-        "regression_fit": regression.fit_summary(observed, fits, MOOD_MODEL),
+        "student_descriptives": descriptives,
+        "student_outliers": outliers,
+        "regression_coefficients": coefficients,
+        "regression_fit": fit,
         "credit_load_trend_lines": analysis.load_trend_lines(scores),
     }
-    stored = store_tables(sections, output)
+    stored = store_results(spark, sections, output)
     flagged = named(**{name: f"count_if(variable = {literal(name)})" for name in SCREENED_VARIABLES})
     counts = melt(stored["student_outliers"].agg(*flagged), [], SCREENED_VARIABLES, "variable", "count", "BIGINT")
     return gather_results(stored | {"student_outliers": counts}, SECTION_KEYS)
+
+
+def _regress_mood(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tests of the terms, and the overall fit."""
+    observed = regression.observations(scores, MOOD_MODEL)
+    fits = regression.fit_linear(observed, MOOD_MODEL)
+    terms = regression.coefficients(fits, MOOD_MODEL).selectExpr("term", *TERM_TESTS)
+    return terms, regression.fit_summary(observed, fits, MOOD_MODEL)

@@ -1,18 +1,14 @@
 """Parquet tables in a data folder. Table `name` is the file or folder `<folder>/<name>.parquet`."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.schemas import TABLES
 
-_CONCURRENT_WRITES = 4
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema, so that no file is opened to infer one."""
@@ -41,23 +37,10 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each result to `<folder>/<name>`, which must be new, and return the stored copies.
-
-    A study has many small results, so several are written at a time.
-    """
-
-    def store(name: str) -> DataFrame:
-        rows, path = tables[name], f"{folder}/{name}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(store), name)
-            for name, rows in tables.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a result to a new Parquet folder and return the stored copy."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish(report: DataFrame, name: str) -> DataFrame:

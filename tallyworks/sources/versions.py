@@ -53,7 +53,7 @@ def current_versions(completed: Sequence[Version]) -> list[Version]:
 
 
 def read_versions(spark: SparkSession, root: str, versions: Sequence[Version], schema: StructType) -> DataFrame:
-    """The rows of some versions of the table at `root`, each with the name of its `version`; later names sort higher."""
+    """The rows of some versions of the table at `root`, each with its `version`; later versions sort higher."""
     versioned = StructType(list(schema)).add("version", "string")
     if not versions:
         return spark.createDataFrame([], versioned)

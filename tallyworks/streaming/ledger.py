@@ -48,9 +48,9 @@ class Landing:
         ids = arrived.select("loan_id").distinct()
         unknown = ids.join(loans, "loan_id", "left_anti").selectExpr("loan_id", "true AS is_unknown").persist()
         try:
-            judged = derive(lookup(arrived, broadcast_if_small(unknown), "loan_id"), outcome=_OUTCOME)
-            self.ledger.append(judged.where("outcome = 'accepted'"), batch)
-            self.quarantine.append(judged.where("outcome <> 'accepted'"), batch)
+            routed = derive(lookup(arrived, broadcast_if_small(unknown), "loan_id"), outcome=_OUTCOME)
+            self.ledger.append(routed.where("outcome = 'accepted'"), batch)
+            self.quarantine.append(routed.where("outcome <> 'accepted'"), batch)
         finally:
             unknown.unpersist()
 
@@ -62,7 +62,7 @@ class Landing:
 
 
 def running_totals(bank: DataFrame, adjustments: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Per loan: its counted rows, their net and the range of its bank dates. As a stream, that is all the state held."""
+    """Per loan: its counted rows, their net and the range of its bank dates. A stream holds no other state."""
     totals = named(
         row_count="count(*)",
         paid_to_date=ledger_money("sum(net)"),

@@ -38,7 +38,7 @@ def stream_paid_to_date(
     spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every loan's amount paid current as bank rows and adjustments arrive."""
-    totals = running_totals(stream_table(spark, folder, "bank_transactions"), stream_table(spark, folder, "adjustments"))
+    totals = running_totals(*(stream_table(spark, folder, name) for name in ("bank_transactions", "adjustments")))
     return keep_current(totals, ["loan_id"], f"{output_folder(spark, output)}/paid_to_date", interval)
 
 

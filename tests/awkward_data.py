@@ -11,8 +11,11 @@ from tests.support import deliver, sample_folder
 
 FIRST_ID = 70_000_000
 
-LOANS, ACCOUNTS, APPLICATIONS = range(FIRST_ID, FIRST_ID + 150), range(FIRST_ID, FIRST_ID + 40), range(FIRST_ID, FIRST_ID + 300)
-BUSINESSES, REPRESENTATIVES = range(FIRST_ID, FIRST_ID + 25), range(FIRST_ID, FIRST_ID + 20)
+LOANS = range(FIRST_ID, FIRST_ID + 150)
+ACCOUNTS = range(FIRST_ID, FIRST_ID + 40)
+APPLICATIONS = range(FIRST_ID, FIRST_ID + 300)
+BUSINESSES = range(FIRST_ID, FIRST_ID + 25)
+REPRESENTATIVES = range(FIRST_ID, FIRST_ID + 20)
 
 DAYS = [
     "2010-12-31", "2011-01-01", "2019-08-31", "2019-09-01", "2020-02-29", "2020-07-03", "2020-07-31",
@@ -30,52 +33,119 @@ REVENUES = ["-5", "119999.99", "120000", "175000", "200000", "10000000"]
 INDUSTRIES = ["X001", "X002", "X003", "x001", "X001 ", ""]
 PLANNED = ["2020-02-29", "2019-02-29", "2020-1-5", "0000-00-00", "0000-01-01", " 2020-01-05", "2020-01-05\n", "N/A", ""]
 
-# Per table: the values of its id column, or a number of rows, and the values from which other columns are drawn.
+# Per table: the values of its id column or, if it has none, its number of rows.
+ROWS = {
+    "loans": LOANS,
+    "bank_transactions": 1500,
+    "adjustments": 400,
+    "accounts": ACCOUNTS,
+    "applications": APPLICATIONS,
+    "offers": 500,
+    "credit_reports": 200,
+    "industries": INDUSTRIES[:4],
+    "representatives": REPRESENTATIVES,
+    "student_scores": LOANS,
+    "rating_trials": ACCOUNTS,
+    "survey_responses": ACCOUNTS,
+}
+
+# The values from which the other columns are drawn.
 CHOICES = {
-    "loans": (LOANS, {
-        "business_id": BUSINESSES, "account_id": [*ACCOUNTS, -1], "app_id": APPLICATIONS[:60], "loan_date": DAYS,
-        "first_transaction": PLANNED, "last_transaction": PLANNED, "loan_amt": SIZES,
-        "loan_term": [nan, inf, -0.5, -2.0, 0.0, 3.0, 18.2, 19.0, 19.1], "amt_owed": ["1", "1.01", "1666.50", "39900"],
-        "refinance_fee": ["0", "10"], "carried_in_balance": ["0", "-5", "250", "250"], "refinance_interest": ["0", "2.50"],
-        "forwarded_balance": ["0", "250"], "beginning_amt_owed": ["-1", "0", "2100", "39900", "39900.01"],
+    "loans": {
+        "business_id": BUSINESSES,
+        "account_id": [*ACCOUNTS, -1],
+        "app_id": APPLICATIONS[:60],
+        "loan_date": DAYS,
+        "first_transaction": PLANNED,
+        "last_transaction": PLANNED,
+        "loan_amt": SIZES,
+        "loan_term": [nan, inf, -0.5, -2.0, 0.0, 3.0, 18.2, 19.0, 19.1],
+        "amt_owed": ["1", "1.01", "1666.50", "39900"],
+        "refinance_fee": ["0", "10"],
+        "carried_in_balance": ["0", "-5", "250", "250"],
+        "refinance_interest": ["0", "2.50"],
+        "forwarded_balance": ["0", "250"],
+        "beginning_amt_owed": ["-1", "0", "2100", "39900", "39900.01"],
         "daily_payment": ["-100", "0", "1", "1.01", "33.33", "100", "100", "144"],
-        "payment_schedule": ["Daily", "daily", "WEEKLY", "weekly", " weekly", ""], "annual_revenue": REVENUES,
-        "years_in_business": YEARS, "credit_score": SCORES, "credit_score2": SCORES, "app_type": ["New", "new", ""],
-        "rep_type": ["Outside", "O'Neil \\ Co"], **dict.fromkeys(("industry1", "industry2", "industry3", "industry4"), "AB"),
-    }),
-    "bank_transactions": (1500, {
-        "loan_id": [*LOANS, 27, 56, 99, -1], "trans_date": DAYS, "amt_paid": AMOUNTS, "amt_charged": AMOUNTS[:6],
-    }),
-    "adjustments": (400, {
-        "business_id": [*BUSINESSES, -1], "loan_id": [*LOANS, -2], "trans_date": DAYS, "amt_paid": AMOUNTS,
-        "trans_code": [4, 15, 18, 34, 81, 81, 91, 97], "amt_charged": AMOUNTS[:6], "memo": ["", 'a "note"\nin two lines'],
-    }),
-    "accounts": (ACCOUNTS, {
-        "prospect_id": [1], "industry_id": INDUSTRIES, "prospect_industry_id": INDUSTRIES,
-        "rep_id": [*REPRESENTATIVES, -1], "business_name": ["TEST", "tEsT", " test", "", "Café", "Bakery"],
-    }),
-    "applications": (APPLICATIONS, {
-        "account_id": [*ACCOUNTS, -1], "loan_id": [*LOANS[:5], -1], "rep_id": [*REPRESENTATIVES, -1],
-        "application_date": MOMENTS, "years_in_business": YEARS, "annual_revenue": REVENUES,
-        "app_type": ["New", "new", "Resubmitted", "O'Neil \\ ${x}"], "app_status": [1, 5, 24], "bankrupt": [0, 1, 2],
-        "status": ["Sold", "sold", "Sold ", "Close Reject"], "process_stage": ["Loan", "loan"], "process_id": [1, 2],
-    }),
-    "offers": (500, {
-        "app_id": [*APPLICATIONS[:200], -1], "offer_amt": SIZES, "rnk_lastoffer": [1, 1, 2],
+        "payment_schedule": ["Daily", "daily", "WEEKLY", "weekly", " weekly", ""],
+        "annual_revenue": REVENUES,
+        "years_in_business": YEARS,
+        "credit_score": SCORES,
+        "credit_score2": SCORES,
+        "app_type": ["New", "new", ""],
+        "rep_type": ["Outside", "O'Neil \\ Co"],
+        **dict.fromkeys(("industry1", "industry2", "industry3", "industry4"), "AB"),
+    },
+    "bank_transactions": {
+        "loan_id": [*LOANS, 27, 56, 99, -1],
+        "trans_date": DAYS,
+        "amt_paid": AMOUNTS,
+        "amt_charged": AMOUNTS[:6],
+    },
+    "adjustments": {
+        "business_id": [*BUSINESSES, -1],
+        "loan_id": [*LOANS, -2],
+        "trans_date": DAYS,
+        "amt_paid": AMOUNTS,
+        "trans_code": [4, 15, 18, 34, 81, 81, 91, 97],
+        "amt_charged": AMOUNTS[:6],
+        "memo": ["", 'a "note"\nin two lines'],
+    },
+    "accounts": {
+        "prospect_id": [1],
+        "industry_id": INDUSTRIES,
+        "prospect_industry_id": INDUSTRIES,
+        "rep_id": [*REPRESENTATIVES, -1],
+        "business_name": ["TEST", "tEsT", " test", "", "Café", "Bakery"],
+    },
+    "applications": {
+        "account_id": [*ACCOUNTS, -1],
+        "loan_id": [*LOANS[:5], -1],
+        "rep_id": [*REPRESENTATIVES, -1],
+        "application_date": MOMENTS,
+        "years_in_business": YEARS,
+        "annual_revenue": REVENUES,
+        "app_type": ["New", "new", "Resubmitted", "O'Neil \\ ${x}"],
+        "app_status": [1, 5, 24],
+        "bankrupt": [0, 1, 2],
+        "status": ["Sold", "sold", "Sold ", "Close Reject"],
+        "process_stage": ["Loan", "loan"],
+        "process_id": [1, 2],
+    },
+    "offers": {
+        "app_id": [*APPLICATIONS[:200], -1],
+        "offer_amt": SIZES,
+        "rnk_lastoffer": [1, 1, 2],
         "product_tier": ["Amber Tier - 12", "Tier Jade", "Tier 6 - Jade", "12", "", "Frontier", "élan-plus", "a/b\tc"],
-    }),
-    "credit_reports": (200, {"account_id": ACCOUNTS, "loan_id": LOANS, "credit_score": SCORES, "credit_score2": SCORES}),
-    "industries": (INDUSTRIES[:4], {"industry2": ["Z", "é"], "industry2_major_group": ["Bakers"], "industry1": ["X"]}),
-    "representatives": (REPRESENTATIVES, {
-        "rep_name": ["Ada", "ada", "Émile", "Zed", ""], "last_name": ["Outside", "outside"],
+    },
+    "credit_reports": {
+        "account_id": ACCOUNTS,
+        "loan_id": LOANS,
+        "credit_score": SCORES,
+        "credit_score2": SCORES,
+    },
+    "industries": {
+        "industry2": ["Z", "é"],
+        "industry2_major_group": ["Bakers"],
+        "industry1": ["X"],
+    },
+    "representatives": {
+        "rep_name": ["Ada", "ada", "Émile", "Zed", ""],
+        "last_name": ["Outside", "outside"],
         "rep_type": ["Outsouced", "Outsouced", "Outsourced"],
-    }),
-    "student_scores": (LOANS, {
-        "credits": [-1, 3, 4, 9, 10, 17, 20, 21, 120], "pi_sum": [0, 150, 151, 999], "phq9_sum": range(28),
-        "campus": ["", "North", "north"], "remarks": ["", "NA", ' a, "b" \\\n\tc 🙂 '],
-    }),
-    "rating_trials": (ACCOUNTS, dict.fromkeys(RATING_TRIALS.names[1:], range(101))),
-    "survey_responses": (ACCOUNTS, {"status_group": [1, 2, 9], **dict.fromkeys(SURVEY_RESPONSES.names[3:], range(7))}),
+    },
+    "student_scores": {
+        "credits": [-1, 3, 4, 9, 10, 17, 20, 21, 120],
+        "pi_sum": [0, 150, 151, 999],
+        "phq9_sum": range(28),
+        "campus": ["", "North", "north"],
+        "remarks": ["", "NA", ' a, "b" \\\n\tc 🙂 '],
+    },
+    "rating_trials": dict.fromkeys(RATING_TRIALS.names[1:], range(101)),
+    "survey_responses": {
+        "status_group": [1, 2, 9],
+        **dict.fromkeys(SURVEY_RESPONSES.names[3:], range(7)),
+    },
 }
 
 # Columns that are never null.
@@ -87,8 +157,8 @@ NULL_SHARE = 0.06
 def write_awkward_folder(folder: Path) -> None:
     """Write each table as two files: the smallest sample, and its awkward rows."""
     chance = random.Random(7)
-    for name, (ids, choices) in CHOICES.items():
-        columns = TABLES[name].names
+    for name, choices in CHOICES.items():
+        ids, columns = ROWS[name], TABLES[name].names
         rows = [{} for _ in range(ids)] if isinstance(ids, int) else [{columns[0]: key} for key in ids]
         for row in rows:
             row |= {column: chance.choice(values) for column, values in choices.items() if chance.random() > NULL_SHARE}

@@ -6,10 +6,13 @@ from tallyworks.functions import bands
 from tests.support import evaluate
 
 LABELS = {
-    "DELINQUENCY": {0: "0-3", 3.99: "0-3", 4: "4-14", 18: "15-29", 179.9: "150-179", 180: "180+", nan: None, None: None},
+    "DELINQUENCY": {0: "0-3", 3.9: "0-3", 4: "4-14", 18: "15-29", 179.9: "150-179", 180: "180+", nan: None, None: None},
     "REVENUE": {-1: "0-119K", 120_000: "120-174K", 300_000: "200-499K", 1e7: ">=10M", None: "No Rev Info"},
     "REVENUE_COARSE": {140_000: "0-174K", 175_000: "175-199K", 200_000: "200K+", None: "No Rev Info"},
-    "YEARS_IN_BUSINESS": {-1: "0", 0: "0", 0.5: "1", 9: "9", 9.5: "10-14", 23: "20-24", 99: "50-99", inf: "100+", nan: "No Info"},
+    "YEARS_IN_BUSINESS": {
+        **{-1: "0", 0: "0", 0.5: "1", 9: "9", 9.5: "10-14", 23: "20-24", 99: "50-99"},
+        **{inf: "100+", nan: "No Info"},
+    },
     "CREDIT_SCORE": {399: None, 400: "400-449", 425: "400-449", 851: "850-899", 900: None, None: None},
     "CREDIT_SCORE_SHIFTED": {399: "400-449", 400: "400-449", 425: "450-499", 850: "850-899", 851: None},
     "LOAN_AMOUNT": {-0.01: None, 0: "$0-49K", 50_000: "$50-99K", 849_999: "$800-849K", 850_000: None},

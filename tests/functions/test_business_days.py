@@ -29,11 +29,16 @@ def test_settled_date_is_two_weekdays_back(day):
 
 
 def test_month_ranges_cross_years():
-    assert dates.month_ends(date(2019, 12, 5), date(2020, 2, 1)) == [date(2019, 12, 31), date(2020, 1, 31), date(2020, 2, 29)]
+    ends = dates.month_ends(date(2019, 12, 5), date(2020, 2, 1))
+    assert ends == [date(2019, 12, 31), date(2020, 1, 31), date(2020, 2, 29)]
     assert dates.month_starts(date(2020, 2, 1), date(2020, 1, 1)) == []
 
 
-@pytest.mark.parametrize("holidays", [[], [date(2019, 6, 1)], dates.federal_holidays(date(2018, 1, 1), date(2021, 12, 31))])
+@pytest.mark.parametrize(
+    "holidays",
+    [[], [date(2019, 6, 1)], dates.federal_holidays(date(2018, 1, 1), date(2021, 12, 31))],
+    ids=["none", "on a Saturday", "federal"],
+)
 def test_business_days_agree_with_numpy(spark, holidays):
     chance = random.Random(1)
     starts = [date(2017, 10, 1) + timedelta(offset) for offset in range(1700)] + [date(1899, 12, 27)]

@@ -49,7 +49,8 @@ def test_noncentrality_with_one_degree_of_freedom(statistic, percentile):
 
 @pytest.mark.parametrize("statistic", [300.0, 784.4, 20_000.0])
 def test_noncentrality_agrees_with_simulation(statistic):
-    draws = np.random.default_rng(0).noncentral_chisquare(293, distributions.noncentrality(statistic, 293, 0.05), 400_000)
+    excess = distributions.noncentrality(statistic, 293, 0.05)
+    draws = np.random.default_rng(0).noncentral_chisquare(293, excess, 400_000)
     assert np.mean(draws < statistic) == pytest.approx(0.05, abs=0.002)
 
 

@@ -9,7 +9,7 @@ from tallyworks.functions.expressions import is_in, literal, not_in
 from tests.support import evaluate
 
 AMOUNTS = "a decimal(38, 4), b decimal(18, 2)"
-TOPS = [Decimal(text) for text in ("0", "0.0001", "0.535", "1.605", "2.675", "-1.605", "-2.675", "5.35", "98765432109.8765")]
+TOPS = [Decimal(text) for text in "0 0.0001 0.535 1.605 2.675 -1.605 -2.675 5.35 98765432109.8765".split()]
 PAIRS = list(product(TOPS, [Decimal("1.07"), Decimal("0.01"), Decimal("33.33")]))
 
 
@@ -28,7 +28,8 @@ def test_ratio_is_the_nearest_double(spark):
 
 def test_truncated_mean(spark):
     pairs = [(701, 700), (None, 650), (650, None), (None, None), (-3, 0), (2**31 - 1, 2**31 - 1)]
-    assert evaluate(spark, numbers.truncated_mean("a", "b"), "a int, b int", pairs) == [700, 650, 650, None, -1, 2**31 - 1]
+    means = evaluate(spark, numbers.truncated_mean("a", "b"), "a int, b int", pairs)
+    assert means == [700, 650, 650, None, -1, 2**31 - 1]
 
 
 def test_non_finite_values_become_null(spark):
@@ -38,7 +39,8 @@ def test_non_finite_values_become_null(spark):
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    constants = ["it's", "back\\slash\\", "${spark.app.name}", "a\nb %_", "'; --", date(2020, 2, 29), -3, 0.1, Decimal("1.50")]
+    texts = ["it's", "back\\slash\\", "${spark.app.name}", "a\nb %_", "'; --"]
+    constants = [*texts, date(2020, 2, 29), -3, 0.1, Decimal("1.50")]
     assert list(spark.range(1).selectExpr(*map(literal, constants)).first()) == constants
 
 

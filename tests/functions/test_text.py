@@ -21,8 +21,10 @@ def test_product_names(spark):
 
 
 def test_only_exact_iso_dates_are_read(spark):
-    junk = ["2019-02-29", "2020-1-5", "0000-00-00", "0000-01-01", " 2020-01-05", "2020-01-05\n", "2020-01-05 10:00", "", None]
-    assert evaluate(spark, text.iso_date("day"), "day string", ["2020-02-29", *junk]) == [date(2020, 2, 29)] + [None] * len(junk)
+    junk = ["2019-02-29", "2020-1-5", "0000-00-00", "0000-01-01", "", None]
+    junk += [" 2020-01-05", "2020-01-05\n", "2020-01-05 10:00"]
+    days = evaluate(spark, text.iso_date("day"), "day string", ["2020-02-29", *junk])
+    assert days == [date(2020, 2, 29)] + [None] * len(junk)
 
 
 def test_labels_keep_their_dash(spark):

@@ -15,7 +15,7 @@ def summaries(spark):
         "one level": {"a": [1, 2]},
         "constant": {"a": [0.1] * 3, "b": [0.1] * 7},
     }
-    rows = [(g, level, x and float(x)) for g, levels in groups.items() for level, values in levels.items() for x in values]
+    rows = [(g, level, x and float(x)) for g, levels in groups.items() for level in levels for x in levels[level]]
     return anova.level_summaries(spark.createDataFrame(rows, "g string, level string, x double"), ["g"], "level", "x")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyworks.operators import confirmatory
-from tests.operators.planted import ITEMS, LOADINGS, as_pairs
+from tests.operators.planted import ITEMS, as_pairs
 from tests.support import keyed
 
 N = 400
@@ -12,7 +12,9 @@ MODEL = confirmatory.FactorModel({"x": "abc", "y": "defa", "z": "ghi"})
 MARKERS = [("loading", "x", "a"), ("loading", "y", "d"), ("loading", "z", "g")]
 
 PLANTED = {
-    **{("loading", "xyz"[i // 3], item): LOADINGS[i].sum() / LOADINGS[i // 3 * 3].sum() for i, item in enumerate(ITEMS)},
+    **{("loading", "x", item): loading for item, loading in zip("abc", (1, 0.9, 0.8))},
+    **{("loading", "y", item): loading for item, loading in zip("def", (1, -0.6, 0.9))},
+    **{("loading", "z", item): loading for item, loading in zip("ghi", (1, 0.8, 0.7))},
     **{("covariance", a, b): 0.8 if a == b else 0.25 for a in "xyz" for b in "xyz" if a <= b},
     **{("residual", item, item): 0.5 for item in ITEMS},
     ("loading", "y", "a"): 0.3,
@@ -31,7 +33,8 @@ def log_likelihood(fitted: np.ndarray, observed: np.ndarray) -> float:
 
 def fit(spark, observed: np.ndarray, model: confirmatory.FactorModel = MODEL):
     """Fit a covariance matrix with divisor N, and return the fit and its estimate rows."""
-    fits = confirmatory.fit_confirmatory(as_pairs(spark, {"only": observed * N / (N - 1)}, N), ["batch"], lambda _: model)
+    pairs = as_pairs(spark, {"only": observed * N / (N - 1)}, N)
+    fits = confirmatory.fit_confirmatory(pairs, ["batch"], lambda _: model)
     return fits, keyed(confirmatory.estimate_table(fits, ["batch"]), "kind", "lhs", "rhs")
 
 
@@ -62,9 +65,11 @@ def test_a_misfitting_model_is_at_its_maximum_with_the_expected_information(spar
     fitted, free = implied(values), [name for name in values if name not in MARKERS]
     slopes = [np.linalg.solve(fitted, implied(values | {name: values[name] + 1e-7}) - fitted) / 1e-7 for name in free]
     information = N / 2 * np.einsum("aij,bji->ab", slopes, slopes)
-    assert [rows[name].std_error for name in free] == pytest.approx(np.sqrt(np.linalg.inv(information).diagonal()), rel=1e-5)
+    errors = np.sqrt(np.linalg.inv(information).diagonal())
+    assert [rows[name].std_error for name in free] == pytest.approx(errors, rel=1e-5)
 
-    best, saturated, independent = (log_likelihood(m, observed) for m in (fitted, observed, np.diag(observed.diagonal())))
+    uncorrelated = np.diag(observed.diagonal())
+    best, saturated, independent = (log_likelihood(matrix, observed) for matrix in (fitted, observed, uncorrelated))
     chi_square, baseline = 2 * (saturated - best), 2 * (saturated - independent)
     indices = confirmatory.confirmatory_fit_indices(fits, ["batch"]).first()
     assert (indices.log_lik, indices.chi_square, indices.aic) == pytest.approx((best, chi_square, 44 - 2 * best))
@@ -75,7 +80,8 @@ def test_a_misfitting_model_is_at_its_maximum_with_the_expected_information(spar
 
 def test_pooling_two_equal_groups_doubles_the_totals_and_keeps_the_indices(spark):
     observed = implied(PLANTED | {("loading", "z", "b"): 0.4})
-    fits = confirmatory.fit_confirmatory(as_pairs(spark, {"one": observed, "two": observed}, N), ["batch"], lambda _: MODEL)
+    pairs = as_pairs(spark, {"one": observed, "two": observed}, N)
+    fits = confirmatory.fit_confirmatory(pairs, ["batch"], lambda _: MODEL)
     single = confirmatory.confirmatory_fit_indices(fits, []).first()
     pooled = confirmatory.confirmatory_fit_indices(confirmatory.pool_fits(fits, []), []).first()
     for names, factor in ((("n", "chi_square", "df", "log_lik", "aic"), 2), (("cfi", "tli", "srmr", "rmsea"), 1)):
@@ -86,7 +92,8 @@ def test_a_bound_holds_a_negative_variance_at_zero(spark):
     variance = ("residual", "d", "d")
     observed = implied(PLANTED | {variance: -0.1})
     assert fit(spark, observed)[1][variance].estimate == pytest.approx(-0.1)
-    bounded = {name: row.estimate for name, row in fit(spark, observed, replace(MODEL, non_negative=("d", "g")))[1].items()}
+    _, rows = fit(spark, observed, replace(MODEL, non_negative=("d", "g")))
+    bounded = {name: row.estimate for name, row in rows.items()}
     assert bounded[variance] == 0
     assert_no_better_neighbour(bounded, observed, [variance])
 

@@ -11,13 +11,16 @@ SAMPLE = np.corrcoef(np.random.default_rng(4).multivariate_normal(np.zeros(9), P
 
 def test_planted_loadings_are_recovered(spark):
     undefined = np.where(np.eye(9) == 1, 1, np.nan)
-    fits = exploratory.fit_exploratory(as_pairs(spark, {"planted": PLANTED, "undefined": undefined}, 500), ["batch"], "3")
+    pairs = as_pairs(spark, {"planted": PLANTED, "undefined": undefined}, 500)
+    fits = exploratory.fit_exploratory(pairs, ["batch"], "3")
     loadings = exploratory.loading_table(fits, ["batch"])
     table = keyed(loadings, "item", "factor")
-    np.testing.assert_allclose([[table[item, factor].loading for factor in (1, 2, 3)] for item in ITEMS], LOADINGS, atol=1e-7)
+    recovered = [[table[item, factor].loading for factor in (1, 2, 3)] for item in ITEMS]
+    np.testing.assert_allclose(recovered, LOADINGS, atol=1e-7)
     assert table["a", 1][4:] == pytest.approx((0.81, 0.19, 1, 1.94, 1.94 / 9))
     salient = exploratory.salient_loadings(loadings, ["batch"], cutoff=0.45).collect()
-    assert sorted((row.item, row.is_primary, row.factor_count) for row in salient) == [(item, True, 1) for item in ITEMS[:8]]
+    assert sorted(row.item for row in salient) == ITEMS[:8]
+    assert {(row.is_primary, row.factor_count) for row in salient} == {(True, 1)}
 
 
 def test_fit_indices_and_scores_follow_their_formulas(spark):
@@ -33,7 +36,8 @@ def test_fit_indices_and_scores_follow_their_formulas(spark):
     assert 0 < indices.rmsea_low < indices.rmsea < indices.rmsea_high
 
     people = [(1, "sample", *range(9)), (2, "sample", None, *range(8)), (3, "other", *range(9))]
-    scores = exploratory.factor_scores(spark.createDataFrame(people, ["id", "batch", *ITEMS]), fits, "batch", ["id"], 3).collect()
+    answers = spark.createDataFrame(people, ["id", "batch", *ITEMS])
+    scores = exploratory.factor_scores(answers, fits, "batch", ["id"], 3).collect()
     assert scores == [pytest.approx((1, "sample", *(np.arange(9) / 2 @ np.linalg.solve(SAMPLE, loadings)), None))]
 
 
@@ -73,7 +77,7 @@ def test_varimax_beats_every_angle():
 def test_parallel_analysis_counts_the_planted_factors(spark):
     pairs = as_pairs(spark, {"planted": PLANTED}, 800)
     first, again, reseeded = (
-        exploratory.parallel_eigenvalues(pairs, ["batch"], seed=seed).orderBy("position").collect() for seed in (1, 1, 2)
+        sorted(exploratory.parallel_eigenvalues(pairs, ["batch"], seed=seed).collect()) for seed in (1, 1, 2)
     )
     assert [row.retained for row in first] == [True] * 3 + [False] * 6
     assert [row.threshold for row in first] == sorted((row.threshold for row in first), reverse=True)
@@ -85,4 +89,5 @@ def test_drawn_correlations_are_those_of_random_rows(n):
     random = np.random.default_rng(0)
     drawn = [np.linalg.eigvalsh(exploratory.random_correlations(n, 9, random)) for _ in range(3000)]
     computed = [np.linalg.eigvalsh(np.corrcoef(random.normal(size=(9, n)))) for _ in range(3000)]
-    np.testing.assert_allclose(*(np.quantile(values, [0.5, 0.95], axis=0) for values in (drawn, computed)), rtol=0.04, atol=1e-9)
+    for share in (0.5, 0.95):
+        np.testing.assert_allclose(np.quantile(drawn, share, 0), np.quantile(computed, share, 0), rtol=0.04, atol=1e-9)

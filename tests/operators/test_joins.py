@@ -66,7 +66,8 @@ def test_fan_out_spreads_a_key_with_many_details(spark, configure):
 def test_running_figures_spread_a_hot_group(spark, configure, monkeypatch):
     configure(LARGE_TABLE_SETTINGS)
     monkeypatch.setattr(running, "MAX_GROUP_ROWS", 1000)
-    assert largest_share(running.with_running(lopsided(spark, "0"), ["key"], ["id"], place=running.sum_before("1"))) < 0.25
+    ranked = running.with_running(lopsided(spark, "0"), ["key"], ["id"], place=running.sum_before("1"))
+    assert largest_share(ranked) < 0.25
 
 
 def test_only_short_lists_are_marked_for_broadcast(spark, configure, monkeypatch, capsys):
@@ -78,5 +79,6 @@ def test_only_short_lists_are_marked_for_broadcast(spark, configure, monkeypatch
 
 
 def test_top_places_break_ties_by_name_with_null_last(spark):
-    rows = spark.createDataFrame([(1, None, 5), (1, "b", 5), (1, "B", 5), (1, "a", None), (1, "z", 9)], "g int, name string, x int")
+    entries = [(1, None, 5), (1, "b", 5), (1, "B", 5), (1, "a", None), (1, "z", 9)]
+    rows = spark.createDataFrame(entries, "g int, name string, x int")
     assert [row.name for row in top_places(rows, ["g"], "x", "name", 3).orderBy("place").collect()] == ["z", "B", "b"]

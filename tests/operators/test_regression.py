@@ -22,7 +22,8 @@ def test_fit_agrees_with_mllib(spark, kind):
     rows = spark.createDataFrame([*complete, (None, 1, 1), (1, 1, None)], "a int, b int, y int")
     rows = rows.selectExpr(*(f"{kind}({column}) AS {column}" for column in "aby"))
     vectors = VectorAssembler(inputCols=["a", "b", "ab"], outputCol="features")
-    trained = LinearRegression(labelCol="y", solver="normal").fit(vectors.transform(rows.dropna().selectExpr("*", "a * b AS ab")))
+    features = vectors.transform(rows.dropna().selectExpr("*", "a * b AS ab"))
+    trained = LinearRegression(labelCol="y", solver="normal").fit(features)
     expected = trained.summary
 
     observed = regression.observations(rows, MODEL)
@@ -50,12 +51,13 @@ def test_only_groups_that_determine_the_model_are_fitted(spark):
         "two exceptions": [*steady, (13, 100, 5), (13, 101, 6)],
         "perfect": [(a, b, a + b) for a, b, _ in made_up_rows(9)],
     }
-    rows = spark.createDataFrame([(name, *row) for name, rows in groups.items() for row in rows], "g string, a int, b int, y int")
+    labelled = [(name, *row) for name in groups for row in groups[name]]
+    rows = spark.createDataFrame(labelled, "g string, a int, b int, y int")
     observed = regression.observations(rows, MODEL, ["g"])
     fits = regression.fit_linear(observed, MODEL, ["g"])
     summaries = keyed(regression.fit_summary(observed, fits, MODEL, ["g"]), "g")
     assert set(summaries) == {None, "two exceptions", "perfect"}
-    assert (summaries["perfect"].r_squared, summaries["perfect"].resid_max, summaries["perfect"].p_value) == (1, 0, None)
+    assert [summaries["perfect"][name] for name in ("r_squared", "resid_max", "p_value")] == [1, 0, None]
 
 
 def test_no_rows_give_no_fit(spark):

@@ -36,7 +36,8 @@ def test_pairwise_statistics_agree_with_pandas(answers, pairs):
             matrix = np.array([[found[group, a, b][name] for b in ITEMS] for a in ITEMS], float)
             np.testing.assert_allclose(matrix, expected, atol=1e-12)
             np.testing.assert_array_equal(matrix, matrix.T)
-        assert (found[group, "a", "b"].n, found[group, "a", "b"].group_rows) == (len(frame[["a", "b"]].dropna()), len(frame))
+        pair = found[group, "a", "b"]
+        assert (pair.n, pair.group_rows) == (len(frame[["a", "b"]].dropna()), len(frame))
 
 
 def test_many_groups_do_not_pile_up_in_a_task(spark, configure):
@@ -51,7 +52,8 @@ def test_scale_figures(answers, pairs):
     correlations = frame.corr().to_numpy()
     mean_r = correlations[np.triu_indices(4, 1)].mean()
     g6 = 1 - np.sum(1 / np.linalg.inv(correlations).diagonal()) / correlations.sum()
-    assert scales["varied"][1:] == pytest.approx((4, alpha(frame.cov()), alpha(frame.corr()), mean_r, 4 * mean_r / (1 - mean_r), g6))
+    expected = (4, alpha(frame.cov()), alpha(frame.corr()), mean_r, 4 * mean_r / (1 - mean_r), g6)
+    assert scales["varied"][1:] == pytest.approx(expected)
     assert scales[None][2:] == pytest.approx((alpha(answers[ITEMS][:100].cov()), None, None, None, None))
 
 

@@ -18,7 +18,8 @@ def strategy(request, monkeypatch, configure):
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_figures_agree_with_a_loop(spark, by):
     chance = random.Random(3)
-    rows = [(chance.choice([None, None, 1, 1, chance.randrange(30)]), place, chance.choice([None] * 30 + [-4, 7, 9])) for place in range(600)]
+    keys, values = [None] * 60 + [1] * 60 + list(range(30)), [None] * 30 + [-4, 7, 9]
+    rows = [(chance.choice(keys), place, chance.choice(values)) for place in range(600)]
     figures = running.with_running(
         spark.createDataFrame(rows, "key int, place int, value int"),
         by,
@@ -42,10 +43,12 @@ def test_quartiles_and_hinges_agree_with_sorting(spark):
     groups[6] = [1, 2, 3, 4, 5, 6]
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)] + [(0, None)]
     counts = tally(spark.createDataFrame(rows, "key int, value int"), "key", "value")
-    described, boxes = keyed(describe(counts, ["key"], "value"), "key"), keyed(box_plot(counts, ["key"], "value"), "key")
+    described, boxes = (keyed(summarize(counts, ["key"], "value"), "key") for summarize in (describe, box_plot))
     for key, values in groups.items():
-        assert described[key][1:] == pytest.approx((key, 1, np.mean(values), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])))
+        quartiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+        assert described[key][1:] == pytest.approx((key, 1, np.mean(values), *quartiles))
         ascending, half = sorted(values), (key + 1) // 2
-        assert (boxes[key].lower_hinge, boxes[key].upper_hinge) == (np.median(ascending[:half]), np.median(ascending[-half:]))
+        assert boxes[key].lower_hinge == np.median(ascending[:half])
+        assert boxes[key].upper_hinge == np.median(ascending[-half:])
     assert (described[6].q1, described[6].q3, boxes[6].lower_fence, boxes[6].upper_fence) == (2.25, 4.75, -2.5, 9.5)
     assert described[0][1:] == (0, 1, *[None] * 6)

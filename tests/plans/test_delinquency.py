@@ -1,4 +1,4 @@
-"""Hand-worked loans. Unless it says otherwise, each owes 10,000, pays 100 a day and is looked at on Friday 2020-08-14."""
+"""Hand-worked loans. Unless it says otherwise, each owes 10,000, pays 100 a day and is seen on Friday 2020-08-14."""
 
 from dataclasses import replace
 from datetime import date
@@ -60,7 +60,9 @@ def book(spark):
     loans = [{"loan_id": key, "business_id": key, **usual, **changes} for key, (changes, _, _) in CASES.items()]
     bank = [{"loan_id": key, "trans_date": day, "amt_paid": paid} for key, (_, day, paid) in CASES.items()]
     return LoanBook(
-        table(spark, "loans", *loans), table(spark, "bank_transactions", *bank), table(spark, "adjustments", *ADJUSTMENTS)
+        table(spark, "loans", *loans),
+        table(spark, "bank_transactions", *bank),
+        table(spark, "adjustments", *ADJUSTMENTS),
     )
 
 
@@ -78,7 +80,8 @@ def loans(book):
         (5, {"signed_amount": -500, "delinquent_amount": 0, "calendar_days": 0, "delinquency_band": "0-3"}),
         (6, {"minutes_behind": 1, "calendar_days": None, "delinquency_band": None}),
         (7, {"delinquent_amount": Decimal("0.01"), "calendar_days": 0}),
-        (8, {"days_passed": None, "weeks_passed": 3, "expected_amount": 1500, "paid_payments": 2, "delinquent_payments": 5}),
+        (8, {"days_passed": None, "weeks_passed": 3, "expected_amount": 1500}),
+        (8, {"paid_payments": 2, "delinquent_payments": 5}),
         (9, {"days_passed": 32, "weeks_passed": None}),
         (10, {"days_passed": 0, "weeks_passed": 0, "days_left": 14, "remaining_term": 14 / 30}),
         (11, {"first_bank_date": None, "start_date": date(2020, 8, 17), "days_passed": 0, "paid_to_date": 0}),

@@ -8,6 +8,11 @@ from tallyworks.sources.tables import read_table
 from tests.support import keyed
 
 
+@pytest.fixture(autouse=True)
+def merge_in_several_parts(monkeypatch):
+    monkeypatch.setattr(payments, "SKETCHES_PER_MERGE", 2)
+
+
 @pytest.fixture(scope="module")
 def bank(spark, awkward_folder):
     busy = spark.range(200_000, numPartitions=5).selectExpr(
@@ -21,7 +26,7 @@ def bank(spark, awkward_folder):
 @pytest.fixture(scope="module")
 def paid(bank):
     rows = bank.where("amt_paid > 0 AND trans_date IS NOT NULL")
-    return rows.selectExpr("loan_id", "double(amt_paid) AS amount", "left(trans_date, 7) AS month").toArrow().to_pandas()
+    return rows.selectExpr("loan_id", "double(amt_paid) amount", "left(trans_date, 7) month").toArrow().to_pandas()
 
 
 def test_quartiles_are_amounts_near_their_rank(bank, paid):

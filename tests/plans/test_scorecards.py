@@ -1,4 +1,6 @@
-"""The models are judged on rows that they were not trained on."""
+"""The models are measured on rows that they were not trained on."""
+
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -19,10 +21,12 @@ def ranked_auc(labels: pd.Series, scores: pd.Series) -> float:
 
 def test_write_off_model_is_calibrated_and_ranks_as_well_as_the_credit_score(spark, awkward_folder, tmp_path):
     folder = sample_folder("sf0.1")
-    scores = write_off_risk_model(spark, folder, str(tmp_path)).toPandas().merge(pd.read_parquet(f"{folder}/loans.parquet"))
+    loans = pd.read_parquet(f"{folder}/loans.parquet")
+    scores = write_off_risk_model(spark, folder, str(tmp_path)).toPandas().merge(loans, validate="1:1")
     train, test = scores[scores.split == "train"], scores[(scores.split == "test") & scores.credit_score.notna()]
-    assert set(scores.loan_id[scores.label == 1]) == set(run_sql(definition("write_off_attribution"), folder)["loan_id"].to_pylist())
-    assert [str(day) for day in (train.loan_date.max(), test.loan_date.max())] <= ["2018-06-30", "2019-08-14"]
+    written_off = run_sql(definition("write_off_attribution"), folder)["loan_id"].to_pylist()
+    assert len(scores) == len(loans) and set(scores.loan_id[scores.label == 1]) == set(written_off)
+    assert train.loan_date.max() < date(2018, 7, 1) <= test.loan_date.min() < test.loan_date.max() <= date(2019, 8, 14)
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=1e-3)
     assert ranked_auc(test.label, test.probability) > ranked_auc(test.label, -test.credit_score) - 0.01
 

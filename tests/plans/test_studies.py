@@ -7,13 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyworks.operators.reshape import gather_results
 from tallyworks.plans.instrument import queries as instrument
 from tallyworks.plans.instrument import study as instrument_study
 from tallyworks.plans.instrument.design import INSTRUMENT
 from tallyworks.plans.instrument.exports import export_schema, import_cohorts
 from tallyworks.plans.ratings import queries as ratings
 from tallyworks.plans.ratings import study as rating_study
+from tallyworks.plans.results import gather_results
 from tallyworks.plans.students import queries as students
 from tallyworks.plans.students import study as student_study
 from tallyworks.plans.students.export import preview, read_export
@@ -91,12 +91,13 @@ def test_each_model_uses_its_own_respondents(responses, validation):
 def test_treatment_difference_is_a_pooled_t_test(spark, awkward_folder, responses, validation):
     members = responses[responses.cohort == 2]
     untreated, treated = (members[members.status_group == g][["p1", "p2", "p3"]].dropna().mean(axis=1) for g in (1, 2))
-    pooled = sum(scores.var() * (len(scores) - 1) for scores in (untreated, treated)) / (len(untreated) + len(treated) - 2)
+    pooled = np.average([untreated.var(), treated.var()], weights=[len(untreated) - 1, len(treated) - 1])
     difference, error = treated.mean() - untreated.mean(), np.sqrt(pooled * (1 / len(untreated) + 1 / len(treated)))
     found = numbers(validation[0])
     figures = [found["composite_anova", "2/f3", name] for name in ("difference", "std_error", "f_value")]
     assert figures == pytest.approx([difference, error, (difference / error) ** 2])
-    contrasts = keyed(instrument.composite_group_contrasts(spark, awkward_folder), "cohort", "composite", "status_group")
+    key = ("cohort", "composite", "status_group")
+    contrasts = keyed(instrument.composite_group_contrasts(spark, awkward_folder), *key)
     assert [contrasts[2, "f3", group].estimate for group in (1, 2)] == pytest.approx([untreated.mean(), difference])
 
 
@@ -117,12 +118,13 @@ def test_bounding_a_variance_moves_the_other_estimates(spark):
 
 
 def test_factor_scores_cover_the_complete_respondents(spark, awkward_folder, responses, validation):
-    scores = instrument.efa_factor_scores(spark, awkward_folder).where("cohort = 2").toPandas().set_index("respondent_id")
+    scores = instrument.efa_factor_scores(spark, awkward_folder).where("cohort = 2").toPandas()
     answers = responses[responses.cohort == 2].set_index("respondent_id")[INSTRUMENT[2].items]
     loadings = pd.read_parquet(validation[1] / "efa_loadings").query("cohort == 2")
-    weights = np.linalg.solve(answers.corr(), loadings.pivot(index="item", columns="factor", values="loading").loc[answers.columns])
+    by_item = loadings.pivot(index="item", columns="factor", values="loading")
+    weights = np.linalg.solve(answers.corr(), by_item.loc[answers.columns])
     expected = ((answers - answers.mean()) / answers.std()).dropna() @ weights
-    np.testing.assert_allclose(scores.sort_index().iloc[:, 1:6], expected.sort_index(), atol=1e-7)
+    np.testing.assert_allclose(scores.sort_values("respondent_id").iloc[:, 2:7], expected.sort_index(), atol=1e-7)
     assert scores.score_6.isna().all()
 
 
@@ -130,7 +132,8 @@ def test_discovery_finds_planted_factors_and_none_in_noise(spark, tmp_path):
     random = np.random.default_rng(6)
     for number, strength in ((1, 1.0), (2, 0.0)):
         traits = {scale: strength * random.normal(size=1500) for scale in "psn"}
-        answers = {item: (3 + traits[item[0]] + random.normal(size=1500)).round().clip(1, 5) for item in INSTRUMENT[number].items}
+        items = INSTRUMENT[number].items
+        answers = {item: (3 + traits[item[0]] + random.normal(size=1500)).round().clip(1, 5) for item in items}
         people = pd.DataFrame(answers).assign(cohort=number, status_group=random.integers(1, 3, 1500)).astype(int)
         deliver(tmp_path, "survey_responses", people.assign(respondent_id=people.index * 2 + number).to_dict("records"))
     found = numbers(instrument.scale_discovery_study(spark, str(tmp_path), str(tmp_path / "results")))
@@ -144,7 +147,8 @@ def test_a_cohort_that_nobody_is_in_has_null_figures(spark, tmp_path):
     found = numbers(instrument.scale_validation_study(spark, str(tmp_path)))
     assert (found["scale_reliability", "2/s", "k"], found["scale_reliability", "2/s", "raw_alpha"]) == (14, None)
     assert (found["composite_anova", "1/f8", "n_1"], found["cfa_multigroup_fit", "1/total", "rmsea"]) == (0, None)
-    assert numbers(instrument.scale_discovery_study(spark, str(tmp_path)))["parallel_analysis", "1/1", "eigenvalue"] is None
+    discovered = numbers(instrument.scale_discovery_study(spark, str(tmp_path)))
+    assert discovered["parallel_analysis", "1/1", "eigenvalue"] is None
 
 
 def test_item_sets_must_be_asked():
@@ -154,11 +158,12 @@ def test_item_sets_must_be_asked():
 
 def test_cohort_exports_are_stacked_by_name(spark, responses, tmp_path):
     exports = {number: str(tmp_path / f"cohort_{number}.csv") for number in INSTRUMENT}
-    parts = {number: responses[responses.cohort == number][export_schema(INSTRUMENT[number]).names] for number in exports}
+    parts = {n: responses[responses.cohort == n][export_schema(cohort).names] for n, cohort in INSTRUMENT.items()}
     for number, part in parts.items():
         part.astype("Int64").to_csv(exports[number], na_rep="NA", index=False)
     screened = keyed(import_cohorts(spark, exports, str(tmp_path)), "respondent_id")
-    assert read_table(spark, str(tmp_path), "survey_responses").count() == len(screened) == sum(map(len, parts.values()))
+    stacked = read_table(spark, str(tmp_path), "survey_responses")
+    assert stacked.count() == len(screened) == sum(map(len, parts.values()))
     for number, part in parts.items():
         for key, group, *answers in part.itertuples(index=False):
             given, row = [answer for answer in answers if not np.isnan(answer)], screened[key]

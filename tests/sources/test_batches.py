@@ -18,7 +18,8 @@ def add(table: KeyedTable, batch: int, increments: dict) -> bool:
 
 def test_batches_apply_once_across_a_rewrite(totals):
     assert totals.read().collect() == []
-    deliveries = [(5, {"a": 1, None: 1}), (3, {"a": 2, "b": 2}), (3, {"a": 2}), (9, {None: 4}), (10, {"b": 8}), (5, {"a": 1})]
+    increments = {5: {"a": 1, None: 1}, 3: {"a": 2, "b": 2}, 9: {None: 4}, 10: {"b": 8}}
+    deliveries = [(batch, increments[batch]) for batch in (5, 3, 3, 9, 10, 5)]
     assert [add(totals, *delivery) for delivery in deliveries] == [True, True, False, True, True, False]
     assert dict(totals.read().collect()) == {"a": 3, "b": 10, None: 5}
     assert totals.applied_batches() == [5, 3, 9, 10]

@@ -9,7 +9,8 @@ WITH_TEXT = schema_of(id=INTEGER, score=INTEGER, remarks=TEXT)
 NUMBERS = schema_of(id=INTEGER, score=INTEGER, remarks=INTEGER)
 
 # Made-up remarks with every character that needs care.
-REMARKS = [" a ", " ", "a,b", '"', '""', 'say "hi"', "\\", 'a\\"b', "x\\", "a\tb", "a\nb\n", "#x", "müde 😴", "NA ", "x" * 50_000]
+REMARKS = [" a ", " ", "a,b", '"', '""', 'say "hi"', "\\", 'a\\"b', "x\\", "a\tb", "a\nb\n", "#x", "müde 😴", "NA "]
+REMARKS += ["x" * 50_000]
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])

@@ -44,10 +44,13 @@ def test_a_write_stopped_before_its_marker_is_not_seen(spark, snapshots, monkeyp
 
 @pytest.mark.parametrize(
     ("day", "note"),
-    [(f"DATE '{TUESDAY}'", "IF(id = 7, raise_error('stopped'), 'second')"), (f"DATE '{TUESDAY}' - int(id = 7)", "'second'")],
+    [
+        (f"DATE '{TUESDAY}'", "IF(id = 7, raise_error('stopped'), 'second')"),
+        (f"DATE '{TUESDAY}' - int(id = 7)", "'second'"),
+    ],
     ids=["a task fails", "a row has another date"],
 )
 def test_a_failed_write_changes_nothing(spark, snapshots, day, note):
     with pytest.raises((PySparkException, Py4JJavaError)):
-        snapshots.replace([TUESDAY], spark.range(8, numPartitions=4).selectExpr("id", f"{day} AS date", f"{note} AS note"))
+        snapshots.replace([TUESDAY], spark.range(0, 8, 1, 4).selectExpr("id", f"{day} AS date", f"{note} AS note"))
     assert sorted(snapshots.read().collect()) == FIRST_ROWS

@@ -81,8 +81,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     exact_first = sorted(actual.schema, key=lambda column: pa.types.is_floating(column.type))
     order = [(column.name, "ascending") for column in exact_first]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        wrong = {name: (value, wanted[name]) for name, value in got.items() if not _agree(value, wanted[name], tolerance)}
-        assert not wrong, f"{wrong} in {got}"
+        wrong = {name: wanted[name] for name, value in got.items() if not _agree(value, wanted[name], tolerance)}
+        assert not wrong, f"expected {wrong} in {got}"
 
 
 def _agree(got, wanted, tolerance: float) -> bool:

@@ -19,7 +19,13 @@ def test_query_matches_its_statement(spark, awkward_folder, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["loan_adjusted_owed", "refinance_chains", "adjustment_loan_ranks", "payment_outliers_by_loan", "applications_report"],
+    [
+        "loan_adjusted_owed",
+        "refinance_chains",
+        "adjustment_loan_ranks",
+        "payment_outliers_by_loan",
+        "applications_report",
+    ],
 )
 def test_result_is_the_same_when_nothing_fits_one_task(spark, awkward_folder, configure, monkeypatch, name):
     monkeypatch.setattr(running, "MAX_GROUP_ROWS", 1)
