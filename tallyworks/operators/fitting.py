@@ -32,7 +32,7 @@ def fit_each(summaries: DataFrame, keep: Sequence[str], fit: Callable[[dict], di
 
 def warn_about(fits: DataFrame, condition: str, columns: Sequence[str], problem: str) -> None:
     """Log the fits that meet `condition`. Checkpoint `fits` first, or using them afterwards fits them again."""
-    for fit in fits.where(condition).select(*columns).coalesce(1).take(_WARNINGS_SHOWN):
+    for fit in fits.where(condition).select(*columns).take(_WARNINGS_SHOWN):
         log.warning("%s: %s", problem, fit.asDict())
 
 

@@ -34,8 +34,8 @@ def order_statistics(tallies: DataFrame, by: Sequence[str], value: str, position
     mean over the stretch from p - 1 to p, which makes it an ordinary weighted sum, exact for integers and decimals.
     The tally is read more than once, so checkpoint it if it comes from a large table.
     """
-    counted = derive(tallies, _present=f"IF({value} IS NULL, 0, copies)")
-    ranked = with_running(counted, by, [value], below=sum_before("_present"), n=group_sum("_present"))
+    counted = derive(tallies, _missing=f"{value} IS NULL", _present="IF(_missing, 0, copies)")
+    ranked = with_running(counted, [*by, "_missing"], [value], below=sum_before("_present"), n=group_sum("_present"))
 
     def value_at(position: str) -> str:
         overlap = f"least({position}, below + _present) - greatest({position} - 1, below)"

@@ -101,10 +101,13 @@ def fit_scorecard(train: DataFrame, features: Features) -> Scorecard:
     if positives in (0, count):
         return Scorecard({_INTERCEPT: math.log((positives + 0.001) / (count - positives + 0.001))})
     terms = [term for measure in features.measures for term in measure.terms] + _level_terms(train, features.categories)
-    vectors = train.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
+    vectors = train.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")).persist()
     # Reweighted least squares needs only a few passes. It scales the penalty by the summed variance of the labels.
     penalty = 1 / (PRIOR_DEVIATION**2 * positives * (1 - positives / count))
-    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=10.0**-WEIGHT_DIGITS).fit(vectors)
+    try:
+        model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=10.0**-WEIGHT_DIGITS).fit(vectors)
+    finally:
+        vectors.unpersist()
     weights = zip([_INTERCEPT, *terms], [model.intercept, *model.coefficients.toArray()])
     return Scorecard({term: round(float(weight), WEIGHT_DIGITS) for term, weight in weights})
 

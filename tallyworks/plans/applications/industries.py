@@ -38,11 +38,15 @@ def leading_industries(
 
 
 def daily_counts(applications: DataFrame, accounts: DataFrame, industries: DataFrame) -> DataFrame:
-    """Applications and approvals per day and major group."""
-    days = applications.where(IS_REPORTED).selectExpr("account_id", "date(application_date) AS day", "app_status")
+    """Applications and approvals per day and major group. The busiest account reaches its join as one row a day."""
+    days = (
+        applications.where(IS_REPORTED)
+        .groupBy("account_id", *named(day="date(application_date)"))
+        .agg(*named(app_count="count(*)", approved=f"count_if({IS_APPROVED})"))
+    )
     groups = lookup(_own_industry(accounts), industries.select("industry4", "industry2"), "industry4", "inner")
-    placed = lookup(days, groups, "account_id", "inner")
-    return placed.groupBy("day", "industry2").agg(*named(app_count="count(*)", approved=f"count_if({IS_APPROVED})"))
+    totals = named(app_count="sum(app_count)", approved="sum(approved)")
+    return days.join(groups, "account_id").groupBy("day", "industry2").agg(*totals)
 
 
 def daily_ranks(counts: DataFrame, places: int = 10) -> DataFrame:

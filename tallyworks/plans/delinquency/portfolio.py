@@ -38,8 +38,10 @@ def aging(snapshot: DataFrame) -> DataFrame:
     """Loans, balance, arrears and share of the balance per date and delinquency band."""
     bands = derive(snapshot, delinquency_band=_BAND).groupBy("date", "delinquency_band")
     totals = bands.agg(*named(**_EXPOSURE, **_ARREARS, avg_calendar_days="avg(calendar_days)"))
-    share = named(balance_share=ratio("loan_balance", "sum(loan_balance) OVER (PARTITION BY date)"))
-    return totals.select("date", "delinquency_band", *_EXPOSURE, *_ARREARS, *share, "avg_calendar_days")
+    by_date = totals.groupBy("date").agg(*named(whole="sum(loan_balance)", bands="collect_list(struct(*))"))
+    share = named(balance_share=ratio("loan_balance", "whole"))
+    beside_whole = by_date.selectExpr("whole", "inline(bands)")
+    return beside_whole.select("date", "delinquency_band", *_EXPOSURE, *_ARREARS, *share, "avg_calendar_days")
 
 
 def lateness_by_segment(snapshot: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:

@@ -20,6 +20,8 @@ from tallyworks.operators.reshape import stack
 from tallyworks.plans.ledger.totals import adjustment_totals, bank_totals, closing_month
 from tallyworks.plans.loans.owed import newest_loans, serviced, with_adjusted_owed
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
+from tallyworks.sources.database import Database
+from tallyworks.sources.schemas import ADJUSTMENTS, BANK_TRANSACTIONS, LOANS, without
 from tallyworks.sources.tables import read_tables
 
 _NETS = ("bank_net", "adjustment_net", "converted_net")
@@ -39,6 +41,16 @@ class LoanBook:
         """The book held in a data folder."""
         return cls(*read_tables(spark, folder, "loans", "bank_transactions", "adjustments"), policy)
 
+    @classmethod
+    def from_database(cls, database: Database, policy: Policy = STANDARD_POLICY) -> "LoanBook":
+        """The book held in a database's tables of the same names. The ledgers are read in parallel ranges of dates."""
+        return cls(
+            database.read("loans", LOANS, split_by="loan_id"),
+            database.read("bank_transactions", without(BANK_TRANSACTIONS, "posted_at"), split_by="trans_date"),
+            database.read("adjustments", without(ADJUSTMENTS, "posted_at", "memo"), split_by="trans_date"),
+            policy,
+        )
+
 
 def positions(book: LoanBook, as_of: date) -> DataFrame:
     """The position of every serviced loan. All three joins are one-to-one on the loan id and share one shuffle."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.expressions import derive, named
 from tallyworks.sources import versions
+from tallyworks.sources.schemas import conform
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class _BatchTable:
         if any(version.batch == batch for version in completed):
             return False
         folder = f"{self.path}/version={versions.next_version(completed, replaces, batch)}"
-        rows.to(self.schema).write.parquet(folder)
+        conform(rows, self.schema).write.parquet(folder)
         versions.mark_complete(self.spark, folder)
         return True
 
@@ -77,7 +78,7 @@ class KeyedTable(_BatchTable):
         current = self._current()
         if len(current) < self.rewrite_every:
             return self._store(rows, batch)
-        everything = self._rows(current).unionByName(rows.to(self.schema), allowMissingColumns=True)
+        everything = self._rows(current).unionByName(conform(rows, self.schema), allowMissingColumns=True)
         return self._store(self._newest(everything), batch, replaces=True)
 
     def accumulate(self, increments: DataFrame, batch: int, combine: Mapping[str, str]) -> bool:

@@ -1,7 +1,7 @@
 """Reading from and loading into a relational database over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyworks.functions.expressions import derive, literal
-from tallyworks.sources.folders import runs_in_one_process
+from tallyworks.sources.folders import checkpointed, runs_in_one_process
 
 _DROPPED_STATE = "08006"
 
@@ -39,9 +39,7 @@ class Database:
         """
         with self._connection() as connection:
             column = _quoted(connection, split_by)
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-            bounds.next()
-            low, high = bounds.getString(1), bounds.getString(2)
+            low, high = _first_row(connection, f"SELECT MIN({column}), MAX({column}) FROM {table}")
         types = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
         reader = self.spark.read.format("jdbc").options(**self._options(table), customSchema=types, fetchsize=10_000)
         if low is not None:
@@ -58,26 +56,31 @@ class Database:
     def replace_date(self, table: str, day: date, rows: DataFrame) -> int:
         """Make `rows`, which must all differ, the table's only rows dated `day`. Returns the number inserted.
 
-        Tasks fill a staging table. One transaction then deletes the date and copies the staged rows over, leaving
-        out the repeats of retried tasks. Readers see the old snapshot or the new one, never a part.
+        Tasks fill a staging table. One transaction then deletes the date and copies the staged rows over, so readers
+        see the old snapshot or the new one, never a part.
         """
-        stamped = derive(rows, date=literal(day))
+        stamped = checkpointed(derive(rows, date=literal(day)))
         staging = f"{table}_load_{uuid.uuid4().hex[:8]}"
         for name in (table, staging):
             self.append(name, stamped.limit(0))
         try:
             self.append(staging, stamped)
-            with self._connection() as connection:
-                delete = connection.prepareStatement(f"DELETE FROM {table} WHERE {_quoted(connection, 'date')} = ?")
-                delete.setDate(1, day)
-                delete.executeUpdate()
-                columns = ", ".join(_quoted(connection, name) for name in stamped.columns)
-                copy = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
-                return connection.createStatement().executeLargeUpdate(copy)
+            return self._swap_in(staging, table, day, stamped.columns, stamped.count())
         finally:
             with self._connection() as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
+    def _swap_in(self, staging: str, table: str, day: date, names: Sequence[str], expected: int) -> int:
+        """More staged rows than `expected` mean that a task ran again after committing; its repeats are left out."""
+        with self._connection() as connection:
+            (staged,) = _first_row(connection, f"SELECT COUNT(*) FROM {staging}")
+            delete = connection.prepareStatement(f"DELETE FROM {table} WHERE {_quoted(connection, 'date')} = ?")
+            delete.setDate(1, day)
+            delete.executeUpdate()
+            columns = ", ".join(_quoted(connection, name) for name in names)
+            source = f"SELECT {'DISTINCT' if int(staged) > expected else 'ALL'} {columns} FROM {staging}"
+            return connection.createStatement().executeLargeUpdate(f"INSERT INTO {table} ({columns}) {source}")
+
     def _options(self, table: str) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}
 
@@ -135,6 +138,12 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
     return spark._jvm.java.sql.DriverManager.getConnection(url, settings)
 
 
+def _first_row(connection, query: str) -> list[str | None]:
+    with closing(connection.createStatement().executeQuery(query)) as result:
+        result.next()
+        return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
+
 def _quoted(connection, name: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return quote + name.replace(quote, quote * 2) + quote

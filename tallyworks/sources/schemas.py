@@ -4,6 +4,7 @@ Only a table's own id is taken to be present and unique. Any other value may be
 lead nowhere. Timestamps carry no time zone.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -24,6 +25,16 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def without(schema: T.StructType, *names: str) -> T.StructType:
+    """A schema less some of its columns."""
+    return T.StructType([column for column in schema if column.name not in names])
+
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's columns of `rows`, matched by name and cast to its types. A missing column is an error."""
+    return rows.selectExpr(*schema.names).to(schema)
+
+
 def numbered(prefix: str, count: int) -> tuple[str, ...]:
     """Names of questionnaire items: the prefix followed by 1 to `count`."""
     return tuple(f"{prefix}{number}" for number in range(1, count + 1))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.expressions import derive, is_in, literal, named
 from tallyworks.sources import versions
+from tallyworks.sources.schemas import conform
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class SnapshotTable:
     def _write(self, days: Sequence[date], rows: DataFrame, replaces: bool) -> int:
         version = versions.next_version(self._completed(), replaces)
         stray = "raise_error('a row is dated ' || coalesce(string(date), 'null') || ', which is not being written')"
-        checked = rows.to(self.schema).where(f"IF({is_in('date', days)}, true, {stray})")
+        checked = conform(rows, self.schema).where(f"IF({is_in('date', days)}, true, {stray})")
         written = Observation()
         counted = derive(checked, version=literal(version)).observe(written, *named(row_count="count(*)"))
         counted.write.mode("append").partitionBy("date", "version").parquet(self.path)

@@ -5,11 +5,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tallyworks.plans.delinquency.jobs import load_snapshot
+from tallyworks.plans.delinquency.positions import LoanBook
+from tallyworks.plans.delinquency.snapshot import SNAPSHOT_SCHEMA, snapshot
 from tallyworks.plans.ledger.extract import EXTRACT_SCHEMA, extract_adjustments
-from tallyworks.sources.database import embedded_database
+from tallyworks.sources.database import Database, embedded_database
 from tallyworks.sources.schemas import DATE, ID, INTEGER, LEDGER_TOTAL, schema_of
 from tallyworks.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_folder
 
 MONDAY, TUESDAY = date(2020, 8, 10), date(2020, 8, 11)
 ROWS = schema_of(id=ID, amount=LEDGER_TOTAL, code=INTEGER)
@@ -37,8 +40,8 @@ def test_a_load_replaces_only_its_date(spark, database):
     first, second = (1, Decimal("123456789012345678.0001"), None), (2, None, 81)
     assert database.replace_date("balances", MONDAY, spark.createDataFrame([first], ROWS)) == 1
     assert database.replace_date("balances", TUESDAY, spark.createDataFrame([first], ROWS)) == 1
-    as_if_retried = spark.createDataFrame([second, second], ROWS).select("code", "amount", "id")
-    assert database.replace_date("balances", TUESDAY, as_if_retried) == 1
+    reordered = spark.createDataFrame([second], ROWS).select("code", "amount", "id")
+    assert database.replace_date("balances", TUESDAY, reordered) == 1
 
     failing = spark.range(4).selectExpr("id", "IF(id = 3, raise_error('stopped'), 1.0) AS amount", "4 AS code")
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -47,3 +50,18 @@ def test_a_load_replaces_only_its_date(spark, database):
 
     assert database.replace_date("balances", MONDAY, spark.createDataFrame([], ROWS)) == 0
     assert database.read("balances", STORED, "id").collect() == [(TUESDAY, *second)]
+
+
+def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, database, monkeypatch):
+    append = Database.append
+    monkeypatch.setattr(Database, "append", lambda self, name, rows: append(self, name, rows.unionAll(rows)))
+    assert database.replace_date("balances", MONDAY, spark.createDataFrame([(1, None, 4), (2, None, 4)], ROWS)) == 2
+
+
+def test_the_delinquency_job_runs_from_database_to_database(spark, database):
+    book = LoanBook.read(spark, sample_folder("sf0.001"))
+    for name, rows in (("loans", book.loans), ("bank_transactions", book.bank), ("adjustments", book.adjustments)):
+        database.append(name, rows)
+    expected = snapshot(book, date(2020, 8, 7), stamp=date(2020, 8, 1)).toArrow()
+    assert load_snapshot(LoanBook.from_database(database), database, "historical", TUESDAY) == expected.num_rows
+    assert_same_rows(database.read("delinquency_historical", SNAPSHOT_SCHEMA, "loan_id"), expected)

@@ -29,6 +29,11 @@ def test_a_date_is_replaced_by_column_name(spark, snapshots):
     assert snapshots.read([TUESDAY]).count() == len(snapshots.obsolete_folders()) == 2
 
 
+def test_a_missing_column_is_refused(spark, snapshots):
+    with pytest.raises(PySparkException, match="note"):
+        snapshots.replace([MONDAY], spark.createDataFrame(FIRST_ROWS[:1], SCHEMA).drop("note"))
+
+
 def test_an_empty_snapshot_clears_its_date(spark, snapshots):
     assert snapshots.replace([MONDAY], spark.createDataFrame([], SCHEMA)) == 0
     assert snapshots.read().collect() == FIRST_ROWS[1:]
