@@ -12,12 +12,15 @@ from tallyworks.operators.reshape import stack
 
 
 class Lookup(NamedTuple):
-    """A join from a column of a source table to the key column of a target table."""
+    """A join from one `table.column` to another."""
 
     source: str
-    column: str
     target: str
-    key: str
+
+    @property
+    def key(self) -> str:
+        """The target's column, which names the kind of key."""
+        return self.target.partition(".")[2]
 
 
 def audit_lookups(table: Callable[[str], DataFrame], lookups: Iterable[Lookup]) -> DataFrame:
@@ -31,12 +34,17 @@ def audit_lookups(table: Callable[[str], DataFrame], lookups: Iterable[Lookup])
 
 
 def _audit_key(table: Callable[[str], DataFrame], lookups: Sequence[Lookup]) -> DataFrame:
-    ends = sorted({end for lookup in lookups for end in (lookup[:2], lookup[2:])})
-    keys = stack(table(name).selectExpr(f"{column} AS key", f"{n} AS side") for n, (name, column) in enumerate(ends))
-    counts = keys.groupBy("key").agg(*named(**{f"rows_{n}": f"count_if(side = {n})" for n in range(len(ends))}))
+    sides = {end: side for side, end in enumerate(sorted({end for lookup in lookups for end in lookup}))}
+
+    def keys_in(end: str) -> DataFrame:
+        name, column = end.split(".")
+        return table(name).selectExpr(f"{column} AS key", f"{sides[end]} AS side")
+
+    rows_per_side = named(**{f"rows_{side}": f"count_if(side = {side})" for side in sides.values()})
+    counts = stack(map(keys_in, sides)).groupBy("key").agg(*rows_per_side)
 
     def findings(lookup: Lookup) -> str:
-        rows, matches = f"rows_{ends.index(lookup[:2])}", f"IF(key IS NULL, NULL, rows_{ends.index(lookup[2:])})"
+        rows, matches = f"rows_{sides[lookup.source]}", f"IF(key IS NULL, NULL, rows_{sides[lookup.target]})"
         sums = {
             "source_rows": rows,
             "null_keys": f"IF(key IS NULL, {rows}, 0)",
@@ -45,8 +53,8 @@ def _audit_key(table: Callable[[str], DataFrame], lookups: Sequence[Lookup]) ->
             "joined_rows": f"{rows} * {matches}",
         }
         fields = [
-            f"{literal(f'{lookup.source}.{lookup.column}')} AS source",
-            f"{literal(lookup.target)} AS target",
+            f"{literal(lookup.source)} AS source",
+            f"{literal(lookup.target.partition('.')[0])} AS target",
             *(f"coalesce(sum({term}), 0) AS {name}" for name, term in sums.items()),
         ]
         return f"struct({', '.join(fields)})"

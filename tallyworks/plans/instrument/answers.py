@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.expressions import array_of, derive, is_in
@@ -49,33 +49,28 @@ def within_sets(sums: DataFrame, sets: CohortSets, name: str) -> DataFrame:
     `is_complete` marks the strata that answered the whole set, provided that `answer_sums` was given the same sets.
     """
     # The table of item sets is configuration, a few rows long.
-    inside = sums.join(F.broadcast(_set_table(sums, sets, name)), "cohort").where(
+    inside = sums.join(F.broadcast(_set_table(sums.sparkSession, sets, name)), "cohort").where(
         "array_contains(members, item_a) AND array_contains(members, item_b)"
     )
     return derive(inside, is_complete="bit_get(completed, bit) = 1").drop("members", "bit")
 
 
-def every_pair(like: DataFrame, sets: CohortSets, name: str) -> DataFrame:
-    """Each set's pairs of items without any sums, so that a cohort nobody is in still gets its rows of nulls."""
-    rows = _set_table(like, sets, name).selectExpr("*", "explode(members) AS item_a")
-    return rows.selectExpr("cohort", name, "item_a", "explode(members) AS item_b")
-
-
 def cohort_pairs(sums: DataFrame, instrument: Instrument) -> DataFrame:
     """`pair_statistics` per cohort, each pair over all who answered both of its items."""
     everything = {number: {"all": cohort.items} for number, cohort in instrument.items()}
-    return _pairwise(sums, everything, "scale", ["cohort"])
+    return _pairwise(sums, everything, ["cohort"])
 
 
 def scale_pairs(sums: DataFrame, instrument: Instrument) -> DataFrame:
     """`pair_statistics` per cohort and scale, each pair over all who answered both of its items."""
-    return _pairwise(sums, scale_items(instrument), "scale", ["cohort", "scale"])
+    return _pairwise(sums, scale_items(instrument), ["cohort", "scale"])
 
 
 def model_pairs(sums: DataFrame, instrument: Instrument, per_status_group: bool = False) -> DataFrame:
     """`pair_statistics` per cohort and confirmatory model, over those who answered all of the model's items."""
     sets, by = model_items(instrument), ["cohort", "model"]
-    complete, blank = within_sets(sums, sets, "model").where("is_complete"), every_pair(sums, sets, "model")
+    complete = within_sets(sums, sets, "model").where("is_complete")
+    blank = _blank_matrices(sums.sparkSession, sets, "model")
     if per_status_group:
         by.append("status_group")
         complete = complete.where("status_group IS NOT NULL")
@@ -83,17 +78,24 @@ def model_pairs(sums: DataFrame, instrument: Instrument, per_status_group: bool
     return pair_statistics(total_pair_sums(stack([complete, blank]), by))
 
 
-def _pairwise(sums: DataFrame, sets: CohortSets, name: str, by: Sequence[str]) -> DataFrame:
-    return pair_statistics(total_pair_sums(stack([within_sets(sums, sets, name), every_pair(sums, sets, name)]), by))
+def _pairwise(sums: DataFrame, scales: CohortSets, by: Sequence[str]) -> DataFrame:
+    blank = _blank_matrices(sums.sparkSession, scales, "scale")
+    return pair_statistics(total_pair_sums(stack([within_sets(sums, scales, "scale"), blank]), by))
+
+
+def _blank_matrices(spark: SparkSession, sets: CohortSets, name: str) -> DataFrame:
+    """The cells of each set's matrix without any sums, so that a cohort nobody is in still gets its rows of nulls."""
+    rows = _set_table(spark, sets, name).selectExpr("*", "explode(members) AS item_a")
+    return rows.selectExpr("cohort", name, "item_a", "explode(members) AS item_b")
 
 
-def _set_table(like: DataFrame, sets: CohortSets, name: str) -> DataFrame:
+def _set_table(spark: SparkSession, sets: CohortSets, name: str) -> DataFrame:
     rows = [
         (number, label, bit, list(items))
         for number, named_sets in sets.items()
         for bit, (label, items) in enumerate(named_sets.items())
     ]
-    return constant_table(like.sparkSession, rows, f"cohort int, {name} string, bit int, members array<string>")
+    return constant_table(spark, rows, f"cohort int, {name} string, bit int, members array<string>")
 
 
 def _answered(items: Sequence[str]) -> str:

@@ -22,7 +22,7 @@ class _BatchTable:
     schema: StructType
 
     def applied_batches(self) -> list[int]:
-        """The batches that the table holds, in the order they were applied."""
+        """The batches that the table holds."""
         return [version.batch for version in self._completed()]
 
     def _completed(self) -> list[versions.Version]:
@@ -34,11 +34,10 @@ class _BatchTable:
     def _rows(self, stored: Sequence[versions.Version]) -> DataFrame:
         return versions.read_versions(self.spark, self.path, stored, self.schema)
 
-    def _store(self, rows: DataFrame, batch: int, replaces: bool = False) -> bool:
-        completed = self._completed()
-        if any(version.batch == batch for version in completed):
+    def _store(self, rows: DataFrame, batch: int, after: Sequence[versions.Version], replaces: bool = False) -> bool:
+        if versions.completed_versions(self.spark, self.path, batch):
             return False
-        folder = f"{self.path}/version={versions.next_version(completed, replaces, batch)}"
+        folder = f"{self.path}/version={versions.next_version(after, replaces, batch)}"
         conform(rows, self.schema).write.parquet(folder)
         versions.mark_complete(self.spark, folder)
         return True
@@ -46,7 +45,7 @@ class _BatchTable:
 
 @dataclass(frozen=True)
 class AppendTable(_BatchTable):
-    """A table that keeps every row of every batch."""
+    """A table that keeps every row of every batch. Their order does not matter, so none has to look at the others."""
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -54,7 +53,7 @@ class AppendTable(_BatchTable):
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add `rows`. Returns false, changing nothing, for a batch applied before."""
-        return self._store(rows, batch)
+        return self._store(rows, batch, after=[])
 
 
 @dataclass(frozen=True)
@@ -77,9 +76,9 @@ class KeyedTable(_BatchTable):
         """Replace or insert `rows`, one per key. Returns false, changing nothing, for a batch applied before."""
         current = self._current()
         if len(current) < self.rewrite_every:
-            return self._store(rows, batch)
+            return self._store(rows, batch, current)
         everything = self._rows(current).unionByName(conform(rows, self.schema), allowMissingColumns=True)
-        return self._store(self._newest(everything), batch, replaces=True)
+        return self._store(self._newest(everything), batch, current, replaces=True)
 
     def accumulate(self, increments: DataFrame, batch: int, combine: Mapping[str, str]) -> bool:
         """Upsert `increments` folded into their keys' stored rows, by the aggregate function named for each column."""

@@ -25,7 +25,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
     A backlog is worked off `files_per_batch` files at a time.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would pass over a file that arrives with a modification time more than a week old.
+    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # As a pattern, the path may match a single file; a plain path would have to be a folder.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 

@@ -23,9 +23,9 @@ class Version(NamedTuple):
     folder: str
 
 
-def completed_versions(spark: SparkSession, parent: str) -> list[Version]:
-    """The completed writes in the folders that match the pattern `parent`, oldest first."""
-    files, pattern = _locate(spark, f"{parent}/version=*/{_MARKER}")
+def completed_versions(spark: SparkSession, parent: str, of_batch: int | str = "*") -> list[Version]:
+    """The completed writes in the folders that match the pattern `parent`, oldest first; or just one batch's."""
+    files, pattern = _locate(spark, f"{parent}/version=*_*_{of_batch}_*/{_MARKER}")
     versions = []
     for marker in files.globStatus(pattern) or ():
         folder = marker.getPath().getParent().toString()

@@ -75,6 +75,8 @@ def test_a_misfitting_model_is_at_its_maximum_with_the_expected_information(spar
     assert (indices.log_lik, indices.chi_square, indices.aic) == pytest.approx((best, chi_square, 44 - 2 * best))
     assert indices.cfi == pytest.approx(1 - (chi_square - 23) / (baseline - 36))
     assert indices.tli == pytest.approx((baseline / 36 - chi_square / 23) / (baseline / 36 - 1))
+    scaled = (observed - fitted) / np.sqrt(np.outer(observed.diagonal(), observed.diagonal()))
+    assert indices.srmr == pytest.approx(np.sqrt(np.sum(np.tril(scaled) ** 2) / 45))
     assert indices.rmsea_low < indices.rmsea == pytest.approx(np.sqrt((chi_square - 23) / (23 * N)))
 
 

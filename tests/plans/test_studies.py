@@ -16,6 +16,7 @@ from tallyworks.plans.ratings import study as rating_study
 from tallyworks.plans.results import gather_results
 from tallyworks.plans.students import queries as students
 from tallyworks.plans.students import study as student_study
+from tallyworks.plans.students.analysis import MOOD_MODEL
 from tallyworks.plans.students.export import preview, read_export
 from tallyworks.sources.delimited import write_delimited
 from tallyworks.sources.tables import read_table
@@ -58,6 +59,26 @@ def test_regression_study(spark, awkward_folder, tmp_path):
     assert ("regression_fit", "", "r_squared") in numbers(study)
 
 
+def test_each_campus_has_its_own_least_squares_fit(spark, awkward_folder):
+    fitted = keyed(students.regression_by_campus(spark, awkward_folder), "campus", "term")
+    scores = pd.read_parquet(f"{awkward_folder}/student_scores.parquet").dropna(subset=MOOD_MODEL.columns)
+    expected = {}
+    for campus, rows in scores.groupby("campus", dropna=False):
+        design = np.c_[np.ones(len(rows)), rows.credits, rows.pi_sum, rows.credits * rows.pi_sum]
+        estimates, _, rank, _ = np.linalg.lstsq(design, rows.phq9_sum)
+        if rank == 4 and len(rows) > 4:
+            name = None if pd.isna(campus) else campus
+            expected |= {(name, term): estimate for term, estimate in zip(MOOD_MODEL.terms, estimates)}
+    assert {key: row.estimate for key, row in fitted.items()} == pytest.approx(expected)
+
+
+def test_unbalanced_models_use_every_rating(spark, awkward_folder):
+    given = pd.read_parquet(f"{awkward_folder}/rating_trials.parquet").set_index("participant").notna()
+    fits = sorted(ratings.mixed_model_unbalanced(spark, awkward_folder).collect(), key=lambda fit: fit.df)
+    assert {(fit.participants, fit.n) for fit in fits} == {(given.any(axis=1).sum(), given.sum().sum())}
+    assert [fit.log_lik for fit in fits] == sorted(fit.log_lik for fit in fits)
+
+
 def test_repeated_measures_study(spark, awkward_folder, tmp_path, caplog):
     trials = pd.read_parquet(f"{awkward_folder}/rating_trials.parquet")
     trials.astype("Int64").to_csv(tmp_path / "export.dat", sep="\t", na_rep="NA", index=False)
@@ -75,6 +96,29 @@ def test_validation_study_gathers_and_stores_its_sections(spark, awkward_folder,
     assert side_tables <= {path.name for path in output.iterdir()}
 
 
+@pytest.mark.parametrize("model", ["established", "exploratory"])
+def test_estimates_reproduce_the_reported_chi_square(spark, awkward_folder, responses, validation, model):
+    rows = getattr(instrument, f"cfa_{model}_estimates")(spark, awkward_folder).where("cohort = 1").toPandas()
+    loadings, factors, residuals = (
+        rows[rows.kind == kind].pivot(index="rhs", columns="lhs", values="estimate").fillna(0)
+        for kind in ("loading", "covariance", "residual")
+    )
+    fitted = loadings @ (factors + np.tril(factors, -1).T) @ loadings.T + residuals
+    answers = responses[responses.cohort == 1][fitted.columns].dropna()
+    ratio = np.linalg.solve(fitted, np.cov(answers.T, ddof=0))
+    chi_square = len(answers) * (np.trace(ratio) - np.linalg.slogdet(ratio)[1] - len(ratio))
+    assert numbers(validation[0])["cfa_fit", f"1/{model}", "chi_square"] == pytest.approx(chi_square)
+
+
+def test_parallel_analysis_uses_one_factor_communalities(spark, awkward_folder, responses):
+    reduced = responses[responses.cohort == 2][INSTRUMENT[2].items].corr().to_numpy(copy=True)
+    for _ in range(200):
+        values, vectors = np.linalg.eigh(reduced)
+        np.fill_diagonal(reduced, values[-1] * vectors[:, -1] ** 2)
+    rows = sorted(instrument.parallel_analysis(spark, awkward_folder).where("cohort = 2").collect())
+    assert [row.eigenvalue for row in rows] == pytest.approx(values[::-1], abs=1e-8)
+
+
 def test_each_model_uses_its_own_respondents(responses, validation):
     found = numbers(validation[0])
     for number, cohort in INSTRUMENT.items():

@@ -1,4 +1,6 @@
-"""Each stream gets its input in two deliveries and is stopped once, after a write but before that is committed."""
+"""Each stream gets two deliveries, the second very late, and is stopped between a write and its commit."""
+
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,8 @@ STREAMED_TABLES = {
     "stream_scale_reliability": ["survey_responses"],
 }
 
+YEARS_AGO = 1_000_000_000
+
 
 def then_stop(write):
     def write_and_stop(*arguments):
@@ -45,6 +49,8 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_folder, tmp_pat
     deliver_half(1)
     run()
     deliver_half(0)
+    for late_file in inbox.glob("*/part-001.parquet"):
+        os.utime(late_file, (YEARS_AGO, YEARS_AGO))
     with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException, match="stopped for the test"):
         stopping.setattr(KeyedTable, "upsert", then_stop(KeyedTable.upsert))
         stopping.setattr(Landing, "land", then_stop(Landing.land))
