@@ -43,6 +43,7 @@ class Bands:
         return "CASE " + " ".join(f"WHEN {test} THEN {literal(result)}" for test, result in cases) + " END"
 
 
+# Calendar days behind.
 DELINQUENCY = Bands(
     {
         "0-3": 4,
@@ -57,6 +58,7 @@ DELINQUENCY = Bands(
     }
 )
 
+# Annual revenue in dollars, in fine and in coarse bands.
 REVENUE = Bands(
     {
         "0-119K": 120_000,
@@ -74,6 +76,7 @@ REVENUE = Bands(
 
 REVENUE_COARSE = Bands({"0-174K": 175_000, "175-199K": 200_000, "200K+": inf}, missing="No Rev Info")
 
+# Years in business, a year that has begun counting as a whole one.
 YEARS_IN_BUSINESS = Bands(
     {
         **{str(years): years for years in range(10)},
@@ -85,15 +88,19 @@ YEARS_IN_BUSINESS = Bands(
     missing="No Info",
 )
 
+# Bureau scores in steps of fifty points.
 CREDIT_SCORE = Bands({f"{low}-{low + 49}": low + 50 for low in range(400, 900, 50)}, floor=400)
 
 # Older write-off reports ended each credit band where its label begins. Kept to reconcile with them.
 CREDIT_SCORE_SHIFTED = Bands({f"{low}-{low + 49}": low for low in range(400, 900, 50)}, upper_included=True)
 
+# Dollars lent, in steps of 50,000.
 LOAN_AMOUNT = Bands({f"${low}-{low + 49}K": (low + 50) * 1000 for low in range(0, 850, 50)}, floor=0)
 
+# A loan's term in whole months.
 TERM_MONTHS = Bands({"1-3": 4, "4-6": 7, "7-9": 10, "10-12": 13, "13-15": 16, "16-18": 19, ">18": inf}, floor=0)
 
+# Dollars lent or offered, as the sales reports group them.
 DEAL_SIZE = Bands({"0-99K": 100_000, "100-199K": 200_000, "200-349K": 350_000, "350K+": inf})
 
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key, or the missing key, holds a large share of the rows.
 
-A side is broadcast only once it has been measured to be small, by Spark or by `broadcast_if_small`.
+A side is broadcast only once it has been measured to be small, by Spark or by `lookup_in_list`.
 """
 
 from collections.abc import Sequence
@@ -8,39 +8,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.expressions import derive, named
+from tallyworks.functions.expressions import derive, is_in, named
 
 # About 50 MB as a hash table of ids.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A key with more rows than this is hot. The hottest ones, found in a sample, are each spread over `SALTS` join keys.
+HOT_KEY_ROWS = 20_000
+HOTTEST_KEYS = 500
+SALTS = 1024
+SAMPLED_SHARE = 0.002
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a checkpointed or persisted list of keys, and mark it for broadcast if it is short.
 
-    Spark would find that out too, but only after it has begun to shuffle the other side of the join.
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """Hashes of the hottest values of `key`, estimated from that one column. Ask an input table, not a join of it.
+
+    They only steer how `lookup` spreads its work; its result is the same whatever the list holds.
+    """
+    sampled = rows.where(f"{key} IS NOT NULL").selectExpr(f"hash({key}) AS key").sample(SAMPLED_SHARE, seed=0)
+    hot = sampled.groupBy("key").count().where(f"count > {HOT_KEY_ROWS * SAMPLED_SHARE}")
+    return [row.key for row in hot.orderBy(F.desc("count")).take(HOTTEST_KEYS)]
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence[int] = ()) -> DataFrame:
+    """An inner, left, semi or anti join of `rows` to `table` on `key`. Select the needed columns of `rows` first.
+
+    Rows without a key match nothing, yet would all be shuffled to one task, so they are salted. So are the rows of
+    the given `hot_keys`, whose rows in `table` are repeated for every salt.
+
+    The salt also gives both sides a shuffle that serves this join alone. That lets adaptive execution split any other
+    large partition, which it will not do for a join that shares its partitioning with an aggregate or another join.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    content = ", ".join(rows.columns)
+    row_salt, table_salt = f"IF({key} IS NULL, hash({content}), hash({key}))", f"hash({key})"
+    if hot:
+        is_hot = is_in(f"hash({key})", hot)
+        # The task's number tells identical rows apart and, unlike a random salt, is the same when the task is retried.
+        row_salt = f"IF({is_hot}, pmod(hash({content}, spark_partition_id()), {SALTS}), {row_salt})"
+        table_salt = f"explode(IF({is_hot}, sequence(0, {SALTS - 1}), array({table_salt})))"
+    return derive(rows, _salt=row_salt).join(derive(table, _salt=table_salt), [key, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows` to `table` on `key`, with the result of a plain join. Select the needed columns of `rows` first.
+def lookup_in_list(rows: DataFrame, keys: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` in a checkpointed or persisted list of keys, which is counted and, if it is short, broadcast.
 
-    Rows without a key match nothing, yet would all be shuffled to one task, so they are salted by their content.
-    The salt also gives both sides a shuffle that serves this join alone. Adaptive execution needs that to split a
-    hot key's partition; it leaves a join skewed that shares its partitioning with an aggregate or another join.
+    Spark would find that out too, but only after it has begun to shuffle `rows`.
     """
-    salted = derive(rows, _salt=f"IF({key} IS NULL, hash({', '.join(rows.columns)}), hash({key}))")
-    return salted.join(derive(table, _salt=f"hash({key})"), [key, "_salt"], how).drop("_salt")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, how)
+    return lookup(rows, keys, key, how, hot_keys(rows, key))
 
 
 def fan_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Left join to a table with any number of rows per key.
 
-    Spark cannot split the right side of a left join, so one key with very many details would be left to one task.
-    It can split either side of an inner join, and the rows without details need only the distinct keys.
+    The right side of a left join cannot be split, so one key with very many details would be left to one task. Here
+    the details look up their row instead, and the rows without details need only the distinct keys.
     """
     unmatched = lookup(rows, details.select(key).distinct(), key, "left_anti")
-    return lookup(rows, details, key, "inner").unionByName(unmatched, allowMissingColumns=True)
+    return unmatched.unionByName(lookup(details, rows, key, "inner", hot_keys(details, key)), allowMissingColumns=True)
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,4 +78,6 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
         only_row = figures.select(*named(figures="struct(*)")).scalar()
         return rows.withColumn("_figures", only_row).select(*rows.columns, "_figures.*")
     group = f"struct({', '.join(by)})"
-    return lookup(derive(rows, _group=group), derive(figures, _group=group).drop(*by), "_group").drop("_group")
+    grouped = derive(rows, _group=group)
+    joined = lookup(grouped, derive(figures, _group=group).drop(*by), "_group", hot=hot_keys(grouped, "_group"))
+    return joined.drop("_group")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import flag, literal, named
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import hot_keys, lookup
 from tallyworks.operators.scoring import Features, Measure
 from tallyworks.plans.applications.rules import IS_APPROVED, IS_BANKRUPT
 from tallyworks.plans.loans.profile import BLENDED_SCORE
@@ -37,4 +37,4 @@ def labelled_applications(applications: DataFrame, credit_reports: DataFrame, te
         f"IF(application_date < {literal(test_from)}, 'train', 'test') AS split",
         f"{flag(IS_APPROVED)} AS label",
     )
-    return lookup(labelled, scores, "account_id")
+    return lookup(labelled, scores, "account_id", hot=hot_keys(applications, "account_id"))

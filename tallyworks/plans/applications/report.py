@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.expressions import flag, named
 from tallyworks.functions.numbers import money
 from tallyworks.functions.text import code_label
-from tallyworks.operators.joins import fan_out, lookup
+from tallyworks.operators.joins import fan_out, hot_keys, lookup
 from tallyworks.plans.applications import rules
 from tallyworks.plans.loans.profile import BLENDED_SCORE
 
@@ -84,7 +84,7 @@ def application_lines(applications: DataFrame, profiles: DataFrame, loans: DataF
             ),
         )
     )
-    return lookup(_with_funding(cleaned, loans), profiles, "account_id", "inner").selectExpr(*REPORT_COLUMNS)
+    return _with_account_and_loan(cleaned, profiles, loans).selectExpr(*REPORT_COLUMNS)
 
 
 def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame)
         "application_date",
         f"{rules.APP_TYPE} AS app_type",
     )
-    placed = _with_funding(lookup(reported, accounts.select("account_id", "rep_type"), "account_id", "inner"), loans)
+    placed = _with_account_and_loan(reported, accounts.select("account_id", "rep_type"), loans)
     return placed.groupBy(*named(day="date(application_date)"), "app_type", "rep_type").agg(
         *named(
             app_count="count(*)",
@@ -110,5 +110,8 @@ def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame)
     )
 
 
-def _with_funding(applications: DataFrame, loans: DataFrame) -> DataFrame:
-    return lookup(applications, loans.selectExpr("loan_id", "loan_amt", "true AS funded"), "loan_id")
+def _with_account_and_loan(applications: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
+    """The applications that have an account, with its columns and with the amount of their loan if `funded`."""
+    amounts = loans.selectExpr("loan_id", "loan_amt", "true AS funded")
+    funded = lookup(applications, amounts, "loan_id", hot=hot_keys(applications, "loan_id"))
+    return lookup(funded, accounts, "account_id", "inner", hot_keys(applications, "account_id"))

@@ -6,6 +6,7 @@ from tallyworks.functions.expressions import is_in, literal
 
 REPORTED_SINCE = date(2018, 1, 1)
 
+# The status codes that follow an approval, and the types under which a business applies for the first time.
 APPROVED_CODES = (5, 8, 11, 24)
 FIRST_TIME_TYPES = ("New", "Resubmitted")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.business_days import business_days_between
 from tallyworks.functions.dates import federal_holidays
 from tallyworks.functions.expressions import derive, literal, named
-from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.operators.joins import lookup_in_list
 from tallyworks.plans.delinquency.positions import LoanBook
 from tallyworks.plans.delinquency.snapshot import arrears
 from tallyworks.plans.ledger.days import calendar_table
@@ -24,7 +24,7 @@ def missed_streaks(book: LoanBook, as_of: date) -> DataFrame:
     """
     due = checkpointed(arrears(book, as_of).select("loan_id", "days_passed")).where("days_passed > 0")
     bank = book.bank.select("loan_id", "trans_date", "amt_paid", "amt_charged")
-    relevant = lookup(bank, broadcast_if_small(due.select("loan_id")), "loan_id", "left_semi")
+    relevant = lookup_in_list(bank, due.select("loan_id"), "loan_id", "left_semi")
     gaps = derive(
         due.join(_paid_days(relevant, book.policy.earliest_start, as_of), "loan_id", "left"),
         missed_after="days_back - lag(days_back, 1, 0) OVER (PARTITION BY loan_id ORDER BY days_back) - 1",

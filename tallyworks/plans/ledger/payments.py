@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, named
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import hot_keys, lookup
 from tallyworks.operators.quantiles import HINGES, box_plot, tally
 from tallyworks.sources.folders import checkpointed
 
@@ -22,7 +22,7 @@ def outliers_by_loan(bank: DataFrame) -> DataFrame:
     A loan mostly pays the same amount, so the ledger shrinks to its distinct amounts before anything is ordered.
     """
     amounts = checkpointed(tally(bank.where("loan_id IS NOT NULL AND amt_paid > 0"), "loan_id", "amt_paid"))
-    fenced = lookup(amounts, box_plot(amounts, ["loan_id"], "amt_paid"), "loan_id", "inner")
+    fenced = lookup(amounts, box_plot(amounts, ["loan_id"], "amt_paid"), "loan_id", hot=hot_keys(amounts, "loan_id"))
     return fenced.groupBy("loan_id").agg(
         *named(
             n="sum(copies)",

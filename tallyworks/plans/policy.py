@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from tallyworks.functions.dates import settled_date
 
+# The day on which the sample tables were extracted, and the twelve whole months before it.
 EXTRACT_DAY = date(2020, 8, 18)
 AS_OF = settled_date(EXTRACT_DAY)
 FIRST_MONTH, LAST_MONTH = date(2019, 8, 1), date(2020, 7, 1)
@@ -31,6 +32,7 @@ class Renegotiation:
 class Policy:
     """Which loans and ledger rows count, and how."""
 
+    # Loans that the delinquency figures leave out altogether.
     excluded_loans: tuple[int, ...] = (1, 34, 57, 312)
 
     # Adjustment codes. Refinance fees (4) and balance transfers (15) are already part of the amount owed. A converted
@@ -47,6 +49,7 @@ class Policy:
     # Bank history before this day is not trusted to show when payments began.
     earliest_start: date = date(2011, 1, 1)
 
+    # The schedules agreed with three borrowers after their loans were made.
     renegotiations: tuple[Renegotiation, ...] = (
         Renegotiation(27, base=50600, rate=4500, weekly_from=date(2020, 7, 15)),
         Renegotiation(56, rate=200, through=103),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import money
 from tallyworks.functions.text import code_label
-from tallyworks.operators.joins import fan_out, lookup
+from tallyworks.operators.joins import fan_out, hot_keys, lookup
 from tallyworks.operators.reshape import by_each
 from tallyworks.plans.loans.owed import adjusted_owed
 from tallyworks.plans.loans.profile import with_credit_bands, with_effective_terms
@@ -51,9 +51,9 @@ def contracted_loans(loans: DataFrame, adjustments: DataFrame, accounts: DataFra
     )
     prospects = accounts.where("prospect_id IS NOT NULL").selectExpr("account_id", "prospect_industry_id AS industry4")
     written_off = attribute_write_offs(loans, adjustments).selectExpr("loan_id", "1 AS write_off", "write_off_amt")
-    placed = lookup(lookup(described, prospects, "account_id", "inner"), industries, "industry4")
+    placed = lookup(described, prospects, "account_id", "inner", hot_keys(loans, "account_id"))
     return derive(
-        placed.join(written_off, "loan_id", "left"),
+        lookup(placed, industries, "industry4").join(written_off, "loan_id", "left"),
         industry1=code_label("industry1", "industry1_division"),
         industry2=code_label("industry2", "industry2_major_group"),
         month_rank="month(loan_date)",

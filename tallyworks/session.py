@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2000 shuffle partitions Spark reports only their average size, which would hide the large ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Keep one sketch per month in memory instead of sorting the ledger once a task has seen 128 months.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The JVM does not compile a longer method, and the snapshot's formulas would fill one.

@@ -30,6 +30,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, separator
     return rows.replace("", None, texts) if texts else rows
 
 
+def infer_schema(spark: SparkSession, path: str, separator: str = ",") -> StructType:
+    """The schema of an export that has no declared one, at the cost of an extra pass over it."""
+    return spark.read.options(**_DIALECT, sep=separator, multiLine=True, inferSchema=True).csv(path).schema
+
+
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write an export that `read_delimited` reads back, one file per partition. The path must be new."""
     rows.write.options(**_DIALECT, sep=separator).csv(path)

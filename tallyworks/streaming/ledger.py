@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import ledger_money
-from tallyworks.operators.joins import broadcast_if_small, lookup
+from tallyworks.operators.joins import lookup_in_list
 from tallyworks.plans.ledger.totals import NET, counted_entries
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
 from tallyworks.sources.batches import AppendTable
@@ -48,7 +48,7 @@ class Landing:
         ids = arrived.select("loan_id").distinct()
         unknown = ids.join(loans, "loan_id", "left_anti").selectExpr("loan_id", "true AS is_unknown").persist()
         try:
-            routed = derive(lookup(arrived, broadcast_if_small(unknown), "loan_id"), outcome=_OUTCOME)
+            routed = derive(lookup_in_list(arrived, unknown, "loan_id"), outcome=_OUTCOME)
             self.ledger.append(routed.where("outcome = 'accepted'"), batch)
             self.quarantine.append(routed.where("outcome <> 'accepted'"), batch)
         finally:

@@ -35,9 +35,11 @@ def sides(spark):
     return rows, spark.createDataFrame([(1, 10), (1, 10), (2, None), (None, 40), (5, 50)], "key int, detail int")
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_lookup_equals_a_plain_join(sides, how):
-    assert_same_rows(joins.lookup(*sides, "key", how), sides[0].join(sides[1], "key", how))
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_equals_a_plain_join_whichever_keys_are_hot(sides, how):
+    every_key = [row[0] for row in sides[0].selectExpr("hash(key)").collect()]
+    for hot in ([], every_key):
+        assert_same_rows(joins.lookup(*sides, "key", how, hot), sides[0].join(sides[1], "key", how))
 
 
 def test_fan_out_equals_a_left_join(sides):
@@ -58,9 +60,16 @@ def test_lookup_spreads_a_hot_key_that_a_plain_join_does_not(spark, configure, h
     assert largest_share(joins.lookup(rows, totals, "key")) < 0.15
 
 
-def test_fan_out_spreads_a_key_with_many_details(spark, configure):
-    configure(LARGE_TABLE_SETTINGS)
-    assert largest_share(joins.fan_out(spark.range(ROWS).toDF("key"), lopsided(spark, "0"), "key")) < 0.15
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure, monkeypatch):
+    configure(LARGE_TABLE_SETTINGS | {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", ROWS // 10)
+    rows, keys = lopsided(spark, "0"), spark.range(ROWS).toDF("key")
+    hot = joins.hot_keys(rows, "key")
+    assert len(hot) == 1
+    assert largest_share(joins.lookup(rows, keys, "key", hot=hot)) < 0.1
+    assert largest_share(joins.fan_out(keys, rows, "key")) < 0.1
+    identical_copies = rows.drop("id")
+    assert largest_share(joins.lookup(identical_copies, keys, "key", hot=hot)) < 0.2
 
 
 def test_running_figures_spread_a_hot_group(spark, configure, monkeypatch):
@@ -74,7 +83,7 @@ def test_only_short_lists_are_marked_for_broadcast(spark, configure, monkeypatch
     configure(LARGE_TABLE_SETTINGS)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     for size, expected in ((10, True), (11, False)):
-        joins.lookup(spark.range(99), joins.broadcast_if_small(spark.range(size)), "id").explain()
+        joins.lookup_in_list(spark.range(99), spark.range(size), "id").explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == expected
 
 

@@ -2,7 +2,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallyworks.sources.delimited import keep_positions, read_delimited, write_delimited
+from tallyworks.sources.delimited import infer_schema, keep_positions, read_delimited, write_delimited
 from tallyworks.sources.schemas import INTEGER, TEXT, schema_of
 
 WITH_TEXT = schema_of(id=INTEGER, score=INTEGER, remarks=TEXT)
@@ -17,6 +17,7 @@ REMARKS += ["x" * 50_000]
 def test_text_survives_the_trip(spark, tmp_path, separator):
     rows = [(number, number or None, text) for number, text in enumerate([*REMARKS, "", "NA", None])]
     write_delimited(spark.createDataFrame(rows, WITH_TEXT), str(tmp_path / "export"), separator)
+    assert infer_schema(spark, str(tmp_path / "export"), separator) == WITH_TEXT
     imported = read_delimited(spark, str(tmp_path / "export"), WITH_TEXT, separator)
     assert sorted(imported.collect()) == [(*row[:2], row[2] if row[2] in REMARKS else None) for row in rows]
 
