@@ -163,14 +163,17 @@ def _fit_factors(group: dict) -> dict:
 
 def _reduced_spectrum(draw: dict, seed: int) -> dict:
     """Eigenvalues, largest first, with one-factor communalities on the diagonal. Replicate 0 is the observed matrix."""
-    size = len(draw["items"])
-    if draw["replicate"] and draw["n"] > 1:
-        correlations = random_correlations(draw["n"], size, np.random.default_rng([seed, draw["replicate"], draw["n"]]))
-    elif not draw["replicate"] and draw["matrix"]:
+    size, n, replicate = len(draw["items"]), draw["n"], draw["replicate"]
+    if replicate and n > 1:
+        correlations = random_correlations(n, size, np.random.default_rng([seed, replicate, n]))
+        # In noise, further starts mainly turn up solutions in which a single item is the whole factor.
+        one_factor = minimum_residual(correlations, 1, starts=1)
+    elif not replicate and draw["matrix"]:
         correlations = matrix_of(draw)
+        one_factor = minimum_residual(correlations, 1)
     else:
         return {"spectrum": [None] * size}
-    np.fill_diagonal(correlations, minimum_residual(correlations, 1, starts=3).loadings ** 2)
+    np.fill_diagonal(correlations, one_factor.loadings**2)
     return {"spectrum": np.linalg.eigvalsh(correlations)[::-1].tolist()}
 
 

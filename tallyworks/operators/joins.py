@@ -31,22 +31,24 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence[int] = ()) -> DataFrame:
-    """An inner, left, semi or anti join of `rows` to `table` on `key`. Select the needed columns of `rows` first.
+    """An inner, left, semi or anti join of `rows` to `table` on `key`. The columns of `rows` stay in front.
 
     Rows without a key match nothing, yet would all be shuffled to one task, so they are salted. So are the rows of
-    the given `hot_keys`, whose rows in `table` are repeated for every salt.
+    the given `hot_keys`, whose rows in `table` are repeated for every salt. Salts come from the first other column of
+    `rows`, which should be one that varies, such as their own id.
 
     The salt also gives both sides a shuffle that serves this join alone. That lets adaptive execution split any other
     large partition, which it will not do for a join that shares its partitioning with an aggregate or another join.
     """
-    content = ", ".join(rows.columns)
-    row_salt, table_salt = f"IF({key} IS NULL, hash({content}), hash({key}))", f"hash({key})"
+    varied = next((name for name in rows.columns if name != key), key)
+    row_salt, table_salt = f"IF({key} IS NULL, hash({varied}), hash({key}))", f"hash({key})"
     if hot:
         is_hot = is_in(f"hash({key})", hot)
         # The task's number tells identical rows apart and, unlike a random salt, is the same when the task is retried.
-        row_salt = f"IF({is_hot}, pmod(hash({content}, spark_partition_id()), {SALTS}), {row_salt})"
+        row_salt = f"IF({is_hot}, pmod(hash({varied}, spark_partition_id()), {SALTS}), {row_salt})"
         table_salt = f"explode(IF({is_hot}, sequence(0, {SALTS - 1}), array({table_salt})))"
-    return derive(rows, _salt=row_salt).join(derive(table, _salt=table_salt), [key, "_salt"], how).drop("_salt")
+    joined = derive(rows, _salt=row_salt).join(derive(table, _salt=table_salt), [key, "_salt"], how).drop("_salt")
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def lookup_in_list(rows: DataFrame, keys: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -60,13 +62,16 @@ def lookup_in_list(rows: DataFrame, keys: DataFrame, key: str, how: str = "left"
 
 
 def fan_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left join to a table with any number of rows per key.
+    """Left join of rows that each have their own `key` to a table with any number of details per key.
 
-    The right side of a left join cannot be split, so one key with very many details would be left to one task. Here
-    the details look up their row instead, and the rows without details need only the distinct keys.
+    The right side of a left join cannot be split, so one key with very many details would be left to one task. If
+    there is such a key, the details look up their row instead, and the rows without details are added to that.
     """
+    hot = hot_keys(details, key)
+    if not hot:
+        return rows.join(details, key, "left")
     unmatched = lookup(rows, details.select(key).distinct(), key, "left_anti")
-    return unmatched.unionByName(lookup(details, rows, key, "inner", hot_keys(details, key)), allowMissingColumns=True)
+    return unmatched.unionByName(lookup(details, rows, key, "inner", hot), allowMissingColumns=True)
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -90,11 +90,12 @@ def application_lines(applications: DataFrame, profiles: DataFrame, loans: DataF
 def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
     """Applications of `real_accounts`, their approvals and funding per day, application type and sales channel."""
     reported = applications.where(rules.IS_REPORTED).selectExpr(
+        "app_id",
+        "application_date",
         "account_id",
         "loan_id",
         "app_status",
         "bankrupt",
-        "application_date",
         f"{rules.APP_TYPE} AS app_type",
     )
     placed = _with_account_and_loan(reported, accounts.select("account_id", "rep_type"), loans)

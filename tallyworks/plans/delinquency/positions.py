@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.functions.dates import month_end
 from tallyworks.functions.expressions import array_of, derive, is_in, literal
 from tallyworks.functions.numbers import ledger_money
 from tallyworks.operators.reshape import stack
@@ -74,6 +75,8 @@ def month_end_positions(book: LoanBook, closes: Sequence[date]) -> DataFrame:
     A position changes only in a month in which something happens to the loan, which for most loans is none of them.
     It is worked out once per such month, and only if it is active is it repeated for the month ends that it lasts.
     """
+    if not closes or any(close != month_end(close) for close in closes):
+        raise ValueError(f"expected one or more month ends, not {[str(close) for close in closes]}")
     loans = serviced(book.loans, book.policy)
     so_far = "OVER (PARTITION BY loan_id ORDER BY month)"
     spells = _monthly_changes(book, loans, closes).selectExpr(

@@ -14,6 +14,7 @@ from tallyworks.functions.expressions import derive, literal
 from tallyworks.sources.folders import checkpointed, runs_in_one_process
 
 _DROPPED_STATE = "08006"
+_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:tallyworks_{uuid.uuid4().hex}"
     # Without this, the database writes a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    _connect(spark, url, {"create": "true"}).close()
+    with closing(_connect(spark, url, {"create": "true"})) as connection:
+        # A task that inserts many rows locks the whole table. The others should wait for it, however long it takes.
+        connection.createStatement().execute(_WAIT_FOR_LOCKS)
     try:
         yield Database(spark, url, connections=4, decimal_digits=31)
     finally:

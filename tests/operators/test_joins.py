@@ -42,7 +42,10 @@ def test_lookup_equals_a_plain_join_whichever_keys_are_hot(sides, how):
         assert_same_rows(joins.lookup(*sides, "key", how, hot), sides[0].join(sides[1], "key", how))
 
 
-def test_fan_out_equals_a_left_join(sides):
+@pytest.mark.parametrize("hot_key_rows", [1, 100])
+def test_fan_out_equals_a_left_join(sides, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     assert_same_rows(joins.fan_out(*sides, "key"), sides[0].join(sides[1], "key", "left"))
 
 

@@ -123,6 +123,8 @@ def test_month_ends_in_one_pass_equal_separate_runs(spark, awkward_folder):
     book, closes = LoanBook.read(spark, awkward_folder), [date(2019, 8, 31), date(2020, 5, 31), date(2020, 8, 31)]
     separately = stack(snapshot(book, close).to(MONTH_END_SCHEMA) for close in closes)
     assert_same_rows(month_end_snapshots(book, closes), separately)
+    with pytest.raises(ValueError, match="month ends"):
+        month_end_snapshots(book, [FRIDAY])
 
 
 def test_days_behind_are_compared_within_each_trait(spark, awkward_folder):
