@@ -6,7 +6,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.integrity import audit_lookups
-from tallyworks.operators.scoring import train_and_score
+from tallyworks.operators.scoring import Scorecard, train_and_score
 from tallyworks.plans.applications.approval import APPLICATION_FEATURES, labelled_applications
 from tallyworks.plans.applications.industries import daily_counts, daily_ranks, leading_industries
 from tallyworks.plans.applications.lookups import REPORT_LOOKUPS
@@ -50,8 +50,14 @@ def lookup_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_lookups(cache(partial(read_table, spark, folder)), REPORT_LOOKUPS)
 
 
-def approval_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Fit the approval model, save it as `<output>/approval_model` and score every application."""
+def approval_model(spark: SparkSession, folder: str, output: str | None = None, model: str | None = None) -> DataFrame:
+    """Every application's chance of being approved.
+
+    It comes from the saved `model` if one is given; otherwise one is fitted and saved as `<output>/approval_model`.
+    """
     applications = labelled_applications(*read_tables(spark, folder, "applications", "credit_reports"))
-    keep, path = ["app_id", "split", "label", "account_score"], f"{output_folder(spark, output)}/approval_model"
+    keep = ["app_id", "split", "label", "account_score"]
+    if model:
+        return Scorecard.load(spark, model).score(applications).select(*keep, "probability")
+    path = f"{output_folder(spark, output)}/approval_model"
     return train_and_score(applications, APPLICATION_FEATURES, keep, path).scores

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.scoring import train_and_score
+from tallyworks.operators.scoring import Scorecard, train_and_score
 from tallyworks.plans.write_offs.attribution import attribute_write_offs, vintage_curves
 from tallyworks.plans.write_offs.report import contracted_loans, rates_by_segment, with_credit_reports
 from tallyworks.plans.write_offs.risk import LOAN_FEATURES, labelled_loans
@@ -34,8 +34,14 @@ def write_off_vintages(spark: SparkSession, folder: str) -> DataFrame:
     return vintage_curves(*read_tables(spark, folder, "loans", "adjustments"))
 
 
-def write_off_risk_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Fit the write-off model, save it as `<output>/write_off_model` and score every loan."""
-    loans = labelled_loans(*read_tables(spark, folder, "loans", "adjustments"))
-    path = f"{output_folder(spark, output)}/write_off_model"
-    return train_and_score(loans, LOAN_FEATURES, ["loan_id", "split", "label"], path).scores
+def write_off_risk_model(
+    spark: SparkSession, folder: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Every loan's chance of being written off.
+
+    It comes from the saved `model` if one is given; otherwise one is fitted and saved as `<output>/write_off_model`.
+    """
+    loans, keep = labelled_loans(*read_tables(spark, folder, "loans", "adjustments")), ["loan_id", "split", "label"]
+    if model:
+        return Scorecard.load(spark, model).score(loans).select(*keep, "probability")
+    return train_and_score(loans, LOAN_FEATURES, keep, f"{output_folder(spark, output)}/write_off_model").scores

@@ -33,7 +33,7 @@ def dense_fit(scores: np.ndarray, terms: int, variances) -> tuple[float, np.ndar
     covariance = np.kron(np.eye(len(scores)), block)[np.ix_(seen, seen)]
     design, outcome = np.tile(FIXED[:, :terms], (len(scores), 1))[seen], scores.ravel()[seen]
     weights = np.linalg.inv(covariance)
-    uncertainty = np.linalg.inv(design.T @ weights @ design)
+    uncertainty = np.linalg.pinv(design.T @ weights @ design)
     effects = uncertainty @ design.T @ weights @ outcome
     residuals = outcome - design @ effects
     return -(np.linalg.slogdet(2 * np.pi * covariance)[1] + residuals @ weights @ residuals) / 2, effects, uncertainty

@@ -5,12 +5,12 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from tallyworks.operators.scoring import Features, Measure, Scorecard, train_and_score
+from tallyworks.operators.scoring import Features, Measure, train_and_score
 from tallyworks.plans.applications.approval import APPLICATION_FEATURES, labelled_applications
 from tallyworks.plans.applications.queries import approval_model
 from tallyworks.plans.definitions import definition
 from tallyworks.plans.write_offs.queries import write_off_risk_model
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import read_tables
 from tests.support import assert_same_rows, run_sql, sample_folder
 
 
@@ -30,7 +30,7 @@ def test_write_off_model_is_calibrated_and_ranks_as_well_as_the_credit_score(spa
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=1e-3)
     assert ranked_auc(test.label, test.probability) > ranked_auc(test.label, -test.credit_score) - 0.01
 
-    later = Scorecard.load(spark, str(tmp_path / "write_off_model")).score(read_table(spark, awkward_folder, "loans"))
+    later = write_off_risk_model(spark, awkward_folder, model=str(tmp_path / "write_off_model"))
     assert all(0 < row.probability < 1 for row in later.select("probability").collect())
 
 
@@ -43,6 +43,15 @@ def test_approval_model_beats_the_credit_score_and_repeats_itself(spark, tmp_pat
     scored = test.dropna()
     assert ranked_auc(scored.label, scored.probability) > ranked_auc(scored.label, scored.account_score)
     assert_same_rows(approval_model(spark, folder), run.scores, tolerance=0)
+    assert_same_rows(approval_model(spark, folder, model=str(tmp_path / "model")), run.scores, tolerance=0)
+
+
+def test_awkward_applications_are_all_scored(spark, awkward_folder):
+    scores = approval_model(spark, awkward_folder).toPandas()
+    train = scores[scores.split == "train"]
+    assert len(scores) == len(pd.read_parquet(f"{awkward_folder}/applications.parquet"))
+    assert scores.probability.between(0, 1).all()
+    assert train.probability.mean() == pytest.approx(train.label.mean(), abs=1e-3)
 
 
 @pytest.mark.parametrize(("split", "label", "expected"), [("train", 0, 0), ("train", 1, 1), ("test", 1, 0.5)])

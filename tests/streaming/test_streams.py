@@ -1,15 +1,18 @@
-"""Each stream gets two deliveries, the second very late, and is stopped between a write and its commit."""
-
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.definitions import definition
+from tallyworks.plans.sales.offers import summarize_offers
 from tallyworks.sources.batches import KeyedTable
+from tallyworks.sources.tables import stream_table
 from tallyworks.streaming import queries
 from tallyworks.streaming.ledger import Landing
+from tallyworks.streaming.runner import keep_current
 from tests.support import assert_same_rows, deliver, run_sql
 
 STREAMED_TABLES = {
@@ -33,6 +36,7 @@ def then_stop(write):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_folder, tmp_path, monkeypatch, configure, name):
+    """The stream gets two deliveries, the second very late, and is stopped between a write and its commit."""
     configure({"spark.sql.shuffle.partitions": "2"})
     inbox = tmp_path / "inbox"
     for fixed in ("loans", "accounts", "industries"):
@@ -56,3 +60,31 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_folder, tmp_pat
         stopping.setattr(Landing, "land", then_stop(Landing.land))
         run()
     assert_same_rows(run(), run_sql(definition(name), awkward_folder))
+
+
+def test_a_backlog_is_worked_off_in_many_batches(spark, awkward_folder, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    offers, files = pq.read_table(f"{awkward_folder}/offers.parquet"), KeyedTable.rewrite_every + 2
+    for number in range(files):
+        deliver(tmp_path, "offers", offers.take(list(range(number, offers.num_rows, files))))
+    summary = summarize_offers(stream_table(spark, str(tmp_path), "offers", files_per_batch=1))
+    stored = keep_current(summary, ["app_id"], str(tmp_path / "output"), interval=None)
+    assert len(list((tmp_path / "output" / "table").glob("version=*"))) == files
+    assert_same_rows(stored, run_sql(definition("offer_summary"), awkward_folder))
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    deliver(tmp_path, "offers", [{"app_id": 1, "offer_amt": 10}])
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(queries.stream_offer_summary, spark, str(tmp_path), None, "100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            deliver(tmp_path, "offers", [{"app_id": 1, "offer_amt": 30}])
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert job.result().collect() == [(1, 2, 30, None)]

@@ -42,11 +42,13 @@ def table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
 
 
 def deliver(folder: Path | str, name: str, rows: pa.Table | Iterable[Mapping]) -> None:
-    """Add one file to a table of a data folder."""
+    """Add one file to a table of a data folder. It appears whole, so a running stream never sees a part."""
     home = Path(folder) / f"{name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     contents = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(contents, home / f"part-{len(list(home.iterdir())):03d}.parquet")
+    finished = home / f"part-{len(list(home.iterdir())):03d}.parquet"
+    pq.write_table(contents, home / "_writing")
+    (home / "_writing").rename(finished)
 
 
 def evaluate(spark: SparkSession, expression: str, schema: str, inputs: Sequence) -> list:
