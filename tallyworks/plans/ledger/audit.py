@@ -39,7 +39,7 @@ def _check_against_loans(ledger: DataFrame, loans: DataFrame) -> DataFrame:
 
     The ledger is first reduced to one row per loan and month, which counts the rows before each day of that month.
     """
-    before_each_day = ", ".join(f"count_if(day < {day})" for day in range(1, 32))
+    before_each_day = ", ".join(f"sum(IF(day < {day}, 1L, 0L))" for day in range(1, 32))
     months = (
         ledger.where("loan_id IS NOT NULL")
         .selectExpr("loan_id", "trunc(trans_date, 'month') AS month", "day(trans_date) AS day")
