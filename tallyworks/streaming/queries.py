@@ -10,22 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.applications.industries import daily_counts
 from tallyworks.plans.instrument.design import INSTRUMENT
 from tallyworks.plans.sales.offers import summarize_offers
-from tallyworks.sources.batches import KeyedTable
 from tallyworks.sources.folders import output_folder
-from tallyworks.sources.schemas import COUNT, DATE, TEXT, schema_of
 from tallyworks.sources.tables import read_table, read_tables, stream_table
-from tallyworks.streaming.ledger import Landing, running_totals
-from tallyworks.streaming.reliability import FIGURES_SCHEMA, SCALE_KEY, current_reliability, running_scale_sums
+from tallyworks.streaming import tables
+from tallyworks.streaming.ledger import running_totals
+from tallyworks.streaming.reliability import current_reliability, running_scale_sums
 from tallyworks.streaming.runner import keep_current, run_stream, upsert_aggregate
 
-_DAILY_COUNTS = schema_of(day=DATE, industry2=TEXT, app_count=COUNT, approved=COUNT)
-
 
 def stream_ledger_ingest(
     spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Land arriving bank rows in a ledger table, quarantine those that no loan can count, and summarize both."""
-    landing = Landing(spark, f"{output_folder(spark, output)}/bank_landing")
+    landing = tables.bank_landing(spark, output_folder(spark, output))
 
     def store(arrived: DataFrame, batch: int) -> None:
         landing.land(arrived, read_table(spark, folder, "loans"), batch)
@@ -39,15 +36,15 @@ def stream_paid_to_date(
 ) -> DataFrame:
     """Keep every loan's amount paid current as bank rows and adjustments arrive."""
     totals = running_totals(*(stream_table(spark, folder, name) for name in ("bank_transactions", "adjustments")))
-    return keep_current(totals, ["loan_id"], f"{output_folder(spark, output)}/paid_to_date", interval)
+    return keep_current(tables.paid_to_date(spark, output_folder(spark, output)), totals, interval)
 
 
 def stream_offer_summary(
     spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each application's best offer and latest product current as offers arrive."""
-    summary = summarize_offers(stream_table(spark, folder, "offers")).drop("product_tier")
-    return keep_current(summary, ["app_id"], f"{output_folder(spark, output)}/offer_summary", interval)
+    summary = summarize_offers(stream_table(spark, folder, "offers"))
+    return keep_current(tables.offer_summary(spark, output_folder(spark, output)), summary, interval)
 
 
 def stream_industry_daily_counts(
@@ -55,17 +52,15 @@ def stream_industry_daily_counts(
 ) -> DataFrame:
     """Keep the application counts per day and industry current.
 
-    Each micro-batch is counted as an ordinary query, which sees the latest accounts and can split a hot one, and is
-    then added to the stored counts.
+    Each micro-batch is counted as an ordinary query, against the latest accounts, and added to the stored counts.
     """
-    home = f"{output_folder(spark, output)}/industry_daily_counts"
-    table = KeyedTable(spark, f"{home}/table", _DAILY_COUNTS, ["day", "industry2"])
+    table = tables.industry_daily_counts(spark, output_folder(spark, output))
 
     def store(arrived: DataFrame, batch: int) -> None:
         counts = daily_counts(arrived, *read_tables(spark, folder, "accounts", "industries"))
         table.accumulate(counts, batch, {"app_count": "sum", "approved": "sum"})
 
-    run_stream(stream_table(spark, folder, "applications"), store, home, "append", interval)
+    run_stream(stream_table(spark, folder, "applications"), store, table.path, "append", interval)
     return table.read()
 
 
@@ -73,12 +68,11 @@ def stream_scale_reliability(
     spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each scale's respondent counts and alphas current as responses arrive."""
-    home = f"{output_folder(spark, output)}/scale_reliability_live"
-    table = KeyedTable(spark, f"{home}/table", FIGURES_SCHEMA, SCALE_KEY)
+    table = tables.scale_reliability(spark, output_folder(spark, output))
 
     def store(sums: DataFrame, batch: int) -> None:
         upsert_aggregate(table, current_reliability(sums, INSTRUMENT), batch)
 
     sums = running_scale_sums(stream_table(spark, folder, "survey_responses"), INSTRUMENT)
-    run_stream(sums, store, home, "complete", interval)
+    run_stream(sums, store, table.path, "complete", interval)
     return table.read()

@@ -7,21 +7,16 @@ from tallyworks.operators.moments import pair_statistics, total_pair_sums
 from tallyworks.operators.reliability import ALPHAS
 from tallyworks.plans.instrument.answers import answer_sums, scale_items, within_sets
 from tallyworks.plans.instrument.design import Instrument
-from tallyworks.sources.schemas import COUNT, INTEGER, REAL, TEXT, schema_of
 from tallyworks.sources.tables import constant_table
 
-SCALE_KEY = ["cohort", "scale"]
-
-FIGURES_SCHEMA = schema_of(
-    cohort=INTEGER, scale=TEXT, respondents=COUNT, complete=COUNT, raw_alpha=REAL, std_alpha=REAL
-)
+_SCALE = ["cohort", "scale"]
 
 
 def running_scale_sums(responses: DataFrame, instrument: Instrument) -> DataFrame:
     """Sums per cohort, scale and pair of its items. As a stream, its state does not grow with the respondents."""
     scales = scale_items(instrument)
     sums = within_sets(answer_sums(responses, instrument, scales), scales, "scale")
-    return total_pair_sums(sums, SCALE_KEY, complete="sum(IF(is_complete, group_rows, 0))")
+    return total_pair_sums(sums, _SCALE, complete="sum(IF(is_complete, group_rows, 0))")
 
 
 def current_reliability(sums: DataFrame, instrument: Instrument) -> DataFrame:
@@ -29,5 +24,5 @@ def current_reliability(sums: DataFrame, instrument: Instrument) -> DataFrame:
     figures = named(respondents="max(group_rows)", complete="bigint(max(complete))", **ALPHAS)
     scales = [(number, scale) for number, cohort in instrument.items() for scale in cohort.scales]
     every_scale = constant_table(sums.sparkSession, scales, "cohort int, scale string")
-    measured = pair_statistics(sums).groupBy(*SCALE_KEY).agg(*figures)
-    return every_scale.join(measured, SCALE_KEY, "left").fillna(0, ["respondents", "complete"])
+    measured = pair_statistics(sums).groupBy(*_SCALE).agg(*figures)
+    return every_scale.join(measured, _SCALE, "left").fillna(0, ["respondents", "complete"])

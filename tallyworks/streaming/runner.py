@@ -1,6 +1,7 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,16 +9,17 @@ from tallyworks.sources.batches import KeyedTable
 
 
 def run_stream(
-    rows: DataFrame, store: Callable[[DataFrame, int], object], output: str, mode: str, interval: str | None
+    rows: DataFrame, store: Callable[[DataFrame, int], None], home: str, mode: str, interval: str | None
 ) -> None:
     """Hand each micro-batch and its number to `store`, which must tolerate seeing the last one again after a stop.
 
+    Progress is kept inside `home`, the folder of the table being written, since the two only make sense together.
     Without an `interval`, such as '1 minute', this returns once the files that have arrived are worked off; with one
     it keeps going until it is stopped.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    query = writer.option("checkpointLocation", f"{home}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -30,8 +32,7 @@ def upsert_aggregate(table: KeyedTable, rows: DataFrame, batch: int) -> None:
         rows.write.format("noop").mode("append").save()
 
 
-def keep_current(totals: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into `<output>/table`, and return that table."""
-    table = KeyedTable(totals.sparkSession, f"{output}/table", totals.schema.toNullable(), keys)
-    run_stream(totals, lambda rows, batch: upsert_aggregate(table, rows, batch), output, "update", interval)
+def keep_current(table: KeyedTable, totals: DataFrame, interval: str | None) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into `table`, and return its rows."""
+    run_stream(totals, partial(upsert_aggregate, table), table.path, "update", interval)
     return table.read()

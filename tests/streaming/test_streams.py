@@ -10,7 +10,7 @@ from tallyworks.plans.definitions import definition
 from tallyworks.plans.sales.offers import summarize_offers
 from tallyworks.sources.batches import KeyedTable
 from tallyworks.sources.tables import stream_table
-from tallyworks.streaming import queries
+from tallyworks.streaming import queries, tables
 from tallyworks.streaming.ledger import Landing
 from tallyworks.streaming.runner import keep_current
 from tests.support import assert_same_rows, deliver, run_sql
@@ -68,9 +68,10 @@ def test_a_backlog_is_worked_off_in_many_batches(spark, awkward_folder, tmp_path
     for number in range(files):
         deliver(tmp_path, "offers", offers.take(list(range(number, offers.num_rows, files))))
     summary = summarize_offers(stream_table(spark, str(tmp_path), "offers", files_per_batch=1))
-    stored = keep_current(summary, ["app_id"], str(tmp_path / "output"), interval=None)
-    assert len(list((tmp_path / "output" / "table").glob("version=*"))) == files
-    assert_same_rows(stored, run_sql(definition("offer_summary"), awkward_folder))
+    table = tables.offer_summary(spark, str(tmp_path))
+    stored = keep_current(table, summary, interval=None)
+    assert table.applied_batches() == list(range(files)) and table.obsolete_folders()
+    assert_same_rows(stored, run_sql(definition("stream_offer_summary"), awkward_folder))
 
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, configure):
