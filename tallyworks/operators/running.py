@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from tallyworks.functions.expressions import derive, named
 from tallyworks.sources.folders import checkpointed
 
-# The most rows of one group that a single task is left to order.
-MAX_GROUP_ROWS = 50_000
-
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -55,34 +52,13 @@ def group_sum(expression: str) -> Running:
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **figures: Running) -> DataFrame:
     """Add window figures per group, without ever giving a large group to one task.
 
-    Groups are counted first. If all are small, this is an ordinary window; otherwise the table is worked in slices.
-    """
-    values = derive(rows, **{name: figure.expression for name, figure in figures.items()})
-    if rows.groupBy(*by).agg(*named(_rows="count(*)")).where(f"_rows > {MAX_GROUP_ROWS}").isEmpty():
-        windowed = _windowed(values, by, order, figures)
-        return derive(windowed, **{name: figure.combined.format(name, "NULL") for name, figure in figures.items()})
-    return _in_slices(values, by, order, figures).selectExpr(*values.columns)
-
-
-def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence, figures: Mapping[str, Running]) -> DataFrame:
-    whole = Window.partitionBy(*by)
-    earlier = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {
-            name: F.expr(figure.aggregate.format(name)).over(earlier if figure.earlier_rows_only else whole)
-            for name, figure in figures.items()
-        }
-    )
-
-
-def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence, figures: Mapping[str, Running]) -> DataFrame:
-    """Sort the table into slices of even size, so that a large group spans many, and run the windows inside each.
-
+    The table is sorted into slices of even size, so that a large group spans many, and the windows run inside each.
     Only a group that opens a slice can have rows in another, so what is carried between slices is at most two rows
     per slice, and is broadcast. Slice boundaries come from a sample; the checkpoint fixes them for every use.
     """
+    values = derive(rows, **{name: figure.expression for name, figure in figures.items()})
     sliced = checkpointed(
-        rows.repartitionByRange(*by, *order)
+        values.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
     )
@@ -100,4 +76,15 @@ def _in_slices(rows: DataFrame, by: Sequence[str], order: Sequence, figures: Map
     return derive(
         within.join(F.broadcast(carried), ["_group", "_slice"], "left"),
         **{name: figure.combined.format(name, f"_carried.{name}") for name, figure in figures.items()},
+    ).selectExpr(*values.columns)
+
+
+def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence, figures: Mapping[str, Running]) -> DataFrame:
+    whole = Window.partitionBy(*by)
+    earlier = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: F.expr(figure.aggregate.format(name)).over(earlier if figure.earlier_rows_only else whole)
+            for name, figure in figures.items()
+        }
     )

@@ -1,11 +1,20 @@
-"""Working space that all executors share."""
+"""Where jobs put their results, and working space that all executors share."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.paths import locate
+from tallyworks.sources.tables import store
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OUTPUT_SETTING = "spark.tallyworks.output.dir"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -30,11 +39,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: the caller's choice, or else a new folder in the shared one."""
-    return output or f"{shared_folder(spark)}/tallyworks-{uuid.uuid4().hex}"
+    """Where a job writes: the caller's choice, or else a new folder in `spark.tallyworks.output.dir`.
+
+    With neither, nobody has asked to keep the output, so it goes to the working space.
+    """
+    return output or _new_folder(spark.conf.get(_OUTPUT_SETTING, None) or shared_folder(spark))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: compact, read by column, and of a size that the planner knows."""
+    return store(rows, _new_folder(shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like `materialized` whose tables last until the block ends, in a folder made for them."""
+    folder, numbers = _new_folder(shared_folder(spark)), count()
+    try:
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+    finally:
+        files, made = locate(spark, folder)
+        files.delete(made, True)
+
+
+def _new_folder(parent: str) -> str:
+    return f"{parent.rstrip('/')}/tallyworks-{uuid.uuid4().hex}"

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.paths import literal_path
 from tallyworks.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema, so that no file is opened to infer one."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -28,7 +29,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     # By default Spark would pass over a file that arrives with a modification time more than a week old.
     reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # As a pattern, the path may match a single file; a plain path would have to be a folder.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return reader.parquet(f"{literal_path(folder)}/{{{name}}}.parquet")
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -41,7 +42,7 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a result to a new Parquet folder and return the stored copy."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def publish(report: DataFrame, name: str) -> DataFrame:

@@ -77,7 +77,6 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure,
 
 def test_running_figures_spread_a_hot_group(spark, configure, monkeypatch):
     configure(LARGE_TABLE_SETTINGS)
-    monkeypatch.setattr(running, "MAX_GROUP_ROWS", 1000)
     ranked = running.with_running(lopsided(spark, "0"), ["key"], ["id"], place=running.sum_before("1"))
     assert largest_share(ranked) < 0.25
 

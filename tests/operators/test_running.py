@@ -8,10 +8,9 @@ from tallyworks.operators.quantiles import box_plot, describe, tally
 from tests.support import keyed
 
 
-@pytest.fixture(params=["one window", "slices"], autouse=True)
-def strategy(request, monkeypatch, configure):
-    if request.param == "slices":
-        monkeypatch.setattr(running, "MAX_GROUP_ROWS", 1)
+@pytest.fixture(params=["one slice", "many slices"], autouse=True)
+def slicing(request, configure):
+    if request.param == "many slices":
         configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

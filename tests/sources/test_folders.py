@@ -3,7 +3,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyworks.sources.database import embedded_database
-from tallyworks.sources.folders import output_folder, shared_folder
+from tallyworks.sources.folders import output_folder, shared_folder, working_tables
+from tallyworks.sources.paths import exists
+from tallyworks.sources.tables import read_table, store
+from tests.support import deliver
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -25,3 +28,22 @@ def test_a_cluster_gets_nothing_that_only_one_machine_sees():
         shared_folder(cluster_session({}))
     with pytest.raises(ValueError, match="embedded"), embedded_database(cluster_session({})):
         pass
+
+
+def test_results_have_a_setting_of_their_own():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared", "spark.tallyworks.output.dir": "hdfs:///kept"})
+    assert output_folder(session, None).startswith("hdfs:///kept/tallyworks-")
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as keep:
+        kept = keep(spark.range(5))
+        assert kept.count() == 5
+    assert not any(exists(spark, file) for file in kept.inputFiles())
+
+
+@pytest.mark.parametrize("name", ["run[1]", "run{a,b}", "run *?"])
+def test_a_folder_name_is_not_a_pattern(spark, tmp_path, name):
+    deliver(tmp_path / name, "offers", [{"app_id": 1}])
+    offers = read_table(spark, str(tmp_path / name), "offers")
+    assert [row.app_id for row in store(offers, f"{tmp_path / name}/copy").collect()] == [1]

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyworks.cli import entry_points
-from tallyworks.operators import joins, running
+from tallyworks.operators import joins
 from tallyworks.plans.definitions import definition, statements
 from tests.support import assert_same_rows, run_sql
 
@@ -31,7 +31,6 @@ def test_query_matches_its_statement(spark, awkward_folder, name):
     ],
 )
 def test_result_is_the_same_when_nothing_fits_one_task(spark, awkward_folder, configure, monkeypatch, name):
-    monkeypatch.setattr(running, "MAX_GROUP_ROWS", 1)
     for limit, value in {"MAX_BROADCAST_KEYS": 0, "HOT_KEY_ROWS": 2, "SAMPLED_SHARE": 1.0, "SALTS": 5}.items():
         monkeypatch.setattr(joins, limit, value)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
