@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.expressions import derive, named
-from tallyworks.sources.folders import checkpointed
+from tallyworks.sources.folders import checkpointed, in_at_most
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -49,19 +49,20 @@ def group_sum(expression: str) -> Running:
     return Running(expression, "sum({0})", "sum({0})", "coalesce({1}, {0})", earlier_rows_only=False)
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **figures: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], tasks: int | None = None, /, **figures: Running
+) -> DataFrame:
     """Add window figures per group, without ever giving a large group to one task.
 
     The table is sorted into slices of even size, so that a large group spans many, and the windows run inside each.
     Only a group that opens a slice can have rows in another, so what is carried between slices is at most two rows
     per slice, and is broadcast. Slice boundaries come from a sample; the checkpoint fixes them for every use.
+    Slices may share a task, if no more than `tasks` are wanted.
     """
     values = derive(rows, **{name: figure.expression for name, figure in figures.items()})
-    sliced = checkpointed(
-        values.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
-    )
+    in_order = values.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    numbered = in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
+    sliced = checkpointed(in_at_most(tasks, numbered))
     sliced = derive(sliced, _group=f"struct({', '.join(by) or '_slice >= 0'})")
     opening_groups = sliced.where(f"_place = shiftleft(bigint(_slice), {_PLACE_BITS})").select("_group")
     totals = (
@@ -69,7 +70,7 @@ def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str | Colum
         .groupBy("_group", "_slice")
         .agg(*named(**{name: figure.slice_total.format(name) for name, figure in figures.items()}))
     )
-    carried = _windowed(totals, ["_group"], ["_slice"], figures).selectExpr(
+    carried = _windowed(totals.coalesce(1), ["_group"], ["_slice"], figures).selectExpr(
         "_group", "_slice", f"struct({', '.join(figures)}) AS _carried"
     )
     within = _windowed(sliced, ["_group", "_slice"], ["_place"], figures)

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from tallyworks.sources.tables import store
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OUTPUT_SETTING = "spark.tallyworks.output.dir"
 
-Keep = Callable[[DataFrame], DataFrame]
+_ROWS_PER_TASK = 50_000
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -52,17 +52,38 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks are worth starting for tables about as long as `rows`, which are counted."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_TASK)
+
+
+def in_at_most(tasks: int | None, rows: DataFrame) -> DataFrame:
+    """`rows` in no more than so many tasks, so that a short table is not spread over every shuffle partition."""
+    return rows.coalesce(tasks) if tasks else rows
+
+
+def materialized(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Like `checkpointed`, but as Parquet: compact, read by column, and of a size that the planner knows."""
-    return store(rows, _new_folder(shared_folder(rows.sparkSession)))
+    return Keep(shared_folder(rows.sparkSession), tasks)(rows)
+
+
+@dataclass(frozen=True)
+class Keep:
+    """Writes a table to a new folder in `folder`, with at most `tasks` tasks, and returns the stored copy."""
+
+    folder: str
+    tasks: int | None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return store(in_at_most(self.tasks, rows), _new_folder(self.folder))
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Gives a function like `materialized` whose tables last until the block ends, in a folder made for them."""
-    folder, numbers = _new_folder(shared_folder(spark)), count()
+def working_tables(spark: SparkSession, tasks: int | None = None) -> Iterator[Keep]:
+    """Gives a `Keep` whose tables last until the block ends, in a folder made for them."""
+    folder = _new_folder(shared_folder(spark))
     try:
-        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+        yield Keep(folder, tasks)
     finally:
         files, made = locate(spark, folder)
         files.delete(made, True)
