@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.expressions import named
 from tallyworks.llm.workers import slices
 from tallyworks.operators.running import group_sum, sum_before, with_running
+from tallyworks.sources.folders import tasks_for
 
 BLOCK_SCHEMA = "run string, after string, sample string, lines string"
 BLOCK_LINES = 64
@@ -80,7 +81,8 @@ def loser_tree_merge[Item](runs: Iterable[Iterator[Item]]) -> Iterator[Item]:
 
 def _splitters(blocks: DataFrame, parts: int) -> list[str]:
     """The first line of every part but the first, from one line of each block."""
-    ranked = with_running(blocks.select("sample"), [], ["sample"], place=sum_before("1"), total=group_sum("1"))
+    samples = blocks.select("sample")
+    ranked = with_running(samples, [], ["sample"], tasks_for(samples), place=sum_before("1"), total=group_sum("1"))
     firsts = ranked.groupBy(*named(part=f"place * {parts} div total")).agg(*named(first="min(sample)"))
     return sorted(row.first for row in firsts.collect())[1:]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.expressions import array_of, derive, literal, named
 from tallyworks.llm.corpus import WORDS
 from tallyworks.operators.running import sum_before, with_running
-from tallyworks.sources.folders import materialized, working_tables
+from tallyworks.sources.folders import in_at_most, materialized, tasks_for, working_tables
 
 # As a struct, a null source matches itself in joins.
 _SOURCE_KEY = "struct(source)"
@@ -28,7 +28,9 @@ def measure_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): the sources, by code point and with null last, take the weights of `cycle` in turn."""
-    ranked = with_running(sizes.select("source").distinct(), [], [F.asc_nulls_last("source")], place=sum_before("1"))
+    tasks = tasks_for(sizes)
+    sources = in_at_most(tasks, sizes.select("source").distinct())
+    ranked = in_at_most(tasks, with_running(sources, [], [F.asc_nulls_last("source")], tasks, place=sum_before("1")))
     return ranked.selectExpr("source", f"{array_of(cycle)}[int(place % {len(cycle)})] AS weight")
 
 
@@ -40,7 +42,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epoc
     Every document is taken `whole_epochs` times, and once more if its draw is at most `last_draw`. That cut is placed
     by a running sum, so a source comes within half a document of its target. Rows alike in id and text go together.
     """
-    with working_tables(sizes.sparkSession) as keep:
+    with working_tables(sizes.sparkSession, tasks_for(sizes)) as keep:
         sizes = derive(sizes, key=_SOURCE_KEY)
         weights = weights.groupBy(*named(key=_SOURCE_KEY)).agg(*named(weight="double(max(weight))"))
         sources = sizes.groupBy("key").agg(*named(source_size="sum(size)")).join(weights, "key", "left")
@@ -51,11 +53,11 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epoc
             whole_epochs="coalesce(floor(try_divide(target, source_size)), 0)",
             remainder="target - whole_epochs * source_size",
         )
-        draws = sizes.groupBy("key", "draw").agg(*named(size="sum(size)"))
-        lined_up = with_running(draws, ["key"], ["draw"], before=sum_before("size")).join(targets, "key")
+        draws = in_at_most(keep.tasks, sizes.groupBy("key", "draw").agg(*named(size="sum(size)")))
+        lined_up = with_running(draws, ["key"], ["draw"], keep.tasks, before=sum_before("size")).join(targets, "key")
         cuts = lined_up.where("before + size / 2 < remainder").groupBy("key").agg(*named(last_draw="max(draw)"))
         plan = targets.join(cuts, "key", "left")
-        return materialized(plan.select("key.source", "source_size", "target", "whole_epochs", "last_draw"))
+        return materialized(plan.select("key.source", "source_size", "target", "whole_epochs", "last_draw"), keep.tasks)
 
 
 def with_repeats(sizes: DataFrame, plan: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyworks.llm.corpus import bounded_sample
 from tallyworks.llm.hilbert import ShiftedCurves
 from tallyworks.llm.workers import stretches
 from tallyworks.operators.running import sum_before, with_running
-from tallyworks.sources.folders import materialized, working_tables
+from tallyworks.sources.folders import materialized, tasks_for, working_tables
 
 _log = logging.getLogger(__name__)
 
@@ -47,18 +47,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     share an id count once, with their best score. Shorter vectors are padded with zeros.
     """
     wanted = search.neighbours + 1
-    with working_tables(vectors.sparkSession) as keep:
+    with working_tables(vectors.sparkSession, tasks_for(vectors)) as keep:
         queries = _usable(queries)
         points = keep(_points(_usable(vectors), queries, wanted))
         width, longest = points.selectExpr("max(size(embedding))", "max(IF(is_query, 0, norm))").first()
-        placed = keep(points.join(_positions(points, width, longest, search.curves), "point"))
+        placed = keep(points.join(_positions(points, width, longest, search.curves, keep.tasks), "point"))
         window = max(wanted, _calibrated_window(placed, width, search))
         _log.info("searching %d rows to either side on each of %d curves", window, search.curves.count)
         found = _best(_scan_windows(placed, width, window, search), "point", wanted)
         askers = queries.join(points.where("is_query").select("embedding", "point"), "embedding")
         answers = askers.selectExpr("point", "vec_id AS query_id").join(keep(found), "point")
         nearest = _best(answers.where("vec_id != query_id"), "query_id", search.neighbours)
-        return materialized(nearest.select("query_id", "rank", "vec_id", "score"))
+        return materialized(nearest.select("query_id", "rank", "vec_id", "score"), keep.tasks)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _points(vectors: DataFrame, queries: DataFrame, wanted: int) -> DataFrame:
     return derive(rows.unionByName(asked), point="monotonically_increasing_id()")
 
 
-def _positions(points: DataFrame, width: int, longest: float, curves: ShiftedCurves) -> DataFrame:
+def _positions(points: DataFrame, width: int, longest: float, curves: ShiftedCurves, tasks: int) -> DataFrame:
     """For each point, the number of rows before it on every curve.
 
     One more component lifts all rows onto a sphere, where the nearest row is that of the largest inner product.
@@ -92,7 +92,8 @@ def _positions(points: DataFrame, width: int, longest: float, curves: ShiftedCur
                 yield pa.record_batch(columns | {"curve": np.full(len(keys), curve), "key": keys})
 
     entries = points.mapInArrow(keyed, "point long, vec_id long, is_query boolean, curve long, key binary")
-    ranked = with_running(entries, ["curve"], ["key", "vec_id", "is_query"], position=sum_before("int(NOT is_query)"))
+    rows_before = sum_before("int(NOT is_query)")
+    ranked = with_running(entries, ["curve"], ["key", "vec_id", "is_query"], tasks, position=rows_before)
     return ranked.groupBy("point").agg(*named(positions="sort_array(collect_list(struct(curve, position))).position"))
 
 

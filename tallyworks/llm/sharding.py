@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.expressions import array_of, derive, named
 from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
 from tallyworks.operators.running import sum_before, with_running
-from tallyworks.sources.folders import Keep, working_tables
+from tallyworks.sources.folders import Keep, in_at_most, tasks_for, working_tables
 
 # What a document takes up beside its text: its id.
 RECORD_OVERHEAD = 8
@@ -31,14 +31,14 @@ def shard_documents(
     doc_id, nulls first. A rerun gives the same result. Other columns are ignored.
     """
     size = f"bigint(octet_length({TEXT})) + {RECORD_OVERHEAD}"
-    with working_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession, tasks_for(docs)) as keep:
         rows = keep(docs.select(*named(doc_id="doc_id", size=size, text_crc32=f"crc32({TEXT})", digest=TEXT_DIGEST)))
-        nodes = keep(with_running(rows, [], ["doc_id", "digest"], node=sum_before("1")))
+        nodes = keep(with_running(rows, [], ["doc_id", "digest"], keep.tasks, node=sum_before("1")))
         pairs = _stars(nodes, keep(_hubs(nodes, "digest").where("members > 1")), "digest")
         if links is not None:
             pairs = pairs.union(_node_pairs(nodes, keep(_hubs(nodes, "doc_id")), links))
         placed = keep(balanced_shards(nodes.drop("digest"), pairs, shards, slack, rounds, keep))
-        slotted = with_running(placed, ["shard"], ["node"], slot=sum_before("1"))
+        slotted = with_running(placed, ["shard"], ["node"], keep.tasks, slot=sum_before("1"))
         return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
@@ -53,22 +53,22 @@ def balanced_shards(
     """
     both_ways = pairs.selectExpr("inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))")
     edges = keep(both_ways.where("node != neighbour").distinct())
-    nodes = keep(nodes.join(edges.selectExpr("node", "true AS linked").distinct(), "node", "left"))
+    nodes = keep(nodes.join(keep(edges.selectExpr("node", "true AS linked").distinct()), "node", "left"))
     totals = Counter(dict(nodes.groupBy("linked").sum("size").collect()))
     capacity = (1 + slack) * totals.total() / shards
-    placed = keep(_fill(nodes.where("linked"), totals[True], [0] * shards))
+    placed = keep(_fill(nodes.where("linked"), totals[True], [0] * shards, keep.tasks))
     loads, idle_rounds = _loads(placed, shards), 0
     for turn in range(rounds):
         if not idle_rounds:
-            wishes = keep(_wishes(placed, edges))
+            wishes = keep(_wishes(placed, edges, keep.tasks))
         in_turn = wishes.where("highest > node" if turn % 2 else "lowest < node")
-        moves = _granted(in_turn, [capacity - load for load in loads])
+        moves = _granted(in_turn, [capacity - load for load in loads], keep.tasks)
         if moves is not None:
             placed = keep(derive(placed.join(moves, "node", "left"), shard="coalesce(target, shard)").drop("target"))
             loads, idle_rounds = _loads(placed, shards), 0
         elif (idle_rounds := idle_rounds + 1) == 2:
             break
-    return placed.unionByName(_fill(nodes.where("linked IS NULL"), totals[None], loads)).drop("linked")
+    return placed.unionByName(_fill(nodes.where("linked IS NULL"), totals[None], loads, keep.tasks)).drop("linked")
 
 
 def move_quotas(asked: Mapping[tuple[int, int], int], room: Sequence[float]) -> dict[tuple[int, int], int]:
@@ -109,13 +109,11 @@ def _node_pairs(nodes: DataFrame, hubs: DataFrame, links: DataFrame) -> DataFram
     return _stars(nodes, hubs, "doc_id").union(ends.select("node", "neighbour"))
 
 
-def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
+def _wishes(placed: DataFrame, edges: DataFrame, tasks: int | None) -> DataFrame:
     """Nodes with more neighbours in a `target` shard than in their own, and the lowest and highest of those."""
-    votes = (
-        edges.join(placed.selectExpr("node AS neighbour", "shard AS target"), "neighbour")
-        .groupBy("node", "target")
-        .agg(*named(votes="count(*)", lowest="min(neighbour)", highest="max(neighbour)"))
-    )
+    towards = in_at_most(tasks, edges.join(placed.selectExpr("node AS neighbour", "shard AS target"), "neighbour"))
+    counted = named(votes="count(*)", lowest="min(neighbour)", highest="max(neighbour)")
+    votes = in_at_most(tasks, towards.groupBy("node", "target").agg(*counted))
     best = named(
         best="max_by(struct(target, lowest, highest), struct(votes, -lowest))",
         gain="max(votes) - max(IF(target = shard, votes, 0))",
@@ -124,7 +122,7 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.where("gain > 0").select("node", "size", "shard", "gain", "best.*")
 
 
-def _granted(wishes: DataFrame, room: Sequence[float]) -> DataFrame | None:
+def _granted(wishes: DataFrame, room: Sequence[float], tasks: int | None) -> DataFrame | None:
     """(node, target) of the wishes that fit their quota, best gain first; None if none does."""
     flows = wishes.groupBy("shard", "target").agg(*named(asked="sum(size)", smallest="min(size)")).collect()
     quotas = move_quotas({(flow.shard, flow.target): flow.asked for flow in flows}, room)
@@ -134,8 +132,9 @@ def _granted(wishes: DataFrame, room: Sequence[float]) -> DataFrame | None:
     values = ", ".join(f"({shard}, {target}, {quotas[shard, target]}L)" for shard, target in passable)
     limits = wishes.sparkSession.sql(f"SELECT * FROM VALUES {values} AS limits(shard, target, quota)")
     fitting = wishes.join(F.broadcast(limits), ["shard", "target"]).where("size <= quota")
-    queued = with_running(fitting, ["shard", "target"], [F.desc("gain"), "lowest", "node"], ahead=sum_before("size"))
-    return queued.where("ahead + size <= quota").select("node", "target")
+    order = [F.desc("gain"), "lowest", "node"]
+    queued = with_running(fitting, ["shard", "target"], order, tasks, ahead=sum_before("size"))
+    return in_at_most(tasks, queued.where("ahead + size <= quota").select("node", "target"))
 
 
 def _loads(placed: DataFrame, shards: int) -> list[int]:
@@ -143,9 +142,9 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
     return [loads.get(shard, 0) for shard in range(shards)]
 
 
-def _fill(nodes: DataFrame, total_size: int, loads: Sequence[int]) -> DataFrame:
+def _fill(nodes: DataFrame, total_size: int, loads: Sequence[int], tasks: int | None) -> DataFrame:
     """Lay nodes end to end in a scrambled order, and cut the line so that the emptiest shards rise to one level."""
     level = min((total_size + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
     cuts = [0.0, *accumulate(max(0.0, level - load) for load in loads[:-1])]
-    lined_up = with_running(nodes, [], [F.xxhash64("node"), "node"], before=sum_before("size"))
+    lined_up = with_running(nodes, [], [F.xxhash64("node"), "node"], tasks, before=sum_before("size"))
     return derive(lined_up, shard=f"size(filter({array_of(cuts)}, cut -> cut <= before + size / 2)) - 1").drop("before")

@@ -25,7 +25,7 @@ from tallyworks.llm.workers import (
     slices,
     stretches,
 )
-from tallyworks.sources.folders import working_tables
+from tallyworks.sources.folders import tasks_for, working_tables
 from tallyworks.sources.paths import literal_path, qualified
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -73,7 +73,7 @@ def write_archive(pages: DataFrame, folder: str, time_column: str | None = None,
             digest="unhex(sha2(payload, 256))",
         )
     )
-    with working_tables(spark) as keep:
+    with working_tables(spark, tasks_for(pages)) as keep:
         payloads = captures.groupBy("digest").agg(*named(original="min(capture)", captures="count(*)"))
         originals = keep(payloads.where("captures > 1").drop("captures"))
         records = captures.join(originals, "digest", "left").selectExpr(
