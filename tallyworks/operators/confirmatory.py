@@ -61,8 +61,8 @@ def fit_confirmatory(pairs: DataFrame, by: Sequence[str], model_for: Callable[[d
     """
     matrices = as_matrices(pairs, by, "covariance * (n - 1) / nullif(n, 0)", n="max(n)")
     fits = fit_each(derive(matrices, p="size(items)"), [*by, "n", "p"], partial(_fit_group, model_for=model_for), _FIT)
-    fits = checkpointed(fits)
-    warn_about(fits, "discrepancy IS NULL", [*by, "n"], "confirmatory factor analysis did not converge")
+    fits = derive(checkpointed(fits), converged="discrepancy IS NOT NULL")
+    warn_about(fits, "NOT converged", [*by, "n"], "confirmatory factor analysis did not converge")
     return derive(fits, chi_square="n * discrepancy", groups="1")
 
 

@@ -33,7 +33,7 @@ def parallel_eigenvalues(
     """
     matrices = as_matrices(pairs, by, "correlation", n="max(group_rows)")
     draws = derive(matrices, replicate=f"explode(sequence(0, {replicates}))")
-    spectra = fit_each(draws, [*by, "replicate"], partial(_reduced_spectrum, seed=seed), "spectrum array<double>")
+    spectra = fit_each(draws, [*by, "replicate"], partial(reduced_spectrum, seed=seed), "spectrum array<double>")
     positions = spectra.selectExpr(*by, "replicate", "posexplode(spectrum) AS (place, root)")
     compared = positions.groupBy(*by, *named(position="place + 1")).agg(
         *named(
@@ -140,10 +140,10 @@ def _sum_of(term: str, array: str) -> str:
 def _fit_factors(group: dict) -> dict:
     correlations = matrix_of(group)
     extraction = minimum_residual(correlations, group["k"])
-    loadings = varimax(extraction.loadings)
+    loadings, settled = varimax(extraction.loadings)
     communalities, size = np.sum(loadings**2, 1), len(loadings)
     fit = {
-        "converged": extraction.converged,
+        "converged": extraction.converged and settled,
         "full_items": [item for item, share in zip(group["items"], communalities) if share >= FULL_COMMUNALITY],
         "loadings": loadings.tolist(),
         "variance_share": communalities.mean(),
@@ -161,19 +161,16 @@ def _fit_factors(group: dict) -> dict:
     return fit | {"discrepancy": discrepancy, "log_det": log_det}
 
 
-def _reduced_spectrum(draw: dict, seed: int) -> dict:
+def reduced_spectrum(draw: dict, seed: int) -> dict:
     """Eigenvalues, largest first, with one-factor communalities on the diagonal. Replicate 0 is the observed matrix."""
     size, n, replicate = len(draw["items"]), draw["n"], draw["replicate"]
     if replicate and n > 1:
         correlations = random_correlations(n, size, np.random.default_rng([seed, replicate, n]))
-        # In noise, further starts mainly turn up solutions in which a single item is the whole factor.
-        one_factor = minimum_residual(correlations, 1, starts=1)
     elif not replicate and draw["matrix"]:
         correlations = matrix_of(draw)
-        one_factor = minimum_residual(correlations, 1)
     else:
         return {"spectrum": [None] * size}
-    np.fill_diagonal(correlations, one_factor.loadings**2)
+    np.fill_diagonal(correlations, minimum_residual(correlations, 1).loadings ** 2)
     return {"spectrum": np.linalg.eigvalsh(correlations)[::-1].tolist()}
 
 

@@ -10,6 +10,7 @@ import numpy as np
 
 FULL_COMMUNALITY = 1 - 1e-9
 
+_EXTRACTION_STARTS = 6
 _ROTATION_STARTS = 24
 _MAX_STEPS = 500
 _SETTLED = 1e-10
@@ -23,17 +24,24 @@ class Extraction(NamedTuple):
     loadings: np.ndarray
 
 
+class Rotation(NamedTuple):
+    """Rotated loadings, and whether they had stopped turning."""
+
+    loadings: np.ndarray
+    settled: bool
+
+
 def off_diagonal_residuals(correlations: np.ndarray, loadings: np.ndarray) -> np.ndarray:
     """Observed less fitted correlations, with zeros on the diagonal."""
     return (correlations - loadings @ loadings.T) * (1 - np.eye(len(loadings)))
 
 
-def minimum_residual(correlations: np.ndarray, factors: int, starts: int = 6) -> Extraction:
+def minimum_residual(correlations: np.ndarray, factors: int) -> Extraction:
     """The loadings with least squared off-diagonal residuals and no communality above 1 (Harman and Fukuda 1966)."""
     size = len(correlations)
     random = np.random.default_rng(0)
     trials = []
-    for start in range(starts):
+    for start in range(_EXTRACTION_STARTS):
         uniqueness = random.uniform(0, 1, size) if start else np.zeros(size)
         values, vectors = np.linalg.eigh(correlations - np.diag(uniqueness))
         trials.append(_descend(correlations, vectors[:, -factors:] * np.sqrt(values[-factors:].clip(1e-3))))
@@ -76,14 +84,14 @@ def _descend(correlations: np.ndarray, loadings: np.ndarray) -> Extraction:
     return Extraction(misfit, False, loadings)
 
 
-def varimax(loadings: np.ndarray) -> np.ndarray:
+def varimax(loadings: np.ndarray) -> Rotation:
     """Kaiser's normalized varimax rotation (1958), largest factor first, each signed so that it sums above 0."""
     size, factors = loadings.shape
     lengths = np.linalg.norm(loadings, axis=1, keepdims=True).clip(1e-150)
     turns = np.linalg.qr(np.random.default_rng(0).normal(size=(_ROTATION_STARTS, factors, factors)))[0]
     trials = loadings / lengths @ turns
     for _ in range(_MAX_STEPS):
-        largest_turn = 0.0
+        largest_turns = np.zeros(_ROTATION_STARTS)
         for first, second in combinations(range(factors), 2):
             # With a pair of factors as the complex plane, the best angle has a closed form.
             plane = trials[:, :, first] + 1j * trials[:, :, second]
@@ -91,9 +99,10 @@ def varimax(loadings: np.ndarray) -> np.ndarray:
             angle = np.angle(np.sum(squares * squares, 1) - np.sum(squares, 1) ** 2 / size) / 4
             plane *= np.exp(-1j * angle)[:, None]
             trials[:, :, first], trials[:, :, second] = plane.real, plane.imag
-            largest_turn = max(largest_turn, np.abs(angle).max())
-        if largest_turn < _SETTLED:
+            largest_turns = np.maximum(largest_turns, np.abs(angle))
+        if largest_turns.max() < _SETTLED:
             break
-    best = trials[np.argmax(np.var(trials**2, axis=1).sum(1))] * lengths
+    winner = np.argmax(np.var(trials**2, axis=1).sum(1))
+    best = trials[winner] * lengths
     best = best[:, np.argsort(-np.sum(best**2, 0))]
-    return best * np.where(best.sum(0) < 0, -1, 1)
+    return Rotation(best * np.where(best.sum(0) < 0, -1, 1), bool(largest_turns[winner] < _SETTLED))

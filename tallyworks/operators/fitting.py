@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 _MAX_STEPS = 400
 _MAX_HALVINGS = 10
 _SETTLED, _NEARLY_SETTLED = 1e-10, 1e-6
-_WARNINGS_SHOWN = 100
+_EXAMPLES_SHOWN = 100
 
 
 def fit_each(summaries: DataFrame, keep: Sequence[str], fit: Callable[[dict], dict], results: str) -> DataFrame:
@@ -31,9 +31,10 @@ def fit_each(summaries: DataFrame, keep: Sequence[str], fit: Callable[[dict], di
 
 
 def warn_about(fits: DataFrame, condition: str, columns: Sequence[str], problem: str) -> None:
-    """Log the fits that meet `condition`. Checkpoint `fits` first, or using them afterwards fits them again."""
-    for fit in fits.where(condition).select(*columns).take(_WARNINGS_SHOWN):
-        log.warning("%s: %s", problem, fit.asDict())
+    """Log how many fits meet `condition`, with examples. Checkpoint `fits` first, or using them fits them again."""
+    affected = fits.where(condition).select(*columns)
+    if examples := [fit.asDict() for fit in affected.take(_EXAMPLES_SHOWN)]:
+        log.warning("%s in %d of the fits, such as %s", problem, affected.count(), examples)
 
 
 class Evaluation(NamedTuple):

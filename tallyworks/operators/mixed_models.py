@@ -52,7 +52,8 @@ def fit_mixed_models(wide: DataFrame, design: RepeatedDesign) -> DataFrame:
             "variances array<double>, log_lik double, estimates array<double>, estimate_variances array<double>",
         )
     )
-    warn_about(fits, "log_lik IS NULL", ["model", "n"], "mixed model did not converge")
+    fits = derive(fits, converged="log_lik IS NOT NULL")
+    warn_about(fits, "NOT converged", ["model", "n"], "mixed model did not converge")
     return derive(
         fits,
         df=f"terms + {VARIANCE_PARAMETERS}",

@@ -63,7 +63,7 @@ def fit_linear(observed: DataFrame, model: LinearModel, by: Sequence[str] = ())
         "estimates array<double>, variance_factors array<double>, ss_model double, ss_residual double",
     )
     return derive(
-        fits.where("estimates IS NOT NULL"),
+        checkpointed(fits.where("estimates IS NOT NULL")),
         df=f"n - {len(model.terms)}",
         r_squared="try_divide(ss_model, ss_model + ss_residual)",
         residual_se="sqrt(ss_residual / df)",
@@ -83,7 +83,7 @@ def coefficients(fits: DataFrame, model: LinearModel) -> DataFrame:
 
 def fit_summary(observed: DataFrame, fits: DataFrame, model: LinearModel, by: Sequence[str] = ()) -> DataFrame:
     """Each fit's explained variance, its F test of all slopes, and the exact range and quartiles of its residuals."""
-    fits, slopes = checkpointed(fits), len(model.predictors)
+    slopes = len(model.predictors)
     fitted = " + ".join(f"estimates[{place}] * {term}" for place, term in enumerate(model.design("DOUBLE")))
     residuals = with_group_figures(observed, fits.select(*by, "estimates"), by).selectExpr(
         *by, "copies", f"{model.outcome} - ({fitted}) AS residual"

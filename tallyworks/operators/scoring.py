@@ -5,14 +5,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.expressions import derive, flag, literal, named
-from tallyworks.operators.ranking import top_places
+from tallyworks.functions.expressions import derive, literal, named
+from tallyworks.operators.running import sum_before, with_running
 from tallyworks.sources.folders import checkpointed
+from tallyworks.sources.paths import literal_path
 from tallyworks.sources.tables import constant_table
 
 log = logging.getLogger(__name__)
@@ -20,13 +22,13 @@ log = logging.getLogger(__name__)
 # Weights are shrunk as if drawn from a normal distribution with this deviation, which matters only where rows are few.
 PRIOR_DEVIATION = 0.25
 
-# Each category's most frequent levels get a weight of their own; the others share the baseline.
-WEIGHTED_LEVELS = 20
+# Every level of every category is hashed to one of this many slots, each with a weight. MLlib solves for up to 4,096.
+LEVEL_SLOTS = 4_000
 
 # Weights are kept to this many digits, so the order in which tasks finish cannot change a score.
 WEIGHT_DIGITS = 4
 
-_INTERCEPT = "1"
+_INTERCEPT = "intercept"
 _WEIGHTS_SCHEMA = "term string, weight double"
 
 
@@ -41,9 +43,11 @@ class Measure:
     unit: float
 
     @property
-    def terms(self) -> list[str]:
+    def terms(self) -> dict[str, str]:
+        """The scaled value and the mark of a missing one, by name."""
         known = f"{self.expression} BETWEEN {self.low} AND {self.high}"
-        return [f"IF({known}, (double({self.expression}) - {self.typical}) / {self.unit}, 0)", f"IF({known}, 0, 1)"]
+        scaled = f"IF({known}, (double({self.expression}) - {self.typical}) / {self.unit}, 0)"
+        return {f"value of {self.expression}": scaled, f"lack of {self.expression}": f"IF({known}, 0, 1)"}
 
 
 @dataclass(frozen=True)
@@ -53,26 +57,45 @@ class Features:
     measures: tuple[Measure, ...]
     categories: tuple[str, ...] = ()
 
+    @property
+    def terms(self) -> dict[str, str]:
+        """The numeric terms, by name."""
+        return {name: term for measure in self.measures for name, term in measure.terms.items()}
+
+    @property
+    def slots(self) -> list[str]:
+        """For each category, the slot of a row's level; null is a level too."""
+        return [f"int(pmod(xxhash64({literal(name)}, {name}), {LEVEL_SLOTS}))" for name in self.categories]
+
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A weight per term, each term being a SQL expression over the scored rows."""
+    """Weights for the intercept, for the terms of `features` by name, and for its slots by number."""
 
+    features: Features
     weights: Mapping[str, float]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `probability`, which is never null."""
-        log_odds = " + ".join(f"{literal(weight)} * {term}" for term, weight in sorted(self.weights.items()))
-        return derive(rows, probability=f"1 / (1 + exp(-({log_odds})))")
+        """Add `probability`, which is never null. A level whose slot was not seen in training adds nothing."""
+        by_slot = ",".join(str(self.weights.get(str(slot), 0)) for slot in range(LEVEL_SLOTS))
+        parts = [
+            literal(self.weights[_INTERCEPT]),
+            *(f"{literal(self.weights.get(name, 0))} * {term}" for name, term in self.features.terms.items()),
+            *(f"CAST(split('{by_slot}', ',') AS ARRAY<DOUBLE>)[{slot}]" for slot in self.features.slots),
+        ]
+        return derive(rows, probability=f"1 / (1 + exp(-({' + '.join(parts)})))")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights to a new folder."""
         constant_table(spark, self.weights.items(), _WEIGHTS_SCHEMA).coalesce(1).write.parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Scorecard":
-        """Read what `save` wrote, to score later rows without training again."""
-        return cls(dict(spark.read.schema(_WEIGHTS_SCHEMA).parquet(path).collect()))
+    def load(cls, spark: SparkSession, path: str, features: Features) -> "Scorecard":
+        """Read what `save` wrote for these features. Names in the file are only compared, never run."""
+        weights = dict(spark.read.schema(_WEIGHTS_SCHEMA).parquet(literal_path(path)).collect())
+        if unknown := weights.keys() - {_INTERCEPT, *features.terms, *map(str, range(LEVEL_SLOTS))}:
+            raise ValueError(f"{path} was trained on other features: {sorted(unknown)}")
+        return cls(features, weights)
 
 
 @dataclass(frozen=True)
@@ -99,9 +122,9 @@ def fit_scorecard(train: DataFrame, features: Features) -> Scorecard:
     """Ridge logistic regression of `label` on the features; just the base rate unless both labels occur."""
     count, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, count):
-        return Scorecard({_INTERCEPT: math.log((positives + 0.001) / (count - positives + 0.001))})
-    terms = [term for measure in features.measures for term in measure.terms] + _level_terms(train, features.categories)
-    vectors = train.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")).persist()
+        return Scorecard(features, {_INTERCEPT: math.log((positives + 0.001) / (count - positives + 0.001))})
+    vectors, terms = _encoded(train, features)
+    vectors.persist()
     # Reweighted least squares needs only a few passes. It scales the penalty by the summed variance of the labels.
     penalty = 1 / (PRIOR_DEVIATION**2 * positives * (1 - positives / count))
     try:
@@ -109,28 +132,24 @@ def fit_scorecard(train: DataFrame, features: Features) -> Scorecard:
     finally:
         vectors.unpersist()
     weights = zip([_INTERCEPT, *terms], [model.intercept, *model.coefficients.toArray()])
-    return Scorecard({term: round(float(weight), WEIGHT_DIGITS) for term, weight in weights})
+    return Scorecard(features, {term: round(float(weight), WEIGHT_DIGITS) for term, weight in weights})
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a row labelled 1 has a higher `probability` than one labelled 0, ties counting half.
-
-    Probabilities are compared to five decimals, so at most 100,001 rows are ever ordered.
-    """
-    levels = scored.groupBy(*named(level="floor(probability * 100000)")).agg(
-        *named(positives="double(count_if(label = 1))", negatives="double(count_if(label = 0))")
-    )
-    step = "struct(seen.below + level.negatives, seen.wins + level.positives * (seen.below + level.negatives / 2))"
-    ordered = "sort_array(collect_list(struct(level, positives, negatives)))"
-    wins = f"aggregate({ordered}, struct(0D AS below, 0D AS wins), (seen, level) -> {step}).wins"
-    return levels.selectExpr(f"try_divide({wins}, sum(positives) * sum(negatives))").first()[0]
-
-
-def _level_terms(train: DataFrame, categories: Sequence[str]) -> list[str]:
-    if not categories:
-        return []
-    values = train.selectExpr(f"posexplode(array({', '.join(categories)})) AS (category, level)")
-    counts = values.groupBy("category", "level").agg(*named(row_count="count(*)"))
-    frequent = top_places(counts, ["category"], "row_count", "level", WEIGHTED_LEVELS)
-    levels = sorted(frequent.select("category", "place", "level").collect())
-    return [flag(f"{categories[category]} <=> {literal(level)}") for category, _, level in levels]
+    """The chance that a row labelled 1 has a higher `probability` than one labelled 0, ties counting half."""
+    levels = scored.groupBy("probability").agg(*named(positives="count_if(label = 1)", negatives="count_if(label = 0)"))
+    ranked = with_running(levels, [], ["probability"], below=sum_before("negatives"))
+    wins = "sum(positives * (below + negatives / 2))"
+    return ranked.selectExpr(f"try_divide({wins}, double(sum(positives)) * sum(negatives))").first()[0]
+
+
+def _encoded(train: DataFrame, features: Features) -> tuple[DataFrame, list[str]]:
+    """Each row's label and sparse vector of `features`, and the names of its terms and of the slots in use."""
+    numbers = array_to_vector(F.expr(f"array({', '.join(features.terms.values())})")).alias("numbers")
+    if not features.categories:
+        return train.select("label", numbers.alias("features")), list(features.terms)
+    rows = train.select("label", numbers, *named(slots=f"CAST(array({', '.join(features.slots)}) AS ARRAY<STRING>)"))
+    used = sorted(row[0] for row in rows.selectExpr("explode(slots)").distinct().collect())
+    counted = CountVectorizerModel.from_vocabulary(used, "slots", "levels").transform(rows)
+    assembled = VectorAssembler(inputCols=["numbers", "levels"], outputCol="features").transform(counted)
+    return assembled.select("label", "features"), [*features.terms, *used]

@@ -22,23 +22,25 @@ SECTION_KEYS = {
 }
 
 
-def run_repeated_measures_study(spark: SparkSession, export: str, output: str) -> DataFrame:
+def run_repeated_measures_study(spark: SparkSession, export: str, output: str, long_table: bool = False) -> DataFrame:
     """Write each section's table under `output` and return all of their numbers as one long table.
 
     The tab-separated export is parsed once, into the table `trials`. Summaries use every rating. The models leave out
-    participants who lack one, whose number is logged and stored in `participants`.
+    participants who lack one, whose number is logged and stored in `participants`. No section reads the ratings one to
+    a row, so that eightfold table is written only with `long_table`.
     """
     trials = store(read_delimited(spark, export, RATING_TRIALS, separator="\t"), f"{output}/trials")
     fits = fit_complete_participants(trials)
     incomplete = " OR ".join(f"{column} IS NULL" for column in DESIGN.columns)
     sections = {
-        "ratings_long": to_long(trials, DESIGN),
         "ratings_summary": mean_ratings(trials),
         "mixed_model_fits": fits.selectExpr("model", *MODEL_FIGURES),
         "mixed_model_comparison": likelihood_ratio_tests(fits),
         "mixed_model_effects": contrast_tests(fits, DESIGN),
         "participants": trials.selectExpr("count(*) AS enrolled", f"count_if({incomplete}) AS left_out"),
     }
+    if long_table:
+        sections["ratings_long"] = to_long(trials, DESIGN)
     stored = store_results(spark, sections, output)
     participants = stored["participants"].first()
     log.info("the models leave out %d of %d participants", participants.left_out, participants.enrolled)

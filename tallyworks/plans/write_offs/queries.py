@@ -43,5 +43,5 @@ def write_off_risk_model(
     """
     loans, keep = labelled_loans(*read_tables(spark, folder, "loans", "adjustments")), ["loan_id", "split", "label"]
     if model:
-        return Scorecard.load(spark, model).score(loans).select(*keep, "probability")
+        return Scorecard.load(spark, model, LOAN_FEATURES).score(loans).select(*keep, "probability")
     return train_and_score(loans, LOAN_FEATURES, keep, f"{output_folder(spark, output)}/write_off_model").scores

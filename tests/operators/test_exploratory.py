@@ -69,8 +69,8 @@ def test_varimax_beats_every_angle():
         return np.var(rotated**2 / np.sum(rotated**2, axis=1, keepdims=True), axis=0).sum()
 
     turns = [np.array([[np.cos(a), -np.sin(a)], [np.sin(a), np.cos(a)]]) for a in np.linspace(0, np.pi / 2, 2000)]
-    best = factoring.varimax(loadings)
-    assert criterion(best) >= max(criterion(loadings @ turn) for turn in turns)
+    best, settled = factoring.varimax(loadings)
+    assert settled and criterion(best) >= max(criterion(loadings @ turn) for turn in turns)
     np.testing.assert_allclose(best @ best.T, loadings @ loadings.T, atol=1e-12)
 
 
@@ -91,3 +91,20 @@ def test_drawn_correlations_are_those_of_random_rows(n):
     computed = [np.linalg.eigvalsh(np.corrcoef(random.normal(size=(9, n)))) for _ in range(3000)]
     for share in (0.5, 0.95):
         np.testing.assert_allclose(np.quantile(drawn, share, 0), np.quantile(computed, share, 0), rtol=0.04, atol=1e-9)
+
+
+def test_a_rotation_that_has_not_settled_says_so(monkeypatch):
+    loadings = factoring.minimum_residual(SAMPLE, 3).loadings
+    monkeypatch.setattr(factoring, "_MAX_STEPS", 1)
+    assert not factoring.varimax(loadings).settled
+
+
+def test_random_data_is_searched_as_thoroughly_as_the_observed():
+    def first_root(replicate: int, matrix: list | None = None) -> float:
+        draw = {"items": list(range(30)), "n": 4000, "replicate": replicate, "matrix": matrix}
+        return exploratory.reduced_spectrum(draw, seed=7)["spectrum"][0]
+
+    drawn = [first_root(replicate) for replicate in range(1, 21)]
+    matrices = (exploratory.random_correlations(4000, 30, np.random.default_rng([7, n, 4000])) for n in range(1, 21))
+    assert drawn == [first_root(0, matrix.ravel().tolist()) for matrix in matrices]
+    assert np.quantile(drawn, 0.95) == pytest.approx(0.314, abs=5e-4)

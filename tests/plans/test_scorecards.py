@@ -5,7 +5,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from tallyworks.operators.scoring import Features, Measure, train_and_score
+from tallyworks.operators.scoring import Features, Measure, Scorecard, area_under_roc, fit_scorecard, train_and_score
 from tallyworks.plans.applications.approval import APPLICATION_FEATURES, labelled_applications
 from tallyworks.plans.applications.queries import approval_model
 from tallyworks.plans.definitions import definition
@@ -39,7 +39,7 @@ def test_approval_model_beats_the_credit_score_and_repeats_itself(spark, tmp_pat
     rows = labelled_applications(*read_tables(spark, folder, "applications", "credit_reports"))
     run = train_and_score(rows.repartition(5), APPLICATION_FEATURES, keep, str(tmp_path / "model"))
     test = run.scores.where("split = 'test'").toPandas()
-    assert run.test_auc == pytest.approx(ranked_auc(test.label, test.probability), abs=1e-4)
+    assert run.test_auc == pytest.approx(ranked_auc(test.label, test.probability), abs=1e-12)
     scored = test.dropna()
     assert ranked_auc(scored.label, scored.probability) > ranked_auc(scored.label, scored.account_score)
     assert_same_rows(approval_model(spark, folder), run.scores, tolerance=0)
@@ -60,3 +60,22 @@ def test_without_both_labels_the_base_rate_is_the_score(spark, tmp_path, split,
     run = train_and_score(rows, Features((Measure("id", 0, 9, 1, 1),)), ["id"], str(tmp_path / "model"))
     assert [row.probability for row in run.scores.collect()] == pytest.approx([expected] * 3, abs=1e-3)
     assert run.test_auc is None
+
+
+def test_the_rarest_of_many_levels_moves_a_score(spark):
+    rows = spark.range(1520).selectExpr("id", "string(id div 50) AS level", "int(id >= 1500 OR id % 5 = 0) AS label")
+    scorecard = fit_scorecard(rows, Features((Measure("id % 2", 0, 1, 0, 1),), ("level",)))
+    scores = dict(scorecard.score(rows).groupBy("level").avg("probability").collect())
+    assert scores.pop("30") > 1.3 * max(scores.values())
+
+
+def test_the_area_tells_apart_scores_that_barely_differ(spark):
+    rows = [(1, 9e-6), (1, 1e-6), (0, 1e-6), (0, 9e-7)]
+    assert area_under_roc(spark.createDataFrame(rows, "label int, probability double")) == 0.875
+
+
+def test_text_in_a_saved_model_is_never_run(spark, tmp_path):
+    # The tampering is made up for the test.
+    Scorecard(APPLICATION_FEATURES, {"intercept": 0.0, "raise_error('run')": 1.0}).save(spark, f"{tmp_path}/model")
+    with pytest.raises(ValueError, match="other features"):
+        Scorecard.load(spark, f"{tmp_path}/model", APPLICATION_FEATURES)
