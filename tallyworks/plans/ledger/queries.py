@@ -9,8 +9,11 @@ from tallyworks.functions.expressions import named
 from tallyworks.plans.ledger import payments, statements
 from tallyworks.plans.ledger.audit import audit_ledgers
 from tallyworks.plans.ledger.days import calendar_table
+from tallyworks.plans.ledger.maintenance import compact_ledger
 from tallyworks.plans.ledger.totals import counted_adjustments, counted_entries, paid_to_date
 from tallyworks.plans.policy import AS_OF, FIRST_MONTH, LAST_MONTH, STANDARD_POLICY, Policy
+from tallyworks.sources.batches import AppendTable
+from tallyworks.sources.schemas import BANK_TRANSACTIONS
 from tallyworks.sources.tables import read_table, read_tables
 
 LEDGERS = ("bank_transactions", "adjustments")
@@ -78,3 +81,8 @@ def approx_payment_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_paying_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate number of distinct loans that paid in each month, each year and overall."""
     return payments.paying_loans(read_table(spark, folder, "bank_transactions"))
+
+
+def run_ledger_compaction(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the small files of a stored bank ledger, such as `bank_landing/ledger`, and report its rows and files."""
+    return compact_ledger(AppendTable(spark, table, BANK_TRANSACTIONS))

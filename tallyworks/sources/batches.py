@@ -1,19 +1,24 @@
-"""Parquet tables that are fed by numbered batches, each of which counts exactly once.
+"""Parquet tables that are fed by numbered batches, each of which counts exactly once. One writer at a time.
 
-A batch is stored as one of the table's `versions`, whose name carries the batch's number. The rows and the record of
-their batch thus appear together: a stopped batch is not seen and a repeated one is skipped. One writer at a time.
+A batch's rows and the record that it was applied appear together, in one of the table's `manifests`: a stopped batch
+is not seen and a repeated one is skipped. Parts are merged as they pile up, so late batches cost no more.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.expressions import derive, named
-from tallyworks.sources import versions
+from tallyworks.functions.expressions import derive, is_in, named
+from tallyworks.sources import manifests, paths
+from tallyworks.sources.manifests import Manifest, Part
 from tallyworks.sources.schemas import conform
 
+FILE_BYTES = 256 << 20
+KEY_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class _BatchTable:
@@ -22,38 +27,66 @@ class _BatchTable:
     schema: StructType
 
     def applied_batches(self) -> list[int]:
-        """The batches that the table holds."""
-        return [version.batch for version in self._completed()]
-
-    def _completed(self) -> list[versions.Version]:
-        return versions.completed_versions(self.spark, self.path)
-
-    def _current(self) -> list[versions.Version]:
-        return versions.current_versions(self._completed())
+        """The batches that the table holds, in ascending order."""
+        return [batch for first, last in self._manifest().batches for batch in range(first, last + 1)]
 
-    def _rows(self, stored: Sequence[versions.Version]) -> DataFrame:
-        return versions.read_versions(self.spark, self.path, stored, self.schema)
-
-    def _store(self, rows: DataFrame, batch: int, after: Sequence[versions.Version], replaces: bool = False) -> bool:
-        if versions.completed_versions(self.spark, self.path, batch):
-            return False
-        folder = f"{self.path}/version={versions.next_version(after, replaces, batch)}"
-        conform(rows, self.schema).write.parquet(folder)
-        versions.mark_complete(self.spark, folder)
-        return True
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced parts and stopped writes, which the table no longer needs for anything."""
+        manifest = self._manifest()
+        current, being_written = {part.name for part in manifest.parts}, _part_prefix(manifest)
+        folders = (name for name in paths.names_in(self.spark, self.path) if "part=" < name < being_written)
+        return [f"{self.path}/{name}" for name in folders if name not in current]
+
+    def _manifest(self) -> Manifest:
+        return manifests.latest(self.spark, self.path)
+
+    def _rows(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """The rows of some parts, each with the name of its `part`; later parts sort higher."""
+        with_part = StructType(list(schema)).add("part", "string")
+        if not parts:
+            return self.spark.createDataFrame([], with_part)
+        reader = self.spark.read.schema(with_part).option("basePath", self.path)
+        return reader.parquet(*(paths.literal_path(f"{self.path}/{part.name}") for part in parts))
+
+    def _store(self, rows: DataFrame, manifest: Manifest, replaced: Sequence[Part] = ()) -> Manifest:
+        name = _part_prefix(manifest) + uuid.uuid4().hex[:12]
+        rows.write.parquet(f"{self.path}/{name}")
+        level = max((part.level + 1 for part in replaced), default=0)
+        added = Part(name, level, *paths.files_and_bytes(self.spark, f"{self.path}/{name}"))
+        parts = (*(part for part in manifest.parts if part not in replaced), added)
+        return manifests.commit(self.spark, self.path, replace(manifest, parts=parts))
 
 
 @dataclass(frozen=True)
 class AppendTable(_BatchTable):
-    """A table that keeps every row of every batch. Their order does not matter, so none has to look at the others."""
+    """A table that keeps every row of every batch. Each `merge_every` parts of one level become one of the next."""
+
+    merge_every: int = 16
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._rows(self._current()).drop("version")
+        return self._rows(self._manifest().parts, self.schema).drop("part")
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add `rows`. Returns false, changing nothing, for a batch applied before."""
-        return self._store(rows, batch, after=[])
+        manifest, level = self._manifest(), 0
+        if manifest.has_batch(batch):
+            return False
+        manifest = self._store(conform(rows, self.schema), manifest.with_batch(batch))
+        while len(alike := [part for part in manifest.parts if part.level == level]) >= self.merge_every:
+            manifest, level = self._merge(alike, manifest, FILE_BYTES), level + 1
+        return True
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the parts whose files average under half of `file_bytes` as one part with files of that size."""
+        manifest = self._manifest()
+        small = [part for part in manifest.parts if 2 * part.size < part.files * file_bytes]
+        if sum(part.files for part in small) > 1:
+            self._merge(small, manifest, file_bytes)
+
+    def _merge(self, parts: Sequence[Part], manifest: Manifest, file_bytes: int) -> Manifest:
+        files = 1 + sum(part.size for part in parts) // file_bytes
+        return self._store(self._rows(parts, self.schema).drop("part").coalesce(files), manifest, parts)
 
 
 @dataclass(frozen=True)
@@ -61,7 +94,7 @@ class KeyedTable(_BatchTable):
     """A table with one current row per key, null being a key like any other.
 
     A batch writes only its changed rows. So that reading stays cheap, every `rewrite_every` batches one writes the
-    whole table instead.
+    whole table instead. Rows carry the hash bucket of their key, by which a batch reads only those it may change.
     """
 
     keys: Sequence[str]
@@ -69,38 +102,50 @@ class KeyedTable(_BatchTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        current = self._current()
-        return self._newest(self._rows(current)) if len(current) > 1 else self._rows(current).drop("version")
+        parts = self._manifest().parts
+        rows = self._rows(parts, self.schema)
+        return self._newest(rows) if len(parts) > 1 else rows.drop("part")
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:
         """Replace or insert `rows`, one per key. Returns false, changing nothing, for a batch applied before."""
-        current = self._current()
-        if len(current) < self.rewrite_every:
-            return self._store(rows, batch, current)
-        everything = self._rows(current).unionByName(conform(rows, self.schema), allowMissingColumns=True)
-        return self._store(self._newest(everything), batch, current, replaces=True)
+        manifest, rows = self._manifest(), conform(rows, self.schema)
+        if manifest.has_batch(batch):
+            return False
+        replaced = manifest.parts if len(manifest.parts) >= self.rewrite_every else ()
+        if replaced:
+            rows = self._newest(self._rows(replaced, self.schema).unionByName(rows, allowMissingColumns=True))
+        self._store(self._bucketed(rows).sortWithinPartitions("_bucket"), manifest.with_batch(batch), replaced)
+        return True
+
+    def stored_rows_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of `rows`. The scan skips what lies outside their buckets."""
+        wanted, key = self._bucketed(rows.to(self.schema)), f"struct({', '.join(self.keys)})"
+        buckets = sorted(row[0] for row in wanted.select("_bucket").distinct().collect())
+        stored = self._rows(self._manifest().parts, wanted.schema.toNullable()).where(is_in("_bucket", buckets))
+        touched = derive(stored, _key=key).join(derive(wanted, _key=key), "_key", "left_semi")
+        return self._newest(touched.drop("_key", "_bucket"))
 
     def accumulate(self, increments: DataFrame, batch: int, combine: Mapping[str, str]) -> bool:
         """Upsert `increments` folded into their keys' stored rows, by the aggregate function named for each column."""
-        current = self._current()
-        if not current:
+        manifest = self._manifest()
+        if manifest.has_batch(batch) or not manifest.parts:
             return self.upsert(increments, batch)
-        key = f"struct({', '.join(self.keys)})"
         totals = named(**{name: f"{function}({name})" for name, function in combine.items()})
         increments.persist()
         try:
-            touched = derive(self._rows(current), _key=key).join(derive(increments, _key=key), "_key", "left_semi")
-            both = self._newest(touched.drop("_key")).unionByName(increments)
+            both = self.stored_rows_for(increments).unionByName(increments)
             return self.upsert(both.groupBy(*self.keys).agg(*totals), batch)
         finally:
             increments.unpersist()
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that are no longer read. Removing one also forgets that its batch was applied."""
-        completed = self._completed()
-        return [version.folder for version in completed[: -len(versions.current_versions(completed))]]
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, _bucket=f"int(pmod(xxhash64({', '.join(self.keys)}), {KEY_BUCKETS}))")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's row of the latest version; a row without a version is about to be stored and beats them all."""
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC NULLS FIRST)"
-        return derive(rows, _age=age).where("_age = 1").drop("_age", "version")
+        """Each key's row of the latest part; a row without a part is about to be stored and beats them all."""
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY part DESC NULLS FIRST)"
+        return derive(rows, _age=age).where("_age = 1").drop("_age", "part")
+
+
+def _part_prefix(manifest: Manifest) -> str:
+    return f"part={manifest.number + 1:012d}_"

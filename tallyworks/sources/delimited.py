@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from tallyworks.sources.paths import literal_path
+
 MISSING = "NA"
 
 # Quotes are doubled inside quoted text, backslashes are ordinary characters and outer spaces belong to the value.
@@ -26,13 +28,14 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, separator
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
     reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=bool(texts))
     # With column pruning, only the header names of the columns that a query uses would be checked.
-    rows = reader.options(enforceSchema=False, columnPruning=False, mode="FAILFAST").csv(path)
+    rows = reader.options(enforceSchema=False, columnPruning=False, mode="FAILFAST").csv(literal_path(path))
     return rows.replace("", None, texts) if texts else rows
 
 
 def infer_schema(spark: SparkSession, path: str, separator: str = ",") -> StructType:
     """The schema of an export that has no declared one, at the cost of an extra pass over it."""
-    return spark.read.options(**_DIALECT, sep=separator, multiLine=True, inferSchema=True).csv(path).schema
+    reader = spark.read.options(**_DIALECT, sep=separator, multiLine=True, inferSchema=True)
+    return reader.csv(literal_path(path)).schema
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:

@@ -1,21 +1,14 @@
 """Paths on whatever file system the session is configured for. A path is always a name, never a pattern."""
 
 import re
-from typing import NamedTuple
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _PATTERN_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
-class Entry(NamedTuple):
-    """A file or folder inside another."""
-
-    name: str
-    is_folder: bool
-    size: int
-
-
 def literal_path(path: str) -> str:
     """`path` as Spark's readers need it, which would otherwise take brackets, braces and stars for a pattern."""
     return _PATTERN_CHARACTERS.sub(r"\\\g<0>", path)
@@ -33,11 +26,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """What a folder holds, by name; nothing if there is no such folder."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if there is no such folder."""
+    files, located = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(located)) if files.exists(located) else []
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of data files in a folder that Spark has written, and their size."""
+    files, located = locate(spark, folder)
+    summary = files.getContentSummary(located)
+    return summary.getFileCount() - exists(spark, f"{folder}/_SUCCESS"), summary.getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
     files, located = locate(spark, folder)
-    listed = files.listStatus(located) if files.exists(located) else ()
-    return sorted(Entry(status.getPath().getName(), status.isDirectory(), status.getLen()) for status in listed)
+    files.mkdirs(located)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    files, located = locate(spark, target)
+    files.mkdirs(located.getParent())
+    if files.exists(located) or not files.rename(locate(spark, source)[1], located):
+        raise OSError(f"could not move {source} to {target}; is another job writing there?")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    files, located = locate(spark, draft)
+    with closing(files.create(located, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, located = locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def locate(spark: SparkSession, path: str):

@@ -1,6 +1,6 @@
-"""A Parquet table that holds one snapshot per date."""
+"""An ordinary Parquet table, partitioned by date, that holds one snapshot per date."""
 
-from collections import defaultdict
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,18 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.expressions import derive, is_in, literal, named
-from tallyworks.sources import versions
+from tallyworks.functions.expressions import is_in, literal, named
+from tallyworks.sources import paths
 from tallyworks.sources.schemas import conform
 
+_LOCATION_PROPERTY = "tallyworks.snapshots"
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table partitioned by its column `date`, for one writer at a time. Rows are matched to `schema` by name.
 
-    Each date is a series of `versions`, so it changes from one whole snapshot to the next in a single step. A write
-    that stops keeps the earlier snapshot and can simply be repeated. Read the table through `read`, which passes
-    over replaced and unfinished versions.
+    Its folder holds the current rows and nothing else, so any tool can read it. A snapshot is written in the folder
+    `<path>_history` and moved in once it is whole; the one that it replaces is moved there and kept. A write that
+    stops leaves each of its dates old, new or absent, never mixed, and can simply be repeated.
     """
 
     spark: SparkSession
@@ -28,44 +30,59 @@ class SnapshotTable:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of the given dates, or of all."""
-        stored = self._versions_by_date()
-        wanted = stored.keys() if days is None else stored.keys() & days
-        current = [version for day in sorted(wanted) for version in versions.current_versions(stored[day])]
-        return versions.read_versions(self.spark, self.path, current, self.schema).drop("version")
+        folders = [f"{self.path}/date={day}" for day in self.dates() if days is None or day in days]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(paths.literal_path, folders)).to(self.schema)
 
     def dates(self) -> list[date]:
         """The dates that have been written, empty snapshots included."""
-        return sorted(self._versions_by_date())
+        names = paths.names_in(self.spark, self.path)
+        return [date.fromisoformat(name.removeprefix("date=")) for name in names if name.startswith("date=")]
 
     def replace(self, days: Sequence[date], rows: DataFrame) -> int:
         """Make `rows` the whole content of the given dates, leave other dates alone, and return the rows written."""
-        return self._write(days, rows, replaces=True)
+        return self._write(days, rows, kept=None)
 
     def append(self, days: Sequence[date], rows: DataFrame) -> int:
-        """Add `rows` to what the given dates already hold, and return the rows written."""
-        return self._write(days, rows, replaces=False)
+        """Add `rows` to what the given dates already hold, and return the rows added."""
+        return self._write(days, rows, kept=self.read(days))
+
+    def publish(self, name: str) -> DataFrame:
+        """Enter the table in the session's catalog, or bring its entry up to date, without reading or copying a row.
+
+        A name that was published from another folder moves here. One that belongs to any other table is refused.
+        """
+        location, sql = paths.qualified(self.spark, self.path), self.spark.sql
+        if self.spark.catalog.tableExists(name):
+            published_from = dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LOCATION_PROPERTY)
+            if not published_from:
+                raise ValueError(f"{name} exists and is not a published snapshot table")
+            if published_from != location:
+                # The table is external, so this drops its name and leaves its files.
+                sql(f"DROP TABLE {name}")
+        paths.make_folder(self.spark, self.path)
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet PARTITIONED BY (date) "
+            f"LOCATION {literal(location)} TBLPROPERTIES ({literal(_LOCATION_PROPERTY)} = {literal(location)})"
+        )
+        self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced snapshots, which a retention job may remove."""
-        series = self._versions_by_date().values()
-        return [old.folder for writes in series for old in writes if old not in versions.current_versions(writes)]
+        """One folder per earlier write, with the snapshots that it replaced. The table does not need them."""
+        return [f"{self.path}_history/{name}" for name in paths.names_in(self.spark, f"{self.path}_history")]
 
-    def _write(self, days: Sequence[date], rows: DataFrame, replaces: bool) -> int:
-        version = versions.next_version(self._completed(), replaces)
+    def _write(self, days: Sequence[date], rows: DataFrame, kept: DataFrame | None) -> int:
         stray = "raise_error('a row is dated ' || coalesce(string(date), 'null') || ', which is not being written')"
         checked = conform(rows, self.schema).where(f"IF({is_in('date', days)}, true, {stray})")
-        written = Observation()
-        counted = derive(checked, version=literal(version)).observe(written, *named(row_count="count(*)"))
-        counted.write.mode("append").partitionBy("date", "version").parquet(self.path)
-        for day in sorted(set(days)):
-            versions.mark_complete(self.spark, f"{self.path}/date={day}/version={version}")
+        written, home = Observation(), f"{self.path}_history/{uuid.uuid4().hex}"
+        counted = checked.observe(written, *named(row_count="count(*)"))
+        (counted if kept is None else counted.union(kept)).write.partitionBy("date").parquet(f"{home}/new")
+        for partition in sorted({f"date={day}" for day in days}):
+            paths.make_folder(self.spark, f"{home}/new/{partition}")
+            if paths.exists(self.spark, f"{self.path}/{partition}"):
+                paths.move(self.spark, f"{self.path}/{partition}", f"{home}/replaced/{partition}")
+            paths.move(self.spark, f"{home}/new/{partition}", f"{self.path}/{partition}")
         return written.get["row_count"]
-
-    def _completed(self) -> list[versions.Version]:
-        return versions.completed_versions(self.spark, f"{self.path}/date=*")
-
-    def _versions_by_date(self) -> dict[date, list[versions.Version]]:
-        by_date = defaultdict(list)
-        for version in self._completed():
-            by_date[date.fromisoformat(version.folder.split("/")[-2].removeprefix("date="))].append(version)
-        return by_date

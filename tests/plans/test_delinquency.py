@@ -13,7 +13,7 @@ from tallyworks.plans.delinquency import jobs, queries
 from tallyworks.plans.delinquency.positions import LoanBook, exclusions
 from tallyworks.plans.delinquency.snapshot import MONTH_END_SCHEMA, arrears, month_end_snapshots, snapshot
 from tallyworks.plans.policy import Policy, Renegotiation
-from tallyworks.sources import versions
+from tallyworks.sources import paths
 from tests.support import assert_same_rows, keyed, run_sql, table
 
 FRIDAY = date(2020, 8, 14)
@@ -151,14 +151,15 @@ def test_a_rerun_stores_one_copy_and_keeps_other_dates(book, loans, tmp_path):
     runs = [jobs.upload_snapshot(book, str(tmp_path), "daily", date(2020, 8, day)) for day in (17, 18, 18)]
     assert [(run.stamp.day, run.rows_written) for run in runs] == [(day, len(loans)) for day in (13, 14, 14)]
     assert runs[-1].table.read().count() == 2 * len(loans)
-    assert [path.name for path in tmp_path.iterdir()] == ["delinquency_daily"]
+    assert book.loans.sparkSession.read.parquet(runs[-1].table.path).count() == 2 * len(loans)
+    assert {path.name for path in tmp_path.iterdir()} == {"delinquency_daily", "delinquency_daily_history"}
 
 
 def test_a_backfill_keeps_finished_dates_and_redoes_a_stopped_one(book, tmp_path, monkeypatch):
     closes = month_ends(date(2019, 12, 1), date(2020, 3, 1))
     finished = jobs.backfill_month_ends(book, str(tmp_path), closes[0], closes[1]).inputFiles()
     with monkeypatch.context() as stopped:
-        stopped.setattr(versions, "mark_complete", lambda *_: None)
+        stopped.setattr(paths, "move", lambda *_: None)
         jobs.backfill_month_ends(book, str(tmp_path), closes[0], closes[2])
     completed = jobs.backfill_month_ends(book, str(tmp_path), closes[0], closes[-1], months_per_pass=1)
     assert set(finished) < set(completed.inputFiles())

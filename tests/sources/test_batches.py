@@ -1,7 +1,12 @@
+import shutil
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
-from tallyworks.sources import versions
-from tallyworks.sources.batches import KeyedTable
+from tallyworks.plans.ledger.maintenance import compact_ledger
+from tallyworks.sources import manifests, paths
+from tallyworks.sources.batches import AppendTable, KeyedTable
 from tallyworks.sources.schemas import COUNT, TEXT, schema_of
 
 SCHEMA = schema_of(name=TEXT, total=COUNT)
@@ -9,29 +14,77 @@ SCHEMA = schema_of(name=TEXT, total=COUNT)
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"], rewrite_every=2)
+    return KeyedTable(spark, str(tmp_path / "run[1]"), SCHEMA, ["name"], rewrite_every=2)
 
 
 def add(table: KeyedTable, batch: int, increments: dict) -> bool:
     return table.accumulate(table.spark.createDataFrame(list(increments.items()), SCHEMA), batch, {"total": "sum"})
 
 
+def after_retention(table: KeyedTable | AppendTable) -> KeyedTable | AppendTable:
+    """A copy of the table without its obsolete folders."""
+    obsolete = [Path(folder).name for folder in table.obsolete_folders()]
+    assert obsolete
+    return replace(table, path=shutil.copytree(table.path, f"{table.path} copy", ignore=lambda *_: obsolete))
+
+
 def test_batches_apply_once_across_a_rewrite(totals):
     assert totals.read().collect() == []
     increments = {5: {"a": 1, None: 1}, 3: {"a": 2, "b": 2}, 9: {None: 4}, 10: {"b": 8}}
     deliveries = [(batch, increments[batch]) for batch in (5, 3, 3, 9, 10, 5)]
     assert [add(totals, *delivery) for delivery in deliveries] == [True, True, False, True, True, False]
     assert dict(totals.read().collect()) == {"a": 3, "b": 10, None: 5}
-    assert totals.applied_batches() == [5, 3, 9, 10]
+    assert totals.applied_batches() == [3, 5, 9, 10]
     still_read = {path.rpartition("/")[0] for path in totals.read().inputFiles()}
     assert len(still_read) == len(totals.obsolete_folders()) == 2
 
 
-def test_a_batch_stopped_before_its_marker_is_not_seen(totals, monkeypatch):
+def test_a_batch_stopped_before_its_manifest_is_not_seen(totals, monkeypatch):
     add(totals, 1, {"a": 1})
     with monkeypatch.context() as stopped:
-        stopped.setattr(versions, "mark_complete", lambda *_: None)
+        stopped.setattr(manifests, "commit", lambda *_: None)
         add(totals, 2, {"a": 2})
     assert dict(totals.read().collect()) == {"a": 1}
     assert add(totals, 2, {"a": 2})
     assert dict(totals.read().collect()) == {"a": 3}
+
+
+def test_a_batch_is_remembered_after_its_folder_has_gone(totals):
+    for batch in (1, 2, 3):
+        add(totals, batch, {"a": 10})
+    kept = after_retention(totals)
+    assert not add(kept, 2, {"a": 10})
+    assert dict(kept.read().collect()) == {"a": 30}
+
+
+def test_a_batch_reads_only_its_own_buckets(spark, totals, capsys):
+    add(totals, 1, {str(number): number for number in range(100)})
+    stored = totals.stored_rows_for(spark.createDataFrame([("7", 0), ("8", 0), ("new", 0)], SCHEMA))
+    stored.explain()
+    assert "PushedFilters: [In(_bucket" in capsys.readouterr().out
+    assert dict(stored.collect()) == {"7": 7, "8": 8}
+
+
+def test_the_work_of_a_batch_does_not_grow_with_those_before_it(spark, tmp_path, monkeypatch):
+    ledger, row = AppendTable(spark, str(tmp_path), SCHEMA, merge_every=3), spark.sql("SELECT 'a' name, 1L total")
+    monkeypatch.setattr(paths, "names_in", lambda *_: pytest.fail("the table's folder was listed"))
+    parts = []
+    for batch in range(10):
+        ledger.append(row, batch)
+        parts.append(len(manifests.latest(spark, ledger.path).parts))
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert manifests.latest(spark, ledger.path).batches == ((0, 9),)
+    assert ledger.read().count() == 10
+
+
+def test_compaction_can_be_stopped_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    ledger, rows = AppendTable(spark, str(tmp_path / "ledger"), SCHEMA), [("a", 1), ("a", 1), (None, None)]
+    for batch in range(3):
+        ledger.append(spark.createDataFrame(rows, SCHEMA).coalesce(1), batch)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(manifests, "commit", lambda *_: None)
+        ledger.compact()
+    assert compact_ledger(ledger).collect() == [("before", 9, 3), ("after", 9, 1)]
+    kept = after_retention(ledger)
+    assert not kept.append(spark.createDataFrame(rows, SCHEMA), 1)
+    assert kept.read().collect() == rows * 3

@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallyworks.sources import versions
+from tallyworks.sources import paths
 from tallyworks.sources.schemas import DATE, ID, TEXT, schema_of
 from tallyworks.sources.snapshots import SnapshotTable
 
@@ -15,7 +15,7 @@ FIRST_ROWS = [(1, MONDAY, "first"), (2, TUESDAY, "first")]
 
 @pytest.fixture
 def snapshots(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "table"), SCHEMA)
+    table = SnapshotTable(spark, str(tmp_path / "run[1]"), SCHEMA)
     assert table.dates() == []
     assert table.replace([MONDAY, TUESDAY], spark.createDataFrame(FIRST_ROWS, SCHEMA)) == 2
     return table
@@ -26,7 +26,8 @@ def test_a_date_is_replaced_by_column_name(spark, snapshots):
     assert [snapshots.replace([TUESDAY], corrected) for _ in range(2)] == [1, 1]
     assert sorted(snapshots.read().collect()) == [FIRST_ROWS[0], (3, TUESDAY, "second")]
     assert snapshots.append([TUESDAY], corrected) == 1
-    assert snapshots.read([TUESDAY]).count() == len(snapshots.obsolete_folders()) == 2
+    assert (snapshots.read([TUESDAY]).count(), len(snapshots.obsolete_folders())) == (2, 4)
+    assert sorted(row.id for row in spark.read.parquet(paths.literal_path(snapshots.path)).collect()) == [1, 3, 3]
 
 
 def test_a_missing_column_is_refused(spark, snapshots):
@@ -41,8 +42,8 @@ def test_an_empty_snapshot_clears_its_date(spark, snapshots):
     assert snapshots.dates() == [MONDAY, TUESDAY]
 
 
-def test_a_write_stopped_before_its_marker_is_not_seen(spark, snapshots, monkeypatch):
-    monkeypatch.setattr(versions, "mark_complete", lambda *_: None)
+def test_a_write_stopped_before_it_is_moved_in_is_not_seen(spark, snapshots, monkeypatch):
+    monkeypatch.setattr(paths, "move", lambda *_: None)
     snapshots.replace([TUESDAY], spark.createDataFrame([(3, TUESDAY, "second")], SCHEMA))
     assert sorted(snapshots.read().collect()) == FIRST_ROWS
 
@@ -59,3 +60,19 @@ def test_a_failed_write_changes_nothing(spark, snapshots, day, note):
     with pytest.raises((PySparkException, Py4JJavaError)):
         snapshots.replace([TUESDAY], spark.range(0, 8, 1, 4).selectExpr("id", f"{day} AS date", f"{note} AS note"))
     assert sorted(snapshots.read().collect()) == FIRST_ROWS
+
+
+def test_a_write_stopped_between_its_two_moves_can_be_repeated(spark, snapshots, monkeypatch):
+    corrected, move = spark.createDataFrame([(3, TUESDAY, "second")], SCHEMA), paths.move
+    with monkeypatch.context() as stopped:
+        stopped.setattr(paths, "move", lambda _, source, target: "/new/" in source or move(spark, source, target))
+        snapshots.replace([TUESDAY], corrected)
+    assert snapshots.read().collect() == FIRST_ROWS[:1]
+    snapshots.replace([TUESDAY], corrected)
+    assert sorted(snapshots.read().collect()) == [FIRST_ROWS[0], (3, TUESDAY, "second")]
+
+
+def test_the_name_of_another_table_is_not_taken(spark, snapshots):
+    spark.range(1).write.saveAsTable("taken")
+    with pytest.raises(ValueError, match="not a published snapshot table"):
+        snapshots.publish("taken")
