@@ -1,77 +1,45 @@
-"""Joins that stay balanced when one key, or the missing key, holds a large share of the rows.
+"""Joins on keys of which one, or the missing one, may hold a large share of the rows. Other joins are plain.
 
-A side is broadcast only once it has been measured to be small, by Spark or by `lookup_in_list`.
+Spark decides what to broadcast and splits the partitions that turn out large. These functions only shape a join so
+that it can, with deterministic expressions that leave filters free to reach the scans.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyworks.functions.expressions import derive, is_in, named
+from tallyworks.functions.expressions import derive, named
 
-# About 50 MB as a hash table of ids.
-MAX_BROADCAST_KEYS = 1_000_000
+# Where adaptive execution is off, a number above 1 spreads every key over that many tasks, and repeats the other side.
+SALTS_SETTING = "spark.tallyworks.join.salts"
 
-# A key with more rows than this is hot. The hottest ones, found in a sample, are each spread over `SALTS` join keys.
-HOT_KEY_ROWS = 20_000
-HOTTEST_KEYS = 500
-SALTS = 1024
-SAMPLED_SHARE = 0.002
 
-
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the hottest values of `key`, estimated from that one column. Ask an input table, not a join of it.
-
-    They only steer how `lookup` spreads its work; its result is the same whatever the list holds.
-    """
-    sampled = rows.where(f"{key} IS NOT NULL").selectExpr(f"hash({key}) AS key").sample(SAMPLED_SHARE, seed=0)
-    hot = sampled.groupBy("key").count().where(f"count > {HOT_KEY_ROWS * SAMPLED_SHARE}")
-    return [row.key for row in hot.orderBy(F.desc("count")).take(HOTTEST_KEYS)]
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence[int] = ()) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join of `rows` to `table` on `key`. The columns of `rows` stay in front.
 
-    Rows without a key match nothing, yet would all be shuffled to one task, so they are salted. So are the rows of
-    the given `hot_keys`, whose rows in `table` are repeated for every salt. Salts come from the first other column of
-    `rows`, which should be one that varies, such as their own id.
+    Rows without a key match nothing, yet would all be shuffled to one task, so they are salted. Salts come from the
+    first other column of `rows`, which should be one that varies, such as their own id.
 
-    The salt also gives both sides a shuffle that serves this join alone. That lets adaptive execution split any other
-    large partition, which it will not do for a join that shares its partitioning with an aggregate or another join.
+    The salt also gives both sides a shuffle that serves this join alone. That lets adaptive execution split a hot
+    key's partition, which it will not do for a join that shares its partitioning with an aggregate or another join.
     """
     varied = next((name for name in rows.columns if name != key), key)
     row_salt, table_salt = f"IF({key} IS NULL, hash({varied}), hash({key}))", f"hash({key})"
-    if hot:
-        is_hot = is_in(f"hash({key})", hot)
-        # The task's number tells identical rows apart and, unlike a random salt, is the same when the task is retried.
-        row_salt = f"IF({is_hot}, pmod(hash({varied}, spark_partition_id()), {SALTS}), {row_salt})"
-        table_salt = f"explode(IF({is_hot}, sequence(0, {SALTS - 1}), array({table_salt})))"
+    if (salts := int(rows.sparkSession.conf.get(SALTS_SETTING, "1"))) > 1:
+        row_salt, table_salt = f"pmod(hash({varied}), {salts})", f"explode(sequence(0, {salts - 1}))"
     joined = derive(rows, _salt=row_salt).join(derive(table, _salt=table_salt), [key, "_salt"], how).drop("_salt")
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def lookup_in_list(rows: DataFrame, keys: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """`lookup` in a checkpointed or persisted list of keys, which is counted and, if it is short, broadcast.
-
-    Spark would find that out too, but only after it has begun to shuffle `rows`.
-    """
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), key, how)
-    return lookup(rows, keys, key, how, hot_keys(rows, key))
-
-
-def fan_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left join of rows that each have their own `key` to a table with any number of details per key.
+def fan_out(rows: DataFrame, details: DataFrame, key: str, all_keys: DataFrame) -> DataFrame:
+    """Left join of rows that each have their own `key`, listed in `all_keys`, to any number of details per key.
 
-    The right side of a left join cannot be split, so one key with very many details would be left to one task. If
-    there is such a key, the details look up their row instead, and the rows without details are added to that.
+    The right side of a left join cannot be split. So keys without details get a row of nulls, and the join is inner.
     """
-    hot = hot_keys(details, key)
-    if not hot:
-        return rows.join(details, key, "left")
-    unmatched = lookup(rows, details.select(key).distinct(), key, "left_anti")
-    return unmatched.unionByName(lookup(details, rows, key, "inner", hot), allowMissingColumns=True)
+    marks = all_keys.selectExpr(key, "false AS _detailed").union(details.selectExpr(key, "true"))
+    bare = marks.groupBy(key).agg(*named(_detailed="bool_or(_detailed)")).where("NOT _detailed").select(key)
+    joined = lookup(details.unionByName(bare, allowMissingColumns=True), rows, key, "inner")
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *details.columns]))
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,6 +51,4 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
         only_row = figures.select(*named(figures="struct(*)")).scalar()
         return rows.withColumn("_figures", only_row).select(*rows.columns, "_figures.*")
     group = f"struct({', '.join(by)})"
-    grouped = derive(rows, _group=group)
-    joined = lookup(grouped, derive(figures, _group=group).drop(*by), "_group", hot=hot_keys(grouped, "_group"))
-    return joined.drop("_group")
+    return lookup(derive(rows, _group=group), derive(figures, _group=group).drop(*by), "_group").drop("_group")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, named
+from tallyworks.operators.joins import with_group_figures
 from tallyworks.operators.running import group_sum, sum_before, with_running
 
 # Positions among a group's n ascending values, counted from 1. A fraction interpolates between two neighbours.
@@ -28,14 +29,37 @@ def tally(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def order_statistics(tallies: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str]) -> DataFrame:
-    """Per group of a `tally`: `n`, `missing`, `mean` and the value at each position, a multiple of a quarter.
+    """Per group of a `tally`: `n`, `missing`, `mean` and the value at each position, a multiple of a quarter."""
+    return _at_positions(_ranked(tallies, by, value), by, value, positions)
 
-    Laid end to end, the copies of a value cover a stretch of the line from 0 to n. The value at position p is the
-    mean over the stretch from p - 1 to p, which makes it an ordinary weighted sum, exact for integers and decimals.
-    The tally is read more than once, so checkpoint it if it comes from a large table.
-    """
+
+def describe(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Count, missing count, mean, range and linearly interpolated quartiles per group of a `tally`."""
+    return derive(order_statistics(tallies, by, value, QUARTILES), **{name: f"double({name})" for name in QUARTILES})
+
+
+def box_plot(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Tukey's hinges and median per group of a `tally`, and the fences beyond which a value is an outlier."""
+    return _box(_ranked(tallies, by, value), by, value)
+
+
+def with_box_plot(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each row of a `tally` beside its group's `box_plot`. Both come from the one stored copy that ranking makes."""
+    ranked = _ranked(tallies, by, value)
+    return with_group_figures(ranked.select(value, *by, "copies"), _box(ranked, by, value), by)
+
+
+def _ranked(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     counted = derive(tallies, _missing=f"{value} IS NULL", _present="IF(_missing, 0, copies)")
-    ranked = with_running(counted, [*by, "_missing"], [value], below=sum_before("_present"), n=group_sum("_present"))
+    return with_running(counted, [*by, "_missing"], [value], below=sum_before("_present"), n=group_sum("_present"))
+
+
+def _at_positions(ranked: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str]) -> DataFrame:
+    """Laid end to end, the copies of a value cover a stretch of the line from 0 to n.
+
+    The value at position p is the mean over the stretch from p - 1 to p, which makes it an ordinary weighted sum,
+    exact for integers and decimals.
+    """
 
     def value_at(position: str) -> str:
         overlap = f"least({position}, below + _present) - greatest({position} - 1, below)"
@@ -51,15 +75,9 @@ def order_statistics(tallies: DataFrame, by: Sequence[str], value: str, position
     )
 
 
-def describe(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Count, missing count, mean, range and linearly interpolated quartiles per group of a `tally`."""
-    return derive(order_statistics(tallies, by, value, QUARTILES), **{name: f"double({name})" for name in QUARTILES})
-
-
-def box_plot(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Tukey's hinges and median per group of a `tally`, and the fences beyond which a value is an outlier."""
+def _box(ranked: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return derive(
-        order_statistics(tallies, by, value, HINGES).drop("missing", "mean"),
+        _at_positions(ranked, by, value, HINGES).drop("missing", "mean"),
         lower_fence="lower_hinge - 1.5 * (upper_hinge - lower_hinge)",
         upper_fence="upper_hinge + 1.5 * (upper_hinge - lower_hinge)",
     )

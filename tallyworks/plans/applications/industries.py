@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, literal, named
-from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import top_places
 from tallyworks.operators.reshape import melt
 from tallyworks.plans.applications.rules import IS_APPROVED, IS_REPORTED
@@ -33,7 +32,8 @@ def leading_industries(
         .agg(*sums)
     )
     counts = melt(by_group, ["industry2"], periods, "period", "app_count", "BIGINT").where("app_count > 0")
-    ranked = top_places(counts, ["period"], "app_count", "industry2", places)
+    # There is one count per major group and period, however many applications there are.
+    ranked = top_places(counts.coalesce(1), ["period"], "app_count", "industry2", places)
     return ranked.selectExpr("period", "place", "industry2", "app_count")
 
 
@@ -44,7 +44,7 @@ def daily_counts(applications: DataFrame, accounts: DataFrame, industries: DataF
         .groupBy("account_id", *named(day="date(application_date)"))
         .agg(*named(app_count="count(*)", approved=f"count_if({IS_APPROVED})"))
     )
-    groups = lookup(_own_industry(accounts), industries.select("industry4", "industry2"), "industry4", "inner")
+    groups = _own_industry(accounts).join(industries.select("industry4", "industry2"), "industry4")
     totals = named(app_count="sum(app_count)", approved="sum(approved)")
     return days.join(groups, "account_id").groupBy("day", "industry2").agg(*totals)
 

@@ -25,7 +25,7 @@ def applications_report(
     applications, accounts, industries = read_tables(spark, folder, *_INDUSTRY_TABLES)
     representatives, credit_reports, loans = read_tables(spark, folder, "representatives", "credit_reports", "loans")
     leading = leading_industries(applications, accounts, industries, today)
-    profiles = account_profiles(real_accounts(accounts, representatives), industries, leading, credit_reports)
+    profiles = account_profiles(accounts, representatives, industries, leading, credit_reports)
     return publish(application_lines(applications, profiles, loans), view)
 
 
@@ -58,6 +58,6 @@ def approval_model(spark: SparkSession, folder: str, output: str | None = None,
     applications = labelled_applications(*read_tables(spark, folder, "applications", "credit_reports"))
     keep = ["app_id", "split", "label", "account_score"]
     if model:
-        return Scorecard.load(spark, model).score(applications).select(*keep, "probability")
+        return Scorecard.load(spark, model, APPLICATION_FEATURES).score(applications).select(*keep, "probability")
     path = f"{output_folder(spark, output)}/approval_model"
     return train_and_score(applications, APPLICATION_FEATURES, keep, path).scores

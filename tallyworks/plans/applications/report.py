@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.expressions import flag, named
 from tallyworks.functions.numbers import money
 from tallyworks.functions.text import code_label
-from tallyworks.operators.joins import fan_out, hot_keys, lookup
+from tallyworks.operators.joins import fan_out, lookup
 from tallyworks.plans.applications import rules
 from tallyworks.plans.loans.profile import BLENDED_SCORE
 
@@ -34,23 +34,23 @@ REPORT_COLUMNS = (
 def real_accounts(accounts: DataFrame, representatives: DataFrame) -> DataFrame:
     """The accounts of named businesses other than test ones, with their sales channel as `rep_type`."""
     real = accounts.where(rules.IS_REAL_BUSINESS).selectExpr("account_id", "prospect_industry_id", "rep_id")
-    return lookup(real, representatives, "rep_id").selectExpr(
+    return real.join(representatives, "rep_id", "left").selectExpr(
         "account_id", "prospect_industry_id", f"{rules.SALES_CHANNEL} AS rep_type"
     )
 
 
 def account_profiles(
-    accounts: DataFrame, industries: DataFrame, leading: DataFrame, credit_reports: DataFrame
+    accounts: DataFrame, representatives: DataFrame, industries: DataFrame, leading: DataFrame, credit: DataFrame
 ) -> DataFrame:
     """`real_accounts` once per credit report, with the prospect's industry and whether that is among the `leading`."""
     # A top list has a fixed number of places, so it can always be broadcast.
-    listed = leading.groupBy("industry2").agg(
+    listed = leading.coalesce(1).groupBy("industry2").agg(
         *named(overall="bool_or(period = 'overall')", last_day="bool_or(period = 'last_day')")
     )
     marked = industries.join(F.broadcast(listed), "industry2", "left")
-    scores = credit_reports.selectExpr("account_id", f"{BLENDED_SCORE} AS avg_credit_score")
-    scored = fan_out(accounts, scores, "account_id").withColumnRenamed("prospect_industry_id", "industry4")
-    return lookup(scored, marked, "industry4").select(
+    real = real_accounts(accounts, representatives).withColumnRenamed("prospect_industry_id", "industry4")
+    scores = credit.selectExpr("account_id", f"{BLENDED_SCORE} AS avg_credit_score")
+    return fan_out(real.join(marked, "industry4", "left"), scores, "account_id", accounts).select(
         "account_id",
         "rep_type",
         "avg_credit_score",
@@ -114,5 +114,4 @@ def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame)
 def _with_account_and_loan(applications: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
     """The applications that have an account, with its columns and with the amount of their loan if `funded`."""
     amounts = loans.selectExpr("loan_id", "loan_amt", "true AS funded")
-    funded = lookup(applications, amounts, "loan_id", hot=hot_keys(applications, "loan_id"))
-    return lookup(funded, accounts, "account_id", "inner", hot_keys(applications, "account_id"))
+    return lookup(lookup(applications, amounts, "loan_id"), accounts, "account_id", "inner")

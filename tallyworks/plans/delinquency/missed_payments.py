@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.business_days import business_days_between
 from tallyworks.functions.dates import federal_holidays
 from tallyworks.functions.expressions import derive, literal, named
-from tallyworks.operators.joins import lookup_in_list
 from tallyworks.plans.delinquency.positions import LoanBook
 from tallyworks.plans.delinquency.snapshot import arrears
 from tallyworks.plans.ledger.days import calendar_table
 from tallyworks.plans.ledger.totals import NET
-from tallyworks.sources.folders import checkpointed
 
 
 def missed_streaks(book: LoanBook, as_of: date) -> DataFrame:
@@ -22,11 +20,9 @@ def missed_streaks(book: LoanBook, as_of: date) -> DataFrame:
     Due days are never listed. Paid days are numbered backwards from `as_of` in business days, and the runs are the
     gaps between those numbers. A loan has at most one paid day per business day, which bounds its window.
     """
-    due = checkpointed(arrears(book, as_of).select("loan_id", "days_passed")).where("days_passed > 0")
-    bank = book.bank.select("loan_id", "trans_date", "amt_paid", "amt_charged")
-    relevant = lookup_in_list(bank, due.select("loan_id"), "loan_id", "left_semi")
+    due = arrears(book, as_of).select("loan_id", "days_passed").where("days_passed > 0")
     gaps = derive(
-        due.join(_paid_days(relevant, book.policy.earliest_start, as_of), "loan_id", "left"),
+        due.join(_paid_days(book.bank, book.policy.earliest_start, as_of), "loan_id", "left"),
         missed_after="days_back - lag(days_back, 1, 0) OVER (PARTITION BY loan_id ORDER BY days_back) - 1",
     )
     return gaps.groupBy("loan_id", "days_passed").agg(

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import literal, named
+from tallyworks.functions.expressions import derive, literal, named
 from tallyworks.operators.quantiles import tally
 from tallyworks.operators.reshape import melt, stack
 
@@ -21,31 +21,33 @@ ROW_CHECKS = {
 
 def audit_ledgers(ledgers: Mapping[str, DataFrame], loans: DataFrame) -> DataFrame:
     """For each named ledger and check, the number of rows that meet the check."""
+    counts = {name: _count_checks(ledger, loans).fillna(0) for name, ledger in ledgers.items()}
     return stack(
-        melt(counts.fillna(0), [f"{literal(name)} AS ledger"], counts.columns, "check_name", "row_count", "BIGINT")
-        for name, ledger in ledgers.items()
-        for counts in (_check_rows(ledger), _check_against_loans(ledger, loans))
+        melt(row, [f"{literal(name)} AS ledger"], row.columns, "check_name", "row_count", "BIGINT")
+        for name, row in counts.items()
     )
 
 
-def _check_rows(ledger: DataFrame) -> DataFrame:
-    """The `ROW_CHECKS`, and the copies beyond the first of rows that are equal in every column."""
-    counts = {name: f"sum(copies) FILTER (WHERE {test})" for name, test in ROW_CHECKS.items()}
-    return tally(ledger, *ledger.columns).agg(*named(**counts, repeated="sum(copies - 1)"))
-
-
-def _check_against_loans(ledger: DataFrame, loans: DataFrame) -> DataFrame:
-    """The rows of unknown loans, and those dated before their loan.
+def _count_checks(ledger: DataFrame, loans: DataFrame) -> DataFrame:
+    """The `ROW_CHECKS`, repeats of equal rows, rows of unknown loans and rows before their loan, from one scan.
 
-    The ledger is first reduced to one row per loan and month, which counts the rows before each day of that month.
+    Distinct rows, with texts as digests, are reduced to one per loan and month before they meet the loans. That row
+    counts the rows before each day of its month.
     """
-    before_each_day = ", ".join(f"sum(IF(day < {day}, 1L, 0L))" for day in range(1, 32))
+    digests = {name: f"unhex(sha2({name}, 256))" for name, kind in ledger.dtypes if kind == "string"}
+    counts = {name: f"sum(copies) FILTER (WHERE {test})" for name, test in ROW_CHECKS.items()}
+    counts["repeated"] = "sum(copies - 1)"
+    before_each_day = ", ".join(f"sum(IF(day < {day}, copies, 0L))" for day in range(1, 32))
     months = (
-        ledger.where("loan_id IS NOT NULL")
-        .selectExpr("loan_id", "trunc(trans_date, 'month') AS month", "day(trans_date) AS day")
-        .groupBy("loan_id", "month")
-        .agg(*named(row_count="count(*)", rows_before=f"array({before_each_day})"))
+        derive(tally(derive(ledger, **digests), *ledger.columns), day="day(trans_date)")
+        .groupBy("loan_id", *named(month="trunc(trans_date, 'month')"))
+        .agg(*named(**counts, rows_before=f"array({before_each_day})"))
+    )
+    early = "IF(last_day(month) < loan_date, `all`, get(rows_before, datediff(loan_date, month)))"
+    return months.join(loans.selectExpr("loan_id", "loan_date", "true AS known"), "loan_id", "left").agg(
+        *named(
+            **{name: f"sum(`{name}`)" for name in counts},
+            unknown_loan="sum(`all`) FILTER (WHERE loan_id IS NOT NULL AND known IS NULL)",
+            before_loan=f"sum({early})",
+        )
     )
-    early = "IF(last_day(month) < loan_date, row_count, get(rows_before, datediff(loan_date, month)))"
-    joined = months.join(loans.selectExpr("loan_id", "loan_date", "true AS known"), "loan_id", "left")
-    return joined.agg(*named(unknown_loan="sum(row_count) FILTER (WHERE known IS NULL)", before_loan=f"sum({early})"))

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, named
-from tallyworks.operators.joins import hot_keys, lookup
-from tallyworks.operators.quantiles import HINGES, box_plot, tally
-from tallyworks.sources.folders import checkpointed
+from tallyworks.operators.quantiles import HINGES, tally, with_box_plot
 
 # A KLL sketch of this size misplaces a quantile by under 0.04% of the rows, with 99% confidence.
 QUANTILE_SKETCH_SIZE = 8_000
@@ -15,14 +13,17 @@ DISTINCT_SKETCH_BITS = 14
 
 SKETCHES_PER_MERGE = 500
 
+# Amounts are sketched as whole ten-thousandths, less this much so that every positive one fits a signed 64-bit integer.
+_SKETCH_OFFSET = 1 << 63
+
 
 def outliers_by_loan(bank: DataFrame) -> DataFrame:
     """Exact box-plot figures of each loan's payments, and how many lie beyond either fence.
 
     A loan mostly pays the same amount, so the ledger shrinks to its distinct amounts before anything is ordered.
     """
-    amounts = checkpointed(tally(bank.where("loan_id IS NOT NULL AND amt_paid > 0"), "loan_id", "amt_paid"))
-    fenced = lookup(amounts, box_plot(amounts, ["loan_id"], "amt_paid"), "loan_id", hot=hot_keys(amounts, "loan_id"))
+    amounts = tally(bank.where("loan_id IS NOT NULL AND amt_paid > 0"), "loan_id", "amt_paid")
+    fenced = with_box_plot(amounts, ["loan_id"], "amt_paid")
     return fenced.groupBy("loan_id").agg(
         *named(
             n="sum(copies)",
@@ -40,11 +41,12 @@ def monthly_quartiles(bank: DataFrame) -> DataFrame:
         n="count(*)",
         minimum="min(amt_paid)",
         maximum="max(amt_paid)",
-        sketch=f"kll_sketch_agg_double(double(amt_paid), {QUANTILE_SKETCH_SIZE})",
+        sketch=f"kll_sketch_agg_bigint(bigint(amt_paid * 10000 - {_SKETCH_OFFSET}), {QUANTILE_SKETCH_SIZE})",
     )
-    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    merged = f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE})"
+    as_amount = f"CAST(({{}} + {_SKETCH_OFFSET}) * 0.0001 AS DECIMAL(19, 4))".format
     quartiles = {
-        name: f"CAST(kll_sketch_get_quantile_double({merged}, {share}D) AS DECIMAL(19, 4))"
+        name: as_amount(f"kll_sketch_get_quantile_bigint({merged}, {share}D)")
         for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
     }
     return parts.groupBy("month").agg(*named(n="sum(n)", minimum="min(minimum)", **quartiles, maximum="max(maximum)"))

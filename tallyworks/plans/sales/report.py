@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyworks.functions.bands import DEAL_SIZE
 from tallyworks.functions.expressions import derive, literal, named
 from tallyworks.functions.numbers import money
-from tallyworks.operators.joins import fan_out, hot_keys, lookup
 from tallyworks.plans.sales.offers import summarize_offers
 from tallyworks.plans.sales.scorecards import BOARDS, funding_by_application
 
@@ -34,8 +33,8 @@ REPORT_COLUMNS = (
 
 def sales_lines(sold: DataFrame, loans: DataFrame, offers: DataFrame, boards: DataFrame) -> DataFrame:
     """The report: each sold application once per loan, with its best offer and a 1 for each board its seller is on."""
-    funded = fan_out(sold, loans.selectExpr("app_id", "loan_id", "loan_amt", "amt_owed"), "app_id")
-    offered = lookup(funded, summarize_offers(offers), "app_id", hot=hot_keys(loans, "app_id"))
+    funded = sold.join(loans.selectExpr("app_id", "loan_id", "loan_amt", "amt_owed"), "app_id", "left")
+    offered = funded.join(summarize_offers(offers), "app_id", "left")
     # The boards have a fixed number of places, so they can always be broadcast.
     leaders = F.broadcast(boards.groupBy("rep_name").agg(*named(**_BOARD_FLAGS)))
     return derive(

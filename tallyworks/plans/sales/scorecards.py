@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import array_of, derive, flag, is_in, literal, named
 from tallyworks.functions.numbers import money, ratio
-from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import top_places
 from tallyworks.operators.reshape import melt
 
@@ -38,7 +37,7 @@ def sold_applications(applications: DataFrame, representatives: DataFrame, rep_t
         f"{flag(is_in('process_stage', UNDERWRITTEN_STAGES))} AS underwritten",
     )
     sellers = representatives.where(f"rep_type = {literal(rep_type)}").selectExpr("rep_id", "rep_name")
-    return lookup(outcomes, sellers, "rep_id", "inner").drop("rep_id")
+    return outcomes.join(sellers, "rep_id").drop("rep_id")
 
 
 def funding_by_application(loans: DataFrame) -> DataFrame:

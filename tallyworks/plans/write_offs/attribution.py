@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.business_days import calendar_months_between
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import money, ratio
+from tallyworks.operators.joins import lookup
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
 
 
@@ -13,11 +14,19 @@ def attribute_write_offs(loans: DataFrame, adjustments: DataFrame, policy: Polic
 
     Loans tied on the latest date each show the whole total, so do not sum it where `tied_loans` is above 1.
     """
+    latest = with_write_offs(loans, loans, adjustments, "inner", policy)
+    return latest.selectExpr("loan_id", "business_id", "loan_date", "write_off_amt", "tied_loans")
+
+
+def with_write_offs(
+    rows: DataFrame, loans: DataFrame, adjustments: DataFrame, how: str = "left", policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Join `write_off_amt` and `tied_loans` to those `rows` of loans that are of their business's latest date."""
     totals = _write_offs(adjustments, policy).groupBy("business_id").agg(*named(write_off_amt=money("sum(amount)")))
     latest = _latest_loan_dates(loans).join(totals.where("write_off_amt <> 0"), "business_id")
-    return loans.join(latest, ["business_id", "loan_date"]).selectExpr(
-        "loan_id", "business_id", "loan_date", "write_off_amt", "tied_loans"
-    )
+    day = "struct(business_id, loan_date)"
+    days = latest.selectExpr(f"{day} AS _day", "write_off_amt", "tied_loans")
+    return lookup(derive(rows, _day=day), days, "_day", how).drop("_day")
 
 
 def vintage_curves(loans: DataFrame, adjustments: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

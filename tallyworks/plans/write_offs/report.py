@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import money
 from tallyworks.functions.text import code_label
-from tallyworks.operators.joins import fan_out, hot_keys, lookup
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.reshape import by_each
 from tallyworks.plans.loans.owed import adjusted_owed
 from tallyworks.plans.loans.profile import with_credit_bands, with_effective_terms
-from tallyworks.plans.write_offs.attribution import attribute_write_offs
+from tallyworks.plans.write_offs.attribution import with_write_offs
 
 REPORT_COLUMNS = (
     "loan_id",
@@ -40,6 +40,7 @@ def contracted_loans(loans: DataFrame, adjustments: DataFrame, accounts: DataFra
     described = with_effective_terms(loans.where("business_id IS NOT NULL")).selectExpr(
         "loan_id",
         "account_id",
+        "business_id",
         "loan_date",
         "loan_amt",
         "term_months",
@@ -50,10 +51,10 @@ def contracted_loans(loans: DataFrame, adjustments: DataFrame, accounts: DataFra
         f"{adjusted_owed(interest='coalesce(refinance_interest, 0)')} AS adjusted_owed",
     )
     prospects = accounts.where("prospect_id IS NOT NULL").selectExpr("account_id", "prospect_industry_id AS industry4")
-    written_off = attribute_write_offs(loans, adjustments).selectExpr("loan_id", "1 AS write_off", "write_off_amt")
-    placed = lookup(described, prospects, "account_id", "inner", hot_keys(loans, "account_id"))
+    placed = lookup(described, prospects.join(industries, "industry4", "left"), "account_id", "inner")
     return derive(
-        lookup(placed, industries, "industry4").join(written_off, "loan_id", "left"),
+        with_write_offs(placed, loans, adjustments),
+        write_off="IF(write_off_amt IS NULL, NULL, 1)",
         industry1=code_label("industry1", "industry1_division"),
         industry2=code_label("industry2", "industry2_major_group"),
         month_rank="month(loan_date)",
@@ -63,7 +64,7 @@ def contracted_loans(loans: DataFrame, adjustments: DataFrame, accounts: DataFra
 def with_credit_reports(contracted: DataFrame, credit_reports: DataFrame) -> DataFrame:
     """The report: each contracted loan once per credit report made for it, or once if there is none."""
     bands = with_credit_bands(credit_reports).selectExpr("loan_id", "credit_band", "credit_rank")
-    return fan_out(contracted, bands, "loan_id").selectExpr(*REPORT_COLUMNS)
+    return contracted.join(bands, "loan_id", "left").selectExpr(*REPORT_COLUMNS)
 
 
 def rates_by_segment(

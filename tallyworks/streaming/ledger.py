@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import ledger_money
-from tallyworks.operators.joins import lookup_in_list
+from tallyworks.operators.joins import lookup
 from tallyworks.plans.ledger.totals import NET, counted_entries
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
 from tallyworks.sources.batches import AppendTable
+from tallyworks.sources.folders import working_tables
 from tallyworks.sources.schemas import BANK_TRANSACTIONS
 
 _OUTCOME = """CASE
@@ -42,17 +43,15 @@ class Landing:
     def land(self, arrived: DataFrame, loans: DataFrame, batch: int) -> None:
         """Store each row of a batch in one of the two tables.
 
-        The batch's unknown loan ids are found first, from its distinct ids. There are normally few enough to
-        broadcast, and the rows are then written without a shuffle.
+        The batch's unknown loan ids are found first, from its distinct ids, and stored so that Spark knows their
+        size. There are normally few enough to broadcast, and the rows are then written without a shuffle.
         """
         ids = arrived.select("loan_id").distinct()
-        unknown = ids.join(loans, "loan_id", "left_anti").selectExpr("loan_id", "true AS is_unknown").persist()
-        try:
-            routed = derive(lookup_in_list(arrived, unknown, "loan_id"), outcome=_OUTCOME)
+        with working_tables(self.spark) as keep:
+            unknown = keep(ids.join(loans, "loan_id", "left_anti").selectExpr("loan_id", "true AS is_unknown"))
+            routed = derive(lookup(arrived, unknown, "loan_id"), outcome=_OUTCOME)
             self.ledger.append(routed.where("outcome = 'accepted'"), batch)
             self.quarantine.append(routed.where("outcome <> 'accepted'"), batch)
-        finally:
-            unknown.unpersist()
 
     def summary(self) -> DataFrame:
         """The rows and net amount of both tables per outcome and month of posting."""

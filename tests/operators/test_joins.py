@@ -36,17 +36,15 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join_whichever_keys_are_hot(sides, how):
-    every_key = [row[0] for row in sides[0].selectExpr("hash(key)").collect()]
-    for hot in ([], every_key):
-        assert_same_rows(joins.lookup(*sides, "key", how, hot), sides[0].join(sides[1], "key", how))
+@pytest.mark.parametrize("salts", ["1", "5"])
+def test_lookup_equals_a_plain_join(sides, configure, how, salts):
+    configure({joins.SALTS_SETTING: salts})
+    assert_same_rows(joins.lookup(*sides, "key", how), sides[0].join(sides[1], "key", how))
 
 
-@pytest.mark.parametrize("hot_key_rows", [1, 100])
-def test_fan_out_equals_a_left_join(sides, monkeypatch, hot_key_rows):
-    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
-    assert_same_rows(joins.fan_out(*sides, "key"), sides[0].join(sides[1], "key", "left"))
+def test_fan_out_equals_a_left_join(sides):
+    rows, details = sides[0].distinct().dropna(), sides[1]
+    assert_same_rows(joins.fan_out(rows, details, "key", sides[0]), rows.join(details, "key", "left"))
 
 
 def test_null_is_a_group(sides):
@@ -63,30 +61,26 @@ def test_lookup_spreads_a_hot_key_that_a_plain_join_does_not(spark, configure, h
     assert largest_share(joins.lookup(rows, totals, "key")) < 0.15
 
 
-def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure, monkeypatch):
-    configure(LARGE_TABLE_SETTINGS | {"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", ROWS // 10)
+def test_a_hot_key_is_spread_among_the_details_and_among_identical_rows(spark, configure):
+    configure(LARGE_TABLE_SETTINGS)
     rows, keys = lopsided(spark, "0"), spark.range(ROWS).toDF("key")
-    hot = joins.hot_keys(rows, "key")
-    assert len(hot) == 1
-    assert largest_share(joins.lookup(rows, keys, "key", hot=hot)) < 0.1
-    assert largest_share(joins.fan_out(keys, rows, "key")) < 0.1
-    identical_copies = rows.drop("id")
-    assert largest_share(joins.lookup(identical_copies, keys, "key", hot=hot)) < 0.2
+    assert largest_share(joins.fan_out(keys, rows, "key", keys)) < 0.1
+    # Identical rows compress to so little that the size of a split has to be scaled down further.
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    identical_copies = spark.range(10 * ROWS, numPartitions=8).selectExpr("IF(id < 1000, id, 0) AS key")
+    assert largest_share(joins.lookup(identical_copies, keys, "key")) < 0.2
 
 
-def test_running_figures_spread_a_hot_group(spark, configure, monkeypatch):
-    configure(LARGE_TABLE_SETTINGS)
-    ranked = running.with_running(lopsided(spark, "0"), ["key"], ["id"], place=running.sum_before("1"))
-    assert largest_share(ranked) < 0.25
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure(LARGE_TABLE_SETTINGS | {"spark.sql.adaptive.enabled": "false", joins.SALTS_SETTING: "64"})
+    rows, keys = lopsided(spark, "0"), spark.range(1000).toDF("key")
+    assert largest_share(joins.lookup(rows, keys, "key")) < 0.1
 
 
-def test_only_short_lists_are_marked_for_broadcast(spark, configure, monkeypatch, capsys):
+def test_running_figures_spread_a_hot_group(spark, configure):
     configure(LARGE_TABLE_SETTINGS)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
-    for size, expected in ((10, True), (11, False)):
-        joins.lookup_in_list(spark.range(99), spark.range(size), "id").explain()
-        assert ("BroadcastHashJoin" in capsys.readouterr().out) == expected
+    ranked = running.with_running(lopsided(spark, "0"), ["key"], ["id"], place=running.sum_before("1"))
+    assert largest_share(ranked) < 0.25
 
 
 def test_top_places_break_ties_by_name_with_null_last(spark):

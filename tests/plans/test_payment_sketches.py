@@ -5,7 +5,7 @@ import pytest
 
 from tallyworks.plans.ledger import payments
 from tallyworks.sources.tables import read_table
-from tests.support import keyed
+from tests.support import keyed, table
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +48,10 @@ def test_paying_loans_are_close_and_unmoved_by_repeats(bank, paid):
         assert (row.payments, row.paying_loans) == (len(loans), pytest.approx(loans.nunique(), rel=0.03))
     repeated = keyed(payments.paying_loans(bank.unionAll(bank).repartition(7)), "period")
     assert all(repeated[period].paying_loans == row.paying_loans for period, row in periods.items())
+
+
+def test_extreme_amounts_keep_every_digit(spark):
+    amounts = ["0.0001", "1234567890123.4567", "999999999999999.9999"]
+    rows = [{"trans_date": f"2020-0{month}-01", "amt_paid": amount} for month, amount in enumerate(amounts, 1)]
+    found = sorted(payments.monthly_quartiles(table(spark, "bank_transactions", *rows)).collect())
+    assert [set(map(str, row[2:])) for row in found] == [{amount} for amount in amounts]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyworks.cli import entry_points
+from tallyworks.operators.joins import SALTS_SETTING
 from tallyworks.plans.delinquency.positions import LoanBook
 from tallyworks.plans.delinquency.snapshot import snapshot
 from tallyworks.plans.policy import AS_OF
@@ -37,3 +38,32 @@ def test_the_snapshot_reads_the_bank_ledger_once_and_shuffles_only_totals(spark,
     assert f"LessThanOrEqual(trans_date,{AS_OF})" in scan and "posted_at" not in scan
     assert "partial_sum" in plan[: plan.index(scan)].rpartition("Exchange")[2]
     assert plan.count("Exchange") == 5 and "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("applications_report", 17), ("sales_rep_report", 12), ("write_off_report", 10)]
+)
+def test_reports_are_built_without_running_a_job_and_shuffle_sparingly(spark, awkward_folder, plan_of, name, shuffles):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(name, "building a report")
+    report = entry_points()[name](spark, awkward_folder)
+    assert tracker.getJobIdsForGroup(name) == []
+    assert plan_of(report).count("- Exchange") <= shuffles
+
+
+@pytest.mark.parametrize("salts", ["1", "8"])
+def test_a_filter_on_a_report_reaches_the_scan(spark, awkward_folder, plan_of, configure, salts):
+    configure({SALTS_SETTING: salts})
+    plan = plan_of(entry_points()["applications_report"](spark, awkward_folder).where("app_id = 42"))
+    assert "EqualTo(app_id,42)" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "pushed"),
+    [("missed_payment_streaks", 2, f"LessThanOrEqual(trans_date,{AS_OF})"), ("ledger_quality_audit", 1, "")],
+)
+def test_the_bank_ledger_is_summed_before_it_is_shuffled(spark, awkward_folder, plan_of, name, scans, pushed):
+    plan = plan_of(entry_points()[name](spark, awkward_folder))
+    found = [line for line in plan.splitlines() if "bank_transactions.parquet" in line]
+    assert len(found) == scans and all(pushed in scan for scan in found)
+    assert all("partial_" in plan[: plan.index(scan)].rpartition("- Exchange")[2] for scan in found)

@@ -30,9 +30,8 @@ def test_query_matches_its_statement(spark, awkward_folder, name):
         "sales_rep_report",
     ],
 )
-def test_result_is_the_same_when_nothing_fits_one_task(spark, awkward_folder, configure, monkeypatch, name):
-    for limit, value in {"MAX_BROADCAST_KEYS": 0, "HOT_KEY_ROWS": 2, "SAMPLED_SHARE": 1.0, "SALTS": 5}.items():
-        monkeypatch.setattr(joins, limit, value)
+def test_result_is_the_same_when_nothing_fits_one_task(spark, awkward_folder, configure, name):
+    configure({joins.SALTS_SETTING: "5"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(QUERIES[name](spark, awkward_folder), run_sql(definition(name), awkward_folder))
 
