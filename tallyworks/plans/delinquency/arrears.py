@@ -28,13 +28,21 @@ def with_arrears(active: DataFrame, policy: Policy, latest_as_of: date) -> DataF
         years_in_business=nan_to_null("years_in_business"),
     )
     started = derive(cleaned, start_date="coalesce(first_bank_date, first_transaction)")
-    behind = derive(with_expected_amount(started, policy, latest_as_of), **_shortfall(policy))
-    return derive(behind, **_days_behind(), **_term_left())
+    counted = derive(started, **_periods(policy, latest_as_of), overridden=_is_renegotiated(policy))
+    return derive(with_amount_due(counted, _scheduled(policy), policy), **_term_left())
+
+
+def with_amount_due(loans: DataFrame, scheduled: str, policy: Policy) -> DataFrame:
+    """Set what is due by `as_of` to the amount `scheduled`, and work out how far behind that leaves each loan."""
+    shortfall, days_behind = _shortfall(policy), _days_behind()
+    aged = derive(derive(_capped(loans, scheduled).drop(*shortfall, *days_behind), **shortfall), **days_behind)
+    # Without the generator, a filter on the band gets all formulas above copied into each branch, and planning stalls.
+    return derive(aged, delinquency_band=f"explode(array({DELINQUENCY.label('calendar_days')}))")
 
 
 def with_expected_amount(loans: DataFrame, policy: Policy, latest_as_of: date) -> DataFrame:
     """Add the periods passed and the amount due by each row's `as_of`. The schedule must be in lower case."""
-    return derive(derive(loans, **_periods(policy, latest_as_of)), **_expected(policy))
+    return _capped(derive(loans, **_periods(policy, latest_as_of)), _scheduled(policy))
 
 
 def with_quick_days(arrears: DataFrame) -> DataFrame:
@@ -61,16 +69,21 @@ def _periods(policy: Policy, latest_as_of: date) -> dict[str, str]:
     }
 
 
-def _expected(policy: Policy) -> dict[str, str]:
-    """What the schedule, or the renegotiated one, has asked for so far; never more than is owed."""
-    scheduled = f"{_INSTALMENT} * expected_payments"
-    if policy.renegotiations:
-        scheduled = f"CASE {' '.join(map(_renegotiated_case, policy.renegotiations))} ELSE {scheduled} END"
-    return {
-        "overridden": is_in("loan_id", sorted({terms.loan_id for terms in policy.renegotiations})),
-        "scheduled_amount": money(scheduled),
-        "expected_amount": "IF(scheduled_amount > adjusted_owed, adjusted_owed, scheduled_amount)",
-    }
+def _is_renegotiated(policy: Policy) -> str:
+    return is_in("loan_id", sorted({terms.loan_id for terms in policy.renegotiations}))
+
+
+def _scheduled(policy: Policy) -> str:
+    """What the schedule, or the one renegotiated in the policy, has asked for so far."""
+    own = f"{_INSTALMENT} * expected_payments"
+    cases = " ".join(map(_renegotiated_case, policy.renegotiations))
+    return f"CASE {cases} ELSE {own} END" if cases else own
+
+
+def _capped(loans: DataFrame, scheduled: str) -> DataFrame:
+    """No more is expected than is owed."""
+    asked = derive(loans, scheduled_amount=money(scheduled))
+    return derive(asked, expected_amount="IF(scheduled_amount > adjusted_owed, adjusted_owed, scheduled_amount)")
 
 
 def _renegotiated_case(terms: Renegotiation) -> str:
@@ -105,7 +118,6 @@ def _days_behind() -> dict[str, str]:
             WHEN delinquent_amount <= {business_days.days_into_week("as_of")} * daily_payment THEN delinquent_payments
             ELSE {business_days.days_spanned("minutes_behind", "as_of")}
         END""",
-        "delinquency_band": DELINQUENCY.label("calendar_days"),
     }
 
 

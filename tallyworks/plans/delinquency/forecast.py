@@ -10,14 +10,15 @@ from tallyworks.plans.delinquency.arrears import with_expected_amount
 from tallyworks.plans.delinquency.positions import LoanBook
 from tallyworks.plans.delinquency.snapshot import arrears
 
-_SCHEDULE = ("loan_id", "payment_schedule", "daily_payment", "first_bank_date", "adjusted_owed")
+_SCHEDULE = ("loan_id", "payment_schedule", "daily_payment", "start_date AS first_bank_date", "adjusted_owed")
 
 
 def weekly_receipts(book: LoanBook, as_of: date, weeks: int) -> DataFrame:
     """What newly falls due in each week after `as_of`, by the delinquency band that the loans are in now.
 
     Each schedule is run forward with no further payments, so holidays, renegotiated terms and final instalments are
-    honoured. Existing arrears are not counted again, and what is paid ahead is used up first.
+    honoured. Existing arrears are not counted again, and what is paid ahead is used up first. A loan with no bank
+    row yet starts on its planned first payment date, and is left out only if it has none.
     """
     week_ends = [as_of + timedelta(weeks=week) for week in range(weeks + 1)]
     ahead = arrears(book, as_of).selectExpr(

@@ -66,7 +66,7 @@ def positions(book: LoanBook, as_of: date) -> DataFrame:
 
 def active_positions(book: LoanBook, as_of: date) -> DataFrame:
     """The positions of the loans that have started, have a real payment and still owe something."""
-    return _active(positions(book, as_of), book.policy)
+    return positions(book, as_of).where(_is_active(book.policy))
 
 
 def month_end_positions(book: LoanBook, closes: Sequence[date]) -> DataFrame:
@@ -75,22 +75,14 @@ def month_end_positions(book: LoanBook, closes: Sequence[date]) -> DataFrame:
     A position changes only in a month in which something happens to the loan, which for most loans is none of them.
     It is worked out once per such month, and only if it is active is it repeated for the month ends that it lasts.
     """
-    if not closes or any(close != month_end(close) for close in closes):
-        raise ValueError(f"expected one or more month ends, not {[str(close) for close in closes]}")
-    loans = serviced(book.loans, book.policy)
-    so_far = "OVER (PARTITION BY loan_id ORDER BY month)"
-    spells = _monthly_changes(book, loans, closes).selectExpr(
-        "loan_id",
-        "month AS as_of",
-        f"lead(month, 1, {literal(date.max)}) {so_far} AS next_change",
-        f"sum(becomes_newest) {so_far} = 1 AS is_newest",
-        f"min(first_bank_date) {so_far} AS first_bank_date",
-        *(f"sum({net}) {so_far} AS {net}" for net in _NETS),
-        "bool_or(converted) OVER (PARTITION BY loan_id) AS converted",
-    )
-    active = _active(_with_balance(loans.join(spells.where("as_of < next_change"), "loan_id")), book.policy)
-    lasting = f"filter({array_of(closes)}, close -> close >= as_of AND close < next_change)"
-    return derive(active, as_of=f"explode({lasting})").drop("next_change")
+    return _at_month_ends(_spells(book, closes).where(_is_active(book.policy)), closes)
+
+
+def month_end_histories(book: LoanBook, closes: Sequence[date]) -> DataFrame:
+    """The positions at each month end, with `is_active`, of the loans that are active at any of them."""
+    spells = derive(_spells(book, closes), is_active=f"({_is_active(book.policy)}) IS TRUE")
+    followed = derive(spells, followed="bool_or(is_active) OVER (PARTITION BY loan_id)").where("followed")
+    return _at_month_ends(followed.drop("followed"), closes)
 
 
 def exclusions(book: LoanBook, as_of: date) -> DataFrame:
@@ -125,10 +117,32 @@ def _with_balance(loans: DataFrame) -> DataFrame:
     ).drop("is_newest", *_NETS)
 
 
-def _active(loans: DataFrame, policy: Policy) -> DataFrame:
-    return loans.where(
-        f"loan_date <= as_of AND daily_payment > {policy.minimum_payment} AND loan_balance > {policy.minimum_balance}"
+def _is_active(policy: Policy) -> str:
+    paying = f"daily_payment > {policy.minimum_payment}"
+    return f"loan_date <= as_of AND {paying} AND loan_balance > {policy.minimum_balance}"
+
+
+def _spells(book: LoanBook, closes: Sequence[date]) -> DataFrame:
+    """Each loan's position from a month end, `as_of`, at which it changes until its `next_change`."""
+    if not closes or any(close != month_end(close) for close in closes):
+        raise ValueError(f"expected one or more month ends, not {[str(close) for close in closes]}")
+    loans = serviced(book.loans, book.policy)
+    so_far = "OVER (PARTITION BY loan_id ORDER BY month)"
+    spells = _monthly_changes(book, loans, closes).selectExpr(
+        "loan_id",
+        "month AS as_of",
+        f"lead(month, 1, {literal(date.max)}) {so_far} AS next_change",
+        f"sum(becomes_newest) {so_far} = 1 AS is_newest",
+        f"min(first_bank_date) {so_far} AS first_bank_date",
+        *(f"sum({net}) {so_far} AS {net}" for net in _NETS),
+        "bool_or(converted) OVER (PARTITION BY loan_id) AS converted",
     )
+    return _with_balance(loans.join(spells.where("as_of < next_change"), "loan_id"))
+
+
+def _at_month_ends(spells: DataFrame, closes: Sequence[date]) -> DataFrame:
+    lasting = f"filter({array_of(closes)}, close -> close >= as_of AND close < next_change)"
+    return derive(spells, as_of=f"explode({lasting})").drop("next_change")
 
 
 def _monthly_changes(book: LoanBook, loans: DataFrame, closes: Sequence[date]) -> DataFrame:

@@ -12,10 +12,14 @@ from tallyworks.plans.delinquency.arrears import with_quick_days
 from tallyworks.plans.delinquency.forecast import weekly_receipts
 from tallyworks.plans.delinquency.missed_payments import missed_streaks
 from tallyworks.plans.delinquency.positions import LoanBook, active_positions, exclusions
+from tallyworks.plans.delinquency.renegotiations import SCHEDULE_SCHEMA, schedule_impact
+from tallyworks.plans.delinquency.roll_forward import close_months
 from tallyworks.plans.delinquency.snapshot import arrears, balances, month_end_arrears, month_end_snapshots, snapshot
 from tallyworks.plans.policy import AS_OF, EXTRACT_DAY, FIRST_MONTH, LAST_MONTH
 from tallyworks.sources.database import Database, embedded_database
 from tallyworks.sources.folders import checkpointed, output_folder
+from tallyworks.sources.paths import literal_path
+from tallyworks.sources.schemas import conform
 
 
 def delinquency_daily_snapshot(
@@ -24,9 +28,11 @@ def delinquency_daily_snapshot(
     output: str | None = None,
     run_date: date = EXTRACT_DAY,
     upload_type: str = "daily",
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Run the delinquency job once and return the snapshot that it stored."""
-    upload = jobs.upload_snapshot(LoanBook.read(spark, folder), output_folder(spark, output), upload_type, run_date)
+    book, output = LoanBook.read(spark, folder), output_folder(spark, output)
+    upload = jobs.upload_snapshot(book, output, upload_type, run_date, publish_in)
     return upload.table.read([upload.stamp])
 
 
@@ -42,6 +48,28 @@ def delinquency_historical_snapshot(
     return uploads[-1].table.read()
 
 
+def run_table_publication(spark: SparkSession, output: str, schema: str = "reports") -> DataFrame:
+    """Give the stored daily and historical snapshots their names in the catalog, without computing them again."""
+    return jobs.publish_tables(spark, output, schema)
+
+
+def run_renegotiation_impact(spark: SparkSession, folder: str, schedules: str, as_of: date = AS_OF) -> DataFrame:
+    """How a Parquet table of renegotiated schedules changes each active loan's arrears and band."""
+    book, steps = LoanBook.read(spark, folder), spark.read.parquet(literal_path(schedules))
+    return schedule_impact(arrears(book, as_of), conform(steps, SCHEDULE_SCHEMA), book.policy)
+
+
+def portfolio_roll_forward(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    first_month: date = FIRST_MONTH,
+    last_month: date = LAST_MONTH,
+) -> DataFrame:
+    """Reconcile each month's opening and closing balance through lending, refinancing, payments and write-offs."""
+    return close_months(LoanBook.read(spark, folder), month_ends(first_month, last_month), output_folder(spark, output))
+
+
 def delinquency_backfill(
     spark: SparkSession,
     folder: str,
