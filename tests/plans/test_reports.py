@@ -7,11 +7,7 @@ from tallyworks.plans.applications.industries import leading_industries
 from tallyworks.plans.loans.chains import trace_chains
 from tallyworks.plans.sales import scorecards
 from tallyworks.plans.write_offs.attribution import attribute_write_offs
-from tests.support import keyed, table
-
-
-def records(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row)) for row in rows]
+from tests.support import keyed, records, table
 
 
 def test_write_offs_are_rounded_singly_and_shown_on_each_tied_loan(spark):

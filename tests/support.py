@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -21,6 +22,11 @@ def sample_folder(size: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows by column name. A row may stop short of the last columns."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Columns not given are null; dates and amounts may be given as text."""
     schema = to_arrow_schema(TABLES[name])
@@ -75,6 +81,16 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows in any order, with dates written as text and amounts as plain numbers."""
+
+    def plain(value):
+        return str(value) if isinstance(value, date) else float(value) if isinstance(value, Decimal) else value
+
+    found, wanted = Counter(tuple(map(plain, row)) for row in actual.collect()), Counter(expected)
+    assert found == wanted, f"unexpected {list(found - wanted)}, missing {list(wanted - found)}"
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, same types and the same rows in any order; doubles within the tolerance."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
