@@ -33,7 +33,13 @@ from tallyworks.sources.paths import literal_path, qualified
 _ID = np.dtype("<u4")
 
 # Shows whether white space leaves any trace in a tokenizer's ids.
-_SPACED_TEXT = " It's  12\tfine,\n\n naïve\r\nDays\x0b!\x0c? "
+_SPACED_TEXT = " It's  12\tfine,\n\n naïve\r\nDays\x0b!\x0c? Éric."
+
+# Latin, Greek and Cyrillic, whose letters do not combine with one another.
+_EUROPEAN_ALPHABETS = range(0x530)
+
+# About 200 MB in each worker.
+_CACHED_WORDS = 1_300_000
 
 
 def write_token_files(
@@ -47,7 +53,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = new_shared_folder(spark, folder)
-    encoder = per_worker(spark, _Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    encoder = per_worker(spark, WordEncoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
     manifest = (
@@ -75,15 +81,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-class _Encoder:
-    """Texts to the bytes of their ids. A tokenizer that drops white space is asked about each distinct word once."""
+class WordEncoder:
+    """Texts to the bytes of their ids. A tokenizer that drops white space is asked about each distinct word once.
+
+    Normalizing and cutting cost the library far more than merging. So it is asked once how it spells each letter of
+    the European alphabets, and a word of only those goes straight to its model.
+    """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = array("I", [end_id]).tobytes()
-        self._words = BoundedCache(self._whole)
+        self._words, self._merge = BoundedCache(self._new_word, _CACHED_WORDS), self._tokenizer.model.tokenize
+        self._spelling = dict(self._spelled_letters())
         self._encode = self._by_word
         if self._by_word(_SPACED_TEXT.encode()) != self._whole(_SPACED_TEXT.encode()):
             self._encode = self._whole
@@ -99,12 +110,29 @@ class _Encoder:
     def _by_word(self, text: bytes) -> bytes:
         return b"".join(map(self._words.__getitem__, text.split()))
 
+    def _new_word(self, word: bytes) -> bytes:
+        letters = word.rstrip(b".,")
+        spelled = list(map(self._spelling.get, letters.decode()))
+        if not spelled or None in spelled:
+            return self._whole(word)
+        if len(letters) < len(word):
+            return self._words[letters] + self._words[word[len(letters) :]]
+        return array("I", [token.id for token in self._merge("".join(spelled))]).tobytes()
+
+    def _spelled_letters(self) -> Iterator[tuple[str, str]]:
+        """Each letter that leaves a word in one piece, as the model sees it."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for letter in filter(str.isalpha, map(chr, _EUROPEAN_ALPHABETS if cutter else ())):
+            pieces = cutter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a")
+            if len(pieces) == 1:
+                yield letter, pieces[0][0][1:-1]
+
     def _whole(self, text: bytes) -> bytes:
         return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
 
 def _write_files(
-    batches: Iterable[pa.RecordBatch], encode: _Encoder, folder: str, ids_per_file: int
+    batches: Iterable[pa.RecordBatch], encode: WordEncoder, folder: str, ids_per_file: int
 ) -> Iterator[pa.RecordBatch]:
     encoded = map(encode, slices(batches))
     for number, first in enumerate(encoded):

@@ -1,4 +1,5 @@
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.corpus import tokenizer_path
 from tallyworks.llm.simple8b import BLOCK_IDS, COUNTS, ESCAPE, WIDTHS, pack, unpack
-from tallyworks.llm.token_files import read_token_files, write_token_files
+from tallyworks.llm.token_files import WordEncoder, read_token_files, write_token_files
 from tallyworks.llm.token_format import DOCUMENT, TokenReader, TokenWriter
 from tests.llm.texts import bag, documents, odd_rows, prose
 
@@ -43,6 +44,13 @@ def test_packing_is_greedy_and_reversible(runs):
     assert unpack(packed.words, packed.escapes).tolist() == ids.tolist()
 
 
+def test_every_early_character_is_encoded_as_in_a_whole_text():
+    file = tokenizer_path("word_bpe_49k.json")
+    text = " ".join(f"{c} A{c}{c}b, Σ{c}. .{c},. J{c}" for c in map(chr, range(0x600)))
+    _, ids = WordEncoder(Path(file).read_text(encoding="utf-8"), 2)(pa.record_batch({"doc_id": [1], "text": [text]}))
+    assert ids.tolist() == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_any_stretch_of_a_file_can_be_read():
     ids, sink = ids_of([(16, 700), (32, 9), (0, 300), (21, 70), (3, 600)]), pa.BufferOutputStream()
     writer = TokenWriter(sink)
