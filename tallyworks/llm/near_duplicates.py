@@ -20,7 +20,7 @@ from tallyworks.llm.bagminhash import band_hashes, shingle_bags, signatures
 from tallyworks.llm.components import connected_components, relabel
 from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
 from tallyworks.llm.workers import slices
-from tallyworks.sources.folders import Keep, materialized, working_tables
+from tallyworks.sources.folders import Keep, materialized, tasks_for, working_tables
 
 # Tells a row from other rows with its text. As a struct it matches in joins even where doc_id is null.
 _ROW_KEY = f"struct({TEXT_DIGEST} AS digest, bigint(doc_id) AS doc_id)"
@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the digest of every distinct text, the row key of its class's first row."""
     texts = docs.select(*named(key=_ROW_KEY, text=TEXT))
-    with working_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession, tasks_for(docs)) as keep:
         nodes = keep(_signed_nodes(texts, similarity))
         members = nodes.selectExpr("explode(buckets) AS bucket", "node", "shingles")
         buckets = members.groupBy("bucket").agg(*named(leader="min(node)", members="count(*)"))
@@ -85,7 +85,7 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         classed = keep(relabel(relabel(nodes.selectExpr("key", "node AS label"), "label", first), "label", second))
         firsts = classed.groupBy("label").agg(*named(keeper="min(struct(key.doc_id IS NULL, key.doc_id, key)).key"))
-        return materialized(classed.join(keep(firsts), "label").select("key.digest", "keeper"))
+        return materialized(classed.join(keep(firsts), "label").select("key.digest", "keeper"), keep.tasks)
 
 
 def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
