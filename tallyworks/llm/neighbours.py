@@ -25,6 +25,7 @@ _log = logging.getLogger(__name__)
 
 _FOUND = "point long, neighbour long, vec_id long, score double"
 _QUERIES_PER_TILE = 256
+_CANDIDATES_HELD_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -139,10 +140,31 @@ def _scan_windows(placed: DataFrame, width: int, window: int, search: Search) ->
     entries = (
         placed.selectExpr("point", "vec_id", "is_query", "embedding", "posexplode(positions) AS (curve, position)")
         .selectExpr("*", f"explode(transform({segments}, s -> s * {search.curves.count} + curve)) AS segment")
-        .repartition("segment")
-        .sortWithinPartitions("segment", "is_query", "position")
+        .repartitionByRange("curve", "segment")
+        .sortWithinPartitions("curve", "segment", "is_query", "position")
     )
-    return entries.mapInArrow(scanned, _FOUND)
+    return entries.mapInArrow(lambda batches: _combined(scanned(batches), wanted), _FOUND)
+
+
+def _combined(found: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Merge what a task finds for a query in adjacent segments, so that only the `limit` best of it are shuffled."""
+    held, rows = [], 0
+    for batch in found:
+        held.append(batch)
+        if (rows := rows + len(batch)) >= _CANDIDATES_HELD_PER_TASK:
+            yield _leading(pa.concat_batches(held), limit)
+            held, rows = [], 0
+    if rows:
+        yield _leading(pa.concat_batches(held), limit)
+
+
+def _leading(found: pa.RecordBatch, limit: int) -> pa.RecordBatch:
+    """The `limit` best distinct candidates of each query."""
+    found = found.sort_by([("point", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    points, neighbours = found["point"].to_numpy(), found["neighbour"].to_numpy()
+    distinct = np.flatnonzero(np.diff(points, prepend=-1) | np.diff(neighbours, prepend=-1))
+    ranks = np.arange(len(distinct)) - np.searchsorted(points[distinct], points[distinct])
+    return found.take(distinct[ranks < limit])
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[pa.RecordBatch]]]:
@@ -193,10 +215,8 @@ class _Rows:
         scores = np.zeros(len(row))
         for of_queries, of_rows in zip(asked.T, self.vectors.T):
             scores += of_queries[query] * of_rows[row]
-        order = np.lexsort((self.ids[row], -scores, query))
-        kept = order[np.arange(len(order)) - np.searchsorted(query, query) < limit]
-        found = (tile["point"].take(query[kept]), self.points[row[kept]], self.ids[row[kept]], scores[kept])
-        return pa.record_batch(list(found), names=["point", "neighbour", "vec_id", "score"])
+        found = [tile["point"].take(query), self.points[row], self.ids[row], scores]
+        return _leading(pa.record_batch(found, names=["point", "neighbour", "vec_id", "score"]), limit)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
