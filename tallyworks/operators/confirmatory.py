@@ -19,7 +19,11 @@ from tallyworks.sources.folders import checkpointed
 _STARTS = 4
 
 # Steiger's (1998) correction of the RMSEA for several groups.
-_ROWS_PER_GROUP = "n / groups"
+ROWS_PER_GROUP = "n / groups"
+
+# The comparative fit index, whose baseline is the model of uncorrelated items.
+BASELINE_DF = "groups * p * (p - 1) / 2"
+CFI = "IF(chi_square <= df, 1, 1 - (chi_square - df) / greatest(chi_square - df, baseline - baseline_df))"
 
 _FIT = """
     discrepancy double, log_det double, baseline_discrepancy double, srmr double, q int, df int,
@@ -94,7 +98,7 @@ def estimate_table(fits: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def chi_square_tests(fits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per fit: just its chi-square test and RMSEA."""
-    tested = derive(fits, p_value=chi_square_tail("chi_square", "df"), rmsea=rmsea(_ROWS_PER_GROUP))
+    tested = derive(fits, p_value=chi_square_tail("chi_square", "df"), rmsea=rmsea(ROWS_PER_GROUP))
     return tested.selectExpr(*by, "n", "chi_square", "df", "p_value", "rmsea")
 
 
@@ -105,16 +109,16 @@ def confirmatory_fit_indices(fits: DataFrame, by: Sequence[str]) -> DataFrame:
         "log_lik": "-n / 2 * (p * ln(2 * pi()) + p + log_det + discrepancy)",
         "aic": "2 * q - 2 * log_lik",
         "bic": "q * ln(n) - 2 * log_lik",
-        "cfi": "IF(chi_square <= df, 1, 1 - (chi_square - df) / greatest(chi_square - df, baseline - baseline_df))",
+        "cfi": CFI,
         "tli": "try_divide(baseline - baseline_df * try_divide(chi_square, df), baseline - baseline_df)",
         "srmr": "srmr",
     }
-    with_baseline = derive(fits, baseline="n * baseline_discrepancy", baseline_df="groups * p * (p - 1) / 2")
-    measured = derive(with_rmsea(with_baseline, _ROWS_PER_GROUP), **indices)
+    with_baseline = derive(fits, baseline="n * baseline_discrepancy", baseline_df=BASELINE_DF)
+    measured = derive(with_rmsea(with_baseline, ROWS_PER_GROUP), **indices)
     return measured.selectExpr(*by, "n", "chi_square", "df", *indices, *RMSEA_COLUMNS)
 
 
-class _Structure:
+class Structure:
     """A model's parameter vector as matrices over its variables: the items, followed by the factors.
 
     Loadings are paths from a factor to an item; all other parameters are (co)variances of what no path explains.
@@ -142,23 +146,27 @@ class _Structure:
         own[self.lhs[~path], self.rhs[~path]] = own[self.rhs[~path], self.lhs[~path]] = values[~path]
         return effects[: self.size], effects @ own @ effects.T
 
+    def evaluate(self, values: np.ndarray, scatter: np.ndarray, free: np.ndarray | slice = slice(None)) -> Evaluation:
+        """The deviance of `values` on the items' `scatter`, with its derivatives in the `free` parameters."""
+        lhs, rhs, path = self.lhs[free], self.rhs[free], self.is_path[free]
+        effects, covariances = self.implied(values)
+        fitted = covariances[: self.size, : self.size]
+        log_det, weights = log_determinant(fitted), np.linalg.inv(fitted)
+        # Each parameter changes the fitted matrix by u v' + v u', for its own columns u and v of these.
+        u = effects[:, rhs]
+        v = np.where(path, covariances[: self.size, lhs], effects[:, lhs] / (1 + (lhs == rhs)))
+        gradient = 2 * np.sum(u * ((weights - weights @ scatter @ weights) @ v), 0)
+        mixed = u.T @ weights @ v
+        information = 2 * ((u.T @ weights @ u) * (v.T @ weights @ v) + mixed * mixed.T)
+        return Evaluation(values[free], log_det + np.sum(weights * scatter), gradient, information)
+
     def maximize(self, start: np.ndarray, fixed: np.ndarray) -> Evaluation | None:
         """The maximum reached from `start` with the `fixed` parameters held; its `parameters` include those."""
         values, free = start.copy(), ~fixed
-        lhs, rhs, path = self.lhs[free], self.rhs[free], self.is_path[free]
 
         def evaluate(free_values: np.ndarray) -> Evaluation:
             values[free] = free_values
-            effects, covariances = self.implied(values)
-            fitted = covariances[: self.size, : self.size]
-            log_det, weights = log_determinant(fitted), np.linalg.inv(fitted)
-            # Each parameter changes the fitted matrix by u v' + v u', for its own columns u and v of these.
-            u = effects[:, rhs]
-            v = np.where(path, covariances[: self.size, lhs], effects[:, lhs] / (1 + (lhs == rhs)))
-            gradient = 2 * np.sum(u * ((weights - weights @ self.observed @ weights) @ v), 0)
-            mixed = u.T @ weights @ v
-            information = 2 * ((u.T @ weights @ u) * (v.T @ weights @ v) + mixed * mixed.T)
-            return Evaluation(free_values, log_det + np.sum(weights * self.observed), gradient, information)
+            return self.evaluate(values, self.observed, free)
 
         best = fisher_scoring(evaluate, start[free], self.lower[free])
         if best is None:
@@ -182,6 +190,12 @@ class _Structure:
         rescaled = np.where(self.is_path, values / scale[self.lhs], values * scale[self.lhs] * scale[self.rhs])
         return self.maximize(rescaled, self.is_marker)
 
+    def solve(self) -> Evaluation | None:
+        """The best fit from several seeded starts; None without a unique maximum."""
+        strengths = np.random.default_rng(0).uniform(0.1, 0.8, (_STARTS, len(self.lhs)))
+        best = min(filter(None, map(self.solve_from, strengths)), key=lambda trial: trial.deviance, default=None)
+        return best if best and np.linalg.matrix_rank(best.information) == len(best.information) else None
+
 
 def _fit_group(group: dict, model_for: Callable[[dict], FactorModel]) -> dict:
     model, n, size = model_for(group), group["n"], group["p"]
@@ -190,10 +204,8 @@ def _fit_group(group: dict, model_for: Callable[[dict], FactorModel]) -> dict:
     if group["matrix"] is None or np.linalg.matrix_rank(observed := matrix_of(group)) < size:
         return counts
 
-    structure = _Structure(model, observed)
-    strengths = np.random.default_rng(0).uniform(0.1, 0.8, (_STARTS, len(model.parameters)))
-    best = min(filter(None, map(structure.solve_from, strengths)), key=lambda trial: trial.deviance, default=None)
-    if best is None or np.linalg.matrix_rank(best.information) < free:
+    structure = Structure(model, observed)
+    if (best := structure.solve()) is None:
         return counts
 
     covariances = structure.implied(best.parameters)[1]

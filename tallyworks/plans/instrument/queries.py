@@ -130,6 +130,11 @@ def cfa_multigroup_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return confirmatory.estimate_table(fits, ["cohort", "status_group"])
 
 
+def measurement_invariance_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the instrument measures the same thing in both status groups, which comparing their scores presumes."""
+    return structure.invariance_between_groups(_sums(spark, folder), INSTRUMENT).orderBy("cohort", "df")
+
+
 def cfa_bounded_estimates(spark: SparkSession, folder: str, cohort: int = 2, status_group: int = TREATED) -> DataFrame:
     """How one group's estimates move when a residual variance is kept from going negative."""
     members = _responses(spark, folder).where(f"cohort = {cohort} AND status_group = {status_group}")

@@ -9,6 +9,7 @@ from tallyworks.functions.distributions import chi_square_tail, reported
 from tallyworks.functions.expressions import derive, is_in, named
 from tallyworks.operators.confirmatory import FactorModel, chi_square_tests, estimate_table, fit_confirmatory, pool_fits
 from tallyworks.operators.exploratory import fit_exploratory
+from tallyworks.operators.invariance import invariance_tests
 from tallyworks.plans.instrument.answers import cohort_pairs, model_pairs
 from tallyworks.plans.instrument.design import Instrument, by_cohort
 
@@ -33,6 +34,12 @@ def confirm_per_group(sums: DataFrame, instrument: Instrument) -> DataFrame:
     return fit_confirmatory(pairs, ["cohort", "status_group"], lambda group: _group_model(instrument, group, True))
 
 
+def invariance_between_groups(sums: DataFrame, instrument: Instrument) -> DataFrame:
+    """The model of `confirm_per_group`, then with equal loadings, then with equal intercepts too."""
+    pairs = model_pairs(sums, instrument, per_status_group=True).where("model = 'exploratory'")
+    return invariance_tests(pairs, ["cohort"], "status_group", lambda group: _group_model(instrument, group, True))
+
+
 def compare_models(indices: DataFrame, instrument: Instrument) -> DataFrame:
     """Per cohort, the established model's fit indices less the exploratory model's.
 
