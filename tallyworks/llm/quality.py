@@ -165,7 +165,11 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Sort windows as numbers, a hash above a position, and compare as text only those that agree in the hash."""
+    """Sort windows as numbers, a hash above a position, and compare as text only those that agree in the hash.
+
+    The hash takes every other word of a window: equal windows still agree in it, and few others do.
+    """
+    hashed = ", ".join(["word", *(f"words[at + {step}]" for step in range(2, REPEAT_WINDOW, 2))])
     window = ", ".join(f"words[at + {step}]" for step in range(REPEAT_WINDOW))
     firsts = f"slice(words, 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0))"
     alike = f"get(keys, i + 1) <= (key | {_POSITION}) OR key <= (get(keys, i - 1) | {_POSITION})"
@@ -173,7 +177,7 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     spelled_out = f"struct(concat_ws(' ', {window}) AS text, at)"
     equal = "w.text IN (get(windows, i - 1).text, get(windows, i + 1).text)"
     covered = f"transform(repeats, (at, i) -> least({REPEAT_WINDOW}, get(repeats, i + 1) - at))"
-    rows = derive(rows, keys=f"sort_array(transform({firsts}, (word, at) -> xxhash64({window}) & ~{_POSITION} | at))")
+    rows = derive(rows, keys=f"sort_array(transform({firsts}, (word, at) -> xxhash64({hashed}) & ~{_POSITION} | at))")
     rows = derive(rows, windows=f"sort_array(transform({suspects}, at -> {spelled_out}))")
     rows = derive(rows, repeats=f"sort_array(filter(windows, (w, i) -> {equal}).at)")
     return derive(rows, n_repeat_words=f"aggregate({covered}, 0L, (total, more) -> total + more)")

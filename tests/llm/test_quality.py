@@ -31,6 +31,7 @@ def test_counts_agree_with_brute_force(spark):
     chance = random.Random(2)
     texts = ["".join(chance.choices(["a ", "b ", "a\n", "#b\t", " \n"], k=chance.randrange(60))) for _ in range(150)]
     texts += [" ".join(["v w x y z"] * 2 + [f"n{n}" for n in range(others)]) for others in (39, 40)]
+    texts += ["a b c d e a x c y e", "a b c d e a x c y e a b c d e"]
     rows = [*enumerate(texts, 100), *odd_rows(), (99, "again " * 30_000)]
     scored = score_documents(documents(spark, rows, "words kept rest keys"), {})
     assert bag(row[:8] for row in scored.collect()) == bag((doc_id, *base_counts(text)) for doc_id, text in rows)
