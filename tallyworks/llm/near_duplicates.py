@@ -19,6 +19,7 @@ from tallyworks.functions.expressions import derive, named
 from tallyworks.llm.bagminhash import band_hashes, shingle_bags, signatures
 from tallyworks.llm.components import connected_components, relabel
 from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
+from tallyworks.llm.screening import may_be_among
 from tallyworks.llm.workers import slices
 from tallyworks.sources.folders import Keep, materialized, tasks_for, working_tables
 
@@ -55,24 +56,28 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class of `duplicate_classes`, with all its columns: one with the smallest doc_id."""
-    keepers = _keepers(docs, similarity).where("digest = keeper.digest").select("keeper")
-    others = "to_json(struct(* EXCEPT (text)))"
-    rows = docs.select(*named(document="struct(*)", keeper=_ROW_KEY, tie_breaker=f"xxhash64({others})"))
+    """Exactly one row of each class of `duplicate_classes`, with all its columns: one with the smallest doc_id.
+
+    Most rows are alone in their class. A bitmap of the others' texts lets them pass without being shuffled.
+    """
+    classes = _keepers(docs, similarity)
+    has_copies = may_be_among(classes.where("class_rows > 1").select("digest"), TEXT_DIGEST)
+    others = "xxhash64(to_json(struct(* EXCEPT (text))))"
+    rows = docs.where(has_copies).select(*named(document="struct(*)", keeper=_ROW_KEY, tie_breaker=others))
     copies = derive(rows, copy="row_number() OVER (PARTITION BY keeper ORDER BY tie_breaker)")
-    return copies.where("copy = 1").join(keepers, "keeper", "left_semi").select("document.*")
+    keepers = classes.where("digest = keeper.digest").select("keeper")
+    chosen = copies.where("copy = 1").join(keepers, "keeper", "left_semi").select("document.*")
+    return docs.where(~has_copies).union(chosen)
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the digest of every distinct text, the row key of its class's first row."""
-    texts = docs.select(*named(key=_ROW_KEY, text=TEXT))
+    """For the digest of every distinct text, the row key of its class's first row and the number of `class_rows`."""
     with working_tables(docs.sparkSession, tasks_for(docs)) as keep:
-        nodes = keep(_signed_nodes(texts, similarity))
+        nodes = keep(_signed_nodes(_keyed_texts(docs), similarity))
         members = nodes.selectExpr("explode(buckets) AS bucket", "node", "shingles")
         buckets = members.groupBy("bucket").agg(*named(leader="min(node)", members="count(*)"))
         shared = keep(members.join(keep(buckets.where("members > 1")), "bucket"))
-        suspects = nodes.select("key", "node").join(shared, "node", "left_semi")
-        bodies = keep(texts.join(suspects, "key").select("node", "text").dropDuplicates(["node"]))
+        bodies = keep(_texts_of(keep(nodes.select("key", "node").join(shared, "node", "left_semi")), docs))
 
         with_leaders = shared.selectExpr("leader AS group", "node", "shingles").distinct()
         with_leaders = derive(with_leaders, label="node", probes="node = group")
@@ -83,13 +88,25 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
         the_rest = labelled.selectExpr("bucket AS group", "node", "shingles", "label", "label != leader AS probes")
         second = connected_components(_links(the_rest, bodies, similarity, keep), keep)
 
-        classed = keep(relabel(relabel(nodes.selectExpr("key", "node AS label"), "label", first), "label", second))
-        firsts = classed.groupBy("label").agg(*named(keeper="min(struct(key.doc_id IS NULL, key.doc_id, key)).key"))
-        return materialized(classed.join(keep(firsts), "label").select("key.digest", "keeper"), keep.tasks)
+        classed = nodes.selectExpr("key", "copies", "node AS label")
+        classed = keep(relabel(relabel(classed, "label", first), "label", second))
+        keeper = "min(struct(key.doc_id IS NULL, key.doc_id, key)).key"
+        classes = keep(classed.groupBy("label").agg(*named(keeper=keeper, class_rows="sum(copies)")))
+        return materialized(classed.join(classes, "label").select("key.digest", "keeper", "class_rows"), keep.tasks)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*named(key=_ROW_KEY, text=TEXT))
+
+
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) for some nodes; few other texts are shuffled."""
+    likely = docs.where(may_be_among(nodes.select("key.doc_id"), "bigint(doc_id)"))
+    return _keyed_texts(likely).join(nodes, "key").select("node", "text").dropDuplicates(["node"])
 
 
 def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One numbered row per distinct text: the key of its first row, its buckets and its number of shingles."""
+    """One numbered row per distinct text: the key of its first row, its buckets, and its shingles and copies."""
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -99,9 +116,11 @@ def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "shingles": bags.sizes, "buckets": buckets})
 
     rows = texts.mapInArrow(signed, texts.select("key").schema.toDDL() + ", shingles long, buckets array<long>")
-    distinct = rows.groupBy("key.digest", "shingles", "buckets").agg(*named(doc_id="min(key.doc_id)"))
+    distinct = rows.groupBy("key.digest", "shingles", "buckets").agg(
+        *named(doc_id="min(key.doc_id)", copies="count(*)")
+    )
     return distinct.selectExpr(
-        "monotonically_increasing_id() AS node", "struct(digest, doc_id) AS key", "shingles", "buckets"
+        "monotonically_increasing_id() AS node", "struct(digest, doc_id) AS key", "shingles", "buckets", "copies"
     )
 
 
