@@ -25,8 +25,7 @@ def may_be_among(keys: DataFrame, value: str, max_bytes: int = 32 << 20) -> Colu
         return {"page": f"int(pmod(xxhash64({key}), {pages}))", "bit": f"bigint(pmod(hash({key}), {_PAGE_BITS}))"}
 
     blank = keys.sparkSession.range(pages, numPartitions=1).selectExpr("int(id) AS page", "bigint(NULL) AS bit")
-    # Slots are shuffled before they are combined: a task's share of them is far smaller than a copy of every page.
-    slots = keys.toDF("key").select(*named(**slot("key"))).union(blank).repartition("page")
+    slots = keys.toDF("key").select(*named(**slot("key"))).union(blank)
     filled = slots.groupBy("page").agg(*named(bits="bitmap_construct_agg(bit)"))
     bitmap = filled.selectExpr("sort_array(collect_list(struct(page, bits))).bits").scalar()
 
