@@ -99,5 +99,15 @@ def test_one_row_of_each_class_stays(spark):
     assert bag(kept.collect()) == bag(documents(spark, staying, names).collect())
 
 
-def test_no_documents(spark):
-    assert duplicate_classes(documents(spark, [])).collect() == []
+def test_rows_with_and_without_copies_are_kept_as_brute_force_says(spark):
+    alone = [(n, prose(n, 30)) for n in range(1_000, 1_600)]
+    copied = [(n, prose(n // 2, 30)) for n in range(4_000, 4_400)]
+    rows = [*alone, *copied, *[alone[0]] * 50, *enumerate(ODD_TEXTS)]
+    kept = drop_near_duplicates(documents(spark, rows, "page bit bits key class_rows"))
+    firsts = {first for _, first in brute_force_classes(rows)}
+    assert bag(kept.select("doc_id", "text").collect()) == bag({row for row in rows if row[0] in firsts})
+
+
+@pytest.mark.parametrize("operator", [duplicate_classes, drop_near_duplicates])
+def test_no_documents(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
