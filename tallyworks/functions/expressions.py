@@ -1,12 +1,14 @@
-"""Building blocks for Spark SQL expressions, and the two ways of adding them to a DataFrame."""
+"""Building blocks for Spark SQL expressions, and the ways of adding them to a DataFrame."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.relations import Relation, Rows
+
 Constant = str | int | float | Decimal | date | None
 
 
@@ -25,6 +27,11 @@ def literal(value: Constant) -> str:
     raise TypeError(f"no SQL literal for {value!r}")
 
 
+def days_before(today: date | None, days: int) -> str:
+    """The date so many days before `today`, or without one, before the day on which the query runs."""
+    return f"date_sub({literal(today) if today else 'current_date()'}, {days})"
+
+
 def array_of(values: Iterable[Constant]) -> str:
     """A constant array."""
     return f"array({', '.join(map(literal, values))})"
@@ -51,6 +58,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+def derive(rows: Rows, /, **expressions: str) -> Rows:
     """Add or replace columns. An expression may use a new column defined before it in the same call."""
+    if isinstance(rows, Relation):
+        return rows.withColumns(expressions)
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def summarize(rows: Rows, by: Sequence[str], /, **aggregates: str) -> Rows:
+    """One row per group of the columns `by`, with each aggregate named by its keyword."""
+    if isinstance(rows, Relation):
+        return rows.summarize(by, aggregates)
+    return rows.groupBy(*by).agg(*named(**aggregates))

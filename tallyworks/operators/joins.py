@@ -1,45 +1,86 @@
 """Joins on keys of which one, or the missing one, may hold a large share of the rows. Other joins are plain.
 
-Spark decides what to broadcast and splits the partitions that turn out large. These functions only shape a join so
-that it can, with deterministic expressions that leave filters free to reach the scans.
+Each is one lazy plan that runs no job while it is built, so it can be part of a view.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import derive, named
+from tallyworks.functions.expressions import derive, named, summarize
+from tallyworks.functions.relations import Rows
 
-# Where adaptive execution is off, a number above 1 spreads every key over that many tasks, and repeats the other side.
-SALTS_SETTING = "spark.tallyworks.join.salts"
+# A key with more rows than this on one side of a `grid_join` is split into stripes of about so many.
+STRIPE_SETTING, _STRIPE_ROWS = "spark.tallyworks.join.stripeRows", 1_000
 
+# The largest keys are split, which takes in every key with over a 10,000th of the rows. Others are joined as usual.
+MAX_SPLIT_KEYS = 10_000
+_MAX_STRIPES = 100_000
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join of `rows` to `table` on `key`. The columns of `rows` stay in front.
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_SIDES = {"left": ("left",), "right": ("right",), "both": ("left", "right")}
 
-    Rows without a key match nothing, yet would all be shuffled to one task, so they are salted. Salts come from the
-    first other column of `rows`, which should be one that varies, such as their own id.
 
-    The salt also gives both sides a shuffle that serves this join alone. That lets adaptive execution split a hot
-    key's partition, which it will not do for a join that shares its partitioning with an aggregate or another join.
+def grid_join(
+    left: Rows,
+    right: Rows,
+    key: str,
+    how: str = "left",
+    crowded: str = "both",
+    left_id: str | None = None,
+    right_id: str | None = None,
+) -> Rows:
+    """The rows of a plain join on `key`, with a large key spread over many tasks whichever side it is large on.
+
+    A large key's left rows are dealt into the stripes of a grid and its right rows into the stripes across them. Each
+    row is copied to the cells of its stripe, so any two meet in exactly one cell, and cells are joined apart. Other
+    keys have one cell and are not copied. This needs no adaptive execution, which could not split the right side of
+    a left join anyway. Left rows without a key are spread too, and the columns of `left` stay in front.
+
+    Large keys are found by a count of the `crowded` side, 'left', 'right' or 'both', which is read again for that.
+    Rows are dealt by their side's id column. Without one they are dealt by their content and input partition, which
+    parts identical rows as well but keeps later filters from reaching that side's scan.
     """
-    varied = next((name for name in rows.columns if name != key), key)
-    row_salt, table_salt = f"IF({key} IS NULL, hash({varied}), hash({key}))", f"hash({key})"
-    if (salts := int(rows.sparkSession.conf.get(SALTS_SETTING, "1"))) > 1:
-        row_salt, table_salt = f"pmod(hash({varied}), {salts})", f"explode(sequence(0, {salts - 1}))"
-    joined = derive(rows, _salt=row_salt).join(derive(table, _salt=table_salt), [key, "_salt"], how).drop("_salt")
-    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"the join type must be one of {_JOIN_TYPES}, not {how!r}")
+    if how in ("left_semi", "left_anti") and crowded != "left":
+        right, crowded = summarize(right, [key], _copies="count(*)"), "left"
+    sides, striped = {"left": left, "right": right}, _SIDES[crowded]
+    grids = _grids({side: sides[side] for side in striped}, key)
+
+    def in_cells(side: str, other: str, row_id: str | None) -> Rows:
+        draw = f"hash({row_id or ', '.join([*sides[side].columns, 'spark_partition_id()'])})"
+        stripe = f"coalesce(pmod({draw}, _{side}_stripes), 0)" if side in striped else "0"
+        across = f"explode(sequence(0, coalesce(_{other}_stripes, 1) - 1))" if other in striped else "0"
+        cell = (f"IF({key} IS NULL, {draw}, {stripe}) AS _{side}_stripe", f"{across} AS _{other}_stripe")
+        is_copy = f"(_{other}_stripes > 1) IS TRUE" if other in striped else "false"
+        sized = sides[side].join(grids, key, "left")
+        return sized.selectExpr(*sides[side].columns, *cell, f"{is_copy} AS _{side}_copy")
 
+    cell_key = [key, "_left_stripe", "_right_stripe"]
+    joined = in_cells("left", "right", left_id).join(in_cells("right", "left", right_id), cell_key, how)
+    if how == "left":
+        # A row is only copied if its key has matches, so a copy that fell in an empty cell is not an unmatched row.
+        joined = joined.where("_right_copy IS NOT NULL OR NOT _left_copy")
+    return joined.selectExpr(*dict.fromkeys([*left.columns, *(right.columns if how in ("inner", "left") else ())]))
 
-def fan_out(rows: DataFrame, details: DataFrame, key: str, all_keys: DataFrame) -> DataFrame:
-    """Left join of rows that each have their own `key`, listed in `all_keys`, to any number of details per key.
 
-    The right side of a left join cannot be split. So keys without details get a row of nulls, and the join is inner.
+def lookup(rows: Rows, table: Rows, key: str, how: str = "left", crowded: str = "left") -> Rows:
+    """An inner, left, semi or anti join of `rows` to `table` on `key`. The columns of `rows` stay in front.
+
+    Adaptive execution splits a hot key of `rows`, and in an inner join one of `table`, without counting keys first.
+    Where it is off, this is a `grid_join` of the `crowded` sides.
+
+    Rows without a key match nothing, yet would all be shuffled to one task, so they are salted. Salts come from the
+    first other column of `rows`, which should be one that varies, such as their own id. The salt also gives both sides
+    a shuffle that serves this join alone; Spark does not split one that an aggregate or another join shares.
     """
-    marks = all_keys.selectExpr(key, "false AS _detailed").union(details.selectExpr(key, "true"))
-    bare = marks.groupBy(key).agg(*named(_detailed="bool_or(_detailed)")).where("NOT _detailed").select(key)
-    joined = lookup(details.unionByName(bare, allowMissingColumns=True), rows, key, "inner")
-    return joined.selectExpr(*dict.fromkeys([*rows.columns, *details.columns]))
+    varied = next((name for name in rows.columns if name != key), None)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return grid_join(rows, table, key, how, crowded, left_id=varied)
+    salted = derive(rows, _salt=f"IF({key} IS NULL, hash({varied or key}), hash({key}))")
+    joined = salted.join(derive(table, _salt=f"hash({key})"), [key, "_salt"], how).drop("_salt")
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,3 +93,18 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
         return rows.withColumn("_figures", only_row).select(*rows.columns, "_figures.*")
     group = f"struct({', '.join(by)})"
     return lookup(derive(rows, _group=group), derive(figures, _group=group).drop(*by), "_group").drop("_group")
+
+
+def _grids(sides: dict[str, Rows], key: str) -> Rows:
+    """The number of stripes on each side for the keys that need several: a list of bounded length, so broadcast."""
+    first, *second = (rows.selectExpr(key, f"'{side}' AS _side") for side, rows in sides.items())
+    keys = (first.union(*second) if second else first).where(f"{key} IS NOT NULL")
+    stripe_rows = int(keys.sparkSession.conf.get(STRIPE_SETTING, str(_STRIPE_ROWS)))
+    counts = summarize(keys, [key], **{f"_{side}": f"count_if(_side = '{side}')" for side in sides})
+    stripes = (f"int(least(1 + (_{side} - 1) div {stripe_rows}, {_MAX_STRIPES}))" for side in sides)
+    large = counts.where(" OR ".join(f"_{side} > {stripe_rows}" for side in sides)).selectExpr(
+        key,
+        " ".join(f"- _{side}" for side in sides) + " AS _place",
+        *(f"greatest({count}, 1) AS _{side}_stripes" for side, count in zip(sides, stripes)),
+    )
+    return large.orderBy("_place", key).limit(MAX_SPLIT_KEYS).drop("_place").hint("broadcast")

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
 from tallyworks.functions.expressions import derive
+from tallyworks.functions.relations import Rows
 
 
-def top_places(rows: DataFrame, by: Sequence[str], metric: str, name: str, places: int) -> DataFrame:
+def top_places(rows: Rows, by: Sequence[str], metric: str, name: str, places: int) -> Rows:
     """The rows with the highest `metric` in each group, numbered by `place` from 1.
 
     Rows without the metric do not compete. Ties go to the lower `name`, null last, and never lengthen the list.

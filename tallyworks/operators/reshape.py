@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import literal
+from tallyworks.functions.relations import Rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,7 +14,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def melt(rows: DataFrame, keep: Sequence[str], columns: Iterable[str], name: str, value: str, kind: str) -> DataFrame:
+def melt(rows: Rows, keep: Sequence[str], columns: Iterable[str], name: str, value: str, kind: str) -> Rows:
     """One row per input row and column, holding the column's `name` and its `value` as type `kind`. Nulls stay."""
     pairs = [f"{literal(column)}, CAST({column} AS {kind})" for column in columns]
     return rows.selectExpr(*keep, f"stack({len(pairs)}, {', '.join(pairs)}) AS ({name}, {value})")

@@ -1,40 +1,52 @@
 """Which industries apply most. These counts go by the account's own industry and include test accounts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import derive, literal, named
+from tallyworks.functions.expressions import days_before, derive, literal, named, summarize
+from tallyworks.functions.relations import Rows
 from tallyworks.operators.ranking import top_places
-from tallyworks.operators.reshape import melt
 from tallyworks.plans.applications.rules import IS_APPROVED, IS_REPORTED
 
+PERIODS = ("overall", "last_day")
+
+
+def headlines(applications: Rows, accounts: Rows, industries: Rows, today: date | None, places: int = 10) -> Rows:
+    """One row: the leading major groups `overall` and on the `last_day` before today, and the `latest_day` of all.
+
+    One pass gives all three, and counts are summed before each join, which leaves no key repeated. A list holds
+    (industry2, app_count) by falling count; ties go to the lower code, null last.
+    """
+    yesterday = days_before(today, 1)
+    periods = dict(zip(PERIODS, (IS_REPORTED, f"date(application_date) = {yesterday}")))
+    counts = {period: f"count_if({test})" for period, test in periods.items()}
+    totals = {period: f"sum({period})" for period in PERIODS} | {"latest": "max(latest)"}
+    dated = applications.where(f"{IS_REPORTED} OR application_date >= {yesterday}")
+    by_account = summarize(dated, ["account_id"], **counts, latest="max(application_date)")
+    by_code = summarize(by_account.join(_own_industry(accounts), "account_id", "left"), ["industry4"], **totals)
+    groups = industries.selectExpr("industry4", "industry2", "true AS listed")
+    # There is one row per industry code by now, however many applications there are.
+    by_group = summarize(by_code.join(groups, "industry4", "left").coalesce(1), ["listed", "industry2"], **totals)
+
+    def leading(period: str) -> str:
+        entry = f"struct(-{period} AS place, industry2 IS NULL AS unnamed, industry2, {period} AS app_count)"
+        return f"slice(sort_array(collect_list(IF(listed AND {period} > 0, {entry}, NULL))), 1, {places})"
+
+    return summarize(by_group, [], **{period: leading(period) for period in PERIODS}, latest_day="date(max(latest))")
+
 
 def leading_industries(
     applications: DataFrame, accounts: DataFrame, industries: DataFrame, today: date, places: int = 10
 ) -> DataFrame:
-    """The major groups with most applications, `overall` and on the `last_day` before today.
-
-    Both periods are counted in one pass, and counts are summed before each join, which leaves no key repeated.
-    """
-    yesterday = literal(today - timedelta(1))
-    periods = {"overall": IS_REPORTED, "last_day": f"date(application_date) = {yesterday}"}
-    sums = named(**{period: f"sum({period})" for period in periods})
-    by_group = (
-        applications.where(f"{IS_REPORTED} OR application_date >= {yesterday}")
-        .groupBy("account_id")
-        .agg(*named(**{period: f"count_if({test})" for period, test in periods.items()}))
-        .join(_own_industry(accounts), "account_id")
-        .groupBy("industry4")
-        .agg(*sums)
-        .join(industries, "industry4")
-        .groupBy("industry2")
-        .agg(*sums)
+    """The two lists of `headlines`, one row per period and place."""
+    lists = ", ".join(f"{literal(period)}, {period}" for period in PERIODS)
+    return (
+        headlines(applications, accounts, industries, today, places)
+        .selectExpr(f"stack({len(PERIODS)}, {lists}) AS (period, entries)")
+        .selectExpr("period", "posexplode(entries) AS (ahead, entry)")
+        .selectExpr("period", "ahead + 1 AS place", "entry.industry2", "entry.app_count")
     )
-    counts = melt(by_group, ["industry2"], periods, "period", "app_count", "BIGINT").where("app_count > 0")
-    # There is one count per major group and period, however many applications there are.
-    ranked = top_places(counts.coalesce(1), ["period"], "app_count", "industry2", places)
-    return ranked.selectExpr("period", "place", "industry2", "app_count")
 
 
 def daily_counts(applications: DataFrame, accounts: DataFrame, industries: DataFrame) -> DataFrame:
@@ -59,5 +71,5 @@ def daily_ranks(counts: DataFrame, places: int = 10) -> DataFrame:
     return ranked.selectExpr("day", "place", "industry2", "app_count", "previous_place")
 
 
-def _own_industry(accounts: DataFrame) -> DataFrame:
+def _own_industry(accounts: Rows) -> Rows:
     return accounts.selectExpr("account_id", "industry_id AS industry4")

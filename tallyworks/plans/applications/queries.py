@@ -10,7 +10,7 @@ from tallyworks.operators.scoring import Scorecard, train_and_score
 from tallyworks.plans.applications.approval import APPLICATION_FEATURES, labelled_applications
 from tallyworks.plans.applications.industries import daily_counts, daily_ranks, leading_industries
 from tallyworks.plans.applications.lookups import REPORT_LOOKUPS
-from tallyworks.plans.applications.report import account_profiles, application_lines, daily_funnel, real_accounts
+from tallyworks.plans.applications.report import REPORT_TABLES, application_lines, daily_funnel, real_accounts
 from tallyworks.plans.policy import EXTRACT_DAY
 from tallyworks.sources.folders import output_folder
 from tallyworks.sources.tables import publish, read_table, read_tables
@@ -22,11 +22,7 @@ def applications_report(
     spark: SparkSession, folder: str, today: date = EXTRACT_DAY, view: str = "applications_report"
 ) -> DataFrame:
     """Cleaned applications since 2018, flagged by top-ten industry overall and yesterday, published as a view."""
-    applications, accounts, industries = read_tables(spark, folder, *_INDUSTRY_TABLES)
-    representatives, credit_reports, loans = read_tables(spark, folder, "representatives", "credit_reports", "loans")
-    leading = leading_industries(applications, accounts, industries, today)
-    profiles = account_profiles(accounts, representatives, industries, leading, credit_reports)
-    return publish(application_lines(applications, profiles, loans), view)
+    return publish(application_lines(*read_tables(spark, folder, *REPORT_TABLES), today), view)
 
 
 def top_industries(spark: SparkSession, folder: str, today: date = EXTRACT_DAY, places: int = 10) -> DataFrame:

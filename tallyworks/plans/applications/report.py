@@ -1,19 +1,24 @@
 """The daily applications report and its funnel."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyworks.functions.expressions import flag, named
+from tallyworks.functions.expressions import derive, flag, named
 from tallyworks.functions.numbers import money
+from tallyworks.functions.relations import Rows
 from tallyworks.functions.text import code_label
-from tallyworks.operators.joins import fan_out, lookup
+from tallyworks.operators.joins import grid_join, lookup
 from tallyworks.plans.applications import rules
+from tallyworks.plans.applications.industries import headlines
 from tallyworks.plans.loans.profile import BLENDED_SCORE
 
+REPORT_TABLES = ("applications", "accounts", "representatives", "industries", "credit_reports", "loans")
+
 REPORT_COLUMNS = (
-    "industry2",
-    "top10_industry_overall",
-    "top10_industry_last_day",
+    f"{code_label('industry2', 'industry2_major_group')} AS industry2",
+    f"{flag('array_contains(headlines.overall.industry2, industry2)')} AS top10_industry_overall",
+    f"{flag('array_contains(headlines.last_day.industry2, industry2)')} AS top10_industry_last_day",
     "0 AS top5_industry",
     "app_id",
     "years_in_business",
@@ -25,66 +30,57 @@ REPORT_COLUMNS = (
     "IF(funded, loan_id, NULL) AS loan_id",
     "loan_amt",
     "application_date",
-    "is_today",
+    f"{flag('date(application_date) = headlines.latest_day')} AS is_today",
     "bankrupt",
     "process_id",
 )
 
 
-def real_accounts(accounts: DataFrame, representatives: DataFrame) -> DataFrame:
+def real_accounts(accounts: Rows, representatives: Rows) -> Rows:
     """The accounts of named businesses other than test ones, with their sales channel as `rep_type`."""
     real = accounts.where(rules.IS_REAL_BUSINESS).selectExpr("account_id", "prospect_industry_id", "rep_id")
     return real.join(representatives, "rep_id", "left").selectExpr(
-        "account_id", "prospect_industry_id", f"{rules.SALES_CHANNEL} AS rep_type"
+        "account_id", "prospect_industry_id AS industry4", f"{rules.SALES_CHANNEL} AS rep_type"
     )
 
 
-def account_profiles(
-    accounts: DataFrame, representatives: DataFrame, industries: DataFrame, leading: DataFrame, credit: DataFrame
-) -> DataFrame:
-    """`real_accounts` once per credit report, with the prospect's industry and whether that is among the `leading`."""
-    # A top list has a fixed number of places, so it can always be broadcast.
-    listed = leading.coalesce(1).groupBy("industry2").agg(
-        *named(overall="bool_or(period = 'overall')", last_day="bool_or(period = 'last_day')")
-    )
-    marked = industries.join(F.broadcast(listed), "industry2", "left")
-    real = real_accounts(accounts, representatives).withColumnRenamed("prospect_industry_id", "industry4")
-    scores = credit.selectExpr("account_id", f"{BLENDED_SCORE} AS avg_credit_score")
-    return fan_out(real.join(marked, "industry4", "left"), scores, "account_id", accounts).select(
-        "account_id",
-        "rep_type",
-        "avg_credit_score",
-        *named(
-            industry2=code_label("industry2", "industry2_major_group"),
-            top10_industry_overall=flag("overall"),
-            top10_industry_last_day=flag("last_day"),
-        ),
-    )
+def account_profiles(accounts: Rows, representatives: Rows, industries: Rows, credit_reports: Rows) -> Rows:
+    """`real_accounts` with the prospect's industry, once per credit report or once if there is none."""
+    real = real_accounts(accounts, representatives).join(industries, "industry4", "left")
+    described = real.selectExpr("account_id", "rep_type", "industry2", "industry2_major_group")
+    scores = credit_reports.where("account_id IS NOT NULL").selectExpr("account_id", "credit_score", "credit_score2")
+    reported = grid_join(described, scores, "account_id", crowded="right", left_id="account_id")
+    return reported.selectExpr(*described.columns, f"{BLENDED_SCORE} AS avg_credit_score")
 
 
-def application_lines(applications: DataFrame, profiles: DataFrame, loans: DataFrame) -> DataFrame:
+def application_lines(
+    applications: Rows,
+    accounts: Rows,
+    representatives: Rows,
+    industries: Rows,
+    credit_reports: Rows,
+    loans: Rows,
+    today: date | None,
+) -> Rows:
     """The report: each reported application, cleaned, once per row of its account in `account_profiles`."""
-    latest_day = applications.selectExpr("date(max(application_date))").scalar()
-    cleaned = (
-        applications.where(rules.IS_REPORTED)
-        .withColumn("latest_day", latest_day)
-        .select(
-            "app_id",
-            "account_id",
-            "loan_id",
-            "application_date",
-            "annual_revenue",
-            "process_id",
-            *named(
-                years_in_business=f"IF(years_in_business <= {rules.MAX_YEARS_IN_BUSINESS}, years_in_business, NULL)",
-                app_type=rules.APP_TYPE,
-                approval_count=flag(rules.IS_APPROVED),
-                bankrupt=flag(rules.IS_BANKRUPT),
-                is_today=flag("date(application_date) = latest_day"),
-            ),
-        )
+    cleaned = applications.where(rules.IS_REPORTED).selectExpr(
+        "app_id",
+        "account_id",
+        "loan_id",
+        "application_date",
+        "annual_revenue",
+        "process_id",
+        f"IF(years_in_business <= {rules.MAX_YEARS_IN_BUSINESS}, years_in_business, NULL) AS years_in_business",
+        f"{rules.APP_TYPE} AS app_type",
+        f"{flag(rules.IS_APPROVED)} AS approval_count",
+        f"{flag(rules.IS_BANKRUPT)} AS bankrupt",
     )
-    return _with_account_and_loan(cleaned, profiles, loans).selectExpr(*REPORT_COLUMNS)
+    profiles = account_profiles(accounts, representatives, industries, credit_reports)
+    # The one row of headlines is joined, since a subquery would only start once all other stages have ended.
+    figures = headlines(applications, accounts, industries, today)
+    figures = figures.selectExpr("struct(*) AS headlines", "latest_day IS NOT NULL AS dated").hint("broadcast")
+    lines = derive(_with_account_and_loan(cleaned, profiles, loans, "both"), dated="application_date IS NOT NULL")
+    return lines.join(figures, "dated", "left").selectExpr(*REPORT_COLUMNS)
 
 
 def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
@@ -111,7 +107,7 @@ def daily_funnel(applications: DataFrame, accounts: DataFrame, loans: DataFrame)
     )
 
 
-def _with_account_and_loan(applications: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
+def _with_account_and_loan(applications: Rows, accounts: Rows, loans: Rows, crowded: str = "left") -> Rows:
     """The applications that have an account, with its columns and with the amount of their loan if `funded`."""
     amounts = loans.selectExpr("loan_id", "loan_amt", "true AS funded")
-    return lookup(lookup(applications, amounts, "loan_id"), accounts, "account_id", "inner")
+    return lookup(lookup(applications, amounts, "loan_id"), accounts, "account_id", "inner", crowded)

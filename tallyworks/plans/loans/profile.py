@@ -1,10 +1,9 @@
 """Bands that describe a loan and its borrower."""
 
-from pyspark.sql import DataFrame
-
 from tallyworks.functions import bands
 from tallyworks.functions.expressions import derive
 from tallyworks.functions.numbers import divide_up, finite_or_null, truncated_mean
+from tallyworks.functions.relations import Rows
 
 BUSINESS_DAYS_PER_MONTH = 21
 
@@ -19,7 +18,7 @@ RISK_BANDS = {
 BLENDED_SCORE = truncated_mean("credit_score", "credit_score2")
 
 
-def with_effective_terms(loans: DataFrame) -> DataFrame:
+def with_effective_terms(loans: Rows) -> Rows:
     """Loans that have an opening balance, with the whole months it takes to pay it and bands of term and amount.
 
     The stated term stands in where there is no payment to divide by or the opening balance is negative.
@@ -38,7 +37,7 @@ def with_effective_terms(loans: DataFrame) -> DataFrame:
     )
 
 
-def with_credit_bands(credit_reports: DataFrame) -> DataFrame:
+def with_credit_bands(credit_reports: Rows) -> Rows:
     """Add the blend of the two bureaus' scores, its band and rank, and the band that older reports gave it."""
     return derive(
         credit_reports,

@@ -1,20 +1,20 @@
 """One summary line per application's offers."""
 
-from pyspark.sql import DataFrame
-
-from tallyworks.functions.expressions import derive, named
+from tallyworks.functions.expressions import derive, summarize
+from tallyworks.functions.relations import Rows
 from tallyworks.functions.text import product_name
 
 
-def summarize_offers(offers: DataFrame) -> DataFrame:
+def summarize_offers(offers: Rows) -> Rows:
     """The number of offers, the largest, and the product of the latest, per application; batch or streaming.
 
     Where several offers claim to be the latest, the greatest text wins, so the result does not depend on row order.
     """
-    summary = named(
+    per_application = summarize(
+        offers.where("app_id IS NOT NULL"),
+        ["app_id"],
         offer_count="count(*)",
         offer_amt="max(offer_amt)",
         product_tier="max(IF(rnk_lastoffer = 1, product_tier, NULL))",
     )
-    per_application = offers.where("app_id IS NOT NULL").groupBy("app_id").agg(*summary)
     return derive(per_application, standardized_product_tier=product_name("product_tier"))

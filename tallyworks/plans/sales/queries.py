@@ -9,7 +9,7 @@ from tallyworks.plans.applications.rules import REPORTED_SINCE
 from tallyworks.plans.policy import EXTRACT_DAY
 from tallyworks.plans.sales import scorecards
 from tallyworks.plans.sales.offers import summarize_offers
-from tallyworks.plans.sales.report import sales_lines, tier_conversion
+from tallyworks.plans.sales.report import REPORT_TABLES, sales_lines, tier_conversion
 from tallyworks.plans.sales.scorecards import OUTSOURCED
 from tallyworks.sources.tables import publish, read_table, read_tables
 
@@ -22,9 +22,7 @@ def sales_rep_report(
     view: str = "sales_rep_report",
 ) -> DataFrame:
     """Sold applications with loan, best offer and product, flagged by four leaderboards, published as a view."""
-    sold, (loans, offers) = _sold(spark, folder, rep_type), read_tables(spark, folder, "loans", "offers")
-    boards = scorecards.leaderboards(scorecards.current_scorecard(sold, loans, today))
-    return publish(sales_lines(sold, loans, offers, boards), view)
+    return publish(sales_lines(*read_tables(spark, folder, *REPORT_TABLES), today, rep_type), view)
 
 
 def offer_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,28 @@
 """The sales report, and how often each product's offers become loans."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyworks.functions.bands import DEAL_SIZE
-from tallyworks.functions.expressions import derive, literal, named
+from tallyworks.functions.expressions import derive, literal, named, summarize
 from tallyworks.functions.numbers import money
+from tallyworks.functions.relations import Rows
+from tallyworks.operators.joins import grid_join
 from tallyworks.plans.sales.offers import summarize_offers
-from tallyworks.plans.sales.scorecards import BOARDS, funding_by_application
+from tallyworks.plans.sales.scorecards import (
+    BOARDS,
+    OUTSOURCED,
+    current_scorecard,
+    funding_by_application,
+    leaderboards,
+    sold_applications,
+)
 
 _BOARD_FLAGS = {f"top10_{board}": f"max(IF(board = {literal(board)}, 1, NULL))" for board in BOARDS}
 
+REPORT_TABLES = ("applications", "representatives", "loans", "offers")
+
 REPORT_COLUMNS = (
     "app_id",
     "approval_count",
@@ -31,14 +43,19 @@ REPORT_COLUMNS = (
 )
 
 
-def sales_lines(sold: DataFrame, loans: DataFrame, offers: DataFrame, boards: DataFrame) -> DataFrame:
+def sales_lines(
+    applications: Rows, representatives: Rows, loans: Rows, offers: Rows, today: date | None, rep_type: str = OUTSOURCED
+) -> Rows:
     """The report: each sold application once per loan, with its best offer and a 1 for each board its seller is on."""
-    funded = sold.join(loans.selectExpr("app_id", "loan_id", "loan_amt", "amt_owed"), "app_id", "left")
-    offered = funded.join(summarize_offers(offers), "app_id", "left")
-    # The boards have a fixed number of places, so they can always be broadcast.
-    leaders = F.broadcast(boards.groupBy("rep_name").agg(*named(**_BOARD_FLAGS)))
+    sold = sold_applications(applications, representatives, rep_type)
+    # A scorecard has a row per member of staff, and the boards a fixed number of places, so they can be broadcast.
+    boards = leaderboards(current_scorecard(sold, loans, today).coalesce(1))
+    leaders = summarize(boards, ["rep_name"], **_BOARD_FLAGS).hint("broadcast")
+    offered = sold.join(summarize_offers(offers), "app_id", "left")
+    funding = loans.where("app_id IS NOT NULL").selectExpr("app_id", "loan_id", "loan_amt", "amt_owed")
+    funded = grid_join(offered, funding, "app_id", crowded="right", left_id="app_id", right_id="loan_id")
     return derive(
-        offered.join(leaders, "rep_name", "left"),
+        funded.join(leaders, "rep_name", "left"),
         loan_band=DEAL_SIZE.label("loan_amt"),
         loan_rank=DEAL_SIZE.rank("loan_amt"),
         offer_band=DEAL_SIZE.label("offer_amt"),

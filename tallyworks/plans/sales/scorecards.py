@@ -9,8 +9,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import array_of, derive, flag, is_in, literal, named
+from tallyworks.functions.expressions import array_of, days_before, derive, flag, is_in, literal, summarize
 from tallyworks.functions.numbers import money, ratio
+from tallyworks.functions.relations import Rows
 from tallyworks.operators.ranking import top_places
 from tallyworks.operators.reshape import melt
 
@@ -26,7 +27,7 @@ BOARDS = ("funded_per_app", "avg_loan", "approval_rate", "app_count")
 _TOTALS = ("app_count", "approvals", "funded_amt", "funded_loans")
 
 
-def sold_applications(applications: DataFrame, representatives: DataFrame, rep_type: str = OUTSOURCED) -> DataFrame:
+def sold_applications(applications: Rows, representatives: Rows, rep_type: str = OUTSOURCED) -> Rows:
     """The applications sold by representatives of one type, with the seller's name and the outcome as flags."""
     outcomes = applications.selectExpr(
         "app_id",
@@ -40,15 +41,15 @@ def sold_applications(applications: DataFrame, representatives: DataFrame, rep_t
     return outcomes.join(sellers, "rep_id").drop("rep_id")
 
 
-def funding_by_application(loans: DataFrame) -> DataFrame:
+def funding_by_application(loans: Rows) -> Rows:
     """Per application: its `loan_count`, the `funded_loans` among them that have an amount, and their sum."""
-    totals = named(loan_count="count(*)", funded_loans="count(loan_amt)", funded_amt="sum(loan_amt)")
-    return loans.groupBy("app_id").agg(*totals)
+    totals = {"loan_count": "count(*)", "funded_loans": "count(loan_amt)", "funded_amt": "sum(loan_amt)"}
+    return summarize(loans, ["app_id"], **totals)
 
 
-def current_scorecard(sold: DataFrame, loans: DataFrame, today: date) -> DataFrame:
+def current_scorecard(sold: Rows, loans: Rows, today: date | None) -> Rows:
     """Each representative's figures for the applications dated from `WINDOW_DAYS` before today on."""
-    recent = sold.where(f"application_date >= {literal(today - timedelta(WINDOW_DAYS))}")
+    recent = sold.where(f"application_date >= {days_before(today, WINDOW_DAYS)}")
     return _scorecard(_entries(recent, loans), ["rep_name"])
 
 
@@ -61,23 +62,23 @@ def past_scorecards(sold: DataFrame, loans: DataFrame, dates: Sequence[date]) ->
     return _scorecard(derive(daily, date=f"explode({windows})"), ["date", "rep_name"])
 
 
-def leaderboards(scorecards: DataFrame, by: Sequence[str] = (), places: int = 10) -> DataFrame:
+def leaderboards(scorecards: Rows, by: Sequence[str] = (), places: int = 10) -> Rows:
     """The leading names on each of the `BOARDS`, ranked on the scorecard's figures as they are shown."""
     metrics = melt(scorecards, [*by, "rep_name"], BOARDS, "board", "metric", "DOUBLE")
     ranked = top_places(metrics, [*by, "board"], "metric", "rep_name", places)
     return ranked.selectExpr(*by, "board", "place", "rep_name", "metric")
 
 
-def _entries(sold: DataFrame, loans: DataFrame) -> DataFrame:
+def _entries(sold: Rows, loans: Rows) -> Rows:
     funded = sold.join(funding_by_application(loans), "app_id", "left")
     return derive(funded, app_count="coalesce(loan_count, 1)", approvals="approval_count * app_count")
 
 
-def _totals(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    return entries.groupBy(*by).agg(*named(**{name: f"sum({name})" for name in _TOTALS}))
+def _totals(entries: Rows, by: Sequence[str]) -> Rows:
+    return summarize(entries, by, **{name: f"sum({name})" for name in _TOTALS})
 
 
-def _scorecard(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+def _scorecard(entries: Rows, by: Sequence[str]) -> Rows:
     percent_rounded_half_up = "(200 * approvals + app_count) div (2 * app_count)"
     return _totals(entries, by).selectExpr(
         *by,

@@ -3,30 +3,39 @@
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.business_days import calendar_months_between
-from tallyworks.functions.expressions import derive, named
+from tallyworks.functions.expressions import derive, named, summarize
 from tallyworks.functions.numbers import money, ratio
+from tallyworks.functions.relations import Rows
 from tallyworks.operators.joins import lookup
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
 
+_TOTAL = {"write_off_amt": money("sum(amount)")}
+
 
 def attribute_write_offs(loans: DataFrame, adjustments: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The latest loan of each business whose write-offs do not cancel out, with their total.
 
     Loans tied on the latest date each show the whole total, so do not sum it where `tied_loans` is above 1.
     """
-    latest = with_write_offs(loans, loans, adjustments, "inner", policy)
-    return latest.selectExpr("loan_id", "business_id", "loan_date", "write_off_amt", "tied_loans")
+    totals = summarize(_write_offs(adjustments, policy), ["business_id"], **_TOTAL)
+    placed = _on_latest_loans(loans, _latest_loan_dates(loans).join(totals, "business_id"), "inner")
+    return placed.selectExpr("loan_id", "business_id", "loan_date", "write_off_amt", "tied_loans")
 
 
-def with_write_offs(
-    rows: DataFrame, loans: DataFrame, adjustments: DataFrame, how: str = "left", policy: Policy = STANDARD_POLICY
-) -> DataFrame:
-    """Join `write_off_amt` and `tied_loans` to those `rows` of loans that are of their business's latest date."""
-    totals = _write_offs(adjustments, policy).groupBy("business_id").agg(*named(write_off_amt=money("sum(amount)")))
-    latest = _latest_loan_dates(loans).join(totals.where("write_off_amt <> 0"), "business_id")
-    day = "struct(business_id, loan_date)"
-    days = latest.selectExpr(f"{day} AS _day", "write_off_amt", "tied_loans")
-    return lookup(derive(rows, _day=day), days, "_day", how).drop("_day")
+def with_write_offs(rows: Rows, loans: Rows, adjustments: Rows, policy: Policy = STANDARD_POLICY) -> Rows:
+    """Add `write_off_amt` to those `rows` of loans that are of their business's latest date, and null to the others."""
+    booked = _write_offs(adjustments, policy).selectExpr("business_id", "NULL", "amount")
+    both = loans.selectExpr("business_id", "loan_date", "NULL AS amount").union(booked).where("business_id IS NOT NULL")
+    latest = summarize(both, ["business_id"], loan_date="max(loan_date)", **_TOTAL)
+    return _on_latest_loans(rows, latest, "left")
+
+
+def write_off_dates(loans: DataFrame, adjustments: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """The loans of `attribute_write_offs`, as `written_off_from` their business's first dated write-off if any."""
+    booked = adjustments.where(f"trans_code = {policy.write_off_code} AND trans_date IS NOT NULL")
+    first_days = summarize(booked, ["business_id"], written_off_from="min(trans_date)")
+    placed = attribute_write_offs(loans, adjustments, policy)
+    return lookup(placed, first_days, "business_id", "inner").select("loan_id", "written_off_from")
 
 
 def vintage_curves(loans: DataFrame, adjustments: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -51,7 +60,14 @@ def vintage_curves(loans: DataFrame, adjustments: DataFrame, policy: Policy = ST
     return curves.select("vintage", "age_months", "write_off_amt", "cumulative_amt", "lent", *loss_rate)
 
 
-def _write_offs(adjustments: DataFrame, policy: Policy) -> DataFrame:
+def _on_latest_loans(rows: Rows, latest: Rows, how: str) -> Rows:
+    day = "struct(business_id, loan_date)"
+    written_off = latest.where("write_off_amt <> 0 AND loan_date IS NOT NULL")
+    days = derive(written_off, _day=day).drop("business_id", "loan_date")
+    return lookup(derive(rows, _day=day), days, "_day", how).drop("_day")
+
+
+def _write_offs(adjustments: Rows, policy: Policy) -> Rows:
     """Each write-off in whole cents, as it is booked."""
     booked = adjustments.where(f"trans_code = {policy.write_off_code} AND amt_paid IS NOT NULL")
     return booked.selectExpr("business_id", "trans_date", "round(amt_paid, 2) AS amount")

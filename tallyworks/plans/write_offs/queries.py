@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.scoring import Scorecard, train_and_score
 from tallyworks.plans.write_offs.attribution import attribute_write_offs, vintage_curves
-from tallyworks.plans.write_offs.report import contracted_loans, rates_by_segment, with_credit_reports
+from tallyworks.plans.write_offs.report import REPORT_TABLES, contracted_loans, rates_by_segment, write_off_lines
 from tallyworks.plans.write_offs.risk import LOAN_FEATURES, labelled_loans
 from tallyworks.sources.folders import output_folder
 from tallyworks.sources.tables import publish, read_table, read_tables
@@ -14,8 +14,7 @@ _CONTRACT_TABLES = ("loans", "adjustments", "accounts", "industries")
 
 def write_off_report(spark: SparkSession, folder: str, view: str = "write_off_report") -> DataFrame:
     """Every contracted loan with its write-off, industry and sortable bands, published as a view."""
-    contracted = contracted_loans(*read_tables(spark, folder, *_CONTRACT_TABLES))
-    return publish(with_credit_reports(contracted, read_table(spark, folder, "credit_reports")), view)
+    return publish(write_off_lines(*read_tables(spark, folder, *REPORT_TABLES)), view)
 
 
 def write_off_attribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, named
 from tallyworks.functions.numbers import money
+from tallyworks.functions.relations import Rows
 from tallyworks.functions.text import code_label
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import grid_join, lookup
 from tallyworks.operators.reshape import by_each
 from tallyworks.plans.loans.owed import adjusted_owed
 from tallyworks.plans.loans.profile import with_credit_bands, with_effective_terms
 from tallyworks.plans.write_offs.attribution import with_write_offs
 
+REPORT_TABLES = ("loans", "adjustments", "accounts", "industries", "credit_reports")
+
 REPORT_COLUMNS = (
     "loan_id",
     "loan_date",
@@ -35,7 +38,15 @@ REPORT_COLUMNS = (
 LOAN_DIMENSIONS = ("loan_amt_band", "term_band", "industry1", "month_rank")
 
 
-def contracted_loans(loans: DataFrame, adjustments: DataFrame, accounts: DataFrame, industries: DataFrame) -> DataFrame:
+def write_off_lines(loans: Rows, adjustments: Rows, accounts: Rows, industries: Rows, credit_reports: Rows) -> Rows:
+    """The report: each contracted loan once per credit report made for it, or once if there is none."""
+    contracted = contracted_loans(loans, adjustments, accounts, industries)
+    scores = credit_reports.where("loan_id IS NOT NULL").selectExpr("loan_id", "credit_score", "credit_score2")
+    reported = grid_join(contracted, scores, "loan_id", crowded="right", left_id="loan_id")
+    return with_credit_bands(reported).selectExpr(*REPORT_COLUMNS)
+
+
+def contracted_loans(loans: Rows, adjustments: Rows, accounts: Rows, industries: Rows) -> Rows:
     """One row per loan with a business, an opening balance and a prospect record, written off or not."""
     described = with_effective_terms(loans.where("business_id IS NOT NULL")).selectExpr(
         "loan_id",
@@ -61,12 +72,6 @@ def contracted_loans(loans: DataFrame, adjustments: DataFrame, accounts: DataFra
     )
 
 
-def with_credit_reports(contracted: DataFrame, credit_reports: DataFrame) -> DataFrame:
-    """The report: each contracted loan once per credit report made for it, or once if there is none."""
-    bands = with_credit_bands(credit_reports).selectExpr("loan_id", "credit_band", "credit_rank")
-    return contracted.join(bands, "loan_id", "left").selectExpr(*REPORT_COLUMNS)
-
-
 def rates_by_segment(
     contracted: DataFrame, credit_reports: DataFrame, dimensions: Sequence[str] = LOAN_DIMENSIONS
 ) -> DataFrame:

@@ -1,8 +1,10 @@
+from itertools import product
+
 import pytest
 
 from tallyworks.operators import joins, running
 from tallyworks.operators.ranking import top_places
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_share
 
 ROWS = 60_000
 
@@ -16,12 +18,7 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
-
-
-def largest_share(rows) -> float:
-    """The share of the rows that the busiest task of the last stage produced."""
-    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+WITHOUT_ADAPTIVE_EXECUTION = LARGE_TABLE_SETTINGS | {"spark.sql.adaptive.enabled": "false", joins.STRIPE_SETTING: "50"}
 
 
 def lopsided(spark, hot_key: str):
@@ -36,15 +33,34 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("salts", ["1", "5"])
-def test_lookup_equals_a_plain_join(sides, configure, how, salts):
-    configure({joins.SALTS_SETTING: salts})
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_lookup_equals_a_plain_join(sides, configure, how, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive, joins.STRIPE_SETTING: "1"})
     assert_same_rows(joins.lookup(*sides, "key", how), sides[0].join(sides[1], "key", how))
 
 
-def test_fan_out_equals_a_left_join(sides):
-    rows, details = sides[0].distinct().dropna(), sides[1]
-    assert_same_rows(joins.fan_out(rows, details, "key", sides[0]), rows.join(details, "key", "left"))
+@pytest.mark.parametrize(
+    ("how", "crowded"),
+    [*product(["left", "inner"], ["left", "right", "both"]), ("left_semi", "both"), ("left_anti", "right")],
+)
+def test_a_grid_join_equals_a_plain_join(spark, configure, how, crowded):
+    configure({joins.STRIPE_SETTING: "2"})
+    # Keys that are large on the left, the right or both, unmatched, or null. Identical rows leave stripes empty.
+    sizes = {1: (9, 1), 2: (1, 9), 3: (12, 12), 4: (9, 0), 5: (0, 9), 6: (1, 0), 7: (2, 2), None: (9, 9)}
+    left, right = (
+        spark.createDataFrame([(n % 3 or None, key) for key, size in sizes.items() for n in range(size[side])], schema)
+        for side, schema in enumerate(["name int, key int", "detail int, key int"])
+    )
+    expected = left.join(right, "key", how)
+    expected = expected.select("name", *expected.drop("name").columns)
+    assert_same_rows(joins.grid_join(left, right, "key", how, crowded), expected)
+
+
+def test_keys_beyond_the_list_of_the_largest_are_still_joined(spark, configure, monkeypatch):
+    configure({joins.STRIPE_SETTING: "2"})
+    monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 3)
+    left, right = (spark.range(60).selectExpr("id % 10 AS key", f"id AS {name}") for name in ("name", "detail"))
+    assert_same_rows(joins.grid_join(left, right, "key"), left.join(right, "key", "left"))
 
 
 def test_null_is_a_group(sides):
@@ -64,15 +80,40 @@ def test_lookup_spreads_a_hot_key_that_a_plain_join_does_not(spark, configure, h
 def test_a_hot_key_is_spread_among_the_details_and_among_identical_rows(spark, configure):
     configure(LARGE_TABLE_SETTINGS)
     rows, keys = lopsided(spark, "0"), spark.range(ROWS).toDF("key")
-    assert largest_share(joins.fan_out(keys, rows, "key", keys)) < 0.1
+    assert largest_share(joins.lookup(rows, keys, "key", "inner")) < 0.1
     # Identical rows compress to so little that the size of a split has to be scaled down further.
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
     identical_copies = spark.range(10 * ROWS, numPartitions=8).selectExpr("IF(id < 1000, id, 0) AS key")
     assert largest_share(joins.lookup(identical_copies, keys, "key")) < 0.2
 
 
-def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure):
-    configure(LARGE_TABLE_SETTINGS | {"spark.sql.adaptive.enabled": "false", joins.SALTS_SETTING: "64"})
+@pytest.mark.parametrize("hot", ["left", "right", "both", "unmatched", "null"])
+def test_a_grid_spreads_a_third_of_either_side_without_adaptive_execution(spark, configure, hot):
+    configure(WITHOUT_ADAPTIVE_EXECUTION)
+    even = spark.range(ROWS).selectExpr("id", f"IF(id < {12 if hot == 'both' else 1}, 0, id) AS key")
+    crowded = lopsided(spark, {"unmatched": "-1", "null": "NULL"}.get(hot, "0"))
+    left, right = (even, crowded) if hot in ("right", "both") else (crowded, even)
+    right = right.withColumnRenamed("id", "detail")
+    plain, gridded = left.join(right, "key", "left"), joins.grid_join(left, right, "key")
+    assert largest_share(plain) > 0.25 and largest_share(gridded) < 0.1
+    checksum = ["count(*)", "sum(hash(key, id, detail))"]
+    assert gridded.selectExpr(*checksum).first() == plain.selectExpr(*checksum).first()
+
+
+def test_both_sides_of_a_grid_share_one_count_of_the_keys(spark, configure, capsys):
+    configure(WITHOUT_ADAPTIVE_EXECUTION)
+    joins.grid_join(spark.range(ROWS).toDF("key"), lopsided(spark, "0"), "key", crowded="right").explain()
+    assert capsys.readouterr().out.count("partial_count") == 1
+
+
+def test_a_grid_spreads_identical_rows(spark, configure):
+    configure(WITHOUT_ADAPTIVE_EXECUTION)
+    copies = spark.range(ROWS, numPartitions=64).selectExpr("IF(id < 1000, id, 0) AS key", "'same' AS detail")
+    assert largest_share(joins.grid_join(spark.range(ROWS).toDF("key"), copies, "key", crowded="right")) < 0.2
+
+
+def test_lookup_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure(WITHOUT_ADAPTIVE_EXECUTION)
     rows, keys = lopsided(spark, "0"), spark.range(1000).toDF("key")
     assert largest_share(joins.lookup(rows, keys, "key")) < 0.1
 

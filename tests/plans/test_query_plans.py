@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyworks.cli import entry_points
-from tallyworks.operators.joins import SALTS_SETTING
+from tallyworks.operators.joins import MAX_SPLIT_KEYS
 from tallyworks.plans.delinquency.positions import LoanBook
 from tallyworks.plans.delinquency.snapshot import snapshot
 from tallyworks.plans.policy import AS_OF
@@ -29,7 +29,8 @@ def plan_of(configure, capsys):
 def test_reports_use_no_python_and_only_equi_joins(spark, awkward_folder, plan_of, name):
     plan = plan_of(entry_points()[name](spark, awkward_folder))
     assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan)
-    assert plan.count("BroadcastHashJoin") <= 1, "only a top-ten list may be broadcast unchecked"
+    largest_keys = re.findall(rf"BroadcastExchange.*\n(?:.*(?:Filter|Project).*\n)*.*limit={MAX_SPLIT_KEYS},", plan)
+    assert plan.count("BroadcastHashJoin") - len(largest_keys) <= 1, "only a top-ten list may be broadcast unchecked"
 
 
 def test_the_snapshot_reads_the_bank_ledger_once_and_shuffles_only_totals(spark, awkward_folder, plan_of):
@@ -48,12 +49,14 @@ def test_reports_are_built_without_running_a_job_and_shuffle_sparingly(spark, aw
     spark.sparkContext.setJobGroup(name, "building a report")
     report = entry_points()[name](spark, awkward_folder)
     assert tracker.getJobIdsForGroup(name) == []
-    assert plan_of(report).count("- Exchange") <= shuffles
+    plan = plan_of(report)
+    # A list of large keys is shown on both sides of its join, and made once.
+    assert plan.count("- Exchange") - plan.count(f"limit={MAX_SPLIT_KEYS},") // 2 <= shuffles
 
 
-@pytest.mark.parametrize("salts", ["1", "8"])
-def test_a_filter_on_a_report_reaches_the_scan(spark, awkward_folder, plan_of, configure, salts):
-    configure({SALTS_SETTING: salts})
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_filter_on_a_report_reaches_the_scan(spark, awkward_folder, plan_of, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
     plan = plan_of(entry_points()["applications_report"](spark, awkward_folder).where("app_id = 42"))
     assert "EqualTo(app_id,42)" in plan
 

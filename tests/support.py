@@ -71,6 +71,12 @@ def keyed(result: DataFrame, *key: str) -> dict:
     return found
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produced."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

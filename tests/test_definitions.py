@@ -31,7 +31,7 @@ def test_query_matches_its_statement(spark, awkward_folder, name):
     ],
 )
 def test_result_is_the_same_when_nothing_fits_one_task(spark, awkward_folder, configure, name):
-    configure({joins.SALTS_SETTING: "5"})
+    configure({"spark.sql.adaptive.enabled": "false", joins.STRIPE_SETTING: "1"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(QUERIES[name](spark, awkward_folder), run_sql(definition(name), awkward_folder))
 
