@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,11 @@ def fit_each(summaries: DataFrame, keep: Sequence[str], fit: Callable[[dict], di
     return summaries.mapInArrow(fit_batches, schema)
 
 
+def start_worker(spark: SparkSession) -> None:
+    """Have a Python worker load its libraries, which takes longer than a fit and can overlap with reading the input."""
+    fit_each(spark.range(1, numPartitions=1), [], dict, "id long").collect()
+
+
 def warn_about(fits: DataFrame, condition: str, columns: Sequence[str], problem: str) -> None:
     """Log how many fits meet `condition`, with examples. Checkpoint `fits` first, or using them fits them again."""
     affected = fits.where(condition).select(*columns)

@@ -1,11 +1,18 @@
-"""Exact quantiles and box plots per group, computed from counts of distinct values."""
+"""Exact quantiles and box plots per group, selected from counts of distinct values without sorting them.
+
+Values are counted by wide range. Running counts over those ranges show which of them hold a wanted position, and only
+the values in these are counted again, by narrower range, until a range is a single value. The type of the values
+fixes the number of steps, so the plan is the same at every size, and no task orders more than the parts of a range.
+"""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType
 
-from tallyworks.functions.expressions import derive, named
-from tallyworks.operators.joins import with_group_figures
+from tallyworks.functions.expressions import derive, named, summarize
+from tallyworks.operators.joins import lookup, with_group_figures
 from tallyworks.operators.running import group_sum, sum_before, with_running
 
 # Positions among a group's n ascending values, counted from 1. A fraction interpolates between two neighbours.
@@ -21,6 +28,13 @@ HINGES = {
     "median": "(n + 1) / 2",
     "upper_hinge": "n + 1 - ((n + 3) div 2) / 2",
 }
+FENCES = {
+    "lower_fence": "lower_hinge - 1.5 * (upper_hinge - lower_hinge)",
+    "upper_fence": "upper_hinge + 1.5 * (upper_hinge - lower_hinge)",
+}
+
+# A step settles this many binary or decimal digits, so a range has a few million parts at the most.
+_STEP_BITS, _STEP_DIGITS = 21, 6
 
 
 def tally(rows: DataFrame, *columns: str) -> DataFrame:
@@ -28,56 +42,96 @@ def tally(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(*named(copies="count(*)"))
 
 
-def order_statistics(tallies: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str]) -> DataFrame:
-    """Per group of a `tally`: `n`, `missing`, `mean` and the value at each position, a multiple of a quarter."""
-    return _at_positions(_ranked(tallies, by, value), by, value, positions)
+def order_statistics(
+    tallies: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str], few_groups: bool = False
+) -> DataFrame:
+    """Per group of a `tally`: `n`, `missing`, `mean` and the value at each position, a multiple of a quarter.
+
+    `few_groups` promises that their number does not grow with the table. The ranges are then broadcast to the values,
+    and nothing but counts is shuffled.
+    """
+    few_groups, totals = few_groups or not by, ("n", "missing", "mean")
+    is_wanted = " OR ".join(["n = 0", *(f"{_overlap(position)} > 0" for position in positions.values())])
+
+    def counted(rows: DataFrame, keys: Sequence[str], ranges: str, **more: str) -> DataFrame:
+        count = f"sum(IF({value} IS NULL, 0, copies))"
+        counts = rows.groupBy(*keys, *named(_range=ranges)).agg(*named(_count=count, **more))
+        return counts.coalesce(1) if few_groups else counts
+
+    steps = _narrowing_ranges(value, tallies.schema[value].dataType)
+    group = f"PARTITION BY {', '.join(by) or '0'}"
+    ranges = counted(tallies, by, steps[0], _all="sum(copies)", _sum=f"sum(double({value}) * copies)").selectExpr(
+        *by,
+        "_range",
+        "_count",
+        f"sum(_count) OVER ({group} ORDER BY _range) - _count AS _below",
+        f"sum(_count) OVER ({group}) AS n",
+        f"sum(_all - _count) OVER ({group}) AS missing",
+        f"try_divide(sum(_sum) OVER ({group}), sum(_count) OVER ({group})) AS mean",
+    )
+    for wider, narrower in pairwise(steps):
+        within = f"struct({', '.join([*by, '{} AS range'])}) AS _within".format
+        chosen = ranges.where(is_wanted).selectExpr(within("_range"), "_below AS _before", *totals)
+        values = tallies.selectExpr(within(wider), value, "copies")
+        if few_groups:
+            inside = values.join(chosen.hint("broadcast"), "_within")
+        else:
+            inside = lookup(values, chosen, "_within", "inner")
+        ranges = counted(inside, ["_within", "_before", *totals], narrower).selectExpr(
+            *(f"_within.{name}" for name in by),
+            "_range",
+            "_count",
+            "_before + sum(_count) OVER (PARTITION BY _within ORDER BY _range) - _count AS _below",
+            *totals,
+        )
+    return summarize(ranges, by, **{name: f"max({name})" for name in totals}, **_values_at(positions, "_range"))
 
 
-def describe(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def describe(tallies: DataFrame, by: Sequence[str], value: str, few_groups: bool = False) -> DataFrame:
     """Count, missing count, mean, range and linearly interpolated quartiles per group of a `tally`."""
-    return derive(order_statistics(tallies, by, value, QUARTILES), **{name: f"double({name})" for name in QUARTILES})
+    figures = order_statistics(tallies, by, value, QUARTILES, few_groups)
+    return derive(figures, **{name: f"double({name})" for name in QUARTILES})
 
 
-def box_plot(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def box_plot(tallies: DataFrame, by: Sequence[str], value: str, few_groups: bool = False) -> DataFrame:
     """Tukey's hinges and median per group of a `tally`, and the fences beyond which a value is an outlier."""
-    return _box(_ranked(tallies, by, value), by, value)
+    return derive(order_statistics(tallies, by, value, HINGES, few_groups).drop("missing", "mean"), **FENCES)
 
 
 def with_box_plot(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each row of a `tally` beside its group's `box_plot`. Both come from the one stored copy that ranking makes."""
-    ranked = _ranked(tallies, by, value)
-    return with_group_figures(ranked.select(value, *by, "copies"), _box(ranked, by, value), by)
-
+    """Each row of a `tally` beside its group's `box_plot`.
 
-def _ranked(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    counted = derive(tallies, _missing=f"{value} IS NULL", _present="IF(_missing, 0, copies)")
-    return with_running(counted, [*by, "_missing"], [value], below=sum_before("_present"), n=group_sum("_present"))
+    Here every row must be brought to its group in any case, so ranking them all once costs less than narrowing.
+    """
+    counted = derive(tallies, _missing=f"{value} IS NULL", _count="IF(_missing, 0, copies)")
+    ranked = with_running(counted, [*by, "_missing"], [value], _below=sum_before("_count"), n=group_sum("_count"))
+    boxes = derive(summarize(ranked, by, n="sum(_count)", **_values_at(HINGES, value)), **FENCES)
+    return with_group_figures(ranked.select(value, *by, "copies"), boxes, by)
 
 
-def _at_positions(ranked: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, str]) -> DataFrame:
+def _values_at(positions: Mapping[str, str], value: str) -> dict[str, str]:
     """Laid end to end, the copies of a value cover a stretch of the line from 0 to n.
 
     The value at position p is the mean over the stretch from p - 1 to p, which makes it an ordinary weighted sum,
     exact for integers and decimals.
     """
-
-    def value_at(position: str) -> str:
-        overlap = f"least({position}, below + _present) - greatest({position} - 1, below)"
-        return f"sum(IF({overlap} > 0, {value} * CAST({overlap} AS DECIMAL(3, 2)), NULL))"
-
-    return ranked.groupBy(*by).agg(
-        *named(
-            n="sum(_present)",
-            missing="sum(copies - _present)",
-            mean=f"try_divide(sum(double({value}) * copies), sum(_present))",
-            **{name: value_at(position) for name, position in positions.items()},
-        )
-    )
-
-
-def _box(ranked: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return derive(
-        _at_positions(ranked, by, value, HINGES).drop("missing", "mean"),
-        lower_fence="lower_hinge - 1.5 * (upper_hinge - lower_hinge)",
-        upper_fence="upper_hinge + 1.5 * (upper_hinge - lower_hinge)",
-    )
+    weighted = "sum(IF({0} > 0, {1} * CAST({0} AS DECIMAL(3, 2)), NULL))".format
+    return {name: weighted(_overlap(position), value) for name, position in positions.items()}
+
+
+def _overlap(position: str) -> str:
+    return f"least({position}, _below + _count) - greatest({position} - 1, _below)"
+
+
+def _narrowing_ranges(value: str, kind: DataType) -> list[str]:
+    """Numbers that never fall as the value rises. Each tells more values apart than the last, and the last is it."""
+    if isinstance(kind, DecimalType):
+        places = range(kind.scale - _STEP_DIGITS, kind.scale - kind.precision + 1, -_STEP_DIGITS)
+        return [*(f"floor({value}, {place})" for place in reversed(places)), value]
+    if isinstance(kind, IntegralType):
+        shifts = (2, 1) if isinstance(kind, LongType) else (1,)
+        return [*(f"shiftright(bigint({value}), {shift * _STEP_BITS})" for shift in shifts), value]
+    # The logarithm stands in for the exponent and leading bits of a double. Infinity and NaN share the highest range.
+    magnitude = f"floor(least(log2(abs({value})) + 1075, 2100) * {1 << 52 - _STEP_BITS})"
+    fine = f"CASE WHEN {value} = 0 THEN 0 WHEN {value} < 0 THEN -{magnitude} WHEN {value} > 0 THEN {magnitude} END"
+    return [f"shiftright({fine}, {_STEP_BITS})", fine, value]

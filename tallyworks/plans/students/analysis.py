@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.bands import range_label
 from tallyworks.functions.expressions import derive
 from tallyworks.operators import regression
-from tallyworks.operators.quantiles import box_plot, describe, tally
+from tallyworks.operators.quantiles import FENCES, HINGES, QUARTILES, order_statistics, tally
 from tallyworks.operators.reshape import melt, stack
 from tallyworks.sources.tables import constant_table
 
@@ -26,19 +26,22 @@ COURSE_LOADS = {
 TERM_TESTS = ("estimate", "std_error", "t_value", "p_value")
 
 
-def descriptives(scores: DataFrame) -> DataFrame:
-    """Count, missing count, mean, range and exact quartiles of each variable."""
+def distributions(scores: DataFrame) -> DataFrame:
+    """Count, missing count, mean, range, exact quartiles and hinges of each variable, from one pass."""
     counts = tally(melt(scores, [], VARIABLES, "variable", "value", "INT"), "variable", "value")
     every_variable = derive(constant_table(scores.sparkSession, zip(VARIABLES), "variable string"), copies="0")
-    return describe(stack([counts, every_variable]), ["variable"], "value")
+    return order_statistics(stack([counts, every_variable]), ["variable"], "value", QUARTILES | HINGES, few_groups=True)
 
 
-def outliers(scores: DataFrame) -> DataFrame:
-    """Each response once for every screened variable on which it lies beyond the box-plot fences."""
+def descriptives(figures: DataFrame) -> DataFrame:
+    """`distributions` without the hinges."""
+    return figures.selectExpr("variable", "n", "missing", "mean", *(f"double({name}) AS {name}" for name in QUARTILES))
+
+
+def outliers(scores: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each response once for every screened variable on which it lies beyond the fences of its `distributions`."""
     values = melt(scores, ["response_id"], SCREENED_VARIABLES, "variable", "value", "INT")
-    fences = box_plot(tally(values, "variable", "value"), ["variable"], "value").selectExpr(
-        "variable", "double(lower_fence) AS lower_fence", "double(upper_fence) AS upper_fence"
-    )
+    fences = figures.selectExpr("variable", *(f"double({fence}) AS {name}" for name, fence in FENCES.items()))
     # There is one row of fences per variable.
     beyond = values.join(F.broadcast(fences), "variable").where("value < lower_fence OR value > upper_fence")
     return beyond.selectExpr("variable", "response_id", "value", "lower_fence", "upper_fence")

@@ -10,12 +10,13 @@ from tallyworks.sources.tables import read_table
 
 def student_descriptives(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, range, exact quartiles and missing count of course load, perfectionism and mood."""
-    return analysis.descriptives(read_table(spark, folder, "student_scores"))
+    return analysis.descriptives(analysis.distributions(read_table(spark, folder, "student_scores")))
 
 
 def student_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The responses whose course load or perfectionism lies beyond the box-plot fences."""
-    return analysis.outliers(read_table(spark, folder, "student_scores"))
+    scores = read_table(spark, folder, "student_scores")
+    return analysis.outliers(scores, analysis.distributions(scores))
 
 
 def regression_coefficients(spark: SparkSession, folder: str) -> DataFrame:

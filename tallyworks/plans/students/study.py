@@ -1,12 +1,16 @@
 """The whole regression study, from the export to stored result tables."""
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.expressions import literal, named
 from tallyworks.operators import regression
 from tallyworks.operators.concurrency import side_by_side
+from tallyworks.operators.fitting import start_worker
 from tallyworks.operators.reshape import melt
-from tallyworks.plans.results import gather_results, store_results
+from tallyworks.plans.results import gather_results
 from tallyworks.plans.students import analysis
 from tallyworks.plans.students.analysis import MOOD_MODEL, SCREENED_VARIABLES, TERM_TESTS
 from tallyworks.plans.students.export import read_export
@@ -27,26 +31,35 @@ def run_regression_study(spark: SparkSession, export: str, output: str) -> DataF
     The wide text export is parsed once, into the narrow table `scores` that the sections read. The stored
     `student_outliers` lists the flagged responses; the returned table only counts them.
     """
-    scores = store(read_export(spark, export).drop("remarks"), f"{output}/scores")
-    descriptives, outliers, (coefficients, fit) = side_by_side(
-        spark, lambda: analysis.descriptives(scores), lambda: analysis.outliers(scores), lambda: _regress_mood(scores)
-    )
-    sections = {
-        "student_descriptives": descriptives,
-        "student_outliers": outliers,
-        "regression_coefficients": coefficients,
-        "regression_fit": fit,
-        "credit_load_trend_lines": analysis.load_trend_lines(scores),
-    }
-    stored = store_results(spark, sections, output)
+    stored, _ = side_by_side(spark, lambda: _store_sections(spark, export, output), lambda: start_worker(spark))
     flagged = named(**{name: f"count_if(variable = {literal(name)})" for name in SCREENED_VARIABLES})
     counts = melt(stored["student_outliers"].agg(*flagged), [], SCREENED_VARIABLES, "variable", "count", "BIGINT")
     return gather_results(stored | {"student_outliers": counts}, SECTION_KEYS)
 
 
-def _regress_mood(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tests of the terms, and the overall fit."""
-    observed = regression.observations(scores, MOOD_MODEL)
-    fits = regression.fit_linear(observed, MOOD_MODEL)
-    terms = regression.coefficients(fits, MOOD_MODEL).selectExpr("term", *TERM_TESTS)
-    return terms, regression.fit_summary(observed, fits, MOOD_MODEL)
+def _store_sections(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
+    """The sections in the order of `SECTION_KEYS`. Each starts as soon as what it needs is there."""
+    scores = store(read_export(spark, export).drop("remarks"), f"{output}/scores")
+
+    def stored(**sections: Callable[[], DataFrame]) -> list[DataFrame]:
+        return side_by_side(spark, *(lambda n=name: store(sections[n](), f"{output}/{n}") for name in sections))
+
+    def described() -> list[DataFrame]:
+        figures = store(analysis.distributions(scores), f"{output}/distributions")
+        return stored(
+            student_descriptives=lambda: analysis.descriptives(figures),
+            student_outliers=lambda: analysis.outliers(scores, figures),
+        )
+
+    def regressed() -> list[DataFrame]:
+        observed = regression.observations(scores, MOOD_MODEL)
+        fits = regression.fit_linear(observed, MOOD_MODEL)
+        return stored(
+            regression_coefficients=lambda: regression.coefficients(fits, MOOD_MODEL).selectExpr("term", *TERM_TESTS),
+            regression_fit=lambda: regression.fit_summary(observed, fits, MOOD_MODEL),
+        )
+
+    def trends() -> list[DataFrame]:
+        return stored(credit_load_trend_lines=lambda: analysis.load_trend_lines(scores))
+
+    return dict(zip(SECTION_KEYS, chain(*side_by_side(spark, described, regressed, trends))))
