@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,11 +18,13 @@ from tallyworks.plans.ratings import study as rating_study
 from tallyworks.plans.sales import queries as sales
 from tallyworks.plans.students import queries as students
 from tallyworks.plans.students import study as student_study
+from tallyworks.plans.warehouse import queries as warehouse
 from tallyworks.plans.write_offs import queries as write_offs
 from tallyworks.session import session_builder
+from tallyworks.sources.warehouse import table_names
 from tallyworks.streaming import queries as streams
 
-_LENDING = (delinquency, loans, ledger, write_offs, applications, sales)
+_LENDING = (delinquency, loans, ledger, write_offs, applications, sales, warehouse)
 _STUDIES = (student_study, students, rating_study, ratings, instrument)
 
 
@@ -47,7 +49,10 @@ _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": day},
+    date | None: {"type": day},
     Sequence[date]: {"type": day, "nargs": "+"},
+    Sequence[str]: {"type": str, "nargs": "+"},
+    Mapping[str, str] | None: {"type": table_names},
 }
 
 

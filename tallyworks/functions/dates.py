@@ -66,3 +66,9 @@ def month_end(day: date) -> date:
 def month_ends(first: date, last: date) -> list[date]:
     """The last day of every month from that of `first` to that of `last`."""
     return [month_end(start) for start in month_starts(first, last)]
+
+
+def latest_month_ends(day: date, count: int) -> list[date]:
+    """The last `count` month ends on or before `day`, in order."""
+    last = (day + timedelta(1)).replace(day=1) - timedelta(1)
+    return month_ends(date(last.year - count // 12 - 1, 1, 1), last)[-count:]

@@ -10,16 +10,24 @@ from tallyworks.functions.dates import federal_holidays
 from tallyworks.functions.expressions import derive, is_in, literal
 from tallyworks.functions.numbers import divide_half_even, ledger_money, money, nan_to_null, ratio
 from tallyworks.functions.text import iso_date
+from tallyworks.plans.delinquency.schedules import with_agreed_amount
 from tallyworks.plans.policy import Policy, Renegotiation
 
 PAYMENTS_PER_WEEK = 5
 
-_WEEKLY = "payment_schedule <=> 'weekly'"
-_INSTALMENT = f"daily_payment * IF({_WEEKLY}, {PAYMENTS_PER_WEEK}, 1)"
+IS_WEEKLY = "payment_schedule <=> 'weekly'"
+INSTALMENT = f"daily_payment * IF({IS_WEEKLY}, {PAYMENTS_PER_WEEK}, 1)"
 
+_ORDINARY_AMOUNT = f"{INSTALMENT} * expected_payments"
 
-def with_arrears(active: DataFrame, policy: Policy, latest_as_of: date) -> DataFrame:
-    """Add every delinquency measure to active positions, none of which is dated after `latest_as_of`."""
+
+def with_arrears(
+    active: DataFrame, policy: Policy, latest_as_of: date, schedules: DataFrame | None = None
+) -> DataFrame:
+    """Add every delinquency measure to active positions, none of which is dated after `latest_as_of`.
+
+    With a table of `schedules`, renegotiated terms come from it alone, and none from the policy.
+    """
     cleaned = derive(
         active,
         payment_schedule="lower(payment_schedule)",
@@ -29,7 +37,11 @@ def with_arrears(active: DataFrame, policy: Policy, latest_as_of: date) -> DataF
     )
     started = derive(cleaned, start_date="coalesce(first_bank_date, first_transaction)")
     counted = derive(started, **_periods(policy, latest_as_of), overridden=_is_renegotiated(policy))
-    return derive(with_amount_due(counted, _scheduled(policy), policy), **_term_left())
+    scheduled = _scheduled(policy)
+    if schedules is not None:
+        counted = with_agreed_amount(counted, schedules)
+        scheduled = f"IF(renegotiated, agreed_amount, {_ORDINARY_AMOUNT})"
+    return derive(with_amount_due(counted, scheduled, policy), **_term_left())
 
 
 def with_amount_due(loans: DataFrame, scheduled: str, policy: Policy) -> DataFrame:
@@ -63,8 +75,8 @@ def _periods(policy: Policy, latest_as_of: date) -> dict[str, str]:
     days = business_days.business_days_between("first_bank_date", "as_of", holidays)
     weeks = business_days.weekly_dates_between("first_bank_date", "as_of")
     return {
-        "days_passed": f"IF({paying}, IF({_WEEKLY}, NULL, {days}), 0)",
-        "weeks_passed": f"IF({paying}, IF({_WEEKLY}, {weeks}, NULL), 0)",
+        "days_passed": f"IF({paying}, IF({IS_WEEKLY}, NULL, {days}), 0)",
+        "weeks_passed": f"IF({paying}, IF({IS_WEEKLY}, {weeks}, NULL), 0)",
         "expected_payments": "coalesce(days_passed, weeks_passed)",
     }
 
@@ -75,9 +87,8 @@ def _is_renegotiated(policy: Policy) -> str:
 
 def _scheduled(policy: Policy) -> str:
     """What the schedule, or the one renegotiated in the policy, has asked for so far."""
-    own = f"{_INSTALMENT} * expected_payments"
     cases = " ".join(map(_renegotiated_case, policy.renegotiations))
-    return f"CASE {cases} ELSE {own} END" if cases else own
+    return f"CASE {cases} ELSE {_ORDINARY_AMOUNT} END" if cases else _ORDINARY_AMOUNT
 
 
 def _capped(loans: DataFrame, scheduled: str) -> DataFrame:
@@ -101,7 +112,7 @@ def _shortfall(policy: Policy) -> dict[str, str]:
         "signed_amount": f"{ledger_money('coalesce(expected_amount, adjusted_owed)')} - paid_to_date",
         "delinquent_amount": "signed_amount" if policy.show_prepayment else "greatest(signed_amount, 0)",
         "delinquent_payments": ratio("delinquent_amount", "daily_payment"),
-        "paid_payments": ratio("paid_to_date", _INSTALMENT),
+        "paid_payments": ratio("paid_to_date", INSTALMENT),
     }
 
 

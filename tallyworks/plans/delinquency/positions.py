@@ -18,29 +18,41 @@ from tallyworks.functions.dates import month_end
 from tallyworks.functions.expressions import array_of, derive, is_in, literal
 from tallyworks.functions.numbers import ledger_money
 from tallyworks.operators.reshape import stack
+from tallyworks.plans.delinquency.schedules import SCHEDULE_SCHEMA
 from tallyworks.plans.ledger.totals import adjustment_totals, bank_totals, closing_month
 from tallyworks.plans.loans.owed import newest_loans, serviced, with_adjusted_owed
 from tallyworks.plans.policy import STANDARD_POLICY, Policy
 from tallyworks.sources.database import Database
 from tallyworks.sources.schemas import ADJUSTMENTS, BANK_TRANSACTIONS, LOANS, without
 from tallyworks.sources.tables import read_tables
+from tallyworks.sources.warehouse import Warehouse
 
+_TABLES = ("loans", "bank_transactions", "adjustments")
 _NETS = ("bank_net", "adjustment_net", "converted_net")
 
 
 @dataclass(frozen=True)
 class LoanBook:
-    """The loans, their two ledgers and the rules by which they are serviced."""
+    """The loans, their two ledgers and the rules by which they are serviced.
+
+    Renegotiated terms are those of the policy, unless the book has a table of `schedules`.
+    """
 
     loans: DataFrame
     bank: DataFrame
     adjustments: DataFrame
     policy: Policy = STANDARD_POLICY
+    schedules: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> "LoanBook":
         """The book held in a data folder."""
-        return cls(*read_tables(spark, folder, "loans", "bank_transactions", "adjustments"), policy)
+        return cls(*read_tables(spark, folder, *_TABLES), policy)
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse, policy: Policy = STANDARD_POLICY) -> "LoanBook":
+        """The book as its named tables hold it now, with the table `schedules` in which staff keep renegotiations."""
+        return cls(*map(warehouse.read, _TABLES), policy, warehouse.read("schedules", SCHEDULE_SCHEMA))
 
     @classmethod
     def from_database(cls, database: Database, policy: Policy = STANDARD_POLICY) -> "LoanBook":

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.dates import month_ends
 from tallyworks.plans.delinquency import jobs, portfolio
+from tallyworks.plans.delinquency.allowance import estimate_allowance
 from tallyworks.plans.delinquency.arrears import with_quick_days
 from tallyworks.plans.delinquency.forecast import weekly_receipts
 from tallyworks.plans.delinquency.missed_payments import missed_streaks
 from tallyworks.plans.delinquency.positions import LoanBook, active_positions, exclusions
-from tallyworks.plans.delinquency.renegotiations import SCHEDULE_SCHEMA, schedule_impact
+from tallyworks.plans.delinquency.renegotiations import schedule_impact
 from tallyworks.plans.delinquency.roll_forward import close_months
+from tallyworks.plans.delinquency.schedules import SCHEDULE_SCHEMA
+from tallyworks.plans.delinquency.settlement import settle_instalments
 from tallyworks.plans.delinquency.snapshot import arrears, balances, month_end_arrears, month_end_snapshots, snapshot
 from tallyworks.plans.policy import AS_OF, EXTRACT_DAY, FIRST_MONTH, LAST_MONTH
 from tallyworks.sources.database import Database, embedded_database
@@ -213,3 +216,20 @@ def delinquency_roll_rates(
     """How loans move between delinquency bands from each month end to the next."""
     closes = month_ends(first_month, last_month)
     return portfolio.roll_rates(month_end_snapshots(LoanBook.read(spark, folder), closes), closes[-1])
+
+
+def loan_loss_allowance(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    months: int = 12,
+    horizon: int = 12,
+) -> DataFrame:
+    """How much of each active loan is expected to be written off within `horizon` months, going by past `months`."""
+    return estimate_allowance(LoanBook.read(spark, folder), as_of, months, horizon, output_folder(spark, output))
+
+
+def instalment_settlement(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """When each instalment of each active loan was settled, how late, and what is still unpaid of it."""
+    return settle_instalments(LoanBook.read(spark, folder), as_of)

@@ -1,35 +1,18 @@
-"""Renegotiated schedules kept in a table of any size, rather than listed in the policy."""
+"""What a table of renegotiated schedules would change."""
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.business_days import weekly_dates_between
-from tallyworks.functions.expressions import derive, named
+from tallyworks.functions.expressions import derive
 from tallyworks.plans.delinquency.arrears import with_amount_due
+from tallyworks.plans.delinquency.schedules import with_agreed_amount
 from tallyworks.plans.policy import Policy
-from tallyworks.sources.schemas import DATE, ID, INTEGER, MONEY_TOTAL, schema_of
-
-# A step makes `base + rate * (n - offset)` due by period n, up to `last_period` or else for ever. Periods are the
-# weekly dates from `weekly_start` if that is given, and otherwise the loan's own.
-SCHEDULE_SCHEMA = schema_of(
-    loan_id=ID, base=MONEY_TOTAL, rate=MONEY_TOTAL, offset=INTEGER, last_period=INTEGER, weekly_start=DATE
-)
 
 
 def schedule_impact(arrears: DataFrame, schedules: DataFrame, policy: Policy) -> DataFrame:
     """Each active loan's arrears and band, as they are and under its steps in `schedules` if it has any."""
-    step = "struct(last_period IS NULL AS endless, last_period, base, rate, offset, weekly_start)"
-    steps = schedules.groupBy("loan_id").agg(*named(steps=f"sort_array(collect_set({step}))"))
-    # The policy's own renegotiations count business days, whatever the loan's schedule.
-    own_periods = "IF(overridden, days_passed, expected_payments)"
-    period = f"IF(s.weekly_start IS NULL, {own_periods}, {weekly_dates_between('s.weekly_start', 'as_of')})"
-    in_force = f"filter(steps, s -> s.endless OR {period} <= s.last_period)"
-    due = f"get(transform({in_force}, s -> s.base + s.rate * ({period} - s.offset)), 0)"
     before = derive(
-        arrears.join(steps, "loan_id", "left"),
-        renegotiated="steps IS NOT NULL",
-        delinquent_before="delinquent_amount",
-        band_before="delinquency_band",
+        with_agreed_amount(arrears, schedules), delinquent_before="delinquent_amount", band_before="delinquency_band"
     )
     changes = ("delinquent_before", "delinquent_amount", "band_before", "delinquency_band")
-    after = with_amount_due(before, f"IF(renegotiated, {due}, scheduled_amount)", policy)
+    after = with_amount_due(before, "IF(renegotiated, agreed_amount, scheduled_amount)", policy)
     return after.select("loan_id", "renegotiated", "expected_amount", *changes)

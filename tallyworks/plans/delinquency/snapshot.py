@@ -73,7 +73,7 @@ def balances(book: LoanBook, as_of: date) -> DataFrame:
 
 def arrears(book: LoanBook, as_of: date) -> DataFrame:
     """Each active loan with every measure, working ones included. Spark computes only those that are selected."""
-    return with_arrears(active_positions(book, as_of), book.policy, as_of)
+    return with_arrears(active_positions(book, as_of), book.policy, as_of, book.schedules)
 
 
 def snapshot(book: LoanBook, as_of: date, stamp: date | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def snapshot(book: LoanBook, as_of: date, stamp: date | None = None) -> DataFram
 
 def month_end_arrears(book: LoanBook, closes: Sequence[date]) -> DataFrame:
     """`arrears` as of each of several month ends."""
-    return with_arrears(month_end_positions(book, closes), book.policy, max(closes))
+    return with_arrears(month_end_positions(book, closes), book.policy, max(closes), book.schedules)
 
 
 def month_end_snapshots(book: LoanBook, closes: Sequence[date]) -> DataFrame:

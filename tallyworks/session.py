@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The JVM does not compile a longer method, and the snapshot's formulas would fill one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A study has more distinct stages than the hundred whose compiled code Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Per-loan and per-application stream state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop its own checkpoint files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # List a named table's files at each reading, so that rows which another session has appended are seen.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -1,4 +1,7 @@
-"""Parquet tables in a data folder. Table `name` is the file or folder `<folder>/<name>.parquet`."""
+"""The input tables. In a data folder, table `name` is the Parquet file or folder `<folder>/<name>.parquet`.
+
+Wherever a data folder is asked for, `catalog:<schema>` reads the tables of a `Warehouse` by name instead.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,11 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.paths import literal_path
-from tallyworks.sources.schemas import TABLES
+from tallyworks.sources.schemas import TABLES, conform
+from tallyworks.sources.warehouse import CATALOG_PREFIX, Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema, so that no file is opened to infer one."""
+    if folder.startswith(CATALOG_PREFIX):
+        return Warehouse.at(spark, folder).read(name)
     return spark.read.schema(TABLES[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
@@ -27,9 +33,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     A backlog is worked off `files_per_batch` files at a time.
     """
     # By default Spark would pass over a file that arrives with a modification time more than a week old.
-    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if folder.startswith(CATALOG_PREFIX):
+        return conform(reader.table(Warehouse.at(spark, folder).name(name)), TABLES[name])
     # As a pattern, the path may match a single file; a plain path would have to be a folder.
-    return reader.parquet(f"{literal_path(folder)}/{{{name}}}.parquet")
+    return reader.schema(TABLES[name]).parquet(f"{literal_path(folder)}/{{{name}}}.parquet")
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tallyworks.cli import entry_points
-from tallyworks.plans.delinquency.renegotiations import SCHEDULE_SCHEMA
+from tallyworks.plans.delinquency.schedules import SCHEDULE_SCHEMA
 from tallyworks.plans.ledger.incremental import merge_ledger_batch, paid_table
 from tallyworks.plans.ledger.totals import paid_to_date
 from tallyworks.plans.policy import AS_OF, STANDARD_POLICY
