@@ -17,9 +17,9 @@ PAID_SCHEMA = schema_of(
 _COMBINE = {"paid_to_date": "sum", "first_bank_date": "min", "row_count": "sum", "last_batch": "max"}
 
 
-def paid_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The per-loan table at `path`, empty until a batch is merged into it."""
-    return KeyedTable(spark, path, PAID_SCHEMA, ["loan_id"])
+def paid_table(spark: SparkSession, path: str, key_folders: int = 32) -> KeyedTable:
+    """The per-loan table at `path`, empty until a batch is merged into it. A batch opens only its loans' folders."""
+    return KeyedTable(spark, path, PAID_SCHEMA, ["loan_id"], key_folders=key_folders)
 
 
 def merge_ledger_batch(

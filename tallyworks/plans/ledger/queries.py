@@ -86,3 +86,8 @@ def approx_paying_loans(spark: SparkSession, folder: str) -> DataFrame:
 def run_ledger_compaction(spark: SparkSession, table: str) -> DataFrame:
     """Merge the small files of a stored bank ledger, such as `bank_landing/ledger`, and report its rows and files."""
     return compact_ledger(AppendTable(spark, table, BANK_TRANSACTIONS))
+
+
+def run_ledger_publication(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Give a stored bank ledger a name in the catalog, which follows its later batches and compactions."""
+    return AppendTable(spark, table, BANK_TRANSACTIONS).publish(name)

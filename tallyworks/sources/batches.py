@@ -2,6 +2,9 @@
 
 A batch's rows and the record that it was applied appear together, in one of the table's `manifests`: a stopped batch
 is not seen and a repeated one is skipped. Parts are merged as they pile up, so late batches cost no more.
+
+Replaced parts are kept, so the files alone do not say what the table holds. They lie in `_parts`, where no plain read
+of the table's folder picks them up; read the table through its class, or `publish` it and read it by name.
 """
 
 import uuid
@@ -11,14 +14,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.expressions import derive, is_in, named
+from tallyworks.functions.expressions import derive, is_in, literal, named
+from tallyworks.functions.relations import Relation, Rows
 from tallyworks.sources import manifests, paths
 from tallyworks.sources.manifests import Manifest, Part
 from tallyworks.sources.schemas import conform
+from tallyworks.sources.warehouse import define_view
 
 FILE_BYTES = 256 << 20
 KEY_BUCKETS = 4096
 
+# This file is not Parquet, so a plain read fails with its name instead of finding an empty table.
+_NOTICE = "read-this-table-by-its-published-name.txt"
+_VIEW_COMMENT = "The current rows of the batch table at "
+
 
 @dataclass(frozen=True)
 class _BatchTable:
@@ -26,35 +35,82 @@ class _BatchTable:
     path: str
     schema: StructType
 
+    def read(self) -> DataFrame:
+        """The rows that the table holds now. Later batches and compactions do not change the result."""
+        parts = self._manifest().parts
+        return self._current(self._rows(parts, self.schema), parts)
+
+    def publish(self, name: str) -> DataFrame:
+        """Let SQL read the table as `name`, without copying a row. Every later batch or compaction updates the name.
+
+        The name is a view of the current parts, which is replaced in one step, so a reader never sees both a merged
+        part and those that it replaces. A name that belongs to anything other than a batch table is refused.
+        """
+        catalog, manifest = self.spark.catalog, self._manifest()
+        if catalog.tableExists(name) and not (catalog.getTable(name).description or "").startswith(_VIEW_COMMENT):
+            raise ValueError(f"{name} exists and is not a published batch table")
+        view = self._define_view(name, manifest)
+        if name not in manifest.names:
+            manifests.commit(self.spark, self.path, replace(manifest, names=(*manifest.names, name)))
+        return view
+
     def applied_batches(self) -> list[int]:
         """The batches that the table holds, in ascending order."""
         return [batch for first, last in self._manifest().batches for batch in range(first, last + 1)]
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced parts and stopped writes, which the table no longer needs for anything."""
-        manifest = self._manifest()
+        manifest = self._published(self._manifest())
         current, being_written = {part.name for part in manifest.parts}, _part_prefix(manifest)
-        folders = (name for name in paths.names_in(self.spark, self.path) if "part=" < name < being_written)
-        return [f"{self.path}/{name}" for name in folders if name not in current]
+        folders = (name for name in paths.names_in(self.spark, self._parts) if name < being_written)
+        return [f"{self._parts}/{name}" for name in folders if name not in current]
+
+    @property
+    def _parts(self) -> str:
+        return f"{self.path}/_parts"
 
     def _manifest(self) -> Manifest:
         return manifests.latest(self.spark, self.path)
 
+    def _current(self, rows: Rows, parts: Sequence[Part]) -> Rows:
+        """The table's rows among the `_rows` of all its parts."""
+        return rows.drop("part")
+
     def _rows(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """The rows of some parts, each with the name of its `part`; later parts sort higher."""
         with_part = StructType(list(schema)).add("part", "string")
         if not parts:
             return self.spark.createDataFrame([], with_part)
-        reader = self.spark.read.schema(with_part).option("basePath", self.path)
-        return reader.parquet(*(paths.literal_path(f"{self.path}/{part.name}") for part in parts))
+        reader = self.spark.read.schema(with_part).option("basePath", self._parts)
+        rows = reader.parquet(*(paths.literal_path(f"{self._parts}/{part.name}") for part in parts))
+        return rows.select(with_part.names)
 
-    def _store(self, rows: DataFrame, manifest: Manifest, replaced: Sequence[Part] = ()) -> Manifest:
+    def _store(self, rows: DataFrame, manifest: Manifest, replaced: Sequence[Part] = (), *folders: str) -> Manifest:
         name = _part_prefix(manifest) + uuid.uuid4().hex[:12]
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self._parts}/{name}", partitionBy=list(folders))
+        if not manifest.parts and not paths.exists(self.spark, f"{self.path}/{_NOTICE}"):
+            paths.write_text(self.spark, f"{self.path}/{_NOTICE}", "Only the parts in the latest manifest count.\n")
         level = max((part.level + 1 for part in replaced), default=0)
-        added = Part(name, level, *paths.files_and_bytes(self.spark, f"{self.path}/{name}"))
+        added = Part(name, level, *paths.files_and_bytes(self.spark, f"{self._parts}/{name}"))
         parts = (*(part for part in manifest.parts if part not in replaced), added)
-        return manifests.commit(self.spark, self.path, replace(manifest, parts=parts))
+        committed = manifests.commit(self.spark, self.path, replace(manifest, parts=parts))
+        return self._published(committed) if manifest.names else committed
+
+    def _published(self, manifest: Manifest) -> Manifest:
+        """Bring the names that still stand for this table up to date. A repeated step does so too, after a stop."""
+        for name in filter(self.spark.catalog.tableExists, manifest.names):
+            if self.spark.catalog.getTable(name).description == _VIEW_COMMENT + paths.qualified(self.spark, self.path):
+                self._define_view(name, manifest)
+        return manifest
+
+    def _define_view(self, name: str, manifest: Manifest) -> DataFrame:
+        home, filled = paths.qualified(self.spark, self._parts), [part.name for part in manifest.parts if part.files]
+        folders = f"{paths.literal_path(home)}/{{{','.join(filled)}}}".replace("`", "``")
+        source = f"FROM parquet.`{folders}` WITH (basePath = {literal(home)})" if filled else "WHERE false"
+        types = {field.name: field.dataType.simpleString() for field in self.schema} | {"part": "string"}
+        columns = (f"CAST({column if filled else 'NULL'} AS {kind}) AS {column}" for column, kind in types.items())
+        rows = self._current(Relation(self.spark, f"SELECT {', '.join(columns)} {source}"), manifest.parts)
+        return define_view(name, rows, _VIEW_COMMENT + paths.qualified(self.spark, self.path))
 
 
 @dataclass(frozen=True)
@@ -63,14 +119,11 @@ class AppendTable(_BatchTable):
 
     merge_every: int = 16
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._rows(self._manifest().parts, self.schema).drop("part")
-
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add `rows`. Returns false, changing nothing, for a batch applied before."""
         manifest, level = self._manifest(), 0
         if manifest.has_batch(batch):
+            self._published(manifest)
             return False
         manifest = self._store(conform(rows, self.schema), manifest.with_batch(batch))
         while len(alike := [part for part in manifest.parts if part.level == level]) >= self.merge_every:
@@ -79,7 +132,7 @@ class AppendTable(_BatchTable):
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite the parts whose files average under half of `file_bytes` as one part with files of that size."""
-        manifest = self._manifest()
+        manifest = self._published(self._manifest())
         small = [part for part in manifest.parts if 2 * part.size < part.files * file_bytes]
         if sum(part.files for part in small) > 1:
             self._merge(small, manifest, file_bytes)
@@ -94,36 +147,42 @@ class KeyedTable(_BatchTable):
     """A table with one current row per key, null being a key like any other.
 
     A batch writes only its changed rows. So that reading stays cheap, every `rewrite_every` batches one writes the
-    whole table instead. Rows carry the hash bucket of their key, by which a batch reads only those it may change.
+    whole table instead. Rows carry the hash bucket of their key, by which a batch reads only those it may change:
+    a part has `key_folders` folders, each for a range of buckets, and its files are sorted by bucket. The number of
+    folders is fixed by the first batch and by each rewrite.
     """
 
     keys: Sequence[str]
     rewrite_every: int = 16
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        parts = self._manifest().parts
-        rows = self._rows(parts, self.schema)
-        return self._newest(rows) if len(parts) > 1 else rows.drop("part")
+    key_folders: int = 1
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:
         """Replace or insert `rows`, one per key. Returns false, changing nothing, for a batch applied before."""
         manifest, rows = self._manifest(), conform(rows, self.schema)
         if manifest.has_batch(batch):
+            self._published(manifest)
             return False
         replaced = manifest.parts if len(manifest.parts) >= self.rewrite_every else ()
         if replaced:
             rows = self._newest(self._rows(replaced, self.schema).unionByName(rows, allowMissingColumns=True))
-        self._store(self._bucketed(rows).sortWithinPartitions("_bucket"), manifest.with_batch(batch), replaced)
+        if replaced or not manifest.parts:
+            manifest = replace(manifest, key_folders=self.key_folders)
+        rows = self._bucketed(rows, manifest)
+        gathered = rows.hint("rebalance", "key_folder") if manifest.key_folders > 1 else rows
+        in_order = gathered.sortWithinPartitions("key_folder", "_bucket")
+        self._store(in_order, manifest.with_batch(batch), replaced, "key_folder")
         return True
 
     def stored_rows_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows with the keys of `rows`. The scan skips what lies outside their buckets."""
-        wanted, key = self._bucketed(rows.to(self.schema)), f"struct({', '.join(self.keys)})"
-        buckets = sorted(row[0] for row in wanted.select("_bucket").distinct().collect())
-        stored = self._rows(self._manifest().parts, wanted.schema.toNullable()).where(is_in("_bucket", buckets))
+        """The current rows with the keys of `rows`. Only the files in the folders of those keys are opened."""
+        manifest, key = self._manifest(), f"struct({', '.join(self.keys)})"
+        wanted = self._bucketed(rows.to(self.schema), manifest)
+        places = wanted.select("key_folder", "_bucket").distinct().collect()
+        stored = self._rows(manifest.parts, wanted.schema.toNullable())
+        for column in ("key_folder", "_bucket"):
+            stored = stored.where(is_in(column, sorted({place[column] for place in places})))
         touched = derive(stored, _key=key).join(derive(wanted, _key=key), "_key", "left_semi")
-        return self._newest(touched.drop("_key", "_bucket"))
+        return self._newest(touched.drop("_key", "_bucket", "key_folder"))
 
     def accumulate(self, increments: DataFrame, batch: int, combine: Mapping[str, str]) -> bool:
         """Upsert `increments` folded into their keys' stored rows, by the aggregate function named for each column."""
@@ -138,10 +197,14 @@ class KeyedTable(_BatchTable):
         finally:
             increments.unpersist()
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, _bucket=f"int(pmod(xxhash64({', '.join(self.keys)}), {KEY_BUCKETS}))")
+    def _bucketed(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
+        bucket = f"int(pmod(xxhash64({', '.join(self.keys)}), {KEY_BUCKETS}))"
+        return derive(rows, _bucket=bucket, key_folder=f"int(_bucket * {manifest.key_folders} div {KEY_BUCKETS})")
+
+    def _current(self, rows: Rows, parts: Sequence[Part]) -> Rows:
+        return self._newest(rows) if len(parts) > 1 else rows.drop("part")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: Rows) -> Rows:
         """Each key's row of the latest part; a row without a part is about to be stored and beats them all."""
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY part DESC NULLS FIRST)"
         return derive(rows, _age=age).where("_age = 1").drop("_age", "part")

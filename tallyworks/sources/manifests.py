@@ -25,11 +25,16 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """A table's parts, oldest first, and its batches as ranges from first to last: a single one for a stream."""
+    """A table's parts, oldest first, and its batches as ranges from first to last: a single one for a stream.
+
+    It also holds the catalog `names` under which the table is published, and how many `key_folders` its parts have.
+    """
 
     number: int = 0
     parts: tuple[Part, ...] = ()
     batches: tuple[tuple[int, int], ...] = ()
+    names: tuple[str, ...] = ()
+    key_folders: int = 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch was applied."""
@@ -57,7 +62,8 @@ def latest(spark: SparkSession, table: str) -> Manifest:
     if not number:
         return Manifest()
     stored = json.loads(paths.read_text(spark, _path(table, number)))
-    return Manifest(number, tuple(map(Part._make, stored["parts"])), tuple(map(tuple, stored["batches"])))
+    parts, batches = tuple(map(Part._make, stored["parts"])), tuple(map(tuple, stored["batches"]))
+    return Manifest(number, parts, batches, tuple(stored["names"]), stored["key_folders"])
 
 
 def commit(spark: SparkSession, table: str, changed: Manifest) -> Manifest:

@@ -2,7 +2,10 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tallyworks.plans.ledger.maintenance import compact_ledger
 from tallyworks.sources import manifests, paths
@@ -88,3 +91,71 @@ def test_compaction_can_be_stopped_and_forgets_nothing(spark, tmp_path, monkeypa
     kept = after_retention(ledger)
     assert not kept.append(spark.createDataFrame(rows, SCHEMA), 1)
     assert kept.read().collect() == rows * 3
+
+
+def by_name(spark, name: str) -> list[tuple]:
+    """What plain SQL reads in another session."""
+    return sorted(spark.newSession().sql(f"SELECT * FROM {name}").collect(), key=str)
+
+
+def test_a_published_ledger_gives_each_row_once_through_appends_and_compactions(spark, tmp_path):
+    ledger, rows = AppendTable(spark, str(tmp_path / "run[1] `a`"), SCHEMA, merge_every=3), [("a", 1), (None, None)]
+    assert ledger.publish("named_ledger").collect() == []
+    ledger.append(spark.createDataFrame([], SCHEMA), 0)
+    for batch in (1, 2, 3):
+        ledger.append(spark.createDataFrame(rows, SCHEMA), batch)
+        assert by_name(spark, "named_ledger") == sorted(rows * batch, key=str)
+    opened_earlier = spark.table("named_ledger")
+    AppendTable(spark, ledger.path, SCHEMA).compact()
+    assert len(spark.table("named_ledger").inputFiles()) == 1
+    assert by_name(spark, "named_ledger") == sorted(opened_earlier.collect(), key=str) == sorted(rows * 3, key=str)
+
+
+def test_a_published_keyed_table_gives_no_replaced_row(spark, totals):
+    add(totals, 1, {"a": 1, None: 1})
+    totals.publish("named_totals")
+    for batch in (2, 3):
+        add(totals, batch, {"a": 1})
+        assert by_name(spark, "named_totals") == [("a", batch), (None, 1)]
+
+
+def test_a_repeated_batch_updates_a_name_that_a_stop_left_behind(spark, totals, monkeypatch):
+    totals.publish("lagging_totals")
+    with monkeypatch.context() as stopped:
+        stopped.setattr("tallyworks.sources.batches.define_view", lambda *_: None)
+        add(totals, 1, {"a": 1})
+    assert by_name(spark, "lagging_totals") == []
+    assert not add(totals, 1, {"a": 1})
+    assert by_name(spark, "lagging_totals") == [("a", 1)]
+
+
+def test_a_name_is_neither_taken_from_a_stranger_nor_taken_back(spark, totals, tmp_path):
+    spark.sql("CREATE VIEW someone_elses AS SELECT 1 AS one")
+    with pytest.raises(ValueError, match="not a published batch table"):
+        totals.publish("someone_elses")
+    totals.publish("handed_over")
+    replace(totals, path=str(tmp_path / "successor")).publish("handed_over")
+    add(totals, 1, {"a": 1})
+    assert by_name(spark, "handed_over") == []
+
+
+def test_a_plain_read_fails_rather_than_give_replaced_rows(spark, totals):
+    for batch in (1, 2):
+        add(totals, batch, {"a": 1})
+    for reader in (spark.read, spark.read.schema(SCHEMA)):
+        with pytest.raises((PySparkException, Py4JJavaError), match="read-this-table-by-its-published-name"):
+            reader.parquet(paths.literal_path(totals.path)).collect()
+
+
+def test_a_small_batch_opens_only_the_files_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], key_folders=16)
+    add(table, 1, {str(number): number for number in range(500)})
+    files = list(tmp_path.glob("_parts/*/key_folder=*/*.parquet"))
+    others = [file for file in files if "7" not in pq.ParquetFile(file).read()["name"].to_pylist()]
+    assert (len(files), len(others)) == (16, 15)
+    # The other files are corrupted on purpose, so opening any of them would fail the batch.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    reopened = replace(table, key_folders=3)
+    add(reopened, 2, {"7": 100})
+    assert reopened.stored_rows_for(spark.createDataFrame([("7", 0)], SCHEMA)).collect() == [("7", 107)]
