@@ -1,5 +1,7 @@
 """An ordinary Parquet table, partitioned by date, that holds one snapshot per date."""
 
+import json
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,14 +16,18 @@ from tallyworks.sources.schemas import conform
 
 _LOCATION_PROPERTY = "tallyworks.snapshots"
 
+# A writer that is still running needs only a moment to move its dates, and is given this long before others step in.
+_GRACE_SECONDS = 2
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table partitioned by its column `date`, for one writer at a time. Rows are matched to `schema` by name.
 
     Its folder holds the current rows and nothing else, so any tool can read it. A snapshot is written in the folder
-    `<path>_history` and moved in once it is whole; the one that it replaces is moved there and kept. A write that
-    stops leaves each of its dates old, new or absent, never mixed, and can simply be repeated.
+    `<path>_history` and moved in once it is whole; the one that it replaces is moved there and kept. Before the
+    first move, the writer records what it is about to do. If it stops earlier, nothing has changed; if it stops
+    later, whoever next opens the table completes the moves, and no date has to be computed again.
     """
 
     spark: SparkSession
@@ -38,6 +44,7 @@ class SnapshotTable:
 
     def dates(self) -> list[date]:
         """The dates that have been written, empty snapshots included."""
+        self.recover()
         names = paths.names_in(self.spark, self.path)
         return [date.fromisoformat(name.removeprefix("date=")) for name in names if name.startswith("date=")]
 
@@ -54,6 +61,7 @@ class SnapshotTable:
 
         A name that was published from another folder moves here. One that belongs to any other table is refused.
         """
+        self.recover()
         location, sql = paths.qualified(self.spark, self.path), self.spark.sql
         if self.spark.catalog.tableExists(name):
             published_from = dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LOCATION_PROPERTY)
@@ -70,19 +78,44 @@ class SnapshotTable:
         self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
+    def recover(self) -> None:
+        """Complete a write that stopped while it was moving its dates. Every other method does this first."""
+        if paths.exists(self.spark, self._intent):
+            time.sleep(_GRACE_SECONDS)
+            self._carry_out_intent()
+
     def obsolete_folders(self) -> list[str]:
         """One folder per earlier write, with the snapshots that it replaced. The table does not need them."""
+        self.recover()
         return [f"{self.path}_history/{name}" for name in paths.names_in(self.spark, f"{self.path}_history")]
 
     def _write(self, days: Sequence[date], rows: DataFrame, kept: DataFrame | None) -> int:
+        self.recover()
         stray = "raise_error('a row is dated ' || coalesce(string(date), 'null') || ', which is not being written')"
         checked = conform(rows, self.schema).where(f"IF({is_in('date', days)}, true, {stray})")
-        written, home = Observation(), f"{self.path}_history/{uuid.uuid4().hex}"
-        counted = checked.observe(written, *named(row_count="count(*)"))
-        (counted if kept is None else counted.union(kept)).write.partitionBy("date").parquet(f"{home}/new")
-        for partition in sorted({f"date={day}" for day in days}):
-            paths.make_folder(self.spark, f"{home}/new/{partition}")
-            if paths.exists(self.spark, f"{self.path}/{partition}"):
-                paths.move(self.spark, f"{self.path}/{partition}", f"{home}/replaced/{partition}")
-            paths.move(self.spark, f"{home}/new/{partition}", f"{self.path}/{partition}")
+        written, folder = Observation(), uuid.uuid4().hex
+        counted, staged = checked.observe(written, *named(row_count="count(*)")), f"{self.path}_history/{folder}/new"
+        (counted if kept is None else counted.union(kept)).write.partitionBy("date").parquet(staged)
+        partitions = sorted({f"date={day}" for day in days})
+        for partition in partitions:
+            paths.make_folder(self.spark, f"{staged}/{partition}")
+        paths.write_text(self.spark, self._intent, json.dumps({"folder": folder, "partitions": partitions}))
+        self._carry_out_intent()
         return written.get["row_count"]
+
+    @property
+    def _intent(self) -> str:
+        return f"{self.path}_history/intent.json"
+
+    def _carry_out_intent(self) -> None:
+        """A date that is still staged has not been moved in, so these steps can be taken up again after any of them."""
+        if not paths.exists(self.spark, self._intent):
+            return
+        intent = json.loads(paths.read_text(self.spark, self._intent))
+        home = f"{self.path}_history/{intent['folder']}"
+        for partition in intent["partitions"]:
+            if paths.exists(self.spark, f"{home}/new/{partition}"):
+                if paths.exists(self.spark, f"{self.path}/{partition}"):
+                    paths.move(self.spark, f"{self.path}/{partition}", f"{home}/replaced/{partition}")
+                paths.move(self.spark, f"{home}/new/{partition}", f"{self.path}/{partition}")
+        paths.move(self.spark, self._intent, f"{home}/completed.json")

@@ -1,4 +1,6 @@
+import sys
 from datetime import date
+from itertools import count
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -62,12 +64,30 @@ def test_a_failed_write_changes_nothing(spark, snapshots, day, note):
     assert sorted(snapshots.read().collect()) == FIRST_ROWS
 
 
+def stop_at_move(monkeypatch, number: int) -> None:
+    """Let so many moves happen, and end the job at the next."""
+    moves, move = count(), paths.move
+    monkeypatch.setattr(paths, "move", lambda *arguments: move(*arguments) if next(moves) < number else sys.exit())
+
+
+@pytest.mark.parametrize("moves_made", [1, 2, 3, 4, 5, 6])
+def test_the_next_open_completes_a_write_that_stopped_among_its_moves(spark, snapshots, monkeypatch, moves_made):
+    monkeypatch.setattr("tallyworks.sources.snapshots._GRACE_SECONDS", 0)
+    days = [MONDAY, TUESDAY, date(2020, 8, 12)]
+    corrected = [(3, TUESDAY, "second"), (4, days[2], "second")]
+    with monkeypatch.context() as stopped, pytest.raises(SystemExit):
+        stop_at_move(stopped, moves_made)
+        snapshots.replace(days, spark.createDataFrame(corrected, SCHEMA))
+    assert SnapshotTable(spark, snapshots.path, SCHEMA).dates() == days
+    assert sorted(spark.read.parquet(paths.literal_path(snapshots.path)).to(SCHEMA).collect()) == corrected
+
+
 def test_a_write_stopped_between_its_two_moves_can_be_repeated(spark, snapshots, monkeypatch):
-    corrected, move = spark.createDataFrame([(3, TUESDAY, "second")], SCHEMA), paths.move
-    with monkeypatch.context() as stopped:
-        stopped.setattr(paths, "move", lambda _, source, target: "/new/" in source or move(spark, source, target))
+    corrected = spark.createDataFrame([(3, TUESDAY, "second")], SCHEMA)
+    with monkeypatch.context() as stopped, pytest.raises(SystemExit):
+        stop_at_move(stopped, 2)
         snapshots.replace([TUESDAY], corrected)
-    assert snapshots.read().collect() == FIRST_ROWS[:1]
+    assert paths.names_in(spark, snapshots.path) == [f"date={MONDAY}"]
     snapshots.replace([TUESDAY], corrected)
     assert sorted(snapshots.read().collect()) == [FIRST_ROWS[0], (3, TUESDAY, "second")]
 
