@@ -1,12 +1,16 @@
 """Comma- and tab-separated exports with a header line, as statistics packages write them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyworks.sources.paths import literal_path
+from tallyworks.sources.paths import has_file_over, literal_path
+from tallyworks.sources.records import read_records
 
 MISSING = "NA"
 
+TASK_BYTES = 32 << 20
+
 # Quotes are doubled inside quoted text, backslashes are ordinary characters and outer spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -18,17 +22,23 @@ _DIALECT = {
 }
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, separator: str = ",", task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """Read an export with a declared schema. `NA` and empty text are null.
 
     The read fails on a header that differs from the schema and on a value of the wrong type, since either would
-    otherwise turn into silently misplaced or missing answers. Text may span lines, so a file with text columns is
-    read by one task and a large export should come as many files; files of numbers alone are split freely.
+    otherwise turn into silently misplaced or missing answers. Text may span lines, which makes Spark's reader give a
+    whole file to one task. Where a file is over `task_bytes`, `read_records` finds the records with many tasks instead.
     """
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=bool(texts))
-    # With column pruning, only the header names of the columns that a query uses would be checked.
-    rows = reader.options(enforceSchema=False, columnPruning=False, mode="FAILFAST").csv(literal_path(path))
+    options = _DIALECT | {"sep": separator, "mode": "FAILFAST"}
+    if texts and has_file_over(spark, path, task_bytes):
+        rows = _parsed(read_records(spark, path), schema, options)
+    else:
+        # With column pruning, only the header names of the columns that a query uses would be checked.
+        reader = spark.read.schema(schema).options(**options, enforceSchema=False, columnPruning=False)
+        rows = reader.csv(literal_path(path), multiLine=bool(texts))
     return rows.replace("", None, texts) if texts else rows
 
 
@@ -49,3 +59,14 @@ def keep_positions(rows: DataFrame, *positions: int) -> DataFrame:
     if not all(1 <= position <= len(names) for position in positions):
         raise ValueError(f"positions {positions} are not all between 1 and {len(names)}")
     return rows.select(*(f"`{names[position - 1]}`" for position in positions))
+
+
+def _parsed(records: DataFrame, schema: StructType, options: dict) -> DataFrame:
+    """Split records into values, after holding the first of each file against the schema's names."""
+    names = (f'"?\\Q{name}\\E"?' for name in schema.names)
+    header = F.col("record").rlike("(?i)\\A" + f"\\Q{options['sep']}\\E".join(names) + "\\z")
+    refusal = F.raise_error(F.concat(F.lit("the header differs from the schema: "), "record"))
+    is_row = F.when(~F.col("is_first"), F.col("record") != "").when(header, False).otherwise(refusal)
+    values = F.from_csv("record", schema.toDDL(), {name: str(value) for name, value in options.items()})
+    # As a generator, the parser runs once per record however the columns are used.
+    return records.where(is_row).select(F.inline_outer(F.array(values)))

@@ -39,6 +39,14 @@ def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount() - exists(spark, f"{folder}/_SUCCESS"), summary.getLength()
 
 
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file, or any data file of a folder, has more than `size` bytes."""
+    files, located = locate(spark, path)
+    if not files.exists(located) or files.getContentSummary(located).getLength() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(literal_path(path)).where(f"length > {size}").isEmpty()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it is there."""
     files, located = locate(spark, folder)

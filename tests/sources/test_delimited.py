@@ -1,9 +1,14 @@
+import csv
+import random
+from functools import partial
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyworks.sources.delimited import infer_schema, keep_positions, read_delimited, write_delimited
 from tallyworks.sources.schemas import INTEGER, TEXT, schema_of
+from tests.support import largest_share
 
 WITH_TEXT = schema_of(id=INTEGER, score=INTEGER, remarks=TEXT)
 NUMBERS = schema_of(id=INTEGER, score=INTEGER, remarks=INTEGER)
@@ -13,19 +18,28 @@ REMARKS = [" a ", " ", "a,b", '"', '""', 'say "hi"', "\\", 'a\\"b', "x\\", "a\tb
 REMARKS += ["x" * 50_000]
 
 
+@pytest.fixture(params=["whole files", "blocks"])
+def read(request, configure):
+    """Reads as usual, or as if every file were large: in blocks of a kilobyte and batches of a few lines."""
+    if request.param == "whole files":
+        return read_delimited
+    configure({"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    return partial(read_delimited, task_bytes=0)
+
+
 @pytest.mark.parametrize("separator", [",", "\t"])
-def test_text_survives_the_trip(spark, tmp_path, separator):
+def test_text_survives_the_trip(spark, tmp_path, read, separator):
     rows = [(number, number or None, text) for number, text in enumerate([*REMARKS, "", "NA", None])]
     write_delimited(spark.createDataFrame(rows, WITH_TEXT), str(tmp_path / "export"), separator)
     assert infer_schema(spark, str(tmp_path / "export"), separator) == WITH_TEXT
-    imported = read_delimited(spark, str(tmp_path / "export"), WITH_TEXT, separator)
+    imported = read(spark, str(tmp_path / "export"), WITH_TEXT, separator)
     assert sorted(imported.collect()) == [(*row[:2], row[2] if row[2] in REMARKS else None) for row in rows]
 
 
 @pytest.mark.parametrize("schema", [WITH_TEXT, NUMBERS])
-def test_windows_line_ends_are_read(spark, tmp_path, schema):
+def test_windows_line_ends_are_read(spark, tmp_path, read, schema):
     (tmp_path / "export.csv").write_bytes(b"id,score,remarks\r\n1,NA,NA\r\n2,5,\r\n")
-    assert read_delimited(spark, str(tmp_path / "export.csv"), schema).collect() == [(1, None, None), (2, 5, None)]
+    assert read(spark, str(tmp_path / "export.csv"), schema).collect() == [(1, None, None), (2, 5, None)]
 
 
 @pytest.mark.parametrize("schema", [WITH_TEXT, NUMBERS])
@@ -34,11 +48,11 @@ def test_windows_line_ends_are_read(spark, tmp_path, schema):
     ["score,id,remarks\n1,2,3\n", "id,score,notes\n1,2,3\n", "id,score\n1,2\n", "id,score,remarks\n1,two,3\n"],
     ids=["swapped", "renamed in a column that is not kept", "too short", "not a number"],
 )
-def test_a_different_layout_is_refused(spark, tmp_path, schema, contents):
+def test_a_different_layout_is_refused(spark, tmp_path, read, schema, contents):
     (tmp_path / "good.csv").write_text("id,score,remarks\n" + "1,2,3\n" * 10)
     (tmp_path / "other.csv").write_text(contents)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        keep_positions(read_delimited(spark, str(tmp_path), schema), 1, 2).collect()
+        keep_positions(read(spark, str(tmp_path), schema), 1, 2).collect()
 
 
 def test_positions_count_from_one(spark):
@@ -46,3 +60,25 @@ def test_positions_count_from_one(spark):
     assert keep_positions(rows, 2, 1).columns == ["b.sum", "a"]
     with pytest.raises(ValueError, match="between 1 and 3"):
         keep_positions(rows, 0)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_feeds_is_read_by_many_tasks(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    # Made-up remarks that look like records, and one that runs through several blocks.
+    chance, scraps = random.Random(1), ["\n", "\n\n", '"', ",", "word", "\n7,8,decoy\n", '"\n"', "id,score,remarks"]
+    remarks = ["x" + "".join(chance.choices(scraps, k=chance.randrange(12))) for _ in range(1200)]
+    remarks[600] = "a line\n" * 900 + 'and a "quote"'
+    rows = [(number, number % 7, text) for number, text in enumerate(remarks)]
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as export:
+        csv.writer(export, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows([WITH_TEXT.names, *rows])
+    imported = read_delimited(spark, str(tmp_path), WITH_TEXT, task_bytes=2048)
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    assert sorted(imported.collect()) == rows
+    assert largest_share(imported) < 0.1
+
+
+def test_a_large_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('id,score,remarks\n1,2,"cut off\n')
+    with pytest.raises(ValueError, match="ends inside quotes"):
+        read_delimited(spark, str(tmp_path), WITH_TEXT, task_bytes=0)
