@@ -5,6 +5,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -22,8 +23,8 @@ log = logging.getLogger(__name__)
 # Weights are shrunk as if drawn from a normal distribution with this deviation, which matters only where rows are few.
 PRIOR_DEVIATION = 0.25
 
-# Every level of every category is hashed to one of this many slots, each with a weight. MLlib solves for up to 4,096.
-LEVEL_SLOTS = 4_000
+# The most weights for which MLlib solves the normal equations.
+_MAX_DIRECT_TERMS = 4_096
 
 # Weights are kept to this many digits, so the order in which tasks finish cannot change a score.
 WEIGHT_DIGITS = 4
@@ -63,27 +64,28 @@ class Features:
         return {name: term for measure in self.measures for name, term in measure.terms.items()}
 
     @property
-    def slots(self) -> list[str]:
-        """For each category, the slot of a row's level; null is a level too."""
-        return [f"int(pmod(xxhash64({literal(name)}, {name}), {LEVEL_SLOTS}))" for name in self.categories]
+    def levels(self) -> list[str]:
+        """For each category, the name of a row's level; null is a level too."""
+        return [f"{literal(f'{name}:')} || coalesce(' ' || string({name}), '')" for name in self.categories]
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Weights for the intercept, for the terms of `features` by name, and for its slots by number."""
+    """Weights for the intercept, and for the terms and category levels of `features` by name."""
 
     features: Features
     weights: Mapping[str, float]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `probability`, which is never null. A level whose slot was not seen in training adds nothing."""
-        by_slot = ",".join(str(self.weights.get(str(slot), 0)) for slot in range(LEVEL_SLOTS))
-        parts = [
-            literal(self.weights[_INTERCEPT]),
-            *(f"{literal(self.weights.get(name, 0))} * {term}" for name, term in self.features.terms.items()),
-            *(f"CAST(split('{by_slot}', ',') AS ARRAY<DOUBLE>)[{slot}]" for slot in self.features.slots),
-        ]
-        return derive(rows, probability=f"1 / (1 + exp(-({' + '.join(parts)})))")
+        """Add `probability`, which is never null. A level that was not seen in training adds nothing."""
+        weights, joined = constant_table(rows.sparkSession, self.weights.items(), _WEIGHTS_SCHEMA), rows
+        parts = [literal(self.weights[_INTERCEPT])]
+        parts += [f"{literal(self.weights.get(name, 0))} * {term}" for name, term in self.features.terms.items()]
+        for number, level in enumerate(self.features.levels):
+            by_level = F.broadcast(weights.toDF("_level", f"_weight{number}"))
+            joined = derive(joined, _level=level).join(by_level, "_level", "left")
+            parts.append(f"coalesce(_weight{number}, 0)")
+        return joined.select(*rows.columns, *named(probability=f"1 / (1 + exp(-({' + '.join(parts)})))"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights to a new folder."""
@@ -93,7 +95,8 @@ class Scorecard:
     def load(cls, spark: SparkSession, path: str, features: Features) -> "Scorecard":
         """Read what `save` wrote for these features. Names in the file are only compared, never run."""
         weights = dict(spark.read.schema(_WEIGHTS_SCHEMA).parquet(literal_path(path)).collect())
-        if unknown := weights.keys() - {_INTERCEPT, *features.terms, *map(str, range(LEVEL_SLOTS))}:
+        levels = {name for name in weights if name.startswith(tuple(f"{name}:" for name in features.categories))}
+        if unknown := weights.keys() - {_INTERCEPT, *features.terms, *levels}:
             raise ValueError(f"{path} was trained on other features: {sorted(unknown)}")
         return cls(features, weights)
 
@@ -125,10 +128,14 @@ def fit_scorecard(train: DataFrame, features: Features) -> Scorecard:
         return Scorecard(features, {_INTERCEPT: math.log((positives + 0.001) / (count - positives + 0.001))})
     vectors, terms = _encoded(train, features)
     vectors.persist()
-    # Reweighted least squares needs only a few passes. It scales the penalty by the summed variance of the labels.
-    penalty = 1 / (PRIOR_DEVIATION**2 * positives * (1 - positives / count))
+    if len(terms) <= _MAX_DIRECT_TERMS:
+        # Reweighted least squares needs only a few passes. It scales the penalty by the summed variance of the labels.
+        penalty = 1 / (PRIOR_DEVIATION**2 * positives * (1 - positives / count))
+        solver = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=10.0**-WEIGHT_DIGITS)
+    else:
+        solver = LogisticRegression(regParam=1 / (PRIOR_DEVIATION**2 * count), standardization=False, tol=1e-10)
     try:
-        model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=10.0**-WEIGHT_DIGITS).fit(vectors)
+        model = solver.fit(vectors)
     finally:
         vectors.unpersist()
     weights = zip([_INTERCEPT, *terms], [model.intercept, *model.coefficients.toArray()])
@@ -144,12 +151,12 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def _encoded(train: DataFrame, features: Features) -> tuple[DataFrame, list[str]]:
-    """Each row's label and sparse vector of `features`, and the names of its terms and of the slots in use."""
+    """Each row's label and sparse vector of `features`, and the names of its terms and of the levels that occur."""
     numbers = array_to_vector(F.expr(f"array({', '.join(features.terms.values())})")).alias("numbers")
     if not features.categories:
         return train.select("label", numbers.alias("features")), list(features.terms)
-    rows = train.select("label", numbers, *named(slots=f"CAST(array({', '.join(features.slots)}) AS ARRAY<STRING>)"))
-    used = sorted(row[0] for row in rows.selectExpr("explode(slots)").distinct().collect())
-    counted = CountVectorizerModel.from_vocabulary(used, "slots", "levels").transform(rows)
+    rows = train.select("label", numbers, *named(names=f"array({', '.join(features.levels)})"))
+    used = sorted(row[0] for row in rows.selectExpr("explode(names)").distinct().collect())
+    counted = CountVectorizerModel.from_vocabulary(used, "names", "levels").transform(rows)
     assembled = VectorAssembler(inputCols=["numbers", "levels"], outputCol="features").transform(counted)
     return assembled.select("label", "features"), [*features.terms, *used]

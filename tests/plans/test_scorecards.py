@@ -69,6 +69,13 @@ def test_the_rarest_of_many_levels_moves_a_score(spark):
     assert scores.pop("30") > 1.3 * max(scores.values())
 
 
+def test_each_of_thousands_of_levels_has_its_own_weight(spark):
+    rows = spark.range(15_000).selectExpr("id", "string(nullif(id % 5000, 0)) AS level", "int(id % 2) AS label")
+    scorecard = fit_scorecard(rows, Features((Measure("id div 5000", 0, 2, 1, 1),), ("level",)))
+    assert sum(name.startswith("level:") for name in scorecard.weights) == 5000
+    assert scorecard.score(rows).where("(probability > 0.5) <> (label = 1)").isEmpty()
+
+
 def test_the_area_tells_apart_scores_that_barely_differ(spark):
     rows = [(1, 9e-6), (1, 1e-6), (0, 1e-6), (0, 9e-7)]
     assert area_under_roc(spark.createDataFrame(rows, "label int, probability double")) == 0.875
