@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.expressions import derive
 from tallyworks.llm import (
+    infilling,
     main_text,
     mixing,
     near_duplicates,
     neighbours,
     pieces,
     quality,
+    repeated_spans,
     sharding,
     token_counts,
     token_files,
@@ -90,6 +92,22 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return derive(encoded, ids_sha256="sha2(ids, 256)", decoded_sha256="sha2(decoded, 256)").drop("ids", "decoded")
 
 
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for filling in the middle, and list digests of each output and restored text."""
+    return infilling.fill_in_middle(read_corpus(spark, folder, "documents"), with_output=False)
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in 50 bytes that an earlier one has too, and a digest of the rest."""
+    return repeated_spans.remove_repeats(read_corpus(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def usual_mix(sizes: DataFrame) -> DataFrame:
     """The plan in which sources weigh 5, 2 and 1 in turn and share 150% of the corpus, at most two epochs each."""
     return mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, (5, 2, 1)), budget_share=1.5, max_epochs=2)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 from urllib.parse import quote
 
 import numpy as np
@@ -10,11 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.paths import exists, qualified
 
 SLICE_BYTES = 1 << 20
+_ROWS_PER_BATCH = 1_000
 
 _URI = re.compile(r"(?P<scheme>[a-z0-9]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -64,6 +68,33 @@ def stretches(keys: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(bounds, bounds[1:])) if len(keys) else []
 
 
+def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn the stream of each task's rows into another, as plain tuples that travel in Arrow batches."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def worked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = (row for batch in batches for row in zip(*map(_as_list, batch.columns)))
+        for some in batched(work(tuples), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=fields)
+
+    return rows.mapInArrow(worked, schema)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, at_least_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a number, in batches that end at its first change after `at_least_bytes`."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        keys, taken, row_bytes = batch[key].to_numpy(), 0, batch.nbytes / max(1, len(batch))
+        for start, stop in stretches(keys):
+            if keys[start] != last and size > at_least_bytes:
+                yield pa.concat_batches([*held, batch[taken:start]])
+                held, size, taken = [], 0, start
+            size, last = size + (stop - start) * row_bytes, keys[start]
+        held.append(batch[taken:])
+    if size:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries laid end to end, and the offsets of each one's start and of the end."""
     values = values.cast(pa.large_binary())
@@ -109,6 +140,11 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def _as_list(values: pa.Array) -> list:
+    """The way through NumPy is several times faster, but would turn missing numbers into NaN."""
+    return values.to_pylist() if values.null_count else values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(uri).groups("")
     if scheme == "file":
