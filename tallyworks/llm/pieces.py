@@ -24,34 +24,37 @@ class LibraryMismatch(ValueError):
     """The sentencepiece library gives another result, as it will for a model that is not a plain merge-type one."""
 
 
-def encode_documents(docs: DataFrame, model_file: str, check_every: int = 64) -> DataFrame:
-    """For every row of `docs` (doc_id, text): doc_id, `n_tokens`, `ids` and `decoded`, the text that those ids give.
+def encode_documents(docs: DataFrame, model_file: str, with_decoded: bool = True) -> DataFrame:
+    """For every row of `docs` (doc_id, text): doc_id, `n_tokens`, `ids` and, if wanted, the text `decoded` from them.
 
     `ids` are little-endian 32-bit integers and include the begin and end ids, which are all that a null or empty text
-    has. Texts of any length are whole. Null and repeated doc_ids pass through, and other columns are ignored.
+    has. Texts of any length are whole. Null and repeated doc_ids pass through, equal texts of a batch are encoded
+    once, other columns are ignored, and no rows give no rows.
 
-    The library also encodes and decodes the first text of each batch, and one in `check_every` after it; a difference
-    fails the job with `LibraryMismatch`.
+    The library also encodes and decodes every text; a difference fails the job with `LibraryMismatch`.
     """
     codec = per_worker(docs.sparkSession, PieceCodec, Path(model_file).read_bytes())
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = codec().encode(batch["text"].to_pylist(), check_every)
-            n_tokens, decoded = [len(row) // _ID.itemsize for row in ids], codec().decode(ids, check_every)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids, "decoded": decoded})
+            distinct = batch["text"].dictionary_encode()
+            ids = codec().encode(distinct.dictionary.to_pylist())
+            columns = {"n_tokens": [len(row) // _ID.itemsize for row in ids], "ids": ids}
+            if with_decoded:
+                columns["decoded"] = codec().decode(ids)
+            yield pa.record_batch(columns).take(distinct.indices).add_column(0, "doc_id", batch["doc_id"])
 
-    texts = docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
-    return texts.mapInArrow(encoded, "doc_id long, n_tokens long, ids binary, decoded string")
+    schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
+    return docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)).mapInArrow(encoded, schema)
 
 
-def decode_documents(rows: DataFrame, model_file: str, check_every: int = 64) -> DataFrame:
+def decode_documents(rows: DataFrame, model_file: str) -> DataFrame:
     """The doc_id and `text` of rows with `ids` as `encode_documents` gives them. Null ids are an empty text."""
     codec = per_worker(rows.sparkSession, PieceCodec, Path(model_file).read_bytes())
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            texts = codec().decode(batch["ids"].to_pylist(), check_every)
+            texts = codec().decode(batch["ids"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     ids = rows.select(*named(doc_id="bigint(doc_id)", ids="coalesce(ids, X'')"))
@@ -79,20 +82,20 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._begin, self._end = (_packed([mark] if mark >= 0 else []) for mark in (library.bos_id(), library.eos_id()))
 
-    def encode(self, texts: list[str], check_every: int) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, between the begin and end ids."""
         symbols, offsets = self._merger.merge(list(map(self._library.normalize, texts)))
         encoded = [_packed(self._without_unknowns(row)) for row in np.split(symbols, offsets[1:-1])]
-        for text, ids in zip(texts[::check_every], encoded[::check_every]):
+        for text, ids in zip(texts, encoded):
             if ids != _packed(self._library.encode(text)):
                 raise LibraryMismatch(f"the library encodes {text[:200]!r} differently")
         return [self._begin + ids + self._end for ids in encoded]
 
-    def decode(self, encoded: list[bytes], check_every: int) -> list[str]:
+    def decode(self, encoded: list[bytes]) -> list[str]:
         """The text of each row of ids. Bytes that are not UTF-8 become U+FFFD."""
         rows = [np.frombuffer(ids, _ID) for ids in encoded]
         texts = [self._decode(ids) for ids in rows]
-        for ids, text in zip(rows[::check_every], texts[::check_every]):
+        for ids, text in zip(rows, texts):
             if len(ids) and text != self._library.decode(ids.tolist()):
                 raise LibraryMismatch(f"the library decodes {text[:200]!r} differently")
         return texts

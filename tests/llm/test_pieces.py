@@ -36,19 +36,19 @@ def test_best_score_joins_first_and_then_the_leftmost(padding):
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1, max_size=4))
 def test_encoding_agrees_with_the_library(texts):
-    assert CODEC.encode(texts, 64) == [packed(library_ids(text)) for text in texts]
+    assert CODEC.encode(texts) == [packed(library_ids(text)) for text in texts]
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 35, 259, 28_705]), min_size=1))
 def test_decoding_agrees_with_the_library(ids):
-    assert CODEC.decode([packed(ids)], 1) == [LIBRARY.decode(ids)]
+    assert CODEC.decode([packed(ids)]) == [LIBRARY.decode(ids)]
 
 
 def test_a_difference_from_the_library_is_an_error(monkeypatch):
     monkeypatch.setattr(CODEC, "_merger", PairMerger({"a": (5, 0)}))
     with pytest.raises(LibraryMismatch):
-        CODEC.encode(["a"], 64)
+        CODEC.encode(["a"])
 
 
 def test_documents_go_there_and_back(spark):
