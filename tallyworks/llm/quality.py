@@ -1,18 +1,20 @@
 """Quality rules: counts that expose short and repetitive texts, and divergence from the language's usual text.
 
 A document's histograms of character classes and of common words are held against those of its language by
-Jensen-Shannon distance. Everything is a Spark SQL expression on the document's own row, so no text is shuffled.
+Jensen-Shannon distance. Everything is a Spark SQL expression on the document's own row. The references are a stored
+table, which Spark broadcasts unless it measures it to be large, so no text is shuffled.
 """
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import array_of, derive, is_in, literal, named
+from tallyworks.functions.expressions import derive, literal, named, summarize
 from tallyworks.llm.corpus import TEXT, WORD, WORDS
+from tallyworks.operators.joins import lookup
+from tallyworks.operators.ranking import top_places
+from tallyworks.sources.folders import materialized
 
 # A character is of the first class that matches it, or else of one last class, the symbols.
 CHARACTER_CLASSES = {
@@ -32,20 +34,13 @@ SHORT_WORD = 4
 # The low bits of a window's sort key, which can number the words of the longest possible text.
 _POSITION = f"{(1 << 30) - 1}L"
 
-_REFERENCE_TYPE = "STRUCT<class_shares: ARRAY<DOUBLE>, common_words: ARRAY<STRING>, word_shares: ARRAY<DOUBLE>>"
+# The usual shares of the character classes, and of some common words and then all others.
+REFERENCE_SCHEMA = "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>"
 
 # A word's share of its document is summed as a whole number of these parts, so that sums do not depend on order.
 _PARTS = 10**8
 
 
-class Reference(NamedTuple):
-    """The usual shares of the character classes, and of some common words and then all others."""
-
-    class_shares: list[float]
-    common_words: list[str]
-    word_shares: list[float]
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """When a document fails.
@@ -63,79 +58,70 @@ class QualityRules:
     noise_allowance: float = 3.0
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_documents: int = 10, max_languages: int = 200
-) -> dict[str, Reference]:
-    """The reference of each language, from all its documents in `docs` (text, lang) that have a word.
+def fit_references(docs: DataFrame, common_words: int = 20, min_documents: int = 10) -> DataFrame:
+    """A table of `REFERENCE_SCHEMA` with a row per language, from all of `docs` (text, lang) that have a word.
 
-    Every document weighs the same and class shares are medians, so a minority of junk hardly moves a reference. A
-    language gets one if it has `min_documents` and is among the `max_languages` largest; others borrow the closest.
+    Every document weighs the same and class shares are medians, so a minority of junk hardly moves a reference. There
+    may be any number of languages. One with fewer than `min_documents` does not show what is usual, and gets no row.
     """
     if not 0 < common_words < 128:
         raise ValueError("a reference has from 1 to 127 common words")
     texts = docs.select("lang", "text").where(f"lang IS NOT NULL AND text RLIKE {WORD}")
     classes = range(len(CHARACTER_CLASSES) + 1)
     medians = ", ".join(f"median(int(round(1000 * (class_counts[{kind}] / n_chars))))" for kind in classes)
-    languages = _with_class_counts(texts).groupBy("lang").agg(*named(documents="count(*)", usual=f"array({medians})"))
-    largest = languages.where(f"documents >= {min_documents}").orderBy(languages.documents.desc(), "lang")
-    known = {row.lang: row for row in largest.take(max_languages)}
+    languages = summarize(_with_class_counts(texts), ["lang"], documents="count(*)", usual=f"array({medians})")
 
-    words = derive(texts.where(is_in("lang", known)), words=WORDS, part=f"{_PARTS} div size(words)")
+    words = derive(texts, words=WORDS, part=f"{_PARTS} div size(words)")
     uses = words.selectExpr("lang", "part", "explode_outer(words) AS word").where(f"length(word) <= {SHORT_WORD}")
-    totals = uses.groupBy("lang", "word").agg(*named(parts="sum(part)"))
-    ranked = derive(totals, place="row_number() OVER (PARTITION BY lang ORDER BY parts DESC, word)")
-    common = {lang: {} for lang in known}
-    for row in sorted(ranked.where(f"place <= {common_words}").collect(), key=lambda row: row.place):
-        common[row.lang][row.word] = row.parts / _PARTS / known[row.lang].documents
-    return {
-        lang: Reference(
-            [share / (sum(row.usual) or 1) for share in row.usual],
-            list(common[lang]),
-            [*common[lang].values(), max(0.0, 1 - sum(common[lang].values()))],
-        )
-        for lang, row in known.items()
-    }
-
-
-def score_documents(
-    docs: DataFrame, references: Mapping[str, Reference], rules: QualityRules = QualityRules()
-) -> DataFrame:
+    totals = summarize(uses, ["lang", "word"], parts="sum(part)")
+    leading = top_places(totals, ["lang"], "parts", "word", common_words)
+    lists = summarize(leading, ["lang"], common="sort_array(collect_list(struct(place, word, parts)))")
+    known = languages.where(f"documents >= {min_documents}").join(lists, "lang", "left")
+    known = derive(known, shares=f"coalesce(transform(common.parts, parts -> parts / {_PARTS} / documents), array())")
+    references = known.selectExpr(
+        "lang",
+        f"transform(usual, share -> share / greatest({_sum('usual')}, 1)) AS class_shares",
+        "coalesce(common.word, array()) AS common_words",
+        f"array_append(shares, greatest(1 - {_sum('shares')}, 0)) AS word_shares",
+    )
+    return materialized(references.hint("rebalance"))
+
+
+def score_documents(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For every row of `docs` (doc_id, text, lang): its counts, its two distances, and whether it is `kept`.
 
     `word_chars` counts code points in words, `n_symbols` those of `COUNTED_SYMBOLS`, `n_dup_lines` lines with a word
     that equal an earlier one, and `n_repeat_words` words in any five-word window that occurs twice. `base_failed`
-    means too few words or too many repeated ones. A null text is empty, and fails. A document whose language is null
-    or has no reference gets its least distance from any; with no references at all, or too short a text, a distance
-    is null and does not count against it. Null and repeated ids pass through, and other columns are ignored.
+    means too few words or too many repeated ones. A null text is empty, and fails; texts of any length are whole. A
+    document is only held against its own language. If that is null or has no reference, or the text is too short, a
+    distance is null and does not count. Null and repeated ids pass through, other columns are ignored, and no rows
+    give no rows.
     """
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = _judged(docs.select(*named(doc_id="doc_id", lang="lang", text=TEXT)), references, rules)
-    return judged.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
+    return _judged(docs.select(*named(doc_id="doc_id", lang="lang", text=TEXT)), "doc_id", references, rules)
 
 
-def keep_good_documents(
-    docs: DataFrame, references: Mapping[str, Reference], rules: QualityRules = QualityRules()
-) -> DataFrame:
+def keep_good_documents(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `score_documents` keeps, with all their columns."""
-    rows = docs.select(*named(document="struct(*)", lang="lang", text=TEXT))
-    # The generator keeps the optimizer from copying all intermediate arrays into the filter, once for every use.
-    judged = _judged(rows, references, rules).selectExpr("document", "explode(array(kept)) AS kept")
-    return judged.where("kept").select("document.*")
+    rows = docs.select(*named(text=TEXT, lang="lang", document="struct(*)"))
+    return _judged(rows, "document", references, rules).where("kept").select("document.*")
 
 
-def _judged(rows: DataFrame, references: Mapping[str, Reference], rules: QualityRules) -> DataFrame:
-    def too_far(distance: str, limit: float, free_bins: int) -> str:
-        by_chance = f"try_divide({literal(free_bins / (8 * math.log(2)))}, n_words)"
+def _judged(rows: DataFrame, carried: str, references: DataFrame, rules: QualityRules) -> DataFrame:
+    def too_far(distance: str, limit: float, free_bins: str) -> str:
+        by_chance = f"try_divide({free_bins} / {literal(8 * math.log(2))}, n_words)"
         return f"({distance} > sqrt({literal(limit**2)} + {literal(rules.noise_allowance)} * {by_chance})) IS TRUE"
 
-    common_words = max((len(reference.common_words) for reference in references.values()), default=0)
-    odd_characters = too_far("class_distance", rules.max_class_distance, len(CHARACTER_CLASSES))
-    odd_words = too_far("word_distance", rules.max_word_distance, common_words)
-    return derive(
-        _with_distances(_with_base_counts(_with_class_counts(rows)), references, rules),
+    odd_characters = too_far("class_distance", rules.max_class_distance, str(len(CHARACTER_CLASSES)))
+    odd_words = too_far("word_distance", rules.max_word_distance, "size(common_words)")
+    judged = derive(
+        _with_distances(_with_base_counts(_with_class_counts(lookup(rows, references, "lang"))), rules),
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
         kept=f"NOT (base_failed OR {odd_characters} OR {odd_words})",
     )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    figures = ", ".join([*counts, "base_failed", "kept", "class_distance", "word_distance"])
+    # The generator keeps the optimizer from copying all intermediate arrays into a later filter, once for every use.
+    return judged.selectExpr(carried, f"inline(array(struct({figures})))")
 
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:
@@ -183,28 +169,19 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     return derive(rows, n_repeat_words=f"aggregate({covered}, 0L, (total, more) -> total + more)")
 
 
-def _with_distances(rows: DataFrame, references: Mapping[str, Reference], rules: QualityRules) -> DataFrame:
-    if not references:
-        return derive(rows, class_distance="double(NULL)", word_distance="double(NULL)")
-    structs = (
-        ", ".join(f"{array_of(values)} AS {name}" for name, values in reference._asdict().items())
-        for reference in references.values()
-    )
-    known = f"CAST(array({', '.join(f'struct({fields})' for fields in structs)}) AS ARRAY<{_REFERENCE_TYPE}>)"
-    own = f"int(array_position({array_of(references)}, lang))"
-    anywhere = is_in("word", {word: None for reference in references.values() for word in reference.common_words})
-    rows = derive(rows, compared=f"IF({own} > 0, slice({known}, {own}, 1), {known})")
+def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
     # Each use of a common word becomes one character, its number, so that counting it is a scan of a short string.
-    numbered = f"transform(filter(words, word -> {anywhere}), word -> char(array_position(r.common_words, word)))"
-    rows = derive(rows, common=f"transform(compared, r -> replace(array_join({numbered}, ''), char(0), ''))")
-    each = "transform(r.common_words, (word, i) -> octet_length(used) - octet_length(replace(used, char(i + 1), '')))"
-    word_counts = f"array_append({each}, int(n_words) - octet_length(used))"
-    by_class = f"transform(compared, r -> {_distance('class_counts', 'n_chars', 'r.class_shares')})"
-    by_word = f"zip_with(compared, common, (r, used) -> {_distance(word_counts, 'n_words', 'r.word_shares')})"
+    rows = derive(rows, longest="array_max(transform(common_words, word -> octet_length(word)))")
+    short = "IF(longest IS NULL, array(), filter(words, word -> octet_length(word) <= longest))"
+    numbered = f"transform({short}, word -> char(array_position(common_words, word)))"
+    rows = derive(rows, used=f"replace(array_join({numbered}, ''), char(0), '')")
+    each = "transform(common_words, (word, i) -> octet_length(used) - octet_length(replace(used, char(i + 1), '')))"
+    by_word = _distance(f"array_append({each}, int(n_words) - octet_length(used))", "n_words", "word_shares")
+    by_class, has_reference = _distance("class_counts", "n_chars", "class_shares"), "class_shares IS NOT NULL"
     return derive(
         rows,
-        class_distance=f"IF(n_chars >= {max(1, rules.judged_characters)}, array_min({by_class}), NULL)",
-        word_distance=f"IF(n_words >= {max(1, rules.judged_words)}, array_min({by_word}), NULL)",
+        class_distance=f"IF({has_reference} AND n_chars >= {max(1, rules.judged_characters)}, {by_class}, NULL)",
+        word_distance=f"IF({has_reference} AND n_words >= {max(1, rules.judged_words)}, {by_word}, NULL)",
     )
 
 
@@ -212,4 +189,8 @@ def _distance(counts: str, total: str, shares: str) -> str:
     """Jensen-Shannon distance in bits, from 0 to 1, between an array of counts and one of shares."""
     p = f"(n / {total})"
     term = f"IF(n > 0, {p} * log2(2 * {p} / ({p} + q)), 0) + IF(q > 0, q * log2(2 * q / ({p} + q)), 0)"
-    return f"sqrt(greatest(aggregate(zip_with({counts}, {shares}, (n, q) -> {term}), 0D, (a, b) -> a + b) / 2, 0))"
+    return f"sqrt(greatest({_sum(f'zip_with({counts}, {shares}, (n, q) -> {term})')} / 2, 0))"
+
+
+def _sum(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, more) -> total + more)"

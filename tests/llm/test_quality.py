@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.corpus import read_corpus
-from tallyworks.llm.quality import Reference, fit_references, keep_good_documents, score_documents
+from tallyworks.llm.quality import REFERENCE_SCHEMA, fit_references, keep_good_documents, score_documents
 from tests.llm.texts import bag, documents, odd_rows, plan_of, prose, words_of
 from tests.support import keyed, sample_folder
 
@@ -33,20 +33,22 @@ def test_counts_agree_with_brute_force(spark):
     texts += [" ".join(["v w x y z"] * 2 + [f"n{n}" for n in range(others)]) for others in (39, 40)]
     texts += ["a b c d e a x c y e", "a b c d e a x c y e a b c d e"]
     rows = [*enumerate(texts, 100), *odd_rows(), (99, "again " * 30_000)]
-    scored = score_documents(documents(spark, rows, "words kept rest keys"), {})
+    docs = documents(spark, rows, "words kept rest keys common_words")
+    scored = score_documents(docs, spark.createDataFrame([], REFERENCE_SCHEMA))
     assert bag(row[:8] for row in scored.collect()) == bag((doc_id, *base_counts(text)) for doc_id, text in rows)
 
 
 def test_distances_follow_their_definition(spark):
-    english = Reference([0.7, 0.2, 0.05, 0.05, 0.0, 0.0, 0.0], ["the", "it's"], [0.2, 0.1, 0.7])
-    french = Reference([0.5, 0.2, 0.1, 0.1, 0.1, 0.0, 0.0], ["é,"], [0.2, 0.8])
+    english = ([0.7, 0.2, 0.05, 0.05, 0.0, 0.0, 0.0], ["the", "it's"], [0.2, 0.1, 0.7])
+    french = ([0.5, 0.2, 0.1, 0.1, 0.1, 0.0, 0.0], ["é,"], [0.2, 0.8])
     text = "the é, The 12!\n€ " * 20
     rows = [(1, text, "en"), (2, text, None), (3, text, "xx"), (4, "too short to judge", "en")]
-    scored = keyed(score_documents(documents(spark, rows), {"en": english, "fr": french}), "doc_id")
+    references = spark.createDataFrame([("en", *english), ("fr", *french)], REFERENCE_SCHEMA)
+    scored = keyed(score_documents(documents(spark, [*rows, (5, text, "fr")]), references), "doc_id")
     classes = [6, 5, 1, 1, 2, 1, 1]
     assert scored[1][-2:] == pytest.approx((distance(classes, english[0]), distance([1, 0, 4], english[2])))
-    assert scored[2][-2:] == scored[3][-2:] == pytest.approx((distance(classes, french[0]), 0), abs=1e-6)
-    assert scored[4][-2:] == (None, None)
+    assert scored[5][-2:] == pytest.approx((distance(classes, french[0]), 0), abs=1e-6)
+    assert scored[2][-2:] == scored[3][-2:] == scored[4][-2:] == (None, None)
 
 
 def test_junk_goes_and_clean_documents_keep_their_columns(spark):
@@ -59,11 +61,21 @@ def test_junk_goes_and_clean_documents_keep_their_columns(spark):
     names = "document kept n_chars words symbols"
     docs = documents(spark, clean + list(enumerate(junk, 100)), names)
     references = fit_references(docs)
-    assert [references[lang].common_words[:2] for lang in ("en", "fr")] == [["the", "of"], ["de", "la"]]
+    assert [row.common_words[:2] for row in sorted(references.collect())] == [["the", "of"], ["de", "la"]]
     kept = keep_good_documents(docs, references)
     assert kept.columns == docs.columns
     assert bag(kept.collect()) == bag(documents(spark, clean, names).collect())
-    assert not any(step in plan_of(kept) for step in ("Exchange", "EvalPython", "Arrow"))
+    assert not any(step in plan_of(kept) for step in ("- Exchange", "EvalPython", "Arrow"))
+
+
+def test_small_languages_and_any_number_of_them_keep_their_clean_texts(spark):
+    def common(language: int) -> str:
+        return " ".join(chr(0x4E00 + language) + letter for letter in "abcdefghij")
+
+    rows = [(n, prose(n, 120, common(n % 210)), f"language {n % 210}") for n in range(2_100)]
+    rows += [(-n, prose(n, 300, FRENCH), "fr") for n in (1, 2, 3)]
+    docs = documents(spark, [*rows, (9_999, prose(1, 400), "language 99")])
+    assert [row.doc_id for row in score_documents(docs, fit_references(docs)).where("NOT kept").collect()] == [9_999]
 
 
 def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark):
@@ -75,5 +87,5 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark):
 
 
 def test_no_documents(spark):
-    assert fit_references(documents(spark, [])) == {}
-    assert score_documents(documents(spark, []), {}).collect() == []
+    references = fit_references(documents(spark, []))
+    assert references.collect() == score_documents(documents(spark, []), references).collect() == []
