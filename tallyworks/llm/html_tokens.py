@@ -1,4 +1,4 @@
-"""A page as a sequence of tags and runs of words, in which whatever declares itself as page furniture is one tag."""
+"""A page as a sequence of tags and runs of words, each with the cues that the elements around it give."""
 
 import re
 from collections import Counter
@@ -17,51 +17,43 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ITEM_TAGS = frozenset("dd dt li td th tr".split())
 
-# Elements, ARIA roles and words of class names and ids that mark furniture or content that is not shown.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
+# Elements that never hold prose. All else keeps its text, however it is named.
+UNSHOWN_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-# Class names that tell what an element holds or is about, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Elements that say something about all that they hold.
+SECTION_TAGS = frozenset("aside dialog figure footer form header menu nav section table".split())
+
+# Class names that tell what an element has or allows, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?:has|with|no|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to parse thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-WORDS, LINK_WORDS = "words", "link words"
-FURNITURE_TAG, INLINE_TAG = "<furniture>", "<inline>"
+LINK_WORDS, UNSHOWN_TAG, INLINE_TAG = "link words", "<unshown>", "<inline>"
 
-# Where a token lies: in the element that the page marks as its article, beside that, or on a page with no such mark.
-MARKED, BESIDE, UNMARKED = "marked", "beside", "unmarked"
+# The cue of an element that the page marks as an article or as its main part.
+MARKED = "marked"
 
 
 class Token(NamedTuple):
-    """A tag such as `<p>`, or a run of text. The tags around a block have its number."""
+    """A tag such as `<p>`, or a run of text such as `words in <p>`. The tags around a block have its number.
+
+    `cues` are what the elements around it say: `<nav>`, `role=banner`, `.word` for each word of a class name or id, and
+    `=word` if that is a whole name. `mark` numbers the nearest marked element, from 1.
+    """
 
     kind: str
     text: str
     block: int
-    zone: str
+    cues: frozenset[str]
+    mark: int
 
 
 def page_tokens(html: str) -> list[Token]:
     """The tokens of any text, however broken its markup."""
-    # Some layouts wrap the whole page in a form or in something named like furniture.
-    for never_furniture in ({"main"}, {"main", "article"}):
-        tokens = _Reader(never_furniture).read(html)
-        if any(token.text.strip() for token in tokens):
-            break
-    return tokens
+    return _Reader().read(html)
 
 
 def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
@@ -74,102 +66,98 @@ def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
 class _Element(NamedTuple):
     tag: str
     nearest_block: str
-    in_furniture: bool
-    first_token: int
-    words_before: int
-    marks_article: bool
+    unshown: bool
+    cues: frozenset[str]
+    mark: int
 
 
-class _Mark(NamedTuple):
-    words: int
-    tag: str
-    tokens: range
+_PAGE = _Element("", "body", False, frozenset(), 0)
+
+# Beyond this many, an element no longer inherits cues, which keeps endlessly nested pages linear.
+_MOST_CUES = 200
 
 
 class _Reader(HTMLParser):
-    def __init__(self, never_furniture: set[str]):
+    def __init__(self):
         super().__init__()
-        self._never_furniture = never_furniture
-        self._open, self._open_tags = [_Element("", "", False, 0, 0, False)], Counter()
-        self._tokens, self._marks = [], []
-        self._block = self._words = 0
+        self._open, self._open_tags, self._tokens = [_PAGE], Counter(), []
+        self._block = self._marks = 0
 
     def read(self, html: str) -> list[Token]:
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         # A tag or comment that the page breaks off in is markup, which `close` would hand over as text.
         if not self.rawdata.startswith("<") or self.rawdata == "<":
             self.close()
-        while len(self._open) > 1:
-            self._close_through(self._open[-1].tag)
-        article = self._article()
-        elsewhere = BESIDE if article else UNMARKED
-        return [Token(*token, MARKED if at in article else elsewhere) for at, token in enumerate(self._tokens)]
+        return self._tokens
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block, sibling = tag in BLOCK_TAGS, self._open[-1].nearest_block
         if is_block and tag != "br" and (sibling == "p" or sibling == tag and tag in ITEM_TAGS):
             self._close_through(sibling)
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        inherited = parent.in_furniture and tag not in self._never_furniture
-        furniture = inherited or self._is_furniture(tag, attributes)
+        cues, unshown = self._cues(tag, attributes), parent.unshown or _is_unshown(tag, attributes)
+        self._marks += MARKED in cues
+        inherited = parent.cues if len(parent.cues) < _MOST_CUES else _PAGE.cues
+        nearest, mark = tag if is_block else parent.nearest_block, self._marks if MARKED in cues else parent.mark
+        element = _Element(tag, nearest, unshown, inherited | cues if cues else inherited, mark)
         if tag not in VOID_TAGS:
-            marks = tag in ("article", "main") or attributes.get("role") == "main"
-            nearest = tag if is_block else parent.nearest_block
-            self._open.append(_Element(tag, nearest, furniture, len(self._tokens), self._words, marks))
+            self._open.append(element)
             self._open_tags[tag] += 1
-        if not inherited:
+        if not parent.unshown:
             self._block += is_block and tag != "br"
-            self._add_tag(FURNITURE_TAG if furniture else tag)
+            self._add_tag(tag, element)
             self._block += tag == "br"
 
     def handle_endtag(self, tag: str) -> None:
         closed = self._close_through(tag) if self._open_tags[tag] else self._open[-1]
-        if not closed.in_furniture and tag not in VOID_TAGS:
-            self._add_tag(tag)
-        if not self._open[-1].in_furniture:
+        if not closed.unshown and tag not in VOID_TAGS:
+            self._add_tag(tag, closed)
+        if not self._open[-1].unshown:
             self._block += tag in BLOCK_TAGS
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].in_furniture:
-            self._tokens.append((LINK_WORDS if self._open_tags["a"] else WORDS, data, self._block))
-            self._words += len(data.split())
+        if not (element := self._open[-1]).unshown:
+            kind = LINK_WORDS if self._open_tags["a"] else f"words in <{_unmarked(element.nearest_block)}>"
+            self._tokens.append(Token(kind, data, self._block, element.cues, element.mark))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do; the base class raises on forms that it does not know."""
         return self.parse_bogus_comment(i)
 
-    def _add_tag(self, tag: str) -> None:
-        kind = tag if tag == FURNITURE_TAG else f"<{tag}>" if tag in BLOCK_TAGS or tag == "a" else INLINE_TAG
-        self._tokens.append((kind, "", self._block))
+    def _add_tag(self, tag: str, element: _Element) -> None:
+        kind = f"<{_unmarked(tag)}>" if tag in BLOCK_TAGS or tag == "a" else INLINE_TAG
+        # The edge of an article parts it from its neighbours, so it takes nothing from the cues.
+        cues = element.cues if _unmarked(tag) == tag else _PAGE.cues
+        self._tokens.append(Token(UNSHOWN_TAG if element.unshown else kind, "", self._block, cues, element.mark))
 
     def _close_through(self, tag: str) -> _Element:
         while True:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
-            if element.marks_article and (words := self._words - element.words_before):
-                self._marks.append(_Mark(words, element.tag, range(element.first_token, len(self._tokens))))
             if element.tag == tag:
                 return element
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in FURNITURE_TAGS:
-            return True
-        in_article = self._open_tags["article"] or self._open_tags["main"]
-        if not attributes or tag in ("html", "body", "main", "h1", "h2", "h3"):
-            return tag == "header" and not in_article
-        names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
-        return bool(
-            (words & FURNITURE_NAMES and not self._open_tags["pre"])
-            or ("header" in {tag, *words} and not in_article)
-            or attributes.get("role") in FURNITURE_ROLES
-            or "hidden" in attributes
-            or _NOT_DISPLAYED.search(attributes.get("style", ""))
-        )
-
-    def _article(self) -> range:
-        """The tokens of the wordiest marked element, or of an `<article>` that has at least half as many words."""
-        most = max((mark.words for mark in self._marks), default=0)
-        serious = (mark for mark in self._marks if 2 * mark.words >= most)
-        best = max(serious, key=lambda mark: (mark.tag == "article", mark.words), default=None)
-        return best.tokens if best else range(0)
+    def _cues(self, tag: str, attributes: dict[str, str]) -> set[str]:
+        """The names of the page itself, of headings and of highlighted code are about their text, and are no cues."""
+        cues = {f"<{tag}>"} if tag in SECTION_TAGS else set()
+        if role := attributes.get("role"):
+            cues.add(MARKED if role == "main" else f"role={role}")
+        if _unmarked(tag) != tag:
+            cues.add(MARKED)
+        if attributes and tag not in ("html", "body", "h1", "h2", "h3") and not self._open_tags["pre"]:
+            for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+                if not _DESCRIPTIVE_NAME.fullmatch(name):
+                    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+                    cues.update(sign + word for word in words for sign in (".=" if len(words) == 1 else "."))
+        # Within an article or section, a header holds the title and not the site's banner.
+        return cues - {"<header>", ".header", "=header"} if self._open[-1].mark or self._open_tags["section"] else cues
+
+
+def _unmarked(tag: str) -> str:
+    return "div" if tag in ("article", "main") else tag
+
+
+def _is_unshown(tag: str, attributes: dict[str, str]) -> bool:
+    if not attributes or tag in ("html", "body", "main"):
+        return tag in UNSHOWN_TAGS
+    return tag in UNSHOWN_TAGS or "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))

@@ -1,71 +1,104 @@
 """The main text of web pages, as their maximum-scoring subsequence of tokens (Pasternack and Roth, 2009).
 
-Words score for a region and tags against it. How much depends on how often a token of that kind lies in the main
-text of labelled pages, and on how far those bear out their own `<article>` and `<main>` marks.
+Words score for a region and tags against it. How much is learned from labelled pages: how often a token of that kind
+lies in the main text, and what the tags, roles and class names around it say. No name removes text by itself.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import named
+from tallyworks.functions.expressions import summarize
 from tallyworks.llm.corpus import bounded_sample
-from tallyworks.llm.html_tokens import (
-    BESIDE,
-    INLINE_TAG,
-    LINK_WORDS,
-    MARKED,
-    UNMARKED,
-    WORDS,
-    Token,
-    block_texts,
-    page_tokens,
-)
-from tallyworks.llm.workers import slices
-
-# The most that a tag costs, in words.
-TAG_COST = 3.25
-
-# The share of each kind of token, and of the words in each zone, taken to be main text before any page is seen.
+from tallyworks.llm.html_tokens import INLINE_TAG, LINK_WORDS, MARKED, Token, block_texts, page_tokens
+from tallyworks.llm.workers import map_rows, slices
+
+# The most that a tag without cues costs, in words, and the least that a region must score.
+TAG_COST, LEAST_SCORE = 3.25, 0.2
+
+# Text inside the region is an inset, such as an advert, if its cues speak this much more against it than the body's.
+INSET_MARGIN = 4.5
+
+# The share of each kind of token that is taken to be main text before any page is seen.
 PRIOR_SHARES = {
-    WORDS: 0.9,
     LINK_WORDS: 0.2,
-    MARKED: 0.999,
-    BESIDE: 0.001,
-    INLINE_TAG: 0.9,
-    **dict.fromkeys(("<p>", "<br>", "<h1>", "<h2>", "<h3>", "<blockquote>", "<pre>"), 0.9),
+    **dict.fromkeys((INLINE_TAG, "<p>", "<br>", "<h1>", "<h2>", "<h3>", "<blockquote>", "<pre>"), 0.9),
     **dict.fromkeys(("<a>", "<li>", "<ul>", "<ol>", "<td>", "<th>", "<tr>"), 0.5),
 }
-_OTHER_PRIOR_SHARE = 0.1
-_PRIOR_TOKENS = 20
+_PRIOR_WORD_SHARE, _PRIOR_TAG_SHARE, _PRIOR_TOKENS = 0.9, 0.1, 20
+
+# Words of class names that nearly always mean furniture, that also name wrappers of a page, and that are also topics.
+FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments footer gdpr
+    masthead navbar newsletter pager pagination popup promo replies signup toolbar topbar""".split()
+LAYOUT_WORDS = "banner consent cookie login menu modal nav navigation sidebar widget".split()
+TOPIC_WORDS = "alert cookies copyright header notice related reply share sharing social sponsor sponsored".split()
+
+# The log odds of main text that each cue adds before any page is seen.
+PRIOR_CUES = {
+    MARKED: 4.0,
+    **dict.fromkeys(("<aside>", "<dialog>", "<footer>", "<menu>", "<nav>"), -8.0),
+    **dict.fromkeys(("<form>", "<header>", "role=form"), -5.0),
+    **{f"role={role}": -8.0 for role in "alert alertdialog banner complementary contentinfo dialog".split()},
+    **{f"role={role}": -8.0 for role in "menu navigation search".split()},
+    **{f".{word}": -8.0 for word in FURNITURE_WORDS},
+    **{f".{word}": -5.0 for word in LAYOUT_WORDS},
+    **{sign + word: -3.0 for word in TOPIC_WORDS for sign in ".="},
+    **{f".{word}": -2.0 for word in "articles bar box buttons icons links posts stories tools".split()},
+}
+_PRIOR_VARIANCE, _FITTING_STEPS = 4.0, 500
 
 
 @dataclass(frozen=True)
 class Weights:
-    """Shares like `PRIOR_SHARES`, each strictly between 0 and 1, which they replace."""
+    """Shares of kinds, each strictly between 0 and 1, and log odds of cues. Both replace the priors."""
 
     shares: Mapping[str, float] = field(default_factory=dict)
-
-    def share(self, feature: str) -> float:
-        """How much of a kind of token, or of a zone's words, is main text."""
-        return self.shares.get(feature) or PRIOR_SHARES.get(feature, _OTHER_PRIOR_SHARE)
-
-    def score(self, token: Token) -> float:
-        """Positive for words and negative for tags."""
-        in_favour, against = (1, 1) if token.zone == UNMARKED else (self.share(token.zone), 1 - self.share(token.zone))
-        if token.text:
-            return len(token.text.split()) * self.share(token.kind) * in_favour
-        return -TAG_COST * (1 - self.share(token.kind)) * against
+    cues: Mapping[str, float] = field(default_factory=dict)
+
+    def share(self, kind: str) -> float:
+        """How much of a kind of token is main text."""
+        usual = _PRIOR_TAG_SHARE if kind[0] == "<" else _PRIOR_WORD_SHARE
+        return self.shares.get(kind) or PRIOR_SHARES.get(kind, usual)
+
+    def log_odds(self, cue: str) -> float:
+        """What a cue says for the main text, or if negative against it."""
+        return self.cues.get(cue, PRIOR_CUES.get(cue, 0.0))
+
+    def score(self, tokens: Sequence[Token]) -> tuple[list[float], list[bool]]:
+        """The score of each token of a page, positive for words and negative for tags, and whether it is in an inset.
+
+        The page's body is the set of cues with the highest sum of word scores. What speaks against that is a wrapper
+        of the page, such as a form, and is held against nothing. An inset costs as much as one tag at its place.
+        """
+        worths, held = [len(token.text.split()) * self.share(token.kind) for token in tokens], Counter()
+        for token, worth in zip(tokens, worths):
+            held[token.cues] += worth
+        odds = {cues: math.fsum(map(self.log_odds, cues)) for cues in held}
+        against = {cues: math.fsum(min(self.log_odds(cue), 0) for cue in cues) for cues in held}
+        body = max(held, key=lambda cues: held[cues] * _chance(odds[cues]), default=None)
+        chances = {cues: _chance(odds[cues] - max(min(odds[body], 0), -INSET_MARGIN)) for cues in held}
+        insets, scores = [against[token.cues] <= against[body] - INSET_MARGIN for token in tokens], []
+        for place, token in enumerate(tokens):
+            if token.text:
+                scores.append(2 * chances[token.cues] * worths[place])
+            elif place and insets[place - 1] and insets[place]:
+                scores.append(0.0)
+            else:
+                around = tokens[place - 1] if place and insets[place] else token
+                scores.append(-2 * (1 - chances[around.cues]) * (1 - self.share(token.kind)) * TAG_COST)
+        return scores, insets
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """For every row of `pages` (page_id, url, html): page_id, url and `text`, one line per block.
 
-    The text is empty for null html and for a page with nothing but furniture. Pages are read whole, in time linear in
-    their length. Null and repeated ids and URLs pass through, and other columns are ignored.
+    The text is empty for null html and for a page with just a little furniture. Pages are read whole, in time linear
+    in their length. Null and repeated ids and URLs pass through, other columns are ignored, and no rows give no rows.
     """
     return _with_text(pages, lambda html: main_text(html, weights), "page_id", "url")
 
@@ -74,36 +107,52 @@ def label_by_markup(pages: DataFrame, sampled_pages: int = 1_000) -> DataFrame:
     """Labelled pages where none are at hand: of a bounded sample, those that mark their article, with its `text`."""
 
     def marked_text(html: str) -> str:
-        return "\n".join(block_texts(token for token in page_tokens(html) if token.zone == MARKED).values())
+        tokens, by_mark = page_tokens(html), Counter()
+        scores, insets = Weights().score(tokens)
+        shown = [token for token, inset in zip(tokens, insets) if token.mark and not inset]
+        for token, score in zip(tokens, scores):
+            by_mark[token.mark] += max(score, 0)
+        best = max((token.mark for token in shown), key=by_mark.get, default=None)
+        return "\n".join(block_texts(token for token in shown if token.mark == best).values())
 
     sample = bounded_sample(pages.select("page_id", "html"), sampled_pages, "page_id", "html")
     return _with_text(sample, marked_text, "html").where("text != ''")
 
 
 def learn_weights(labelled: DataFrame) -> Weights:
-    """Weights from pages (html) with their main `text`, one line per block. No pages leave the priors in place."""
+    """Weights from a bounded set of pages (html) with their main `text`, one line per block. None leave the priors.
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The pages' own marks are hidden from the fit, since they may be where the labels came from. The other weights must
+    therefore find the main text unaided, as they have to on a page without marks.
+    """
+
+    def counted(pages: Iterable[tuple]) -> Iterator[tuple]:
         counts = Counter()
-        for batch in slices(batches, "html"):
-            for page in batch.to_pylist():
-                counts.update(_feature_counts(page["html"] or "", page["text"] or ""))
-        if counts:
-            features, inside = zip(*counts)
-            yield pa.record_batch({"feature": features, "inside": inside, "tokens": list(counts.values())})
+        for html, text in pages:
+            counts.update(_feature_counts(html or "", text or ""))
+        return ((*feature, count) for feature, count in counts.items())
 
-    counts = labelled.select("html", "text").mapInArrow(counted, "feature string, inside boolean, tokens long")
-    totals = counts.groupBy("feature").agg(*named(inside="sum(IF(inside, tokens, 0))", seen="sum(tokens)")).collect()
-    priors = {row.feature: _PRIOR_TOKENS * Weights().share(row.feature) for row in totals}
-    return Weights({name: (inside + priors[name]) / (seen + _PRIOR_TOKENS) for name, inside, seen in totals})
+    schema = "kind string, cues array<string>, is_inside boolean, n long"
+    counts = map_rows(labelled.select("html", "text"), counted, schema)
+    totals = summarize(counts, ["kind", "cues"], inside="sum(IF(is_inside, n, 0))", seen="sum(n)").collect()
+    shares = {
+        kind: (inside + _PRIOR_TOKENS * Weights().share(kind)) / (seen + _PRIOR_TOKENS)
+        for kind, _, inside, seen in totals
+        if kind
+    }
+    return Weights(shares, _fitted_cues(sorted(row[1:] for row in totals if row.cues)))
 
 
 def main_text(html: str, weights: Weights) -> str:
-    """The whole blocks that the best region of a page touches."""
+    """The whole blocks that the best region of a page touches, less its insets."""
     tokens = page_tokens(html)
-    start, stop = best_region([weights.score(token) for token in tokens])
-    blocks = range(tokens[start].block, tokens[stop - 1].block + 1) if start < stop else ()
-    return "\n".join(block_texts(token for token in tokens if token.block in blocks).values())
+    scores, insets = weights.score(tokens)
+    start, stop = best_region(scores)
+    if sum(scores[start:stop]) < LEAST_SCORE:
+        return ""
+    blocks = range(tokens[start].block, tokens[stop - 1].block + 1)
+    shown = (token for token, inset in zip(tokens, insets) if token.block in blocks and not inset)
+    return "\n".join(block_texts(shown).values())
 
 
 def best_region(scores: Sequence[float]) -> tuple[int, int]:
@@ -118,18 +167,38 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
+def _chance(log_odds: float) -> float:
+    return (1 + math.tanh(log_odds / 2)) / 2
+
+
 def _feature_counts(html: str, text: str) -> Counter:
-    """Tokens per kind and words per zone, within and without the blocks from the first labelled one to the last."""
+    """Tokens per kind, within and without the labelled region, and once each the sets of cues of either label."""
     tokens, lines = page_tokens(html), {" ".join(line.split()) for line in text.split("\n")}
     found = [block for block, line in block_texts(tokens).items() if line in lines]
-    region, counts = range(found[0], found[-1] + 1) if found else (), Counter()
+    labelled, region, counts = set(found), range(found[0], found[-1] + 1) if found else (), Counter()
     for token in tokens:
-        words, inside = len(token.text.split()), token.block in region
-        counts[token.kind, inside] += words if token.text else 1
-        counts[token.zone, inside] += words
+        counts[token.kind, None, token.block in region] += len(token.text.split()) if token.text else 1
+        if token.text.strip():
+            counts[None, tuple(sorted(token.cues - {MARKED})), token.block in labelled] = 1
     return counts
 
 
+def _fitted_cues(totals: Sequence[tuple[list[str], int, int]]) -> dict[str, float]:
+    """Logistic regression on (cues, times inside, times seen), drawn towards the priors."""
+    if not totals:
+        return {}
+    sets, inside, seen = zip(*totals)
+    names, cues = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(cues_of_set) for cues_of_set in sets])
+    owners, priors = np.repeat(np.arange(len(sets)), sizes), np.array([Weights().log_odds(name) for name in names])
+    # A bound on the curvature, so that all weights can step at once without overshooting.
+    curvature, weights = np.bincount(cues, (sizes * seen / 4)[owners]) + 1 / _PRIOR_VARIANCE, priors
+    for _ in range(_FITTING_STEPS):
+        errors = inside - seen * (1 + np.tanh(np.bincount(owners, weights[cues]) / 2)) / 2
+        weights = weights + (np.bincount(cues, errors[owners]) - (weights - priors) / _PRIOR_VARIANCE) / curvature
+    return dict(zip(names.tolist(), weights.tolist()))
+
+
 def _with_text(pages: DataFrame, text_of: Callable[[str], str], *kept: str) -> DataFrame:
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

@@ -4,9 +4,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm.html_tokens import page_tokens
+from tallyworks.llm.corpus import read_corpus
+from tallyworks.llm.html_tokens import MARKED, page_tokens
 from tallyworks.llm.main_text import Weights, best_region, extract_main_text, label_by_markup, learn_weights, main_text
 from tests.llm.texts import bag, prose, with_extras
+from tests.support import sample_folder
 
 PAGES = "page_id long, url string, html string"
 MARKUP = st.sampled_from([" ", *"< > </ <! <![ <? -- &# ; ' = p a nav article script br x 9".split()])
@@ -50,7 +52,9 @@ def test_main_text(html, text):
 @settings(deadline=None)
 @given(st.lists(MARKUP).map("".join))
 def test_words_score_for_and_tags_against_in_any_markup(html):
-    assert all((Weights().score(token) >= 0) == bool(token.text) for token in page_tokens(html))
+    tokens = page_tokens(html)
+    for token, score, inset in zip(tokens, *Weights().score(tokens)):
+        assert score >= 0 if token.text else score < 0 or inset and score == 0
     assert "  " not in main_text(html, Weights())
 
 
@@ -62,6 +66,46 @@ def test_learned_weights_find_the_article_of_held_out_pages(spark):
     assert sum(main_text(html, Weights()) == text for html, text in held_out) < 60
 
 
+def laid_out(seed: int, mark: str) -> tuple[str, str]:
+    """A made-up page in one of four layouts, whose class names the priors do not know, and its main text."""
+    blocks = [prose(seed * 100 + n, (6, 40, 3, 70, 20)[n]) for n in range(5)]
+    title, *body = f"<h1>{blocks[0]}</h1>", *(f"<p>{block}</p>" for block in blocks[1:])
+    other = "".join(f"<p>{prose(-seed - n, 60)}</p>" for n in range(1, 3))
+    layouts = [
+        f"<div class=rail>{other}</div><{mark} class=story>{title}{''.join(body)}</{mark}>",
+        f"<{mark} id=texte>{title}{''.join(body)}</{mark}><div id=reactions>{other}</div>",
+        f"<table><td class=left>{other}<td><{mark}>{title}{''.join(body)}</{mark}></table>",
+        f"<form><div class=teasers>{other}</div><{mark}>{title}{''.join(body)}</{mark}></form>",
+    ]
+    return layouts[seed % 4], "\n".join(blocks)
+
+
+def test_weights_learned_from_marked_pages_serve_pages_without_marks(spark):
+    pages = spark.createDataFrame([(seed, "", laid_out(seed, "article")[0]) for seed in range(1, 200)], PAGES)
+    weights, held_out = learn_weights(label_by_markup(pages)), [laid_out(seed, "div") for seed in range(300, 400)]
+    assert MARKED not in weights.cues
+    assert sum(main_text(html, weights) == text for html, text in held_out) == 100
+    assert sum(main_text(html, Weights()) == text for html, text in held_out) < 10
+
+
+def test_no_name_loses_an_article_and_insets_still_go(spark):
+    learned = learn_weights(label_by_markup(read_corpus(spark, sample_folder("sf0.01"), "pages")))
+    first, second, other = (f"<p>{prose(seed, 40)}</p>" for seed in (1, 2, 3))
+    skip = "<a href='#main'>Skip to content</a>"
+    pages = [
+        f"{skip}<div class='content-sidebar-wrap'><article>{first}{second}</article></div>",
+        f"{skip}<form><article>{first}{second}</article></form>",
+        f"<form><div>{first}{second}</div></form>",
+        f"<article class='post comments-open'>{first}{second}</article>",
+        f"<article>{first}<section id='related-work'>{second}</section></article>",
+        f"<article><section id='social-impact'>{first}</section>{second}</article>",
+        f"<article>{first}<div class=ad>{other}</div>{second}<div id=comments>{other * 9}</div></article>",
+        f"<div>{first}<ul class='related-posts'>{'<li><a>More news</a>' * 30}</ul>{second}</div>",
+    ]
+    for weights in (learned, Weights()):
+        assert [main_text(html, weights) for html in pages] == [f"{prose(1, 40)}\n{prose(2, 40)}"] * len(pages)
+
+
 def test_odd_pages(spark):
     long_text = prose(1, 50_000)
     rows = [
