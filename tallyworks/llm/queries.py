@@ -73,8 +73,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
-    """A shard and slot for every document: shards are near equal in bytes, and keep equal texts together."""
-    placed = sharding.shard_documents(read_corpus(spark, folder, "documents"), shards)
+    """A shard and slot for every document: shards are near equal in bytes, and keep related texts together."""
+    docs = read_corpus(spark, folder, "documents")
+    placed = sharding.shard_documents(docs, shards, sharding.links_by_sentence(docs))
     placed = derive(placed, law="'bytes'", grown_shard="int(NULL)")
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 

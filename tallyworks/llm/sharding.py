@@ -1,9 +1,10 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 The method is that of Ugander and Backstrom (2013), with the quotas of pairwise exchange. Only DataFrame operations
-touch the documents; the driver sees one total per shard or pair of shards.
+touch the documents; what is collected is bounded by the number of shards.
 """
 
+import heapq
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -11,52 +12,76 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.expressions import array_of, derive, named
+from tallyworks.functions.expressions import array_of, derive, literal, named, summarize
 from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.running import sum_before, with_running
-from tallyworks.sources.folders import Keep, in_at_most, tasks_for, working_tables
+from tallyworks.sources.folders import Keep, in_at_most, materialized, tasks_for, working_tables
 
 # What a document takes up beside its text: its id.
 RECORD_OVERHEAD = 8
 
+# A group is heavy if it holds more than one part in so many of a shard.
+_HEAVY_PARTS = 200
+
 
 def shard_documents(
     docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.01, rounds: int = 10
 ) -> DataFrame:
     """For every row of `docs` (doc_id, text): doc_id, `size` in bytes, `text_crc32`, `shard`, and `slot` from 0.
 
-    Equal texts are linked, and so are the pairs (doc_id, other_id) in `links`; unknown ids there are ignored. Linked
-    documents may fill a shard to `slack` above the mean, so a larger group is split. The others then level the shards
-    to within a document. A null text is empty. Every row is placed, also with a null or repeated id, and slots follow
-    doc_id, nulls first. A rerun gives the same result. Other columns are ignored.
+    Equal texts move as one node, and the pairs (doc_id, other_id) in `links` draw their nodes together; unknown ids
+    there are ignored. These may fill a shard to `slack` above the mean, and a group to one document more. A group that
+    fits no shard stays single documents, linked to each other. The unlinked documents then level the shards.
+
+    A null text is empty, and texts of any length are whole. Every row is placed, also with a null or repeated id, and
+    slots follow doc_id, nulls first. A rerun gives the same result. Other columns are ignored; no rows give no rows.
     """
     size = f"bigint(octet_length({TEXT})) + {RECORD_OVERHEAD}"
     with working_tables(docs.sparkSession, tasks_for(docs)) as keep:
         rows = keep(docs.select(*named(doc_id="doc_id", size=size, text_crc32=f"crc32({TEXT})", digest=TEXT_DIGEST)))
-        nodes = keep(with_running(rows, [], ["doc_id", "digest"], keep.tasks, node=sum_before("1")))
-        pairs = _stars(nodes, keep(_hubs(nodes, "digest").where("members > 1")), "digest")
+        rows = keep(with_running(rows, [], ["doc_id", "digest"], keep.tasks, number=sum_before("1")))
+        groups = keep(summarize(rows, ["digest"], hub="min(number)", each="min(size)", together="sum(size)"))
+        nodes = derive(lookup(rows, keep(_with_start(groups, shards, slack)), "digest"), node="IF(spills, number, hub)")
+        rows = keep(nodes.select("doc_id", "size", "text_crc32", "number", "node", "hub", "shard"))
+        pairs = rows.selectExpr("node", "hub AS neighbour")
         if links is not None:
-            pairs = pairs.union(_node_pairs(nodes, keep(_hubs(nodes, "doc_id")), links))
-        placed = keep(balanced_shards(nodes.drop("digest"), pairs, shards, slack, rounds, keep))
-        slotted = with_running(placed, ["shard"], ["node"], keep.tasks, slot=sum_before("1"))
+            pairs = pairs.union(_node_pairs(rows, keep(summarize(rows, ["doc_id"], first="min(node)")), links))
+        weighted = summarize(rows, ["node"], size="sum(size)", shard="min(shard)")
+        placed = keep(balanced_shards(weighted, pairs, shards, slack, rounds, keep).drop("size"))
+        rows = keep(lookup(rows.drop("shard"), placed, "node"))
+        slotted = with_running(rows, ["shard"], ["number"], keep.tasks, slot=sum_before("1"))
         return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
+def links_by_sentence(docs: DataFrame) -> DataFrame:
+    """(doc_id, other_id) for documents that pick the same long sentence by its hash, as near copies mostly do."""
+    sentences = f"filter(split(replace({TEXT}, char(10), '.'), '[.]'), sentence -> octet_length(sentence) >= 60)"
+    picks = docs.selectExpr("doc_id", f"array_min(transform({sentences}, sentence -> xxhash64(sentence))) AS pick")
+    picks = materialized(picks)
+    firsts = summarize(picks, ["pick"], other_id="min(doc_id)", last_id="max(doc_id)").where("other_id < last_id")
+    return materialized(lookup(picks, firsts, "pick", "inner").select("doc_id", "other_id"), tasks_for(picks))
+
+
 def balanced_shards(
     nodes: DataFrame, pairs: DataFrame, shards: int, slack: float, rounds: int, keep: Keep
 ) -> DataFrame:
-    """Add a `shard` to `nodes` (node, size) with unique numbers, cutting few of the `pairs` (node, neighbour).
+    """Give `nodes` (node, size, shard) with unique numbers a shard each, cutting few of the `pairs` (node, neighbour).
 
-    Linked nodes start evenly scattered. In each round they ask for the shard that holds most of their neighbours, and
-    those who gain most are let in as far as the quotas go. So that two neighbours do not swap places for ever, rounds
-    take turns between moves towards a lower-numbered neighbour and towards a higher-numbered one.
+    Nodes that come with a shard start there, and other linked ones evenly scattered. In each round they ask for the
+    shard that holds most of their neighbours, and those who gain most are let in as far as the quotas go. So that two
+    neighbours do not swap places for ever, rounds take turns between moves towards a lower-numbered neighbour and
+    towards a higher-numbered one.
     """
     both_ways = pairs.selectExpr("inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))")
     edges = keep(both_ways.where("node != neighbour").distinct())
-    nodes = keep(nodes.join(keep(edges.selectExpr("node", "true AS linked").distinct()), "node", "left"))
-    totals = Counter(dict(nodes.groupBy("linked").sum("size").collect()))
+    nodes = nodes.join(keep(edges.selectExpr("node", "true AS linked").distinct()), "node", "left")
+    kind = "CASE WHEN shard IS NOT NULL THEN 'placed' WHEN linked THEN 'linked' ELSE 'free' END AS kind"
+    nodes = keep(nodes.selectExpr("node", "size", "shard", kind))
+    given, linked, free = (nodes.where(f"kind = '{kind}'").drop("kind") for kind in ("placed", "linked", "free"))
+    totals = Counter(dict(nodes.groupBy("kind").sum("size").collect()))
     capacity = (1 + slack) * totals.total() / shards
-    placed = keep(_fill(nodes.where("linked"), totals[True], [0] * shards, keep.tasks))
+    placed = keep(given.unionByName(_fill(linked, totals["linked"], _loads(given, shards), keep.tasks)))
     loads, idle_rounds = _loads(placed, shards), 0
     for turn in range(rounds):
         if not idle_rounds:
@@ -68,7 +93,7 @@ def balanced_shards(
             loads, idle_rounds = _loads(placed, shards), 0
         elif (idle_rounds := idle_rounds + 1) == 2:
             break
-    return placed.unionByName(_fill(nodes.where("linked IS NULL"), totals[None], loads, keep.tasks)).drop("linked")
+    return placed.unionByName(_fill(free, totals["free"], loads, keep.tasks))
 
 
 def move_quotas(asked: Mapping[tuple[int, int], int], room: Sequence[float]) -> dict[tuple[int, int], int]:
@@ -92,21 +117,31 @@ def move_quotas(asked: Mapping[tuple[int, int], int], room: Sequence[float]) ->
     return {pair: quota(*pair) for pair in asked}
 
 
-def _hubs(nodes: DataFrame, key: str) -> DataFrame:
-    """The first node with each value of `key`, and how many have it."""
-    return nodes.groupBy(key).agg(*named(hub="min(node)", members="count(*)"))
+def _with_start(groups: DataFrame, shards: int, slack: float) -> DataFrame:
+    """Add the `shard` in which a heavy group starts, or that it `spills` for want of room.
 
-
-def _stars(nodes: DataFrame, hubs: DataFrame, key: str) -> DataFrame:
-    """A pair from each node to its hub, which ties a group together with as many pairs as it has members."""
-    return nodes.join(hubs, key).selectExpr("node", "hub AS neighbour")
-
-
-def _node_pairs(nodes: DataFrame, hubs: DataFrame, links: DataFrame) -> DataFrame:
-    """Links between ids as pairs of nodes. The first row with an id stands for it, and its others are tied to that."""
-    ends = links.select("doc_id", "other_id").join(hubs.selectExpr("doc_id", "hub AS node"), "doc_id")
-    ends = ends.join(hubs.selectExpr("doc_id AS other_id", "hub AS neighbour"), "other_id")
-    return _stars(nodes, hubs, "doc_id").union(ends.select("node", "neighbour"))
+    Heavy groups would upset the levelling, so they go first, the largest first and each to the emptiest shard. There
+    cannot be more than `_HEAVY_PARTS` of them for each shard.
+    """
+    mean = groups.selectExpr(f"coalesce(sum(together), 0) / {shards}").first()[0]
+    heavy = groups.where(f"together > {literal(mean / _HEAVY_PARTS)}").select("hub", "each", "together").collect()
+    emptiest, starts = [(0, shard) for shard in range(shards)], ["(bigint(NULL), int(NULL), false)"]
+    for hub, each, together in sorted(heavy, key=lambda group: (-group.together, group.hub)):
+        load, shard = emptiest[0]
+        if load + together - each <= (1 + slack) * mean:
+            heapq.heapreplace(emptiest, (load + together, shard))
+            starts.append(f"({hub}L, {shard}, false)")
+        else:
+            starts.append(f"({hub}L, NULL, true)")
+    table = groups.sparkSession.sql(f"SELECT * FROM VALUES {', '.join(starts)} AS starts(hub, shard, spills)")
+    return groups.join(F.broadcast(table), "hub", "left").select("digest", "hub", "shard", "spills")
+
+
+def _node_pairs(rows: DataFrame, firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between ids as pairs of nodes. The first node with an id stands for it, and its others are tied to that."""
+    ends = lookup(links.select("doc_id", "other_id"), firsts.toDF("doc_id", "node"), "doc_id", "inner")
+    ends = lookup(ends, firsts.toDF("other_id", "neighbour"), "other_id", "inner")
+    return ends.select("node", "neighbour").union(rows.join(firsts, "doc_id").select("node", "first"))
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, tasks: int | None) -> DataFrame:

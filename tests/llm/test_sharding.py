@@ -1,8 +1,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations, product
 
-from tallyworks.llm.sharding import move_quotas, shard_documents
+from tallyworks.llm.sharding import links_by_sentence, move_quotas, shard_documents
 from tests.llm.texts import bag, documents, odd_rows, prose
 
 
@@ -41,6 +42,31 @@ def test_a_group_larger_than_a_shard_fills_one_and_spills(spark):
     assert max(Counter(row.shard for row in placed if row.doc_id % 3 == 0).values()) > 160
 
 
+def test_groups_that_fit_stay_whole_when_nothing_else_could_make_room(spark):
+    chance = random.Random(4)
+    texts = [text for n in range(600) for text in [prose(n, chance.randint(20, 200))] * chance.randint(2, 12)]
+    placed = shard_documents(documents(spark, enumerate(texts)), 24).collect()
+    loads = loads_of(placed)
+    assert len({(texts[row.doc_id], row.shard) for row in placed}) == 600
+    assert 0.99 < 24 * min(loads.values()) / loads.total() <= 24 * max(loads.values()) / loads.total() < 1.01
+
+
+def test_the_cut_is_as_small_as_an_exhaustive_search_finds(spark):
+    links = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 5)]
+    # The linked pages are equally large, and beside the small ones a shard has room for seven of them.
+    rows = [(n, f"{n:03d}".ljust(992 if n < 10 else 12)) for n in range(220)]
+    placed = shard_documents(documents(spark, rows), 2, spark.createDataFrame(links, "doc_id long, other_id long"))
+    shard = {row.doc_id: row.shard for row in placed.collect()}
+    possible = (sides for sides in product((0, 1), repeat=10) if 3 <= sum(sides) <= 7)
+    cuts = [sum(sides[one] != sides[other] for one, other in links) for sides in (shard, *possible)]
+    assert cuts[0] == min(cuts[1:]) == 1
+
+
+def test_near_copies_are_linked_by_a_shared_sentence(spark):
+    rows = [(1, prose(1, 300)), (2, prose(1, 300) + " More."), (3, prose(3, 300)), (4, None), (5, "Short."), (6, "")]
+    assert sorted(links_by_sentence(documents(spark, rows, "pick")).collect()) == [(1, 1), (2, 1)]
+
+
 def test_propagation_finds_communities(spark):
     chance = random.Random(1)
     links = [(n, chance.randrange(20) + n // 20 * 20) for n in range(800) for _ in range(5)] + [(1, None), (2, 9_999)]
