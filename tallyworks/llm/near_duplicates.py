@@ -3,11 +3,12 @@
 Equal texts become one node. Nodes that agree in a band of their BagMinHash signatures share a bucket, and any two
 of a bucket are linked if their bags really overlap enough. The classes are the components of those links, found
 without listing all pairs: each member is first held against its bucket's leader, which settles a group of copies in
-linear time, and only members left outside the leader's class are then held against the whole bucket.
+linear time, and only members left outside the leader's class are then held against the whole bucket. Pages of
+one template crowd a bucket without being copies; they are ruled out first, by how much of each no other has.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,18 +16,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.expressions import derive, named
+from tallyworks.functions.expressions import derive, literal, named, summarize
 from tallyworks.llm.bagminhash import band_hashes, shingle_bags, signatures
 from tallyworks.llm.components import connected_components, relabel
-from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
+from tallyworks.llm.corpus import TEXT, TEXT_DIGEST, WORDS
 from tallyworks.llm.screening import may_be_among
 from tallyworks.llm.workers import slices
+from tallyworks.operators.joins import lookup
 from tallyworks.sources.folders import Keep, materialized, tasks_for, working_tables
 
 # Tells a row from other rows with its text. As a struct it matches in joins even where doc_id is null.
 _ROW_KEY = f"struct({TEXT_DIGEST} AS digest, bigint(doc_id) AS doc_id)"
 
-_LINKS_PER_BATCH = 100_000
+_LINKS_PER_BATCH, _SHINGLES_PER_TASK = 100_000, 1 << 20
+
+# In a smaller bucket, comparing the members costs less than counting their shingles.
+_CROWDED_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -49,10 +54,11 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Words keep their case and punctuation. A text with fewer words than a shingle is like those with the same words,
     so null, empty and blank texts are one class. Texts are read whole. Rows are classed by their text alone, also
-    where ids are null or repeated; `class_id` is null only if all of the class's ids are. Other columns are ignored.
+    where ids are null or repeated; `class_id` is null only if all of the class's ids are. Other columns are ignored,
+    and no rows give no rows.
     """
     rows = docs.select(*named(doc_id="doc_id", digest=TEXT_DIGEST))
-    return rows.join(_keepers(docs, similarity), "digest").selectExpr("doc_id", "keeper.doc_id AS class_id")
+    return lookup(rows, _keepers(docs, similarity), "digest").selectExpr("doc_id", "keeper.doc_id AS class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -85,7 +91,8 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         labelled = shared.where("members > 2 AND node != leader").selectExpr("*", "node AS label")
         labelled = relabel(relabel(labelled, "label", first), "leader", first)
-        the_rest = labelled.selectExpr("bucket AS group", "node", "shingles", "label", "label != leader AS probes")
+        the_rest = _fewer_probes(keep(derive(labelled, probes="label != leader")), bodies, similarity, keep)
+        the_rest = the_rest.selectExpr("bucket AS group", "node", "shingles", "label", "probes")
         second = connected_components(_links(the_rest, bodies, similarity, keep), keep)
 
         classed = nodes.selectExpr("key", "copies", "node AS label")
@@ -124,6 +131,39 @@ def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _fewer_probes(members: DataFrame, bodies: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Let fewer members probe a crowded bucket and still find every link, at a cost linear in the members' texts.
+
+    A text's `own` shingles are those that no other of these texts has. Two texts overlap in at most the rest of either,
+    and their union has the own shingles of both. So of any similar pair, one is `plain`: it could be similar to a text
+    with as many own shingles as itself. The plain members probe instead wherever they are the fewer.
+    """
+
+    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags = shingle_bags(batch["text"], similarity.shingle_words)
+            shingles, firsts, texts = np.unique(bags.shingles.view(np.int64), return_index=True, return_counts=True)
+            nodes = np.repeat(batch["node"].to_numpy(), bags.sizes)[firsts]
+            yield pa.record_batch({"shingle": shingles, "texts": texts, "node": nodes, "uses": bags.counts[firsts]})
+
+    is_crowded = f"members > {_CROWDED_BUCKET}"
+    unsettled = keep(members.where(f"{is_crowded} AND probes").select("bucket").distinct())
+    if unsettled.isEmpty():
+        return members
+    crowded = lookup(members, unsettled, "bucket", "left_semi")
+    texts = keep(bodies.join(crowded.select("node").distinct(), "node"))
+    uses = texts.mapInArrow(holders, "shingle long, texts long, node long, uses long")
+    unshared = summarize(uses, ["shingle"], texts="sum(texts)", node="min(node)", own="min(uses)").where("texts = 1")
+    total = f"greatest(size({WORDS}) - {similarity.shingle_words - 1}, 1) AS total"
+    parts = texts.selectExpr("node", "0L AS own", total).union(unshared.selectExpr("node", "own", "0"))
+    sizes = summarize(parts, ["node"], own="sum(own)", total="sum(total)")
+    is_plain = f"(total - own) / (total + own) >= {literal(similarity.threshold)}"
+    marked = keep(crowded.join(sizes.selectExpr("node", f"{is_plain} AS plain"), "node"))
+    choices = keep(summarize(marked, ["bucket"], plain_are_fewer="count_if(plain) < count_if(probes)"))
+    chosen = derive(lookup(marked, choices, "bucket"), probes="IF(plain_are_fewer, plain, probes)")
+    return members.where(f"NOT {is_crowded}").union(chosen.select(*members.columns))
+
+
 def _links(entries: DataFrame, bodies: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Links (a, b) between labels that join each member who `probes` to all similar members of its group.
 
@@ -136,12 +176,14 @@ def _links(entries: DataFrame, bodies: DataFrame, similarity: Similarity, keep:
             height=f"ceil(sum(IF(probes, shingles, 0)) / {similarity.block_shingles})",
             width=f"least(count(*), ceil(sum(shingles) / {similarity.block_shingles}))",
             probers="count_if(probes)",
+            shingles="sum(shingles)",
         )
     )
-    grids = keep(grids.where("probers > 0").selectExpr("group", "least(height, probers) AS height", "width"))
+    grids = keep(derive(grids.where("probers > 0"), height="least(height, probers)"))
+    work = grids.selectExpr("coalesce(sum(height * shingles), 0)").first()[0]
     its_column = "transform(sequence(0, height - 1), i -> i * width + pmod(xxhash64(node), width))"
     its_row = "transform(sequence(0, width - 1), j -> pmod(hash(node), height) * width + j)"
-    tiled = derive(entries.join(grids, "group"), in_row=f"IF(probes, {its_row}, array())")
+    tiled = derive(entries.join(grids.drop("shingles"), "group"), in_row=f"IF(probes, {its_row}, array())")
     tiled = derive(tiled, tile=f"explode(array_union(in_row, {its_column}))")
     tiled = tiled.selectExpr("group", "tile", "node", "label", "array_contains(in_row, tile) AS probes")
 
@@ -156,9 +198,9 @@ def _links(entries: DataFrame, bodies: DataFrame, similarity: Similarity, keep:
         if links:
             yield pa.record_batch(list(zip(*links)), names=["a", "b"])
 
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(keep.tasks, work // _SHINGLES_PER_TASK)
     by_tile = tiled.join(bodies, "node").repartition(tasks, "group", "tile").sortWithinPartitions("group", "tile")
-    return keep(by_tile.mapInArrow(linked, "a long, b long"))
+    return replace(keep, tasks=None)(by_tile.mapInArrow(linked, "a long, b long"))
 
 
 class _Member(NamedTuple):

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyworks.functions.expressions import named
+from tallyworks.llm import near_duplicates
 from tallyworks.llm.bagminhash import Bags, scramble, shingle_bags, signatures
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
@@ -91,6 +93,23 @@ def test_classes_agree_with_brute_force(spark):
     assert bag(duplicate_classes(docs, Similarity(block_shingles=2_000)).collect()) == bag(brute_force_classes(rows))
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    pages = [f"{prose(1, 170)} {prose(n, 30)}" for n in range(2, 402)]
+    rows = list(enumerate(pages + [edited(page, 0, 1) for page in pages[100:105]]))
+    compared, links = [], near_duplicates._links
+
+    def counted_links(entries, *rest):
+        buckets = entries.groupBy("group").agg(*named(members="count(*)", probers="count_if(probes)"))
+        compared.append(buckets.selectExpr("sum(probers * members)", "sum(members * members)").first())
+        return links(entries, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted_links)
+    assert bag(duplicate_classes(documents(spark, rows)).collect()) == bag(brute_force_classes(rows))
+    # Only the ten texts that have a near copy are held against their buckets.
+    comparisons, pairs = compared[1]
+    assert comparisons < 15 / len(rows) * pairs
+
+
 def test_one_row_of_each_class_stays(spark):
     text, names = prose(5, 200), "document keeper copy"
     staying = [(2, text, None, None), (9, prose(6, 200), "en", "web"), (None, prose(7, 50), "en", "web")]
