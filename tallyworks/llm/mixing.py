@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.expressions import array_of, derive, literal, named
 from tallyworks.llm.corpus import WORDS
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.running import sum_before, with_running
 from tallyworks.sources.folders import in_at_most, materialized, tasks_for, working_tables
 
@@ -20,7 +21,8 @@ _SOURCE_KEY = "struct(source)"
 def measure_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """For every row of `docs` (doc_id, text, source): doc_id, source, `size`, and a seeded `draw`; computed once.
 
-    A null text has size 0, and null is a source like any other. Other columns are ignored.
+    A null text has size 0, and null is a source like any other. Texts of any length are whole, repeated rows each
+    count, other columns are ignored, and no rows give no rows.
     """
     size = f"bigint(size({WORDS}))"
     return materialized(docs.select(*named(doc_id="doc_id", source="source", size=size, draw=_draw(seed))))
@@ -54,7 +56,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epoc
             remainder="target - whole_epochs * source_size",
         )
         draws = in_at_most(keep.tasks, sizes.groupBy("key", "draw").agg(*named(size="sum(size)")))
-        lined_up = with_running(draws, ["key"], ["draw"], keep.tasks, before=sum_before("size")).join(targets, "key")
+        lined_up = lookup(with_running(draws, ["key"], ["draw"], keep.tasks, before=sum_before("size")), targets, "key")
         cuts = lined_up.where("before + size / 2 < remainder").groupBy("key").agg(*named(last_draw="max(draw)"))
         plan = targets.join(cuts, "key", "left")
         return materialized(plan.select("key.source", "source_size", "target", "whole_epochs", "last_draw"), keep.tasks)
@@ -62,14 +64,14 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epoc
 
 def with_repeats(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows with a source and a draw, with their source's size and target and how often the mix `repeats` them."""
-    planned = derive(sizes, key=_SOURCE_KEY).join(derive(plan, key=_SOURCE_KEY).drop("source"), "key")
+    planned = lookup(derive(sizes, key=_SOURCE_KEY), derive(plan, key=_SOURCE_KEY).drop("source"), "key", "inner")
     repeats = "whole_epochs + IF(draw <= last_draw, 1, 0) AS repeats"
     return planned.selectExpr(*sizes.columns, "source_size", "target", repeats)
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as a plan made with the same `seed` takes it."""
-    rows = with_repeats(docs.select(*named(document="struct(*)", source="source", draw=_draw(seed))), plan)
+    rows = with_repeats(docs.select(*named(draw=_draw(seed), source="source", document="struct(*)")), plan)
     return rows.selectExpr("document", "explode(array_repeat(0, int(repeats)))").select("document.*")
 
 

@@ -45,7 +45,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     Both tables have vec_id and embedding; other columns are ignored. The score is the inner product, summed in order
     in double precision, and ties go to the smaller vec_id. A query gets all candidates if there are too few. Rows
     take no part if their id is null or their vector is null, zero, or has a null or non-finite component. Rows that
-    share an id count once, with their best score. Shorter vectors are padded with zeros.
+    share an id count once, with their best score. Shorter vectors are padded with zeros. No rows give no rows.
     """
     wanted = search.neighbours + 1
     with working_tables(vectors.sparkSession, tasks_for(vectors)) as keep:

@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: LengthTable) ->
     """For every row of `docs` (doc_id, text): doc_id, `n_bytes` in UTF-8, and `n_tokens` as the library counts them.
 
     Nothing is added or cut off, and a special token spelled out in a text counts as one. A null text is empty and
-    has none. Null and repeated doc_ids pass through, and other columns are ignored.
+    has none. Null and repeated doc_ids pass through, other columns are ignored, and no rows give no rows.
     """
     counter = per_worker(docs.sparkSession, TokenCounter, _definition(tokenizer_file), *frequent)
 

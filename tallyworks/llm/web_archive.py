@@ -25,6 +25,7 @@ from tallyworks.llm.workers import (
     slices,
     stretches,
 )
+from tallyworks.operators.joins import lookup
 from tallyworks.sources.folders import tasks_for, working_tables
 from tallyworks.sources.paths import literal_path, qualified
 
@@ -76,7 +77,7 @@ def write_archive(pages: DataFrame, folder: str, time_column: str | None = None,
     with working_tables(spark, tasks_for(pages)) as keep:
         payloads = captures.groupBy("digest").agg(*named(original="min(capture)", captures="count(*)"))
         originals = keep(payloads.where("captures > 1").drop("captures"))
-        records = captures.join(originals, "digest", "left").selectExpr(
+        records = lookup(captures, originals, "digest").selectExpr(
             "capture", "IF(original = capture, NULL, original) AS original", "payload"
         )
         runs = records.mapInArrow(lambda batches: _write_files(batches, folder, file_bytes), BLOCK_SCHEMA)

@@ -4,6 +4,8 @@ import pytest
 
 from tallyworks.llm.mixing import cyclic_weights, measure_documents, mix_documents, plan_mix, with_repeats
 from tests.llm.texts import bag, documents, odd_rows, prose, words_of
+from tests.operators.test_joins import WITHOUT_ADAPTIVE_EXECUTION
+from tests.support import largest_share
 
 
 def sources(**sizes: int) -> list[tuple]:
@@ -42,9 +44,22 @@ def test_a_budget_beyond_all_caps_is_left_unspent(spark):
     assert {row.source: row.target for row in plan.collect()} == {"a": 250, "unweighted": 0, "empty": 0}
 
 
+def test_a_source_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "'a b' AS text", "string(IF(id % 3 = 0, 0, id)) AS source")
+    sizes = measure_documents(docs)
+    plan = plan_mix(sizes, cyclic_weights(sizes, (1,)), budget_share=1, max_epochs=1)
+    for setting in WITHOUT_ADAPTIVE_EXECUTION.items():
+        spark.conf.set(*setting)
+    assert largest_share(mix_documents(docs, plan)) < 0.15
+    assert bag(mix_documents(docs, plan).collect()) == bag(docs.collect())
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
 def test_every_row_is_accounted_for(spark, rows):
     sizes = measure_documents(documents(spark, rows))
-    mixed = with_repeats(sizes, plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)), 1.5, 2)).collect()
+    plan = plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)), 1.5, 2)
+    mixed, taken = with_repeats(sizes, plan).collect(), mix_documents(documents(spark, rows), plan).collect()
+    expected = bag((row.doc_id, row.size) for row in mixed for _ in range(row.repeats))
+    assert bag((row.doc_id, len(words_of(row.text))) for row in taken) == expected
     assert bag((row.doc_id, row.size) for row in mixed) == bag((n, len(words_of(text))) for n, text in rows)
     assert all(row.repeats in (1, 2) and row.target == pytest.approx(1.5 * row.source_size) for row in mixed)
