@@ -30,6 +30,8 @@ _HEADING, _PREFIX, _MIDDLE, _SUFFIX = range(4)
 FORMS = {"psm": (_PREFIX, _SUFFIX, _MIDDLE), "spm": (_SUFFIX, _PREFIX, _MIDDLE)}
 PLAIN = "plain"
 
+_TASK_BYTES = 32 << 20
+
 # A key is (document, part, position). A document's first record is its heading, the columns that it will have.
 type _Record = tuple[tuple[int, int, int], tuple | str]
 _document = itemgetter(0)
@@ -70,7 +72,7 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling(), with_out
     are whole, other columns are ignored, and no rows give no rows.
     """
     pieces = _records(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)), partial(_rearranged, infilling))
-    tasks = _tasks(docs, pieces)
+    tasks = _tasks(docs, "text")
     assemble = partial(_digest_output, infilling, with_output)
     assembled = _sorted(pieces, tasks).mapPartitions(assemble, preservesPartitioning=True)
     rows = _sorted(assembled, tasks).mapPartitions(_digest_restored)
@@ -91,7 +93,7 @@ def restore_texts(outputs: DataFrame, infilling: Infilling = Infilling()) -> Dat
             yield from ((*heading, text) for heading in headings)
 
     records = _records(outputs.select(*named(doc_id="bigint(doc_id)"), "form", "output"), pieces)
-    rows = _sorted(records, _tasks(outputs, records)).mapPartitions(joined)
+    rows = _sorted(records, _tasks(outputs, "output")).mapPartitions(joined)
     return outputs.sparkSession.createDataFrame(rows, "doc_id long, text string", verifySchema=False)
 
 
@@ -175,5 +177,7 @@ def _sorted(records: RDD, tasks: int) -> RDD:
     return records.repartitionAndSortWithinPartitions(tasks, _document)
 
 
-def _tasks(rows: DataFrame, records: RDD) -> int:
-    return max(records.getNumPartitions(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _tasks(rows: DataFrame, column: str) -> int:
+    """Enough tasks for each to sort its texts in memory. Spark does not size an RDD's shuffle by itself."""
+    size = rows.selectExpr(f"coalesce(sum(octet_length({column})), 0)").first()[0]
+    return max(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
