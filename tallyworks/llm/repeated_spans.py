@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.expressions import derive, named
 from tallyworks.llm.anchors import phrases_of, shared_passages
 from tallyworks.llm.corpus import TEXT
-from tallyworks.llm.run_length_index import earlier_windows, ranges, true_runs
+from tallyworks.llm.run_length_index import RunLengthIndex, Strings, ranges, true_runs
 from tallyworks.llm.screening import may_be_among
 from tallyworks.llm.workers import binary_array, flat_bytes, slices, whole_groups
 from tallyworks.operators.joins import grid_join
@@ -61,6 +61,40 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     return marked.mapInArrow(_without_marks, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary").union(untouched)
 
 
+def earlier_windows(passages: pa.Array, groups: np.ndarray, ranks: np.ndarray, width: int) -> np.ndarray:
+    """For each byte of some passages, whether the `width` bytes from there are in one of its group with a lower rank.
+
+    Each group is halved by rank, its earlier half is indexed and its later half streamed, and then the same is done
+    within both halves. A window that has been found takes no further part, since its first occurrence still does, and
+    a step leaves out the phrases whose anchor the other half lacks.
+    """
+    (data, offsets), phrases = flat_bytes(passages), phrases_of(passages, width, max(8, 3 * width // 4))
+    places, sizes = offsets[phrases.row] + phrases.start, phrases.windows.astype(np.int64)
+
+    def windows_of(chosen: np.ndarray) -> np.ndarray:
+        flags = np.zeros(len(data), bool)
+        flags[ranges(places[chosen], sizes[chosen])] = True
+        return flags
+
+    windows, rank_bits = windows_of(np.arange(len(places))), int(ranks.max(initial=0)).bit_length()
+    unmatched = windows.copy()
+    for bit in reversed(range(rank_bits)):
+        families = np.unique((groups << rank_bits | ranks) >> bit + 1, return_inverse=True)[1]
+        halves, live = ranks >> bit & 1, np.flatnonzero(np.logical_or.reduceat(unmatched, places))
+        anchors = np.unique(phrases.label[live] + families[phrases.row[live]], return_inverse=True)[1]
+        in_half = np.zeros((2, len(anchors)), bool)
+        in_half[halves[phrases.row[live]], anchors] = True
+        starts, stops = true_runs(unmatched & windows_of(live[in_half.all(axis=0)[anchors]]))
+        if len(starts):
+            owners, lengths = np.searchsorted(offsets, starts, "right") - 1, stops - starts + width - 1
+            later = halves[owners] == 1
+            index = RunLengthIndex(Strings.cut(data, starts[~later], lengths[~later], families[owners[~later]]))
+            patterns = Strings.cut(data, starts[later], lengths[later], families[owners[later]])
+            is_long = index.matching_statistics(patterns, width) == width
+            unmatched[ranges(starts[later], lengths[later] + 1)[is_long]] = False
+    return windows & ~unmatched
+
+
 def _marks(texts: DataFrame, matching: Matching) -> DataFrame:
     """For each row that loses anything, the stretches that go, in order. They may overlap."""
     with working_tables(texts.sparkSession) as keep:
@@ -116,9 +150,9 @@ def _long_matches(distinct: DataFrame, matching: Matching) -> DataFrame:
     def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(slices(batches), "home", matching.index_bytes):
             _, firsts, groups = np.unique(block["home"].to_numpy(), return_index=True, return_inverse=True)
-            doc_ids, (data, offsets) = block["doc_id"].to_numpy(), flat_bytes(block["text"])
+            doc_ids, (_, offsets) = block["doc_id"].to_numpy(), flat_bytes(block["text"])
             ranks = np.cumsum(np.append(0, doc_ids[1:] != doc_ids[:-1]))
-            found = earlier_windows(data, offsets, groups, ranks - ranks[firsts][groups], matching.min_bytes)
+            found = earlier_windows(block["text"], groups, ranks - ranks[firsts][groups], matching.min_bytes)
             starts, stops = true_runs(found)
             matches = _span_lists(starts, stops + matching.min_bytes - 1, offsets)
             yield block.select(["passage", "first", "doc_id"]).append_column("matches", matches)

@@ -64,20 +64,20 @@ class RunLengthIndex:
         indexed = sliding_window_view(np.pad(self._letters, (0, longest)), longest)
         streamed = sliding_window_view(np.pad(patterns.letters - (patterns.letters == _END), (0, longest)), longest)
         symbols, statistics = patterns.symbols(), np.zeros(len(patterns.letters), np.int32)
-        long_first = np.argsort(-patterns.lengths, kind="stable")
-        ends = (np.cumsum(patterns.lengths + 1) - 1)[long_first]
-        rows = np.zeros(len(ends), np.int64)
-        unfinished = np.searchsorted(-patterns.lengths[long_first], -np.arange(patterns.lengths.max(initial=0)))
-        for step, count in enumerate(unfinished.tolist(), 1):
-            at = ends[:count] - step
-            keys = symbols[at] * self._rows + rows[:count]
+        at = np.cumsum(patterns.lengths + 1) - 2
+        rows, lengths = np.zeros(len(at), np.int64), np.zeros(len(at), np.int32)
+        while len(at):
+            if not (going := patterns.letters[at] != _END).all():
+                at, rows, lengths = at[going], rows[going], lengths[going]
+            read = symbols[at]
+            keys = read * self._rows + rows
             runs = self._keys.searchsorted(keys, "right") - 1
             within = keys - self._keys[runs]
-            rows, lengths = self._next_rows[runs] + within, statistics[at + 1] + 1
+            rows, lengths = self._next_rows[runs] + within, lengths + 1
             lost = np.flatnonzero((within < 0) | (within >= self._lengths[runs]))
             if len(lost):
-                rows[lost], lengths[lost] = self._jump(runs[lost], symbols[at[lost]], streamed[at[lost]], indexed)
-            statistics[at] = lengths
+                rows[lost], lengths[lost] = self._jump(runs[lost], read[lost], streamed[at[lost]], indexed)
+            statistics[at], at = lengths, at - 1
         return np.minimum(statistics, longest)
 
     def _jump(
@@ -112,32 +112,6 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-def earlier_windows(
-    data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, ranks: np.ndarray, width: int
-) -> np.ndarray:
-    """For each byte of some passages, whether the `width` bytes from there are in one of its group with a lower rank.
-
-    Each group is halved by rank, its earlier half is indexed and its later half streamed, and then the same is done
-    within both halves. A window that has been found takes no further part, since its first occurrence still does.
-    """
-    windows = np.zeros(len(data), bool)
-    windows[ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))] = True
-    unmatched, rank_bits = windows.copy(), int(ranks.max(initial=0)).bit_length()
-    for bit in reversed(range(rank_bits)):
-        starts, stops = true_runs(unmatched)
-        owners, lengths = np.searchsorted(offsets, starts, "right") - 1, stops - starts + width - 1
-        families = np.unique((groups[owners] << rank_bits | ranks[owners]) >> bit + 1, return_inverse=True)[1]
-        is_later = (ranks[owners] >> bit & 1).astype(bool)
-        contested = np.isin(families, np.intersect1d(families[is_later], families[~is_later]))
-        if contested.any():
-            earlier, later = contested & ~is_later, contested & is_later
-            index = RunLengthIndex(Strings.cut(data, starts[earlier], lengths[earlier], families[earlier]))
-            patterns = Strings.cut(data, starts[later], lengths[later], families[later])
-            is_long = index.matching_statistics(patterns, width) == width
-            unmatched[ranges(starts[later], lengths[later] + 1)[is_long]] = False
-    return windows & ~unmatched
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, laid end to end."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

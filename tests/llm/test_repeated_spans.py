@@ -7,21 +7,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.llm.anchors import phrases_of
-from tallyworks.llm.repeated_spans import Matching, remove_repeats
-from tallyworks.llm.run_length_index import RunLengthIndex, Strings, earlier_windows
+from tallyworks.llm.repeated_spans import Matching, earlier_windows, remove_repeats
+from tallyworks.llm.run_length_index import RunLengthIndex, Strings
 from tests.llm.by_hand import without_repeats
 from tests.llm.texts import bag, documents, odd_rows, prose
 
 STRINGS = st.lists(st.tuples(st.integers(0, 2), st.text("ab\x00", min_size=1, max_size=25)), min_size=1, max_size=7)
 
 
-def laid_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
-
-
 def strings(members: list[tuple[int, str]]) -> Strings:
     families, texts = zip(*members)
-    data, offsets = laid_out(texts)
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
     return Strings.cut(data, offsets[:-1], np.diff(offsets), np.array(families))
 
 
@@ -41,17 +37,17 @@ def test_copies_hardly_enlarge_the_index():
     assert fifty <= one + 2
 
 
-@given(STRINGS, st.randoms(), st.integers(2, 5))
+@given(STRINGS, st.randoms(), st.integers(8, 20))
 @settings(deadline=None, max_examples=200)
 def test_windows_are_found_only_at_a_lower_rank_of_their_group(members, chance, width):
-    ranked = [(group, chance.randrange(9), text) for group, text in members]
+    ranked = [(group, chance.randrange(9), "".join(letter * 3 for letter in text)) for group, text in members]
     groups, ranks, texts = zip(*ranked)
     expected = [
         at + width <= len(text) and any(g == group and r < rank and text[at : at + width] in t for g, r, t in ranked)
         for group, rank, text in ranked
         for at in range(len(text))
     ]
-    assert earlier_windows(*laid_out(texts), np.array(groups), np.array(ranks), width).tolist() == expected
+    assert earlier_windows(pa.array(texts), np.array(groups), np.array(ranks), width).tolist() == expected
 
 
 @pytest.mark.parametrize("anchor_bytes", [8, 26, 50])
