@@ -64,8 +64,6 @@ def fit_references(docs: DataFrame, common_words: int = 20, min_documents: int =
     Every document weighs the same and class shares are medians, so a minority of junk hardly moves a reference. There
     may be any number of languages. One with fewer than `min_documents` does not show what is usual, and gets no row.
     """
-    if not 0 < common_words < 128:
-        raise ValueError("a reference has from 1 to 127 common words")
     texts = docs.select("lang", "text").where(f"lang IS NOT NULL AND text RLIKE {WORD}")
     classes = range(len(CHARACTER_CLASSES) + 1)
     medians = ", ".join(f"median(int(round(1000 * (class_counts[{kind}] / n_chars))))" for kind in classes)
@@ -170,13 +168,13 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 
 def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    # Each use of a common word becomes one character, its number, so that counting it is a scan of a short string.
+    # The short words become one string, each between spaces of its own, so that counting a word is one quick scan.
     rows = derive(rows, longest="array_max(transform(common_words, word -> octet_length(word)))")
-    short = "IF(longest IS NULL, array(), filter(words, word -> octet_length(word) <= longest))"
-    numbered = f"transform({short}, word -> char(array_position(common_words, word)))"
-    rows = derive(rows, used=f"replace(array_join({numbered}, ''), char(0), '')")
-    each = "transform(common_words, (word, i) -> octet_length(used) - octet_length(replace(used, char(i + 1), '')))"
-    by_word = _distance(f"array_append({each}, int(n_words) - octet_length(used))", "n_words", "word_shares")
+    short = "array_join(filter(words, word -> octet_length(word) <= longest), '  ')"
+    rows = derive(rows, short=f"IF(longest IS NULL, '', ' ' || {short} || ' ')")
+    each = "transform(common_words, w -> octet_length(short) - octet_length(replace(short, ' ' || w || ' ', ' ' || w)))"
+    rows = derive(rows, uses=each)
+    by_word = _distance(f"array_append(uses, int(n_words - {_sum('uses')}))", "n_words", "word_shares")
     by_class, has_reference = _distance("class_counts", "n_chars", "class_shares"), "class_shares IS NOT NULL"
     return derive(
         rows,
