@@ -121,10 +121,11 @@ def _with_start(groups: DataFrame, shards: int, slack: float) -> DataFrame:
     """Add the `shard` in which a heavy group starts, or that it `spills` for want of room.
 
     Heavy groups would upset the levelling, so they go first, the largest first and each to the emptiest shard. There
-    cannot be more than `_HEAVY_PARTS` of them for each shard.
+    cannot be more than `_HEAVY_PARTS` of them for each shard. A single document within the slack is not heavy.
     """
     mean = groups.selectExpr(f"coalesce(sum(together), 0) / {shards}").first()[0]
-    heavy = groups.where(f"together > {literal(mean / _HEAVY_PARTS)}").select("hub", "each", "together").collect()
+    is_heavy = f"together > {literal(mean / _HEAVY_PARTS)} AND (together > each OR each > {literal(slack * mean)})"
+    heavy = groups.where(is_heavy).select("hub", "each", "together").collect()
     emptiest, starts = [(0, shard) for shard in range(shards)], ["(bigint(NULL), int(NULL), false)"]
     for hub, each, together in sorted(heavy, key=lambda group: (-group.together, group.hub)):
         load, shard = emptiest[0]
