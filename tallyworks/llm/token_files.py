@@ -3,6 +3,7 @@
 Its folder holds `tokens/`, the files, and `manifest/`, the table that lists them. Only listed files count.
 """
 
+import json
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -32,8 +33,18 @@ from tallyworks.sources.paths import literal_path, qualified
 
 _ID = np.dtype("<u4")
 
-# Shows whether white space leaves any trace in a tokenizer's ids.
-_SPACED_TEXT = " It's  12\tfine,\n\n naïve\r\nDays\x0b!\x0c? Éric."
+# Steps of a tokenizer file, by the settings that matter, under which a word's ids do not depend on its neighbours.
+_WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_CUTTERS = (
+    {"type": "Whitespace"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+_RESPELLINGS = ({"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},)
 
 # Latin, Greek and Cyrillic, whose letters do not combine with one another.
 _EUROPEAN_ALPHABETS = range(0x530)
@@ -81,8 +92,35 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def encodes_words_apart(definition: str) -> bool:
+    """Whether a tokenizer file shows that a text's ids are those of its words, and of their closing stops and commas.
+
+    It must drop white space and cut between letters and punctuation. Any step that is not known rules that out, as
+    does an added token that could span words or lie within a plain one.
+    """
+    parts = json.loads(definition)
+
+    def steps(part: str, members: str) -> list[dict]:
+        return parts[part].get(members, [parts[part]]) if parts[part] else []
+
+    def all_among(found: list[dict], known: tuple[dict, ...]) -> bool:
+        return all(any(settings.items() <= step.items() for settings in known) for step in found)
+
+    def stands_out(token: str) -> bool:
+        return token.split() == [token] and any(c.isascii() and not c.isalpha() and c not in ".," for c in token)
+
+    cutters = steps("pre_tokenizer", "pretokenizers") or [{}]
+    return (
+        all_among(steps("normalizer", "normalizers"), _WORD_NORMALIZERS)
+        and all_among(cutters[:1], _WORD_CUTTERS)
+        and all_among(cutters[1:], _RESPELLINGS)
+        and all(stands_out(token["content"]) for token in parts["added_tokens"])
+        and not parts["model"].get("dropout")
+    )
+
+
 class WordEncoder:
-    """Texts to the bytes of their ids. A tokenizer that drops white space is asked about each distinct word once.
+    """Texts to the bytes of their ids. A tokenizer that `encodes_words_apart` is asked about each distinct word once.
 
     Normalizing and cutting cost the library far more than merging. So it is asked once how it spells each letter of
     the European alphabets, and a word of only those goes straight to its model.
@@ -95,9 +133,7 @@ class WordEncoder:
         self._end = array("I", [end_id]).tobytes()
         self._words, self._merge = BoundedCache(self._new_word, _CACHED_WORDS), self._tokenizer.model.tokenize
         self._spelling = dict(self._spelled_letters())
-        self._encode = self._by_word
-        if self._by_word(_SPACED_TEXT.encode()) != self._whole(_SPACED_TEXT.encode()):
-            self._encode = self._whole
+        self._encode = self._by_word if encodes_words_apart(definition) else self._whole
 
     def __call__(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._encode(text) + self._end for text in batch["text"].cast(pa.large_binary()).to_pylist()]

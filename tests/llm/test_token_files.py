@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tallyworks.llm.corpus import tokenizer_path
 from tallyworks.llm.simple8b import BLOCK_IDS, COUNTS, ESCAPE, WIDTHS, pack, unpack
-from tallyworks.llm.token_files import WordEncoder, read_token_files, write_token_files
+from tallyworks.llm.token_files import WordEncoder, encodes_words_apart, read_token_files, write_token_files
 from tallyworks.llm.token_format import DOCUMENT, TokenReader, TokenWriter
 from tests.llm.texts import bag, documents, odd_rows, prose
 
@@ -51,6 +51,31 @@ def test_every_early_character_is_encoded_as_in_a_whole_text():
     assert ids.tolist() == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize(
+    ("steps", "added", "apart"),
+    [
+        ({}, [], True),
+        ({}, ["<mark>"], True),
+        ({"pre_tokenizer": pre_tokenizers.Whitespace()}, [], True),
+        ({"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}, [], False),
+        ({"normalizer": normalizers.Sequence([normalizers.Replace("new york", "ny")])}, [], False),
+        ({"normalizer": normalizers.Prepend("x")}, [], False),
+        ({}, ["new york"], False),
+        ({}, ["orkshir"], False),
+        ({}, ["etc."], False),
+    ],
+)
+def test_the_definition_decides_whether_words_are_encoded_apart(steps, added, apart):
+    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    text = "In new york, yorkshire<mark> etc. It's 12."
+    library.add_tokens(added)
+    for name, step in steps.items():
+        setattr(library, name, step)
+    _, ids = WordEncoder(library.to_str(), 2)(pa.record_batch({"doc_id": [1], "text": [text]}))
+    assert encodes_words_apart(library.to_str()) == apart
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_any_stretch_of_a_file_can_be_read():
     ids, sink = ids_of([(16, 700), (32, 9), (0, 300), (21, 70), (3, 600)]), pa.BufferOutputStream()
     writer = TokenWriter(sink)
