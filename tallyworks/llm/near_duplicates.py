@@ -4,7 +4,7 @@ Equal texts become one node. Nodes that agree in a band of their BagMinHash sign
 of a bucket are linked if their bags really overlap enough. The classes are the components of those links, found
 without listing all pairs: each member is first held against its bucket's leader, which settles a group of copies in
 linear time, and only members left outside the leader's class are then held against the whole bucket. Pages of
-one template crowd a bucket without being copies; they are ruled out first, by how much of each no other has.
+one template crowd a bucket without being copies; they meet only the texts that share their rarest shingles instead.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.expressions import derive, literal, named, summarize
 from tallyworks.llm.bagminhash import band_hashes, shingle_bags, signatures
 from tallyworks.llm.components import connected_components, relabel
-from tallyworks.llm.corpus import TEXT, TEXT_DIGEST, WORDS
+from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
 from tallyworks.llm.screening import may_be_among
 from tallyworks.llm.workers import slices
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.reshape import stack
 from tallyworks.sources.folders import Keep, materialized, tasks_for, working_tables
 
 # Tells a row from other rows with its text. As a struct it matches in joins even where doc_id is null.
@@ -132,36 +133,53 @@ def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _fewer_probes(members: DataFrame, bodies: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Let fewer members probe a crowded bucket and still find every link, at a cost linear in the members' texts.
+    """Let fewer members probe a crowded bucket and still find every link.
 
-    A text's `own` shingles are those that no other of these texts has. Two texts overlap in at most the rest of either,
-    and their union has the own shingles of both. So of any similar pair, one is `plain`: it could be similar to a text
-    with as many own shingles as itself. The plain members probe instead wherever they are the fewer.
+    The shorter of two similar texts finds the other by probing either its buckets or its `_prefix_buckets`, so each
+    text can take the cheaper way; `share` is its cost against that of the first. A bucket changes to this rule where
+    that costs less in all than the probes it has.
     """
-
-    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            bags = shingle_bags(batch["text"], similarity.shingle_words)
-            shingles, firsts, texts = np.unique(bags.shingles.view(np.int64), return_index=True, return_counts=True)
-            nodes = np.repeat(batch["node"].to_numpy(), bags.sizes)[firsts]
-            yield pa.record_batch({"shingle": shingles, "texts": texts, "node": nodes, "uses": bags.counts[firsts]})
-
     is_crowded = f"members > {_CROWDED_BUCKET}"
     unsettled = keep(members.where(f"{is_crowded} AND probes").select("bucket").distinct())
     if unsettled.isEmpty():
         return members
     crowded = lookup(members, unsettled, "bucket", "left_semi")
-    texts = keep(bodies.join(crowded.select("node").distinct(), "node"))
-    uses = texts.mapInArrow(holders, "shingle long, texts long, node long, uses long")
-    unshared = summarize(uses, ["shingle"], texts="sum(texts)", node="min(node)", own="min(uses)").where("texts = 1")
-    total = f"greatest(size({WORDS}) - {similarity.shingle_words - 1}, 1) AS total"
-    parts = texts.selectExpr("node", "0L AS own", total).union(unshared.selectExpr("node", "own", "0"))
-    sizes = summarize(parts, ["node"], own="sum(own)", total="sum(total)")
-    is_plain = f"(total - own) / (total + own) >= {literal(similarity.threshold)}"
-    marked = keep(crowded.join(sizes.selectExpr("node", f"{is_plain} AS plain"), "node"))
-    choices = keep(summarize(marked, ["bucket"], plain_are_fewer="count_if(plain) < count_if(probes)"))
-    chosen = derive(lookup(marked, choices, "bucket"), probes="IF(plain_are_fewer, plain, probes)")
-    return members.where(f"NOT {is_crowded}").union(chosen.select(*members.columns))
+    nodes = keep(summarize(crowded, ["node"], met="sum(members)"))
+    prefixes = keep(_prefix_buckets(keep(bodies.join(nodes.select("node"), "node")), similarity))
+    costs = summarize(prefixes.where("probes"), ["node"], probed="count(*)", partners="sum(holders)")
+    share = f"IF(probed > {similarity.bands}, 1, least(coalesce(partners, 0) / met, 1)) AS share"
+    marked = keep(crowded.join(nodes.join(costs, "node", "left").selectExpr("node", share), "node"))
+    choices = keep(summarize(marked, ["bucket"], changes="sum(share) < count_if(probes)"))
+    chosen = derive(lookup(marked, choices, "bucket"), probes="IF(changes, share = 1, probes)")
+    ways = summarize(chosen, ["node", "shingles", "label"], by_prefix="bool_or(changes AND share < 1)")
+    regrouped = derive(prefixes.join(ways, "node"), probes="probes AND by_prefix")
+    parts = (members.where(f"NOT {is_crowded}"), chosen, regrouped)
+    return stack(part.select("bucket", "node", "shingles", "label", "probes") for part in parts)
+
+
+def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets of `texts` (node, text) in which any two similar ones meet and the shorter `probes` (Xiao et al., 2008).
+
+    Shingles that the same `holders` have are one bucket, and buckets are ordered from the rarest. Of two texts, all
+    that is `rarer` than their first common bucket lies outside their overlap. So a text enters buckets only while
+    the rest of it could reach the threshold, and probes only while it could do so with a text as long as itself.
+    """
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags = shingle_bags(batch["text"], similarity.shingle_words)
+            nodes = np.repeat(batch["node"].to_numpy(), bags.sizes)
+            yield pa.record_batch({"node": nodes, "shingle": bags.shingles.view(np.int64), "uses": bags.counts})
+
+    uses, threshold = texts.mapInArrow(listed, "node long, shingle long, uses long"), literal(similarity.threshold)
+    shared = summarize(uses, ["shingle"], holders="count(*)", bucket="bit_xor(xxhash64(node))").where("holders > 1")
+    weights = derive(
+        summarize(lookup(uses, shared, "shingle"), ["node", "holders", "bucket"], weight="sum(uses)"),
+        total="sum(weight) OVER (PARTITION BY node)",
+        rarer="sum(weight) OVER (PARTITION BY node ORDER BY holders NULLS FIRST, bucket) - weight",
+    )
+    enters, probes = (f"(total - rarer) / {union} >= {threshold}" for union in ("total", "(total + rarer)"))
+    return weights.where(f"holders > 1 AND {enters}").select("bucket", "node", "holders", *named(probes=probes))
 
 
 def _links(entries: DataFrame, bodies: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:

@@ -93,21 +93,43 @@ def test_classes_agree_with_brute_force(spark):
     assert bag(duplicate_classes(docs, Similarity(block_shingles=2_000)).collect()) == bag(brute_force_classes(rows))
 
 
-def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
-    pages = [f"{prose(1, 170)} {prose(n, 30)}" for n in range(2, 402)]
-    rows = list(enumerate(pages + [edited(page, 0, 1) for page in pages[100:105]]))
-    compared, links = [], near_duplicates._links
+@pytest.fixture
+def compared(monkeypatch) -> list[tuple[int, int]]:
+    """For each pass over the buckets, the comparisons that it makes and the pairs that they hold."""
+    counts, links = [], near_duplicates._links
 
     def counted_links(entries, *rest):
         buckets = entries.groupBy("group").agg(*named(members="count(*)", probers="count_if(probes)"))
-        compared.append(buckets.selectExpr("sum(probers * members)", "sum(members * members)").first())
+        counts.append(buckets.selectExpr("sum(probers * members)", "sum(members * members)").first())
         return links(entries, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links", counted_links)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, compared):
+    pages = [f"{prose(1, 170)} {prose(n, 30)}" for n in range(2, 402)]
+    rows = list(enumerate(pages + [edited(page, 0, 1) for page in pages[100:105]]))
     assert bag(duplicate_classes(documents(spark, rows)).collect()) == bag(brute_force_classes(rows))
-    # Only the ten texts that have a near copy are held against their buckets.
+    # Only the ten texts that have a near copy are held against others.
     comparisons, pairs = compared[1]
-    assert comparisons < 15 / len(rows) * pairs
+    assert comparisons < min(len(rows), 15 / len(rows) * pairs)
+
+
+def test_work_is_linear_when_every_page_of_a_template_has_a_near_copy(spark, compared):
+    for count in (150, 600):
+        pages = [f"{prose(1, 170)} {' '.join(f'page{n}word{k}' for k in range(30))}" for n in range(count)]
+        rows = list(enumerate(pages + [f"{page} again" for page in pages]))
+        assert bag(duplicate_classes(documents(spark, rows)).collect()) == bag((n, n % count) for n, _ in rows)
+        assert compared[-1][0] <= 4 * len(rows)
+
+
+def test_pages_made_of_shared_passages_agree_with_brute_force(spark):
+    chance, passages = random.Random(3), [prose(n, 6 + n % 25) for n in range(10, 70)]
+    rows = [(n, " ".join([prose(1, 110), *chance.choices(passages, k=chance.randint(1, 4))])) for n in range(300)]
+    expected = brute_force_classes(rows)
+    assert 30 < len({first for _, first in expected}) < 270
+    assert bag(duplicate_classes(documents(spark, rows)).collect()) == bag(expected)
 
 
 def test_one_row_of_each_class_stays(spark):
