@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType
 
 from tallyworks.functions.expressions import derive, named, summarize
-from tallyworks.operators.joins import lookup, with_group_figures
-from tallyworks.operators.running import group_sum, sum_before, with_running
+from tallyworks.operators.joins import MAX_SPLIT_KEYS, lookup
+from tallyworks.sources.folders import checkpointed
 
 # Positions among a group's n ascending values, counted from 1. A fraction interpolates between two neighbours.
 QUARTILES = {
@@ -98,15 +99,34 @@ def box_plot(tallies: DataFrame, by: Sequence[str], value: str, few_groups: bool
     return derive(order_statistics(tallies, by, value, HINGES, few_groups).drop("missing", "mean"), **FENCES)
 
 
-def with_box_plot(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def with_box_plot(tallies: DataFrame, by: Sequence[str], value: str, task_values: int = 1 << _STEP_BITS) -> DataFrame:
     """Each row of a `tally` beside its group's `box_plot`.
 
-    Here every row must be brought to its group in any case, so ranking them all once costs less than narrowing.
+    A group of at most `task_values` distinct values is no larger than one range, so a task orders it, in the shuffle
+    that brings its rows to their figures. Larger groups stay spread over the tasks and are narrowed: the
+    `MAX_SPLIT_KEYS` largest, which takes in every group with over a 10,000th of the rows.
     """
-    counted = derive(tallies, _missing=f"{value} IS NULL", _count="IF(_missing, 0, copies)")
-    ranked = with_running(counted, [*by, "_missing"], [value], _below=sum_before("_count"), n=group_sum("_count"))
-    boxes = derive(summarize(ranked, by, n="sum(_count)", **_values_at(HINGES, value)), **FENCES)
-    return with_group_figures(ranked.select(value, *by, "copies"), boxes, by)
+    keyed = checkpointed(derive(tallies, _key=f"struct({', '.join(by) or 'copies >= 0'})"))
+    sizes = summarize(keyed, ["_key"], _values="count(*)").where(f"_values > {task_values}")
+    columns = (value, *by, "copies", "n", *HINGES, *FENCES)
+    if sizes.isEmpty():
+        return _boxed_in_order(keyed, by, value).selectExpr(*columns)
+    largest = checkpointed(sizes.orderBy(F.desc("_values"), "_key").limit(MAX_SPLIT_KEYS)).hint("broadcast")
+    large, others = (keyed.join(largest, "_key", how) for how in ("left_semi", "left_anti"))
+    narrowed = large.join(box_plot(large, ["_key"], value).hint("broadcast"), "_key")
+    return _boxed_in_order(others, by, value).selectExpr(*columns).union(narrowed.selectExpr(*columns))
+
+
+def _boxed_in_order(tallies: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    group, count = f"PARTITION BY {', '.join(by) or '0'}", f"IF({value} IS NULL, 0, copies)"
+    ranked = derive(
+        tallies,
+        _count=count,
+        _below=f"sum({count}) OVER ({group} ORDER BY {value} ROWS UNBOUNDED PRECEDING) - {count}",
+        n=f"sum({count}) OVER ({group} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    )
+    hinges = {name: f"{hinge} OVER ({group})" for name, hinge in _values_at(HINGES, value).items()}
+    return derive(derive(ranked, **hinges), **FENCES)
 
 
 def _values_at(positions: Mapping[str, str], value: str) -> dict[str, str]:

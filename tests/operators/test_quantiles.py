@@ -3,11 +3,12 @@ import re
 from decimal import Decimal
 from fractions import Fraction
 from math import inf, nextafter
+from statistics import median
 
 import numpy as np
 import pytest
 
-from tallyworks.operators.quantiles import QUARTILES, describe, order_statistics, tally
+from tallyworks.operators.quantiles import QUARTILES, describe, order_statistics, tally, with_box_plot
 from tests.support import keyed
 
 CHANCE = random.Random(8)
@@ -54,3 +55,34 @@ def test_one_lazy_plan_without_a_global_sort_serves_every_size(spark, capsys):
     assert len(shapes) == 1
     expected = np.quantile(samples[1].toArrow()["value"], [0, 0.25, 0.5, 0.75, 1])
     assert results[1].first()[3:] == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("task_values", [0, 5, 1_000])
+def test_box_plots_do_not_depend_on_which_groups_are_narrowed(spark, task_values):
+    sizes = {None: 20} | {key: key for key in range(15)}
+    rows = [(key, CHANCE.randrange(-9, 9) ** 9 if n else None) for key, size in sizes.items() for n in range(size + 1)]
+    counts = tally(spark.createDataFrame(rows, "key int, value int"), "key", "value")
+    found = with_box_plot(counts, ["key"], "value", task_values).collect()
+    assert sorted(row.copies for row in found) == sorted(map(rows.count, set(rows)))
+    for row in found:
+        values = sorted(value for key, value in rows if key == row.key and value is not None)
+        half = (len(values) + 1) // 2
+        hinges = [median(part) if values else None for part in (values[:half], values, values[-half:])]
+        assert [row.n, row.lower_hinge, row.median, row.upper_hinge] == [len(values), *hinges]
+        assert row.upper_fence == (hinges[2] + 1.5 * (hinges[2] - hinges[0]) if values else None)
+
+
+def test_a_group_with_a_third_of_all_values_stays_spread(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "int(id) AS value")
+    boxed = with_box_plot(tally(rows, "key", "value"), ["key"], "value", task_values=1_000)
+    placed = boxed.selectExpr("key", "median", "spark_partition_id() AS task")
+    tasks = placed.where("key = -1").groupBy("task", "median").count().collect()
+    assert {task.median for task in tasks} == {median(range(0, 30_000, 3))}
+    assert max(task["count"] for task in tasks) < 2_000
+
+
+def test_ordinary_groups_reach_their_box_plots_in_one_shuffle(spark, capsys):
+    counts = tally(spark.range(1_000).selectExpr("id % 50 AS key", "id AS value"), "key", "value")
+    with_box_plot(counts, ["key"], "value").groupBy("key").max("median").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
