@@ -6,15 +6,24 @@ from tallyworks.functions.text import product_name
 
 
 def summarize_offers(offers: Rows) -> Rows:
-    """The number of offers, the largest, and the product of the latest, per application; batch or streaming.
+    """The number of offers, the largest, and the product of the latest, per application; batch or streaming."""
+    return with_product(offer_totals(offers))
+
+
+def offer_totals(offers: Rows) -> Rows:
+    """The number of offers, the largest, and the tier of the latest as it was typed, per application.
 
     Where several offers claim to be the latest, the greatest text wins, so the result does not depend on row order.
     """
-    per_application = summarize(
+    return summarize(
         offers.where("app_id IS NOT NULL"),
         ["app_id"],
         offer_count="count(*)",
         offer_amt="max(offer_amt)",
         product_tier="max(IF(rnk_lastoffer = 1, product_tier, NULL))",
     )
-    return derive(per_application, standardized_product_tier=product_name("product_tier"))
+
+
+def with_product(rows: Rows) -> Rows:
+    """Add the product that `product_tier` names. Tidying text is slow, so do it after joins that drop rows."""
+    return derive(rows, standardized_product_tier=product_name("product_tier"))

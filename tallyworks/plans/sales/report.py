@@ -9,7 +9,7 @@ from tallyworks.functions.expressions import derive, literal, named, summarize
 from tallyworks.functions.numbers import money
 from tallyworks.functions.relations import Rows
 from tallyworks.operators.joins import grid_join
-from tallyworks.plans.sales.offers import summarize_offers
+from tallyworks.plans.sales.offers import offer_totals, with_product
 from tallyworks.plans.sales.scorecards import (
     BOARDS,
     OUTSOURCED,
@@ -51,7 +51,7 @@ def sales_lines(
     # A scorecard has a row per member of staff, and the boards a fixed number of places, so they can be broadcast.
     boards = leaderboards(current_scorecard(sold, loans, today).coalesce(1))
     leaders = summarize(boards, ["rep_name"], **_BOARD_FLAGS).hint("broadcast")
-    offered = sold.join(summarize_offers(offers), "app_id", "left")
+    offered = with_product(sold.join(offer_totals(offers), "app_id", "left"))
     funding = loans.where("app_id IS NOT NULL").selectExpr("app_id", "loan_id", "loan_amt", "amt_owed")
     funded = grid_join(offered, funding, "app_id", crowded="right", left_id="app_id", right_id="loan_id")
     return derive(
@@ -65,7 +65,7 @@ def sales_lines(
 
 def tier_conversion(sold: DataFrame, loans: DataFrame, offers: DataFrame) -> DataFrame:
     """Per product and offer size: the sold applications with an offer, those funded, and the amounts of both."""
-    offered = sold.join(summarize_offers(offers).where("offer_amt IS NOT NULL"), "app_id")
+    offered = with_product(sold.join(offer_totals(offers).where("offer_amt IS NOT NULL"), "app_id"))
     funded = offered.join(funding_by_application(loans), "app_id", "left")
     return funded.groupBy("standardized_product_tier", *named(offer_band=DEAL_SIZE.label("offer_amt"))).agg(
         *named(
