@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.expressions import derive, literal, named, summarize
 from tallyworks.llm.bagminhash import band_hashes, shingle_bags, signatures
 from tallyworks.llm.components import connected_components, relabel
-from tallyworks.llm.corpus import TEXT, TEXT_DIGEST
+from tallyworks.llm.corpus import TEXT, TEXT_DIGEST, WORDS
 from tallyworks.llm.screening import may_be_among
 from tallyworks.llm.workers import slices
 from tallyworks.operators.joins import lookup
@@ -145,41 +145,56 @@ def _fewer_probes(members: DataFrame, bodies: DataFrame, similarity: Similarity,
         return members
     crowded = lookup(members, unsettled, "bucket", "left_semi")
     nodes = keep(summarize(crowded, ["node"], met="sum(members)"))
-    prefixes = keep(_prefix_buckets(keep(bodies.join(nodes.select("node"), "node")), similarity))
-    costs = summarize(prefixes.where("probes"), ["node"], probed="count(*)", partners="sum(holders)")
-    share = f"IF(probed > {similarity.bands}, 1, least(coalesce(partners, 0) / met, 1)) AS share"
+    prefixes = keep(_prefix_buckets(keep(bodies.join(nodes.select("node"), "node")), similarity, keep))
+    is_common = f"bool_or(bucket IS NULL) OR count(*) > {similarity.bands}"
+    costs = summarize(prefixes.where("probes"), ["node"], is_common=is_common, partners="sum(holders)")
+    share = "IF(is_common, 1, least(coalesce(partners, 0) / met, 1)) AS share"
     marked = keep(crowded.join(nodes.join(costs, "node", "left").selectExpr("node", share), "node"))
     choices = keep(summarize(marked, ["bucket"], changes="sum(share) < count_if(probes)"))
     chosen = derive(lookup(marked, choices, "bucket"), probes="IF(changes, share = 1, probes)")
     ways = summarize(chosen, ["node", "shingles", "label"], by_prefix="bool_or(changes AND share < 1)")
-    regrouped = derive(prefixes.join(ways, "node"), probes="probes AND by_prefix")
+    regrouped = derive(prefixes.where("bucket IS NOT NULL").join(ways, "node"), probes="probes AND by_prefix")
     parts = (members.where(f"NOT {is_crowded}"), chosen, regrouped)
     return stack(part.select("bucket", "node", "shingles", "label", "probes") for part in parts)
 
 
-def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_buckets(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Buckets of `texts` (node, text) in which any two similar ones meet and the shorter `probes` (Xiao et al., 2008).
 
     Shingles that the same `holders` have are one bucket, and buckets are ordered from the rarest. Of two texts, all
     that is `rarer` than their first common bucket lies outside their overlap. So a text enters buckets only while
     the rest of it could reach the threshold, and probes only while it could do so with a text as long as itself.
+
+    Shingles that would crowd a bucket themselves are only counted. A last, null bucket stands for them all, and a
+    text that probes it must be looked for in another way.
     """
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bags = shingle_bags(batch["text"], similarity.shingle_words)
-            nodes = np.repeat(batch["node"].to_numpy(), bags.sizes)
-            yield pa.record_batch({"node": nodes, "shingle": bags.shingles.view(np.int64), "uses": bags.counts})
-
-    uses, threshold = texts.mapInArrow(listed, "node long, shingle long, uses long"), literal(similarity.threshold)
-    shared = summarize(uses, ["shingle"], holders="count(*)", bucket="bit_xor(xxhash64(node))").where("holders > 1")
+            nodes, shingles = np.repeat(batch["node"].to_numpy(), bags.sizes), bags.shingles.view(np.int64)
+            _, firsts, codes, counts = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
+            is_common = counts > _CROWDED_BUCKET
+            holders = np.where(is_common[codes], 0, 1)
+            holders[firsts[is_common]] = counts[is_common]
+            columns = {"node": nodes, "shingle": shingles, "uses": bags.counts, "texts": holders}
+            yield pa.record_batch(columns).filter(holders > 0)
+
+    uses = texts.mapInArrow(listed, "node long, shingle long, uses long, texts long")
+    figures = {"holders": "sum(texts)", "bucket": "bit_xor(xxhash64(node))", "node": "min(node)", "uses": "min(uses)"}
+    rare = keep(summarize(uses, ["shingle"], **figures).where(f"holders <= {_CROWDED_BUCKET}"))
+    shared = lookup(uses, rare.where("holders > 1").drop("node", "uses"), "shingle", "inner")
+    parts = summarize(stack([rare.where("holders = 1"), shared]), ["node", "holders", "bucket"], weight="sum(uses)")
+    total = f"greatest(size({WORDS}) - {similarity.shingle_words - 1}, 1) AS total"
     weights = derive(
-        summarize(lookup(uses, shared, "shingle"), ["node", "holders", "bucket"], weight="sum(uses)"),
-        total="sum(weight) OVER (PARTITION BY node)",
-        rarer="sum(weight) OVER (PARTITION BY node ORDER BY holders NULLS FIRST, bucket) - weight",
+        stack([parts, texts.selectExpr("node", "0L AS weight", total)]),
+        total="max(total) OVER (PARTITION BY node)",
+        rarer="sum(weight) OVER (PARTITION BY node ORDER BY holders NULLS LAST, bucket) - weight",
     )
+    threshold = literal(similarity.threshold)
     enters, probes = (f"(total - rarer) / {union} >= {threshold}" for union in ("total", "(total + rarer)"))
-    return weights.where(f"holders > 1 AND {enters}").select("bucket", "node", "holders", *named(probes=probes))
+    entered = weights.where(f"holders IS DISTINCT FROM 1 AND {enters}")
+    return entered.select("bucket", "node", "holders", *named(probes=probes))
 
 
 def _links(entries: DataFrame, bodies: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
