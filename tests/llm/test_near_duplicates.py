@@ -94,13 +94,14 @@ def test_classes_agree_with_brute_force(spark):
 
 
 @pytest.fixture
-def compared(monkeypatch) -> list[tuple[int, int]]:
-    """For each pass over the buckets, the comparisons that it makes and the pairs that they hold."""
+def compared(monkeypatch) -> list[tuple[int, int, int]]:
+    """For each pass over the buckets: its comparisons, the pairs that they hold, and the probes of crowded ones."""
     counts, links = [], near_duplicates._links
 
     def counted_links(entries, *rest):
         buckets = entries.groupBy("group").agg(*named(members="count(*)", probers="count_if(probes)"))
-        counts.append(buckets.selectExpr("sum(probers * members)", "sum(members * members)").first())
+        figures = ("sum(probers * members)", "sum(members * members)", "sum(IF(members > 32, probers, 0))")
+        counts.append(buckets.selectExpr(*figures).first())
         return links(entries, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links", counted_links)
@@ -111,9 +112,9 @@ def test_pages_of_one_template_are_not_compared_in_pairs(spark, compared):
     pages = [f"{prose(1, 170)} {prose(n, 30)}" for n in range(2, 402)]
     rows = list(enumerate(pages + [edited(page, 0, 1) for page in pages[100:105]]))
     assert bag(duplicate_classes(documents(spark, rows)).collect()) == bag(brute_force_classes(rows))
-    # Only the ten texts that have a near copy are held against others.
-    comparisons, pairs = compared[1]
-    assert comparisons < min(len(rows), 15 / len(rows) * pairs)
+    # Small buckets are compared whole; the template's large ones not at all.
+    comparisons, pairs, crowded_probes = compared[1]
+    assert comparisons < 15 / len(rows) * pairs and crowded_probes == 0
 
 
 def test_work_is_linear_when_every_page_of_a_template_has_a_near_copy(spark, compared):
