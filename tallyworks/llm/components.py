@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, named
+from tallyworks.operators.joins import lookup
 from tallyworks.sources.folders import Keep
 
 _LINKS_HELD_PER_TASK = 1 << 20
@@ -31,8 +32,8 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` that `labels` lists."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "label AS _label"), column, "left")
+    """Replace the nodes in `column` that `labels` lists. A node that is in many of the rows is spread over tasks."""
+    joined = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), column)
     return derive(joined, **{column: f"coalesce(_label, {column})"}).select(*rows.columns)
 
 

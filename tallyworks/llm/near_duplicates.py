@@ -81,9 +81,9 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the digest of every distinct text, the row key of its class's first row and the number of `class_rows`."""
     with working_tables(docs.sparkSession, tasks_for(docs)) as keep:
         nodes = keep(_signed_nodes(_keyed_texts(docs), similarity))
-        members = nodes.selectExpr("explode(buckets) AS bucket", "node", "shingles")
+        members = nodes.selectExpr("node", "explode(buckets) AS bucket", "shingles")
         buckets = members.groupBy("bucket").agg(*named(leader="min(node)", members="count(*)"))
-        shared = keep(members.join(keep(buckets.where("members > 1")), "bucket"))
+        shared = keep(lookup(members, keep(buckets.where("members > 1")), "bucket", "inner"))
         bodies = keep(_texts_of(keep(nodes.select("key", "node").join(shared, "node", "left_semi")), docs))
 
         with_leaders = shared.selectExpr("leader AS group", "node", "shingles").distinct()
@@ -100,7 +100,8 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
         classed = keep(relabel(relabel(classed, "label", first), "label", second))
         keeper = "min(struct(key.doc_id IS NULL, key.doc_id, key)).key"
         classes = keep(classed.groupBy("label").agg(*named(keeper=keeper, class_rows="sum(copies)")))
-        return materialized(classed.join(classes, "label").select("key.digest", "keeper", "class_rows"), keep.tasks)
+        kept = lookup(classed, classes, "label", "inner")
+        return materialized(kept.select("key.digest", "keeper", "class_rows"), keep.tasks)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -216,7 +217,7 @@ def _links(entries: DataFrame, bodies: DataFrame, similarity: Similarity, keep:
     work = grids.selectExpr("coalesce(sum(height * shingles), 0)").first()[0]
     its_column = "transform(sequence(0, height - 1), i -> i * width + pmod(xxhash64(node), width))"
     its_row = "transform(sequence(0, width - 1), j -> pmod(hash(node), height) * width + j)"
-    tiled = derive(entries.join(grids.drop("shingles"), "group"), in_row=f"IF(probes, {its_row}, array())")
+    tiled = derive(lookup(entries, grids.drop("shingles"), "group", "inner"), in_row=f"IF(probes, {its_row}, array())")
     tiled = derive(tiled, tile=f"explode(array_union(in_row, {its_column}))")
     tiled = tiled.selectExpr("group", "tile", "node", "label", "array_contains(in_row, tile) AS probes")
 

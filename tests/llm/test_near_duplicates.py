@@ -9,10 +9,12 @@ import pytest
 from tallyworks.functions.expressions import named
 from tallyworks.llm import near_duplicates
 from tallyworks.llm.bagminhash import Bags, scramble, shingle_bags, signatures
-from tallyworks.llm.components import connected_components
+from tallyworks.llm.components import connected_components, relabel
 from tallyworks.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tallyworks.sources.folders import working_tables
 from tests.llm.texts import ODD_TEXTS, bag, documents, odd_rows, prose, words_of
+from tests.operators.test_joins import ROWS, WITHOUT_ADAPTIVE_EXECUTION, lopsided
+from tests.support import largest_share
 
 
 def shingles_of(text: str | None) -> Counter:
@@ -81,6 +83,15 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert labels[0] <= 300 < labels[1_000]
 
 
+def test_a_label_on_a_third_of_the_rows_is_replaced_in_even_tasks(spark, configure):
+    configure(WITHOUT_ADAPTIVE_EXECUTION)
+    labels = spark.range(0, ROWS, 2).selectExpr("id AS node", "-1 - id AS label")
+    relabelled = relabel(lopsided(spark, "0"), "key", labels)
+    assert largest_share(relabelled) < 0.1
+    keys = (n if n % 3 else 0 for n in range(ROWS))
+    assert dict(relabelled.collect()) == {n: key if key % 2 else -1 - key for n, key in enumerate(keys)}
+
+
 def test_classes_agree_with_brute_force(spark):
     crowd = [edited(prose(1, 120), n, n % 4) for n in range(90)]
     chain = [prose(2, 150)]
