@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.dates import month_ends
 from tallyworks.functions.expressions import named
+from tallyworks.operators.reshape import stack
 from tallyworks.plans.ledger import payments, statements
 from tallyworks.plans.ledger.audit import audit_ledgers
 from tallyworks.plans.ledger.days import calendar_table
@@ -14,7 +15,7 @@ from tallyworks.plans.ledger.totals import counted_adjustments, counted_entries,
 from tallyworks.plans.policy import AS_OF, FIRST_MONTH, LAST_MONTH, STANDARD_POLICY, Policy
 from tallyworks.sources.batches import AppendTable
 from tallyworks.sources.schemas import BANK_TRANSACTIONS
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import read_by_loan, read_table, read_tables
 
 LEDGERS = ("bank_transactions", "adjustments")
 
@@ -28,7 +29,8 @@ def loan_paid_to_date(
 
 def loan_running_paid(spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each loan's statement: the net per day across both ledgers and the running total."""
-    return statements.running_statement(counted_entries(*read_tables(spark, folder, *LEDGERS), None, policy))
+    parts = read_by_loan(spark, folder, *LEDGERS)
+    return stack(statements.running_statement(counted_entries(*ledgers, None, policy)) for ledgers in parts)
 
 
 def late_posting_restatement(

@@ -14,7 +14,7 @@ from tallyworks.plans.delinquency.positions import LoanBook
 from tallyworks.plans.policy import EXTRACT_DAY
 from tallyworks.plans.warehouse.views import define_report_views
 from tallyworks.sources.tables import constant_table, read_table
-from tallyworks.sources.warehouse import Warehouse, create_schema
+from tallyworks.sources.warehouse import LOAN_ORDER, Warehouse, create_schema
 
 LENDING_TABLES = (
     "loans",
@@ -47,6 +47,16 @@ def run_warehouse_load(
     )
 
 
+def run_warehouse_analysis(
+    spark: SparkSession, schema: str, tables: Sequence[str] = tuple(LOAN_ORDER), names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Find anew the loans that have outgrown a bucket, so that later jobs spread them over tasks, and list them."""
+    warehouse = Warehouse(spark, schema, names or {})
+    found = side_by_side(spark, *(partial(warehouse.note_crowded_loans, name) for name in tables))
+    listing = [(warehouse.name(name), loan) for name, loans in zip(tables, found) for loan in loans]
+    return constant_table(spark, listing, "table_name string, loan_id long")
+
+
 def run_report_views(
     spark: SparkSession,
     schema: str,

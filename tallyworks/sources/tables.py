@@ -27,6 +27,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_by_loan(spark: SparkSession, folder: str, *names: str) -> list[list[DataFrame]]:
+    """`read_tables` in parts that have no loan in common, so that work per loan can use the layout of each."""
+    if folder.startswith(CATALOG_PREFIX):
+        return Warehouse.at(spark, folder).read_by_loan(*names)
+    return [read_tables(spark, folder, *names)]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """An input table as a stream of its files, present and still to arrive.
 

@@ -1,14 +1,15 @@
 """The input tables as named tables of Spark's catalog."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.expressions import derive, literal
+from tallyworks.functions.expressions import derive, literal, summarize
 from tallyworks.functions.relations import Relation
-from tallyworks.sources.paths import qualified
+from tallyworks.sources.paths import literal_path, qualified
 from tallyworks.sources.schemas import TABLES, conform
 
 # In place of a data folder, `catalog:lending` names a schema and `catalog:lending,loans=crm.book` also one exception.
@@ -21,6 +22,9 @@ LOAN_ORDER = {
     "adjustments": ("loan_id", "trans_date"),
 }
 
+# The table property that lists the loans too large for a bucket's one task. Each becomes a filter of the table's scan.
+_CROWDED_PROPERTY, _MAX_CROWDED_LOANS = "tallyworks.crowded_loans", 200
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -42,38 +46,88 @@ class Warehouse:
 
     def relation(self, table: str, schema: StructType | None = None) -> Relation:
         """A table's declared columns, or those of `schema`, as part of a view."""
-        columns = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema or TABLES[table])
-        return Relation(self.spark, f"SELECT {', '.join(columns)} FROM {self.name(table)}")
+        return Relation(self.spark, f"SELECT {', '.join(_declared(schema or TABLES[table]))} FROM {self.name(table)}")
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The same columns of the rows that the table holds now, whichever session wrote them."""
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.sql(self.relation(table, schema).query)
+        """The same columns of the rows that the table holds now, whichever session wrote them.
+
+        A table that has `crowded_loans` is read in splits of even size instead of by bucket.
+        """
+        return self._in_splits(table, schema) if self.crowded_loans(table) else self._as_laid_out(table, schema)
+
+    def read_by_loan(self, *tables: str) -> list[list[DataFrame]]:
+        """Some tables in parts that have no loan in common, for work that needs all of a loan's rows.
+
+        The first part is read by bucket, and the Parquet statistics let it skip the rows of `crowded_loans`. Those are
+        the second part, if there are any, which is read in splits of even size.
+        """
+        laid_out, listed = list(map(self._as_laid_out, tables)), list(map(self.crowded_loans, tables))
+        is_crowded = " OR ".join(sorted({f"loan_id <=> {literal(loan)}" for loans in listed for loan in loans}))
+        if not is_crowded:
+            return [laid_out]
+        split = [self._in_splits(table) if loans else rows for table, loans, rows in zip(tables, listed, laid_out)]
+        return [[rows.where(f"NOT ({is_crowded})") for rows in laid_out], [rows.where(is_crowded) for rows in split]]
+
+    def crowded_loans(self, table: str) -> list[int | None]:
+        """What `note_crowded_loans` last found. A list that is out of date changes the work and never a result."""
+        return json.loads(self._properties(table).get(_CROWDED_PROPERTY, "[]"))
+
+    def note_crowded_loans(self, table: str) -> list[int | None]:
+        """Record and return the loans with more rows than a mean bucket, largest first. A missing id counts as a loan.
+
+        Only a table that `create` has bucketed has any; others are neither read nor changed.
+        """
+        if _CROWDED_PROPERTY not in self._properties(table):
+            return []
+        rows, buckets = self._in_splits(table), self._details(table)["Num Buckets"]
+        crowded = summarize(rows, ["loan_id"], size="count(*)").where(f"size * {buckets} > {rows.count()}")
+        largest = crowded.orderBy(crowded["size"].desc(), "loan_id").limit(_MAX_CROWDED_LOANS)
+        loans = [row.loan_id for row in largest.collect()]
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET {_listing(loans)}")
+        return loans
 
     def create(self, table: str, rows: DataFrame, buckets: int = 0) -> None:
         """Store `rows` as a new Parquet table.
 
         With `buckets`, the tables of `LOAN_ORDER` are bucketed and sorted by loan. Sums, statements and joins per loan
         then need no shuffle, and a question about one loan reads one bucket. A bucket is read by a single task, so
-        go without where one loan holds a large share of the ledger.
+        the loans that would overfill one are noted, and read apart.
         """
         # Without the option, Spark would take brackets in the table's location for a pattern.
         layout = "OPTIONS (__globPaths__ = false) "
         if buckets and table in LOAN_ORDER:
-            layout += f"CLUSTERED BY (loan_id) SORTED BY ({', '.join(LOAN_ORDER[table])}) INTO {buckets} BUCKETS"
+            layout += f"CLUSTERED BY (loan_id) SORTED BY ({', '.join(LOAN_ORDER[table])}) INTO {buckets} BUCKETS "
+            layout += _listing([])
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({rows.schema.toNullable().toDDL()}) USING parquet {layout}")
         self.append(table, rows)
+        self.note_crowded_loans(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched by column name. A bucket gets one more file, or several if its rows are many."""
-        name = self.name(table)
+        name, details = self.name(table), self._details(table)
         rows = conform(rows, self.spark.table(name).schema)
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if buckets := details.get("Num Buckets"):
             bucket = f"pmod(hash({details['Bucket Columns'].strip('[]')}), {buckets})"
             rows = derive(rows, _bucket=bucket).hint("rebalance", "_bucket").drop("_bucket")
         rows.write.insertInto(name)
 
+    def _as_laid_out(self, table: str, schema: StructType | None = None) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.spark.sql(self.relation(table, schema).query)
+
+    def _in_splits(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """Spark never splits a bucket that it reads by name, so this reads the folder that the catalog gives."""
+        reader = self.spark.read.schema(self.spark.table(self.name(table)).schema)
+        files = reader.parquet(literal_path(self._details(table)["Location"]))
+        return files.selectExpr(*_declared(schema or TABLES[table]))
+
+    def _details(self, table: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}")
+        return {row.col_name: row.data_type for row in described.collect()}
+
+    def _properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
+
 
 def table_names(text: str) -> dict[str, str]:
     """Names written `loans=crm.book,offers=crm.quotes`."""
@@ -93,3 +147,11 @@ def define_view(name: str, rows: Relation, comment: str = "") -> DataFrame:
     """
     rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {literal(comment)} AS {rows.query}")
     return rows.sparkSession.table(name)
+
+
+def _declared(schema: StructType) -> list[str]:
+    return [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
+
+
+def _listing(crowded_loans: list[int | None]) -> str:
+    return f"TBLPROPERTIES ({literal(_CROWDED_PROPERTY)} = {literal(json.dumps(crowded_loans))})"
