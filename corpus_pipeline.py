@@ -40,11 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens and SentencePiece ids of every row, repeats included.
+    """doc_id, n_tokens, SentencePiece ids and the text decoded from them, for every row, repeats included.
 
-    A null or empty text has just the begin and end ids, and a very long one is encoded whole.
+    A null or empty text has just the begin and end ids, and a very long one is encoded and decoded whole.
     """
-    return pieces.encode_documents(docs, tokenizer_path(PIECE_MODEL), with_decoded=False)
+    return pieces.encode_documents(docs, tokenizer_path(PIECE_MODEL))
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,8 @@ class LibraryMismatch(ValueError):
     """The sentencepiece library gives another result, as it will for a model that is not a plain merge-type one."""
 
 
-def encode_documents(docs: DataFrame, model_file: str, with_decoded: bool = True) -> DataFrame:
-    """For every row of `docs` (doc_id, text): doc_id, `n_tokens`, `ids` and, if wanted, the text `decoded` from them.
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """For every row of `docs` (doc_id, text): doc_id, `n_tokens`, `ids` and the text `decoded` from them.
 
     `ids` are little-endian 32-bit integers and include the begin and end ids, which are all that a null or empty text
     has. Texts of any length are whole. Null and repeated doc_ids pass through, equal texts of a batch are encoded
@@ -39,12 +40,11 @@ def encode_documents(docs: DataFrame, model_file: str, with_decoded: bool = True
         for batch in slices(batches):
             distinct = batch["text"].dictionary_encode()
             ids = codec().encode(distinct.dictionary.to_pylist())
-            columns = {"n_tokens": [len(row) // _ID.itemsize for row in ids], "ids": ids}
-            if with_decoded:
-                columns["decoded"] = codec().decode(ids)
+            lengths = [len(row) // _ID.itemsize for row in ids]
+            columns = {"n_tokens": lengths, "ids": ids, "decoded": codec().decode(ids)}
             yield pa.record_batch(columns).take(distinct.indices).add_column(0, "doc_id", batch["doc_id"])
 
-    schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
+    schema = "doc_id long, n_tokens long, ids binary, decoded string"
     return docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)).mapInArrow(encoded, schema)
 
 
@@ -116,15 +116,22 @@ class PieceCodec:
 
     def _decode(self, ids: np.ndarray) -> str:
         data, offsets = flat_bytes(self._surfaces.take(ids))
-        data = data.tobytes()
+        data, opening, start = data.tobytes(), "", 0
         if data.startswith(b" "):
             # Whether the first piece loses its space, which normalizing may have put there, depends on the model.
             first = int(np.searchsorted(offsets, 0, side="right")) - 1
-            data = self._library.decode([int(ids[first])]).encode() + data[offsets[first + 1] :]
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return _UNDECODED_BYTES.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
+            opening, start = self._library.decode([int(ids[first])]), offsets[first + 1]
+        # A control id has no text, but the bytes on either side of it never make one character.
+        ends = offsets[1:]
+        cuts = [start, *ends[(ends == offsets[:-1]) & (ends > start)].tolist(), len(data)]
+        return opening + "".join(_as_text(data[begin:end]) for begin, end in pairwise(cuts))
+
+
+def _as_text(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _UNDECODED_BYTES.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
 
 
 def _packed(ids: Sequence[int]) -> bytes:

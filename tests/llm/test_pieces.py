@@ -45,6 +45,14 @@ def test_decoding_agrees_with_the_library(ids):
     assert CODEC.decode([packed(ids)]) == [LIBRARY.decode(ids)]
 
 
+@pytest.mark.parametrize("mark", [LIBRARY.bos_id(), LIBRARY.eos_id()])
+def test_bytes_do_not_join_across_a_begin_or_end_id(mark):
+    # The character that a mark cuts in two is made up for the test.
+    lead, rest = LIBRARY.piece_to_id(["<0xC3>", "<0xA9>"])
+    rows = [[mark, lead, rest, mark], [lead, mark, rest], [lead, rest, mark, lead, mark, mark, rest]]
+    assert CODEC.decode(list(map(packed, rows))) == ["é", "\ufffd\ufffd", "é\ufffd\ufffd"]
+
+
 def test_a_difference_from_the_library_is_an_error(monkeypatch):
     monkeypatch.setattr(CODEC, "_merger", PairMerger({"a": (5, 0)}))
     with pytest.raises(LibraryMismatch):

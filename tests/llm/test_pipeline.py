@@ -24,6 +24,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert bag(decoded) == bag(row[:2] for row in clean + clean[:-1])
 
 
+def test_the_last_stage_decodes_every_row(spark, tmp_path):
+    rows = [(1, "Two words"), (1, "Two words"), (2, None), (3, ""), (None, "a▁mark"), (4, prose(4, 2_000))]
+    tokens = corpus_pipeline.encode(spark, documents(spark, rows), str(tmp_path))
+    expected = [*rows[:2], (2, ""), (3, ""), (None, "a mark"), rows[-1]]
+    assert bag(tokens.select("doc_id", "decoded").collect()) == bag(expected)
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
