@@ -15,7 +15,7 @@ from tallyworks.plans.ledger.totals import counted_adjustments, counted_entries,
 from tallyworks.plans.policy import AS_OF, FIRST_MONTH, LAST_MONTH, STANDARD_POLICY, Policy
 from tallyworks.sources.batches import AppendTable
 from tallyworks.sources.schemas import BANK_TRANSACTIONS
-from tallyworks.sources.tables import read_by_loan, read_table, read_tables
+from tallyworks.sources.tables import bucketed_by_loan, read_by_loan, read_table, read_tables
 
 LEDGERS = ("bank_transactions", "adjustments")
 
@@ -29,8 +29,10 @@ def loan_paid_to_date(
 
 def loan_running_paid(spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each loan's statement: the net per day across both ledgers and the running total."""
-    parts = read_by_loan(spark, folder, *LEDGERS)
-    return stack(statements.running_statement(counted_entries(*ledgers, None, policy)) for ledgers in parts)
+    parts = [counted_entries(*ledgers, None, policy) for ledgers in read_by_loan(spark, folder, *LEDGERS)]
+    if not bucketed_by_loan(spark, folder, *LEDGERS):
+        parts = statements.deal_by_loan(stack(parts))
+    return stack(map(statements.running_statement, parts))
 
 
 def late_posting_restatement(

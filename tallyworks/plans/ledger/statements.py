@@ -6,12 +6,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.expressions import array_of, derive, named
+from tallyworks.functions.expressions import array_of, derive, is_in, named, summarize
 from tallyworks.functions.numbers import ledger_money
-from tallyworks.operators.joins import with_group_figures
+from tallyworks.operators.joins import MAX_SPLIT_KEYS, with_group_figures
 from tallyworks.operators.running import sum_before, with_running
 from tallyworks.plans.ledger.totals import closing_month
 
+ENTRIES_PER_TASK = 500_000
+
+
+def deal_by_loan(entries: DataFrame) -> list[DataFrame]:
+    """`entries`, which are counted, in parts that have no loan in common and are laid out for `running_statement`.
+
+    Most loans have one entry a day, so a task that summed their days as it read them would hold its whole split.
+    They are dealt out whole instead, about `ENTRIES_PER_TASK` entries to a task, which then needs no further shuffle.
+    Loans with more entries than that do shrink to their days, so the largest `MAX_SPLIT_KEYS` of them are a second
+    part that stays where it is read. Any others are dealt out with the rest.
+    """
+    loans = summarize(entries, ["loan_id"], size="count(*)")
+    marked = derive(loans, crowded=f"IF(size > {ENTRIES_PER_TASK}, loan_id, NULL)")
+    sizes = summarize(marked, ["crowded"], size="sum(size)")
+    crowded = dict(sizes.orderBy(F.isnotnull("crowded"), F.desc("size")).limit(1 + MAX_SPLIT_KEYS).collect())
+    ordinary_entries = crowded.pop(None, 0)
+    is_crowded = is_in("loan_id", crowded)
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, 1 + ordinary_entries // ENTRIES_PER_TASK)
+    ordinary = entries.where(f"{is_crowded} IS NOT TRUE").repartition(tasks, "loan_id")
+    return [ordinary, entries.where(is_crowded)] if crowded else [ordinary]
+
 
 def running_statement(entries: DataFrame) -> DataFrame:
     """One line per loan and day with entries: the day's net, the running total and the days since the last line.

@@ -34,6 +34,11 @@ def read_by_loan(spark: SparkSession, folder: str, *names: str) -> list[list[Dat
     return [read_tables(spark, folder, *names)]
 
 
+def bucketed_by_loan(spark: SparkSession, folder: str, *names: str) -> bool:
+    """Whether the rows that a loan has in these tables meet without a shuffle. In a data folder they never do."""
+    return folder.startswith(CATALOG_PREFIX) and Warehouse.at(spark, folder).bucketed_by_loan(*names)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """An input table as a stream of its files, present and still to arrive.
 

@@ -68,6 +68,12 @@ class Warehouse:
         split = [self._in_splits(table) if loans else rows for table, loans, rows in zip(tables, listed, laid_out)]
         return [[rows.where(f"NOT ({is_crowded})") for rows in laid_out], [rows.where(is_crowded) for rows in split]]
 
+    def bucketed_by_loan(self, *tables: str) -> bool:
+        """Whether the tables are all bucketed by loan, into equally many buckets."""
+        details = list(map(self._details, tables))
+        by_loan = all(table.get("Bucket Columns") == "[`loan_id`]" for table in details)
+        return by_loan and len({table["Num Buckets"] for table in details}) == 1
+
     def crowded_loans(self, table: str) -> list[int | None]:
         """What `note_crowded_loans` last found. A list that is out of date changes the work and never a result."""
         return json.loads(self._properties(table).get(_CROWDED_PROPERTY, "[]"))
