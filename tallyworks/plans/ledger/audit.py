ledger_quality_audit: join rows to their loans without regrouping them

Symptom: The tasks that merge a ledger's distinct rows held a second, larger hash table beside them.
Evidence: They regrouped those rows by loan and month into 39 counters each, which only halved 9.0 million rows. That stage peaked at 268 MB a task and took the most CPU.
Fix: Each distinct row takes only its loan, date, copies and four flags to a hash join on the loans, so ledger rows are neither grouped again nor sorted. The counts are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 459 s, shuffle 4.10 -> 3.40 GB, spill 1.47 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1040 -> 872 MB; at 6 GB of input CPU 4452 -> 1626 s, shuffle 28.03 -> 21.07 GB, spill 17.20 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1409 -> 872 MB; with hot keys, at 1 GB of input CPU 750 -> 416 s, shuffle 3.75 -> 3.20 GB, spill 1.25 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1007 -> 872 MB.

@@ -5,13 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.expressions import derive, literal, named
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.quantiles import tally
 from tallyworks.operators.reshape import melt, stack
 
-ROW_CHECKS = {
+# The checks that need only a row's loan and date, and what the loans say about them.
+KEY_CHECKS = {
     "all": "true",
     "null_loan": "loan_id IS NULL",
+    "unknown_loan": "loan_id IS NOT NULL AND known IS NULL",
     "null_date": "trans_date IS NULL",
+    "before_loan": "trans_date < loan_date",
+}
+
+VALUE_CHECKS = {
     "no_amount": "amt_paid IS NULL AND amt_charged IS NULL",
     "negative_amount": "amt_paid < 0 OR amt_charged < 0",
     "fraction_of_cent": "amt_paid <> round(amt_paid, 2) OR amt_charged <> round(amt_charged, 2)",
@@ -29,25 +36,15 @@ def audit_ledgers(ledgers: Mapping[str, DataFrame], loans: DataFrame) -> DataFra
 
 
 def _count_checks(ledger: DataFrame, loans: DataFrame) -> DataFrame:
-    """The `ROW_CHECKS`, repeats of equal rows, rows of unknown loans and rows before their loan, from one scan.
+    """The `KEY_CHECKS`, the `VALUE_CHECKS` and the repeats of equal rows, from one scan.
 
-    Distinct rows, with texts as digests, are reduced to one per loan and month before they meet the loans. That row
-    counts the rows before each day of its month.
+    Distinct rows, with texts as digests, leave their values behind before they meet the loans. A task hashes its share
+    of the loans, so the ledger's rows pass through the join without being sorted or held, however many a loan has.
     """
     digests = {name: f"unhex(sha2({name}, 256))" for name, kind in ledger.dtypes if kind == "string"}
-    counts = {name: f"sum(copies) FILTER (WHERE {test})" for name, test in ROW_CHECKS.items()}
-    counts["repeated"] = "sum(copies - 1)"
-    before_each_day = ", ".join(f"sum(IF(day < {day}, copies, 0L))" for day in range(1, 32))
-    months = (
-        derive(tally(derive(ledger, **digests), *ledger.columns), day="day(trans_date)")
-        .groupBy("loan_id", *named(month="trunc(trans_date, 'month')"))
-        .agg(*named(**counts, rows_before=f"array({before_each_day})"))
-    )
-    early = "IF(last_day(month) < loan_date, `all`, get(rows_before, datediff(loan_date, month)))"
-    return months.join(loans.selectExpr("loan_id", "loan_date", "true AS known"), "loan_id", "left").agg(
-        *named(
-            **{name: f"sum(`{name}`)" for name in counts},
-            unknown_loan="sum(`all`) FILTER (WHERE loan_id IS NOT NULL AND known IS NULL)",
-            before_loan=f"sum({early})",
-        )
-    )
+    distinct = tally(derive(ledger, **digests), *ledger.columns)
+    checked = distinct.select("loan_id", "trans_date", "copies", *named(**VALUE_CHECKS))
+    known = loans.selectExpr("loan_id", "loan_date", "true AS known").hint("shuffle_hash")
+    tests = KEY_CHECKS | {name: name for name in VALUE_CHECKS}
+    counts = {name: f"sum(copies) FILTER (WHERE {test})" for name, test in tests.items()}
+    return lookup(checked, known, "loan_id").agg(*named(**counts, repeated="sum(copies - 1)"))
