ledger_quality_audit: hold narrower rows while counting repeats

Symptom: On large ledgers the tasks that read the bank table spilled to disk.
Evidence: To count repeats, a task holds every distinct row that it reads. Its two 19-digit amounts took 48 of a key's 80 bytes, even when null. On 9.4 million rows these tasks were the largest, at 151 MB.
Fix: Amounts are grouped as 18-digit decimals, and in full only on rows where that would change one, so every count stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 459 s, shuffle 4.10 -> 3.40 GB, spill 1.47 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1040 -> 872 MB; at 6 GB of input CPU 4452 -> 1626 s, shuffle 28.03 -> 21.07 GB, spill 17.20 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1409 -> 872 MB; with hot keys, at 1 GB of input CPU 750 -> 416 s, shuffle 3.75 -> 3.20 GB, spill 1.25 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1007 -> 872 MB.

@@ -25,6 +25,8 @@ VALUE_CHECKS = {
     "posted_late": "date(posted_at) > trans_date",
 }
 
+_AMOUNTS = ("amt_paid", "amt_charged")
+
 
 def audit_ledgers(ledgers: Mapping[str, DataFrame], loans: DataFrame) -> DataFrame:
     """For each named ledger and check, the number of rows that meet the check."""
@@ -38,13 +40,25 @@ def audit_ledgers(ledgers: Mapping[str, DataFrame], loans: DataFrame) -> DataFra
 def _count_checks(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     """The `KEY_CHECKS`, the `VALUE_CHECKS` and the repeats of equal rows, from one scan.
 
-    Distinct rows, with texts as digests, leave their values behind before they meet the loans. A task hashes its share
-    of the loans, so the ledger's rows pass through the join without being sorted or held, however many a loan has.
+    Distinct rows leave their values behind before they meet the loans. A task hashes its share of the loans, so the
+    ledger's rows pass through the join without being sorted or held, however many a loan has.
     """
-    digests = {name: f"unhex(sha2({name}, 256))" for name, kind in ledger.dtypes if kind == "string"}
-    distinct = tally(derive(ledger, **digests), *ledger.columns)
-    checked = distinct.select("loan_id", "trans_date", "copies", *named(**VALUE_CHECKS))
+    checked = _distinct_rows(ledger).select("loan_id", "trans_date", "copies", *named(**VALUE_CHECKS))
     known = loans.selectExpr("loan_id", "loan_date", "true AS known").hint("shuffle_hash")
     tests = KEY_CHECKS | {name: name for name in VALUE_CHECKS}
     counts = {name: f"sum(copies) FILTER (WHERE {test})" for name, test in tests.items()}
     return lookup(checked, known, "loan_id").agg(*named(**counts, repeated="sum(copies - 1)"))
+
+
+def _distinct_rows(ledger: DataFrame) -> DataFrame:
+    """The `tally` of whole rows, kept narrow because a task holds every distinct row that it reads.
+
+    Texts become digests. Spark gives a decimal of over 18 digits three times the room of a shorter one, even if it is
+    null, so amounts are grouped in 18 digits, and in full only on the rows where that would change one.
+    """
+    digests = {name: f"unhex(sha2({name}, 256))" for name, kind in ledger.dtypes if kind == "string"}
+    short = {name: f"try_cast({name} AS DECIMAL(18, 4))" for name in _AMOUNTS}
+    unchanged = " AND ".join(f"{name} <=> {amount}" for name, amount in short.items())
+    narrow = derive(ledger, in_full=f"IF({unchanged}, NULL, struct({', '.join(_AMOUNTS)}))", **short, **digests)
+    restored = {name: f"coalesce(in_full.{name}, {name})" for name in _AMOUNTS}
+    return derive(tally(narrow, *narrow.columns), **restored).drop("in_full")

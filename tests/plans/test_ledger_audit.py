@@ -31,6 +31,18 @@ def test_distinct_rows_are_neither_grouped_again_nor_sorted(plan):
     assert len(re.findall("ShuffledHashJoin.*BuildRight", plan)) == 2 and "Sort" not in plan
 
 
+def test_amounts_are_grouped_in_eighteen_digits(plan):
+    assert len(re.findall(r"try_cast\(amt_\w+#\d+ as decimal\(18,4\)\) AS amt_", plan)) == 4
+
+
+def test_amounts_of_nineteen_digits_are_still_told_apart_and_checked(spark):
+    longest, long, short = "999999999999999.9999", "100000000000000", "99999999999999.9999"
+    amounts = [(longest, None), (longest, None), (long, None), (None, long), (long, 1), (long, -1), (f"-{long}", None)]
+    entries = [(1, "2020-03-15", *pair) for pair in [*amounts, (short, None), (None, None), (None, None)]]
+    found = findings(spark, entries, [(1, "2020-03-15")])
+    assert found == {"all": 10, "no_amount": 2, "negative_amount": 2, "fraction_of_cent": 3, "repeated": 2}
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_missing_and_unknown_keys_and_days_around_the_loan_date(spark, configure, adaptive):
     configure({"spark.sql.adaptive.enabled": adaptive, "spark.tallyworks.join.stripeRows": "2"})
