@@ -17,8 +17,7 @@ def compact_ledger(ledger: AppendTable) -> DataFrame:
     """Merge the table's small files, and report its rows and files before and after."""
 
     def measured(moment: str) -> tuple[str, int, int]:
-        rows = ledger.read()
-        figures = moment, rows.count(), len(rows.inputFiles())
+        figures = moment, ledger.row_count(), len(ledger.read().inputFiles())
         log.info("%s %s compaction: %d rows in %d files", ledger.path, *figures)
         return figures
 

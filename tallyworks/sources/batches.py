@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.expressions import derive, is_in, literal, named
@@ -87,15 +87,18 @@ class _BatchTable:
 
     def _store(self, rows: DataFrame, manifest: Manifest, replaced: Sequence[Part] = (), *folders: str) -> Manifest:
         name = _part_prefix(manifest) + uuid.uuid4().hex[:12]
-        rows.write.parquet(f"{self._parts}/{name}", partitionBy=list(folders))
+        level = max((part.level + 1 for part in replaced), default=0)
+        added = self._write_part(rows, name, level, folders)
         if not manifest.parts and not paths.exists(self.spark, f"{self.path}/{_NOTICE}"):
             paths.write_text(self.spark, f"{self.path}/{_NOTICE}", "Only the parts in the latest manifest count.\n")
-        level = max((part.level + 1 for part in replaced), default=0)
-        added = Part(name, level, *paths.files_and_bytes(self.spark, f"{self._parts}/{name}"))
         parts = (*(part for part in manifest.parts if part not in replaced), added)
         committed = manifests.commit(self.spark, self.path, replace(manifest, parts=parts))
         return self._published(committed) if manifest.names else committed
 
+    def _write_part(self, rows: DataFrame, name: str, level: int, folders: Sequence[str]) -> Part:
+        rows.write.parquet(f"{self._parts}/{name}", partitionBy=list(folders))
+        return Part(name, level, *paths.files_and_bytes(self.spark, f"{self._parts}/{name}"))
+
     def _published(self, manifest: Manifest) -> Manifest:
         """Bring the names that still stand for this table up to date. A repeated step does so too, after a stop."""
         for name in filter(self.spark.catalog.tableExists, manifest.names):
@@ -137,6 +140,19 @@ class AppendTable(_BatchTable):
         if sum(part.files for part in small) > 1:
             self._merge(small, manifest, file_bytes)
 
+    def row_count(self) -> int:
+        """How many rows the table holds. Only parts for which the manifest has no count are read."""
+        parts = self._manifest().parts
+        uncounted = [part for part in parts if part.rows is None]
+        recorded = sum(part.rows for part in parts if part.rows is not None)
+        return recorded + (self._rows(uncounted, self.schema).count() if uncounted else 0)
+
+    def _write_part(self, rows: DataFrame, name: str, level: int, folders: Sequence[str]) -> Part:
+        """Rows are counted as they are written, also in a merge, so one that lost any would change `row_count`."""
+        written = Observation()
+        part = super()._write_part(rows.observe(written, *named(row_count="count(*)")), name, level, folders)
+        return part._replace(rows=written.get["row_count"])
+
     def _merge(self, parts: Sequence[Part], manifest: Manifest, file_bytes: int) -> Manifest:
         files = 1 + sum(part.size for part in parts) // file_bytes
         return self._store(self._rows(parts, self.schema).drop("part").coalesce(files), manifest, parts)

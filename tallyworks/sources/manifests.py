@@ -15,12 +15,16 @@ from tallyworks.sources import paths
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files. Its `level` counts how often its rows have been merged."""
+    """A folder of Parquet files. Its `level` counts how often its rows have been merged.
+
+    It has a number of `rows` only if they were counted as it was written.
+    """
 
     name: str
     level: int
     files: int
     size: int
+    rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ def latest(spark: SparkSession, table: str) -> Manifest:
     if not number:
         return Manifest()
     stored = json.loads(paths.read_text(spark, _path(table, number)))
-    parts, batches = tuple(map(Part._make, stored["parts"])), tuple(map(tuple, stored["batches"]))
+    parts, batches = tuple(Part(*part) for part in stored["parts"]), tuple(map(tuple, stored["batches"]))
     return Manifest(number, parts, batches, tuple(stored["names"]), stored["key_folders"])
 
 

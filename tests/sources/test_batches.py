@@ -1,4 +1,6 @@
+import json
 import shutil
+import uuid
 from dataclasses import replace
 from pathlib import Path
 
@@ -93,6 +95,53 @@ def test_compaction_can_be_stopped_and_forgets_nothing(spark, tmp_path, monkeypa
     assert kept.read().collect() == rows * 3
 
 
+def report_and_jobs(ledger: AppendTable) -> tuple[list[tuple], int]:
+    """The report of a compaction, and the number of Spark jobs that it took."""
+    context, group = ledger.spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "compacting a ledger")
+    report = compact_ledger(ledger)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return report.collect(), len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_compaction_reads_rows_only_to_rewrite_them(spark, tmp_path):
+    ledger, rows = AppendTable(spark, str(tmp_path), SCHEMA), [("a", 1), ("a", 1), (None, None)]
+    for batch in (0, 1, 1):
+        ledger.append(spark.createDataFrame(rows, SCHEMA).coalesce(1), batch)
+    assert report_and_jobs(ledger) == ([("before", 6, 2), ("after", 6, 1)], 1)
+    assert report_and_jobs(ledger) == ([("before", 6, 1), ("after", 6, 1)], 0)
+    assert ledger.read().collect() == rows * 2
+
+
+def test_compaction_reports_empty_tables_empty_batches_and_merged_parts(spark, tmp_path):
+    ledger = AppendTable(spark, str(tmp_path), SCHEMA, merge_every=3)
+    nulls = spark.createDataFrame([(None, None)] * 2, SCHEMA).coalesce(1)
+    assert compact_ledger(ledger).collect() == [("before", 0, 0), ("after", 0, 0)]
+    ledger.append(nulls.where("false"), 0)
+    assert compact_ledger(ledger).collect() == [("before", 0, 1), ("after", 0, 1)]
+    for batch in (1, 2, 3):
+        ledger.append(nulls, batch)
+    assert compact_ledger(ledger).collect() == [("before", 6, 2), ("after", 6, 1)]
+
+
+def test_compaction_counts_parts_whose_rows_the_manifest_does_not_give(spark, tmp_path):
+    ledger, rows = AppendTable(spark, str(tmp_path), SCHEMA), spark.createDataFrame([("a", 1)] * 2, SCHEMA).coalesce(1)
+    ledger.append(rows, 0)
+    stored = json.loads((tmp_path / "_manifests/000000000001.json").read_text())
+    without_counts = stored | {"number": 2, "parts": [part[:4] for part in stored["parts"]]}
+    (tmp_path / "_manifests/000000000002.json").write_text(json.dumps(without_counts))
+    assert [ledger.append(rows, batch) for batch in (0, 1)] == [False, True]
+    assert compact_ledger(ledger).collect() == [("before", 4, 2), ("after", 4, 1)]
+
+
+def test_the_report_shows_a_rewrite_that_lost_rows(spark, tmp_path, monkeypatch):
+    ledger, store = AppendTable(spark, str(tmp_path), SCHEMA), AppendTable._store
+    for batch in (0, 1):
+        ledger.append(spark.createDataFrame([("a", batch)], SCHEMA).coalesce(1), batch)
+    monkeypatch.setattr(AppendTable, "_store", lambda table, rows, *rest: store(table, rows.where("total = 0"), *rest))
+    assert compact_ledger(ledger).collect() == [("before", 2, 2), ("after", 1, 1)]
+
+
 def by_name(spark, name: str) -> list[tuple]:
     """What plain SQL reads in another session."""
     return sorted(spark.newSession().sql(f"SELECT * FROM {name}").collect(), key=str)
